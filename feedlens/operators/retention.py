@@ -146,7 +146,9 @@ def campaign_quality(feed: DataFrame, cohorts: Period) -> DataFrame:
     # A cohort's first cell also carries its size to every later day, with or without activity.
     day = F.col("day")
     last_offset = F.when(day == 0, F.datediff(F.lit(cohorts.last), "start_date")).otherwise(day)
-    offsets = cells.withColumn("day_offset", F.explode(F.sequence(day, last_offset)))
+    offsets = cells.withColumn("day_offset", F.explode(F.sequence(day, last_offset))).where(
+        F.date_add("campaign_date", "day_offset") <= cohorts.last
+    )
 
     in_campaign = F.col("start_date") == F.col("campaign_date")
     counts, rates = [], {}

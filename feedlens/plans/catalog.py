@@ -1,4 +1,4 @@
-"""Every entry point by name."""
+"""Every entry point by name, and the DuckDB SQL of those whose result SQL can state."""
 
 from __future__ import annotations
 
@@ -9,21 +9,47 @@ from pyspark.sql import DataFrame
 
 from feedlens.plans import (
     alerts,
+    alerts_sql,
     cube,
+    cube_sql,
     dashboards,
+    dashboards_sql,
     experiments,
+    experiments_sql,
     ingest,
+    ingest_sql,
     live,
+    live_sql,
     people,
     reports,
+    reports_sql,
     retention,
+    retention_sql,
 )
 
-MODULES = (ingest, cube, reports, dashboards, retention, experiments, alerts, people, live)
+_MODULES = (ingest, cube, reports, dashboards, retention, experiments, alerts, people, live)
+_SQL_MODULES = (
+    ingest_sql,
+    cube_sql,
+    reports_sql,
+    dashboards_sql,
+    retention_sql,
+    experiments_sql,
+    alerts_sql,
+    live_sql,
+)
 
 ENTRY_POINTS: dict[str, Callable[..., DataFrame]] = {
     name: member
-    for module in MODULES
+    for module in _MODULES
     for name, member in vars(module).items()
     if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
 }
+
+# A statement has the name of its entry point, in capitals.
+EQUIVALENT_SQL: dict[str, str] = {
+    name: getattr(module, name.upper())
+    for name in ENTRY_POINTS
+    for module in _SQL_MODULES
+    if hasattr(module, name.upper())
+}

@@ -73,7 +73,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change one SQL setting for the length of a block."""
+    """Change one SQL setting for a block. Of blocks that overlap, the first one restores it."""
     previous = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
@@ -81,7 +81,7 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
     finally:
         if previous is None:
             spark.conf.unset(key)
-        else:
+        elif previous != value:
             spark.conf.set(key, previous)
 
 
