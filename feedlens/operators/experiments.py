@@ -19,6 +19,7 @@ from feedlens.functions.numbers import ratio, round_half_even, sums
 from feedlens.operators import stats
 from feedlens.operators.events import SEGMENT, by_metric, by_segment, during
 from feedlens.operators.spines import complete, each_of, listed
+from feedlens.periods import Period
 
 PAIR = ["control_group", "treatment_group"]
 WELCH_REPORT = [*stats.SIDE_SIZES, *stats.SIDE_MEANS, "t", "p_value"]
@@ -33,6 +34,9 @@ class Arms(NamedTuple):
     control_group: int
     treatment_group: int
 
+    def __repr__(self) -> str:
+        return f"{self.control_group}:{self.treatment_group}"
+
 
 def groups_of(pairs: Sequence[Arms]) -> list[int]:
     """Every group that occurs in ``pairs``."""

@@ -26,6 +26,9 @@ class Period:
     first: date | None = None
     last: date | None = None
 
+    def __str__(self) -> str:
+        return f"{self.first or ''}..{self.last or ''}"
+
     @classmethod
     def before(cls, run_date: date, days: int | None = None) -> Period:
         """The last ``days`` complete days as seen on ``run_date``, or all of them."""
