@@ -32,8 +32,7 @@ def active_users() -> Column:
 
 def views_and_likes() -> list[Column]:
     """The aggregates ``views`` and ``likes``."""
-    action = F.col("action")
-    return [F.count_if(action == VIEW).alias("views"), F.count_if(action == LIKE).alias("likes")]
+    return [F.count(F.when(F.col("action") == code, 1)).alias(f"{code}s") for code in ACTIONS]
 
 
 def messages_sent() -> Column:

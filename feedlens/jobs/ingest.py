@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 from datetime import datetime
 from functools import partial, reduce
 
@@ -12,9 +12,17 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.clock import moment
 from feedlens.functions.measures import SERVICES
-from feedlens.operators import export_lines, log_health
+from feedlens.operators import log_health
 from feedlens.operators.events import of_service
-from feedlens.session import cached, materialize
+from feedlens.operators.export_lines import (
+    FIELDS,
+    LOG_OF,
+    accepted,
+    events_not_in,
+    parse_lines,
+    rejected,
+)
+from feedlens.session import cached, materialize, side_by_side
 from feedlens.sources import files
 from feedlens.sources.schemas import EVENT_LINES, SCHEMAS
 from feedlens.sources.tables import IntegrityError, Journal, partitions_in, replace_table
@@ -26,6 +34,17 @@ def _with_event_date(log: DataFrame) -> DataFrame:
     return log.withColumn("event_date", F.col("time").cast("date"))
 
 
+def _parsed(lines: DataFrame) -> AbstractContextManager[DataFrame]:
+    """The parsed lines, cached for a block. Only the rejected ones keep their text."""
+    return cached(
+        parse_lines(lines).withColumn("raw_line", F.when(F.isnotnull("reason"), F.col("raw_line")))
+    )
+
+
+def _add_new_lines(table: Journal, lines: DataFrame) -> None:
+    table.append_missing(lines, ["line_id"])
+
+
 class LineStore:
     """Where export lines end up: a typed table per service, laid out by date, or quarantine."""
 
@@ -33,18 +52,17 @@ class LineStore:
         origin = {"line_id": "bigint", "file_name": "string", "event_date": "date"}
         self.typed = {
             service: Journal(spark, f"{output}/{service}_events", origin | fields, "event_date")
-            for service, fields in export_lines.FIELDS.items()
+            for service, fields in FIELDS.items()
         }
         rejects = {**SCHEMAS[EVENT_LINES], "reason": "string"}
         self.quarantine = Journal(spark, f"{output}/quarantine", rejects, "reason")
 
-    @contextmanager
-    def routes(self, lines: DataFrame) -> Iterator[list[tuple[Journal, DataFrame]]]:
-        """Parse ``lines`` once and pair each table with the lines that belong in it."""
-        raw_if_rejected = F.when(F.isnotnull("reason"), F.col("raw_line"))
-        with cached(export_lines.parse_lines(lines).withColumn("raw_line", raw_if_rejected)) as parsed:
-            valid = [(table, export_lines.accepted(parsed, name)) for name, table in self.typed.items()]
-            yield [*valid, (self.quarantine, export_lines.rejected(parsed))]
+    def route(self, lines: DataFrame, write: Callable[[Journal, DataFrame], None]) -> None:
+        """Parse ``lines`` once, and ``write`` to each table the lines that belong in it."""
+        with _parsed(lines) as parsed:
+            shares = [(table, accepted(parsed, service)) for service, table in self.typed.items()]
+            shares.append((self.quarantine, rejected(parsed)))
+            side_by_side(lines.sparkSession, [partial(write, *share) for share in shares])
 
     def events(self) -> DataFrame:
         """The valid lines of both services. Fields that a service lacks are null."""
@@ -60,9 +78,7 @@ class LineStore:
 def ingest_lines(lines: DataFrame, output: str) -> LineStore:
     """Store each line that is not stored yet, then check that every line is there exactly once."""
     store = LineStore(lines.sparkSession, output)
-    with store.routes(lines) as routes:
-        for table, rows in routes:
-            table.append_missing(rows, ["line_id"])
+    store.route(lines, _add_new_lines)
     received, stored = lines.count(), store.lines().join(lines, "line_id", "left_semi").count()
     if stored != received:
         raise IntegrityError(f"{received} lines were received but {stored} are stored")
@@ -72,16 +88,16 @@ def ingest_lines(lines: DataFrame, output: str) -> LineStore:
 def quarantine_lines(lines: DataFrame, output: str) -> DataFrame:
     """Set the invalid lines aside, count them by file and reason, and return the quarantine."""
     table = LineStore(lines.sparkSession, output).quarantine
-    table.append_missing(export_lines.rejected(export_lines.parse_lines(lines)), ["line_id"])
-    rejected = table.read()
-    counts = rejected.groupBy("file_name", "reason").agg(F.count("*").alias("lines"))
+    _add_new_lines(table, rejected(parse_lines(lines)))
+    stored = table.read()
+    counts = stored.groupBy("file_name", "reason").agg(F.count("*").alias("lines"))
     replace_table(counts, f"{output}/quarantine_counts")
-    return rejected
+    return stored
 
 
 def log_copy(spark: SparkSession, output: str, service: str) -> Journal:
     """A service's log under ``output``, which other jobs can take as their input location."""
-    log = export_lines.LOG_OF[service]
+    log = LOG_OF[service]
     schema = {**SCHEMAS[log], "event_date": "date"}
     return Journal(spark, f"{output}/{log}.parquet", schema, "event_date")
 
@@ -106,14 +122,16 @@ def merge_lines(lines: DataFrame, output: str, now: datetime) -> DataFrame:
     Only the days that the lines mention are compared.
     """
     spark = lines.sparkSession
+
+    def insert(parsed: DataFrame, service: str) -> None:
+        events, table = accepted(parsed, service), log_copy(spark, output, service)
+        missing = events_not_in(table.read(partitions_in(events, "event_date")), events, service)
+        table.append(_with_event_date(missing).withColumn("loaded_at", moment(now)))
+
     before = materialize(_rows_per_day(spark, output, "rows_before"))
-    with LineStore(spark, output).routes(lines) as (*valid, (quarantine, rejected)):
-        quarantine.append_missing(rejected, ["line_id"])
-        for service, (_, events) in zip(SERVICES, valid):
-            table = log_copy(spark, output, service)
-            stored = table.read(partitions_in(events, "event_date"))
-            missing = export_lines.events_not_in(stored, events, service)
-            table.append(_with_event_date(missing).withColumn("loaded_at", moment(now)))
+    with _parsed(lines) as parsed:
+        _add_new_lines(LineStore(spark, output).quarantine, rejected(parsed))
+        side_by_side(spark, [partial(insert, parsed, service) for service in SERVICES])
     after = materialize(_rows_per_day(spark, output, "rows_after"))
     days = after.join(before, ["service", "event_date"], "left").fillna(0, ["rows_before"])
     inserted = (F.col("rows_after") - F.col("rows_before")).alias("rows_inserted")

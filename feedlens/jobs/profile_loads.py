@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.operators import profiles
+from feedlens.periods import DAY
+from feedlens.session import materialize
 from feedlens.sources import files
 from feedlens.sources.tables import partitions_in, replace_table
 
@@ -28,12 +30,6 @@ def _last_complete(spark: SparkSession, output: str, before: date) -> date | Non
     return None
 
 
-def arrival_days(events: DataFrame, since: date) -> list[date]:
-    """The days from ``since`` on which rows reached the logs."""
-    arrivals = events.select(F.col("loaded_at").cast("date").alias("day"))
-    return partitions_in(arrivals.where(F.col("day") >= since), "day")
-
-
 def merge_arrivals(events: DataFrame, output: str, day: date) -> DataFrame:
     """Bring the user table up to the end of ``day`` and return it.
 
@@ -50,3 +46,13 @@ def merge_arrivals(events: DataFrame, output: str, day: date) -> DataFrame:
     merged = replace_table(profiles.merge_profiles(partial), _snapshot_path(output, day))
     files.make_folder(spark, f"{_snapshot_path(output, day)}/_COMPLETE")
     return profiles.current_values(merged)
+
+
+def catch_up(events: DataFrame, output: str, since: date) -> DataFrame:
+    """Load what arrived before ``since``, then merge each later day of arrival in turn."""
+    users = merge_arrivals(events, output, since - DAY)
+    arrived = F.col("loaded_at").cast("date")
+    recent = materialize(events.where(arrived >= since))
+    for day in partitions_in(recent.select(arrived.alias("day")), "day"):
+        users = merge_arrivals(recent, output, day)
+    return users

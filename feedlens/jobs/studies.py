@@ -16,23 +16,23 @@ from feedlens.periods import Period
 from feedlens.session import materialize
 from feedlens.sources.tables import replace_table, replace_tables
 
-P_VALUE_BINS = 20
+CHART_BINS = 50
 
 
 def _units(feed: DataFrame, period: Period, groups: Sequence[int]) -> DataFrame:
-    return materialize(experiments.units(experiments.group_events(feed, period, groups)))
+    return experiments.units(experiments.group_events(feed, period, groups))
 
 
 def retention_study(feed: DataFrame, output: str, cohorts: Period) -> DataFrame:
     """Store the cohort cells, their histograms and the worst churn; return the rank tests."""
     cells = replace_table(retention.cohort_cells(feed, cohorts), f"{output}/retention_cells")
-    stored = replace_tables(
+    return replace_tables(
+        feed.sparkSession,
         output,
-        retention_histogram=retention.rate_histogram(cells),
-        worst_churn=retention.worst_churn(cells),
-        retention_tests=retention.compare_sources(cells),
-    )
-    return stored["retention_tests"]
+        retention_histogram=lambda: retention.rate_histogram(cells),
+        worst_churn=lambda: retention.worst_churn(cells),
+        retention_tests=lambda: retention.compare_sources(cells),
+    )["retention_tests"]
 
 
 def aa_check(
@@ -49,28 +49,36 @@ def aa_check(
     With a fair split, the p-values of subsample tests are uniform and about 5% are at or below
     0.05. The p-values, their histogram and that of user CTR are stored too.
     """
-    rates = _units(feed, period, arms).withColumnRenamed("ctr", "value")
-    rates = experiments.with_sides(rates, [arms])
-    pair = experiments.pair_table(feed.sparkSession, [arms])
-    sizes = materialize(resampling.sample_sizes(rates, pair, sample_size))
-    tests = resampling.subsample_tests(rates, PAIR, sizes, replicates, seed)
-    tests = replace_table(tests, f"{output}/aa_pvalues")
-
-    verdict = sizes.join(stats.calibration(tests, PAIR, bounded=True), PAIR, "left").select(
-        F.col("n_control").alias("n_a"),
-        F.col("n_treatment").alias("n_b"),
-        "sample_size",
-        F.lit(replicates).alias("replicates"),
-        "false_positive_pct",
-        "ks_d",
-        "ks_p",
-        "uniform_rejected",
-    )
-    charted = by_metric(tests, [], ["p_value"]).unionByName(
-        rates.select(F.lit("ctr").alias("metric"), "exp_group", "value"), allowMissingColumns=True
-    )
-    histograms = histogram(charted, ["metric"], ["exp_group"])
-    return replace_tables(output, aa_histograms=histograms, aa_verdict=verdict)["aa_verdict"]
+    spark = feed.sparkSession
+    units = materialize(_units(feed, period, arms))
+    rates = experiments.with_sides(units.withColumnRenamed("ctr", "value"), [arms])
+    sizes = resampling.sample_sizes(rates, experiments.pair_table(spark, [arms]), sample_size)
+    tests = replace_tables(
+        spark,
+        output,
+        aa_pvalues=lambda: resampling.subsample_tests(rates, PAIR, sizes, replicates, seed),
+        aa_ctr_histogram=lambda: histogram(rates, PAIR, ["exp_group"]),
+    )["aa_pvalues"]
+
+    def verdict() -> DataFrame:
+        return sizes.join(stats.calibration(tests, PAIR, bounded=True), PAIR, "left").select(
+            F.col("n_control").alias("n_a"),
+            F.col("n_treatment").alias("n_b"),
+            "sample_size",
+            F.lit(replicates).alias("replicates"),
+            "false_positive_pct",
+            "ks_d",
+            "ks_p",
+            "uniform_rejected",
+        )
+
+    p_values = tests.withColumnRenamed("p_value", "value")
+    return replace_tables(
+        spark,
+        output,
+        aa_verdict=verdict,
+        aa_pvalue_histogram=lambda: histogram(p_values, PAIR, bins=CHART_BINS),
+    )["aa_verdict"]
 
 
 def ab_test(
@@ -86,26 +94,29 @@ def ab_test(
     The groups' summary, the bootstrap replicates and histograms of every measure are stored too.
     """
     spark = feed.sparkSession
-    units = _units(feed, period, arms)
+    units = materialize(_units(feed, period, arms))
     values = materialize(experiments.ctr_variants(units, arms))
     metrics = listed(spark, [{"metric": name} for name in ("ctr", "smoothed_ctr", "bucket_ctr")])
-    bootstrap = resampling.bootstrap_replicates(
-        experiments.with_sides(units, [arms]), experiments.pair_table(spark, [arms]), replicates, seed
-    )
-    bootstrap = replace_table(bootstrap, f"{output}/ab_bootstrap")
-
-    curves = [
-        {"exp_group": group, "metric": "bootstrap_ctr", "value": F.col(f"ctr_{side}")}
-        for group, side in zip(arms, stats.SIDES)
-    ] + [{"exp_group": None, "metric": "bootstrap_difference", "value": F.col("difference")}]
-    charted = values.unionByName(bootstrap.select(each_of(curves)))
-    stored = replace_tables(
+
+    def bootstrap_and_chart() -> DataFrame:
+        sided, pair = experiments.with_sides(units, [arms]), experiments.pair_table(spark, [arms])
+        drawn = resampling.bootstrap_replicates(sided, pair, replicates, seed)
+        curves = [
+            {"metric": "ctr", "exp_group": arms.control_group, "value": F.col("ctr_control")},
+            {"metric": "ctr", "exp_group": arms.treatment_group, "value": F.col("ctr_treatment")},
+            {"metric": "difference", "exp_group": None, "value": F.col("difference")},
+        ]
+        stored = replace_table(drawn, f"{output}/ab_bootstrap").select(each_of(curves))
+        return histogram(stored, ["metric"], ["exp_group"], CHART_BINS)
+
+    return replace_tables(
+        spark,
         output,
-        ab_groups=experiments.summary(units, ["exp_group"]),
-        ab_histograms=histogram(charted, ["metric"], ["exp_group"]),
-        ab_tests=stats.both_tests(experiments.with_sides(values, [arms]), metrics),
-    )
-    return stored["ab_tests"]
+        ab_tests=lambda: stats.both_tests(experiments.with_sides(values, [arms]), metrics),
+        ab_groups=lambda: experiments.summary(units, ["exp_group"]),
+        ab_ctr_histograms=lambda: histogram(values, ["metric"], ["exp_group"]),
+        ab_bootstrap_histograms=bootstrap_and_chart,
+    )["ab_tests"]
 
 
 def linearization_study(
@@ -119,17 +130,17 @@ def linearization_study(
 
     The groups' summary and histograms of both measures are stored too.
     """
-    units = experiments.units(experiments.group_events(feed, period, experiments.groups_of(pairs)))
+    units = _units(feed, period, experiments.groups_of(pairs))
     linearized = materialize(experiments.linearize(units, pairs, digits))
     measures = ["ctr", "linearized_likes"]
     charted = by_metric(linearized, [*PAIR, "exp_group"], measures)
-    stored = replace_tables(
+    return replace_tables(
+        feed.sparkSession,
         output,
-        linearized_groups=experiments.summary(linearized, [*PAIR, "exp_group"], measures),
-        linearized_histograms=histogram(charted, [*PAIR, "metric"], ["exp_group"]),
-        linearized_tests=experiments.sensitivity(linearized, pairs),
-    )
-    return stored["linearized_tests"]
+        linearized_tests=lambda: experiments.sensitivity(linearized, pairs),
+        linearized_groups=lambda: experiments.summary(linearized, [*PAIR, "exp_group"], measures),
+        linearized_histograms=lambda: histogram(charted, [*PAIR, "metric"], ["exp_group"]),
+    )["linearized_tests"]
 
 
 def return_study(feed: DataFrame, output: str, training: Period, scoring: Period) -> DataFrame:

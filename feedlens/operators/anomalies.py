@@ -6,11 +6,10 @@ not by the traffic, so a window over one series stays small however large the lo
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from feedlens.functions.clock import interval, iso_weekday, moment, time_of_day
@@ -93,59 +92,69 @@ def history_needed(window: int = WINDOW) -> int:
     return window + window // 2
 
 
-def _quartile(share: float, window: int) -> Column:
-    position = (window - 1) * share
+def _in_order(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy("ts")
+
+
+def _with_quartiles(series: DataFrame, keys: Sequence[str], window: int) -> DataFrame:
+    """Add ``q25``, ``q75`` and ``iqr`` of the ``window`` values before, if none is missing."""
     recent = F.col("recent")
-    low, high = recent[math.floor(position)], recent[math.ceil(position)]
-    # Nulls sort first, so one look tells whether the window is complete.
-    return F.when(recent[0].isNotNull(), low + (high - low) * (position % 1))
 
+    def quartile(share: float) -> Column:
+        index, fraction = divmod((window - 1) * share, 1)
+        low = recent[int(index)]
+        value = low + (recent[int(index) + 1] - low) * fraction if fraction else low
+        # Nulls sort first, so one look tells whether the window is complete.
+        return F.when(recent[0].isNotNull(), value.cast("double"))
 
-def _bands(
-    series: DataFrame, keys: Sequence[str], factor: Column | float, window: int, ahead: int
-) -> DataFrame:
-    history = Window.partitionBy(*keys).orderBy("ts")
-    recent = F.array(*[F.lag("value", back).over(history) for back in range(1, window + 1)])
-    nearby = history.rowsBetween(-(window // 2), ahead)
-    reach = F.col("iqr") * factor
+    history = _in_order(keys)
+    earlier = F.array(*[F.lag("value", back).over(history) for back in range(1, window + 1)])
     return (
-        series.withColumn("recent", F.sort_array(recent))
-        .withColumns({"q25": _quartile(0.25, window), "q75": _quartile(0.75, window)})
+        series.withColumn("recent", F.sort_array(earlier))
+        .withColumns({"q25": quartile(0.25), "q75": quartile(0.75)})
         .withColumn("iqr", F.col("q75") - F.col("q25"))
-        .withColumns(
-            {
-                "top": F.avg(F.col("q75") + reach).over(nearby),
-                "bottom": F.avg(F.col("q25") - reach).over(nearby),
-            }
-        )
         .drop("recent")
     )
 
 
+def _band(keys: Sequence[str], factor: float, window: int, ahead: int = 0) -> dict[str, Column]:
+    """``top`` and ``bottom``: the raw bands averaged over half a window back and ``ahead``."""
+    nearby = _in_order(keys).rowsBetween(-(window // 2), ahead)
+    reach = F.col("iqr") * factor
+    return {
+        "top": F.avg(F.col("q75") + reach).over(nearby),
+        "bottom": F.avg(F.col("q25") - reach).over(nearby),
+    }
+
+
+def _outside(top: Column, bottom: Column) -> Column:
+    """Whether ``value`` lies outside a band; null if either is missing."""
+    value = F.col("value")
+    return (value - top > TOLERANCE) | (bottom - value > TOLERANCE)
+
+
 def chart_bands(series: DataFrame, factor: float = FACTOR, window: int = WINDOW) -> DataFrame:
     """Rolling quartiles, and bands smoothed over the buckets on both sides.
 
     These bands look ahead, so they are for charts. Verdicts come from ``judge``.
     """
-    return _bands(series, SERIES, factor, window, ahead=(window - 1) // 2)
+    centred = _band(SERIES, factor, window, ahead=(window - 1) // 2)
+    return _with_quartiles(series, SERIES, window).withColumns(centred)
 
 
 def judge(
-    series: DataFrame,
-    keys: Sequence[str] = SERIES,
-    factor: Column | float = FACTOR,
-    window: int = WINDOW,
+    series: DataFrame, keys: Sequence[str] = SERIES, factor: float = FACTOR, window: int = WINDOW
 ) -> DataFrame:
     """Say of every bucket whether it lay outside the band that was known at the time.
 
     ``deviation`` is the change on the previous bucket. A missing value or band never alerts.
     """
-    value = F.col("value")
-    previous = F.lag(value).over(Window.partitionBy(*keys).orderBy("ts"))
-    compared = series.withColumn("deviation", deviation(value, previous))
-    outside = (value - F.col("top") > TOLERANCE) | (F.col("bottom") - value > TOLERANCE)
-    banded = _bands(compared, keys, factor, window, ahead=0)
-    return banded.withColumn("alert", F.coalesce(outside, F.lit(False)))
+    change = deviation(F.col("value"), F.lag("value").over(_in_order(keys)))
+    return (
+        _with_quartiles(series.withColumn("deviation", change), keys, window)
+        .withColumns(_band(keys, factor, window))
+        .withColumn("alert", F.coalesce(_outside(F.col("top"), F.col("bottom")), F.lit(False)))
+    )
 
 
 def alerts(series: DataFrame, factor: float = FACTOR, window: int = WINDOW) -> DataFrame:
@@ -155,18 +164,18 @@ def alerts(series: DataFrame, factor: float = FACTOR, window: int = WINDOW) -> D
 
 def threshold_sweep(series: DataFrame, factors: Sequence[int], windows: Sequence[int]) -> DataFrame:
     """The buckets judged and the alerts raised with each factor ``a`` and window ``n``."""
-    keys = [*SERIES, "a"]
-    repeated = series.withColumn("a", F.explode(F.lit(list(factors))))
-    trials = [
-        judge(repeated, keys, F.col("a"), window)
-        .groupBy(*keys, F.lit(window).alias("n"))
-        .agg(
-            F.count_if(F.isnotnull("value") & F.isnotnull("top")).alias("judged"),
-            F.count_if("alert").alias("alerts"),
+
+    def trials(window: int) -> DataFrame:
+        verdicts = F.array(*[_outside(**_band(SERIES, factor, window)) for factor in factors])
+        return (
+            _with_quartiles(series, SERIES, window)
+            .withColumn("verdicts", F.map_from_arrays(F.lit(list(factors)), verdicts))
+            .select(*SERIES, F.explode("verdicts").alias("a", "alert"))
+            .groupBy(*SERIES, "a", F.lit(window).alias("n"))
+            .agg(F.count("alert").alias("judged"), F.count_if("alert").alias("alerts"))
         )
-        for window in windows
-    ]
-    return reduce(DataFrame.unionByName, trials)
+
+    return reduce(DataFrame.unionByName, map(trials, windows))
 
 
 def _with_nearby_zeros(series: DataFrame, buckets: QuarterHours, reach: int) -> DataFrame:

@@ -14,8 +14,8 @@ from feedlens.session import materialize, side_by_side
 
 USAGE = ["active_days", "views", "likes", "messages_sent"]
 CLUSTERS = 4
-# k-means|| can start with too few centres when points are scarce. A random start cannot.
-STARTS = ["k-means||", "k-means||", "k-means||", "random"]
+STARTS = 4
+RESTLESS_SHARE = 0.015
 
 Centre = list[float]
 
@@ -30,9 +30,35 @@ def user_usage(events: DataFrame) -> DataFrame:
     )
 
 
-def _point() -> list[Column]:
+def _point() -> Column:
     """Logarithms, so that a few very busy accounts do not claim the clusters."""
-    return [F.log1p(name) for name in USAGE]
+    return F.array(*[F.log1p(name) for name in USAGE]).alias("point")
+
+
+def _nearest(centres: list[Centre]) -> Column:
+    """The position of the centre that is nearest to ``point``."""
+    point = F.col("point")
+    distances = F.array(
+        *[sum((point[axis] - at) ** 2 for axis, at in enumerate(centre)) for centre in centres]
+    ).cast("array<double>")
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+
+
+def _settled(points: DataFrame, centres: list[Centre]) -> list[Centre]:
+    """Go on until few users would change cluster if each centre moved to its cluster's mean.
+
+    MLlib stops when the centres barely move, but one point on a border can hold many users.
+    """
+    users = F.col("count")
+    mean = F.array(*[F.sum(F.col("point")[n] * users) / F.sum(users) for n in range(len(USAGE))])
+    while True:
+        assigned = points.withColumn("cluster", _nearest(centres))
+        means = dict(assigned.groupBy("cluster").agg(mean).collect())
+        moved = [means.get(cluster, centre) for cluster, centre in enumerate(centres)]
+        restless = F.sum(F.when(_nearest(moved) != F.col("cluster"), users).otherwise(0))
+        if assigned.agg(restless / F.sum(users)).first()[0] <= RESTLESS_SHARE:
+            return centres
+        centres = moved
 
 
 def fit_centres(usage: DataFrame, clusters: int = CLUSTERS, seed: int = 0) -> list[Centre]:
@@ -40,28 +66,24 @@ def fit_centres(usage: DataFrame, clusters: int = CLUSTERS, seed: int = 0) -> li
 
     Users with equal totals are one weighted point, which shrinks every iteration.
     """
-    distinct = usage.groupBy(*USAGE).count()
-    points = materialize(distinct.select(array_to_vector(F.array(*_point())).alias("features"), "count"))
-    if points.isEmpty():
-        return []
+    points = materialize(usage.groupBy(*USAGE).count().select(_point(), "count"))
+    first = [row.point for row in points.take(clusters + 1)]
+    if len(first) <= clusters:
+        return sorted(first, key=sum)
+    vectors = points.withColumn("features", array_to_vector(F.col("point")))
 
-    def fit(attempt: int) -> tuple[int, float, list[Centre]]:
-        settings = {"initMode": STARTS[attempt], "seed": seed + attempt, "tol": 0.005, "maxIter": 300}
-        model = KMeans(k=clusters, weightCol="count", **settings).fit(points)
-        centres = [centre.tolist() for centre in model.clusterCenters()]
-        return -len(centres), model.summary.trainingCost, centres
+    def fit(attempt: int) -> tuple[float, list[Centre]]:
+        search = KMeans(k=clusters, weightCol="count", initSteps=3, tol=0.02, seed=seed + attempt)
+        model = search.fit(vectors)
+        return model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]
 
-    fits = side_by_side(usage.sparkSession, [partial(fit, n) for n in range(len(STARTS))])
-    return sorted(min(fits)[2], key=sum)
+    _, best = min(side_by_side(usage.sparkSession, [partial(fit, n) for n in range(STARTS)]))
+    return _settled(points, sorted(best, key=sum))
 
 
 def with_cluster(usage: DataFrame, centres: list[Centre]) -> DataFrame:
     """Add ``cluster``, the position of the nearest centre."""
-    distances = F.array(
-        *[sum((axis - at) ** 2 for axis, at in zip(_point(), centre)) for centre in centres]
-    ).cast("array<double>")
-    nearest = F.array_position(distances, F.array_min(distances)) - 1
-    return usage.withColumn("cluster", nearest.cast("int"))
+    return usage.select("*", _point()).withColumn("cluster", _nearest(centres)).drop("point")
 
 
 def cluster_profiles(clustered: DataFrame) -> DataFrame:
@@ -69,5 +91,5 @@ def cluster_profiles(clustered: DataFrame) -> DataFrame:
     return clustered.groupBy("cluster").agg(
         F.count("*").alias("users"),
         F.avg(F.col("from_ads").cast("double")).alias("ads_share"),
-        *[F.avg(axis).alias(f"mean_log_{name}") for axis, name in zip(_point(), USAGE)],
+        *[F.avg(F.log1p(name)).alias(f"mean_log_{name}") for name in USAGE],
     )

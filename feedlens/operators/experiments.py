@@ -71,8 +71,8 @@ def _in_groups(groups: Sequence[int]) -> Column:
 
 def units(events: DataFrame, by: Sequence[str] = ("exp_group",)) -> DataFrame:
     """Likes, views and CTR of every user within each group of ``by``."""
-    counted = events.groupBy(*by, "user_id").agg(*views_and_likes())
-    return counted.select(*by, "user_id", "likes", "views", ctr().alias("ctr"))
+    views, likes = views_and_likes()
+    return events.groupBy(*by, "user_id").agg(likes, views).withColumn("ctr", ctr())
 
 
 def pooled_ctr(digits: int | None = None) -> Column:

@@ -70,16 +70,14 @@ def _reason() -> Column:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the typed fields, ``event_date`` and the ``reason`` for rejection, null if valid."""
+    # A filter on a plain column would be pushed below the parsing, and split the line anew for
+    # every rule. Filters stay above a generated column.
+    reason = F.explode(F.array(_reason())).alias("reason")
     return (
         lines.withColumn("parts", F.split("raw_line", "\t"))
         .withColumns({f"{name}_text": _text(name) for name in ALL_FIELDS})
         .withColumns({name: _typed(name) for name in ALL_FIELDS})
-        .select(
-            *lines.columns,
-            *ALL_FIELDS,
-            F.col("time").cast("date").alias("event_date"),
-            _reason().alias("reason"),
-        )
+        .select(*lines.columns, *ALL_FIELDS, F.col("time").cast("date").alias("event_date"), reason)
     )
 
 

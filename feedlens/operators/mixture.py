@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Callable
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from feedlens.functions.numbers import ratio
+from feedlens.functions.numbers import ratio, sums
 from feedlens.session import materialize
 
 START_QUANTILES = [0.0, 0.1, 0.3, 0.5, 0.7, 0.9, 1.0]
@@ -32,70 +33,77 @@ EDGE = 1e-15
 Guess = list[float]
 # Per group: the number of a search, and a guess that it wants evaluated.
 Trials = dict[int, list[tuple[int, Guess]]]
+TRIALS_TYPE = "map<string, array<struct<search: int, guess: array<double>>>>"
 
 
-def _logit(share: float) -> float:
+def _log_odds(share: float) -> float:
     share = min(max(share, EDGE), 1 - EDGE)
     return math.log(share / (1 - share))
 
 
+def _share(log_odds: float) -> float:
+    return 1 / (1 + math.exp(-min(max(log_odds, _log_odds(0)), _log_odds(1))))
+
+
 def _extrapolate(previous: Guess, current: Guess, length: float) -> Guess:
     """Go on past ``current`` in log-odds, where no step can leave the range from 0 to 1."""
-    limit = -_logit(0)
-    odds = [_logit(b) + length * (_logit(b) - _logit(a)) for a, b in zip(previous, current)]
-    return [1 / (1 + math.exp(-min(max(value, -limit), limit))) for value in odds]
+    ends = zip(map(_log_odds, previous), map(_log_odds, current))
+    return [_share(new + length * (new - old)) for old, new in ends]
 
 
-def _starts(cells: DataFrame) -> Trials:
-    """Pairs of typical rates. The busiest user's is one, as they may outweigh all the rest."""
-    rate = (F.col("likes") + 0.5) / (F.col("views") + 1)
-    groups = cells.groupBy("exp_group").agg(
-        F.percentile(F.round(rate, 4), START_QUANTILES, F.col("users")).alias("typical"),
-        F.max_by(rate, F.struct("views", "likes")).alias("busiest"),
-    )
-    trials = {}
-    for group, typical, busiest in groups.collect():
-        rates = sorted({min(max(rate, EDGE), 1 - EDGE) for rate in (*typical, busiest)})
-        pairs = combinations_with_replacement(rates, 2)
-        trials[group] = list(enumerate([w, a, b] for a, b in pairs for w in START_WEIGHTS))
-    return trials
+def _outline(cells: DataFrame) -> list[Row]:
+    """Per group: its ``views``, and the log-odds of some typical ``rates`` to start from.
+
+    The busiest user's is among them, as one account may outweigh all the rest. Rounding leaves
+    the percentile a few thousand distinct values at most.
+    """
+    odds = F.round(F.log((F.col("likes") + 0.5) / (F.col("views") - F.col("likes") + 0.5)), 2)
+    typical = F.percentile(odds, START_QUANTILES, F.col("users"))
+    rates = F.array_append(typical, F.max_by(odds, F.struct("views", "likes")))
+    return cells.groupBy("exp_group").agg(*sums("views"), rates.alias("rates")).collect()
 
 
-def _total(value: Column) -> Column:
-    """A sum over users in decimals, which unlike doubles add up the same in any order."""
-    return F.sum((value * F.col("users")).cast("decimal(38,20)")).cast("double")
+def _starts(rates: list[float]) -> list[tuple[int, Guess]]:
+    pairs = combinations_with_replacement(sorted(set(map(_share, rates))), 2)
+    return list(enumerate([weight, a, b] for a, b in pairs for weight in START_WEIGHTS))
 
 
-def _evaluate(cells: DataFrame, trials: Trials) -> DataFrame:
-    """Each guess's mean log-likelihood, and the ``improved`` guess that one EM step makes of it."""
-    table = {group: [{"search": n, "guess": g} for n, g in rows] for group, rows in trials.items()}
-    layout = "map<string, array<struct<search: int, guess: array<double>>>>"
-    own_trials = F.from_json(F.lit(json.dumps(table)), layout)[F.col("exp_group").cast("string")]
+def _evaluator(cells: DataFrame, all_views: int) -> Callable[[Trials], DataFrame]:
+    """A pass that gives each guess's mean log-likelihood and its ``improved`` form by one EM step."""
+    # Fixed-point sums are the same in any order, so a rerun takes the very same path. No term
+    # exceeds 128 times its views, so they fit 64 bits.
+    scale = 2.0**55 / max(all_views, 1)
 
-    likes, views = F.col("likes"), F.col("views")
+    def total(value: Column) -> Column:
+        return F.sum((value * F.col("users") * scale).cast("long")) / scale
+
+    likes, views, a, b, either = map(F.col, ("likes", "views", "a", "b", "either"))
     weight, rate_a, rate_b = (F.col("guess")[index] for index in range(3))
-    a, b = F.col("a"), F.col("b")
-    weighed = (
-        cells.select("*", F.inline(own_trials))
-        .withColumns(
-            {
-                "a": F.log(weight) + likes * F.log(rate_a) + (views - likes) * F.log1p(-rate_a),
-                "b": F.log1p(-weight) + likes * F.log(rate_b) + (views - likes) * F.log1p(-rate_b),
-            }
-        )
-        .withColumn("either", F.greatest(a, b) + F.log1p(F.exp(-F.abs(a - b))))
-    )
-    in_a, in_b = F.exp(a - F.col("either")), F.exp(b - F.col("either"))
+    parts = {
+        "a": F.log(weight) + likes * F.log(rate_a) + (views - likes) * F.log1p(-rate_a),
+        "b": F.log1p(-weight) + likes * F.log(rate_b) + (views - likes) * F.log1p(-rate_b),
+    }
+    mixed = F.greatest(a, b) + F.log1p(F.exp(-F.abs(a - b)))
+    in_a, in_b = F.exp(a - either), F.exp(b - either)
     improved = F.array(
-        _total(in_a) / F.sum("users"),
-        F.coalesce(ratio(_total(in_a * likes), _total(in_a * views)), rate_a),
-        F.coalesce(ratio(_total(in_b * likes), _total(in_b * views)), rate_b),
+        total(in_a) / F.sum("users"),
+        F.coalesce(ratio(total(in_a * likes), total(in_a * views)), rate_a),
+        F.coalesce(ratio(total(in_b * likes), total(in_b * views)), rate_b),
     )
-    return weighed.groupBy("exp_group", "search", "guess").agg(
+    results = [
         F.sum("users").alias("users"),
-        (_total(F.col("either")) / F.sum("users")).alias("log_likelihood"),
+        (total(either) / F.sum("users")).alias("log_likelihood"),
         improved.alias("improved"),
-    )
+    ]
+
+    def evaluate(trials: Trials) -> DataFrame:
+        named = {group: [{"search": n, "guess": g} for n, g in own] for group, own in trials.items()}
+        table = F.from_json(F.lit(json.dumps(named)), TRIALS_TYPE)
+        tried = cells.select("*", F.inline(table[F.col("exp_group").cast("string")]))
+        weighed = tried.withColumns(parts).withColumn("either", mixed)
+        return weighed.groupBy("exp_group", "search", "guess").agg(*results)
+
+    return evaluate
 
 
 def _advance(results: list[Row], earlier: dict[int, Row]) -> tuple[dict[int, Row], bool]:
@@ -122,12 +130,14 @@ def fit_ctr_mixture(units: DataFrame) -> DataFrame:
     cells = usable.groupBy("exp_group", "likes", "views").agg(F.count("*").alias("users"))
     cells = materialize(cells.repartition(units.sparkSession.sparkContext.defaultParallelism))
 
-    trials = _starts(cells)
+    groups = _outline(cells)
+    evaluate = _evaluator(cells, sum(group.views for group in groups))
+    trials = {group.exp_group: _starts(group.rates) for group in groups}
     searches: dict[int, dict[int, Row]] = {group: {} for group in trials}
     for _ in range(MAX_PASSES):
         if not trials:
             break
-        results = _evaluate(cells, trials).collect()
+        results = evaluate(trials).collect()
         for group in list(trials):
             earlier = searches[group]
             own = [row for row in results if row.exp_group == group]
@@ -142,7 +152,7 @@ def fit_ctr_mixture(units: DataFrame) -> DataFrame:
 
     winners = {group: [(0, next(iter(rows.values())).guess)] for group, rows in searches.items()}
     weight, rate_a, rate_b = (F.col("guess")[index] for index in range(3))
-    return _evaluate(cells, winners).select(
+    return evaluate(winners).select(
         "exp_group",
         "users",
         F.when(rate_a <= rate_b, weight).otherwise(1 - weight).alias("weight_low"),

@@ -19,6 +19,7 @@ from feedlens.operators.events import by_metric, during
 from feedlens.operators.skew import join_lookup
 from feedlens.operators.spines import complete, each_of
 from feedlens.periods import Period
+from feedlens.session import materialize
 
 ARM = ["experiment_id", "side"]
 TEST = ["experiment_id", "metric"]
@@ -90,7 +91,7 @@ def bucket_tests(
 
     Events are summed straight into buckets, so no row per user is ever shuffled.
     """
-    values = (
+    values = materialize(
         assign(feed, registry)
         .groupBy(*ARM, hash_bucket("user_id", buckets))
         .agg(*views_and_likes())

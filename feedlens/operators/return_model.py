@@ -8,8 +8,8 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +23,7 @@ from feedlens.periods import DAY, Period
 
 INTERCEPT = "intercept"
 # A ridge penalty worth this many users, which keeps a small training set from being overfitted.
-PRIOR_USERS = 20
+PRIOR_USERS = 10
 
 
 def first_days(feed: DataFrame, starts: Period) -> DataFrame:
@@ -83,7 +83,8 @@ def train(users: DataFrame) -> DataFrame:
             array_to_vector(F.array(*inputs.values())).alias("features"),
             F.col("returned").cast("double").alias("label"),
         )
-        fitted = LogisticRegression(regParam=PRIOR_USERS / seen.n).fit(examples)
+        penalty = PRIOR_USERS / seen.n
+        fitted = GeneralizedLinearRegression(family="binomial", regParam=penalty).fit(examples)
         intercept, weights = fitted.intercept, fitted.coefficients.toArray().tolist()
     terms = [{"input": INTERCEPT, "weight": intercept, "influence": 0.0}] + [
         {"input": name, "weight": weight, "influence": weight * (seen[name] or 0.0)}

@@ -139,19 +139,16 @@ def mann_whitney(rows: DataFrame, by: Sequence[str], *, bounded: bool = False) -
 def both_tests(rows: DataFrame, tests: DataFrame, *, bounded: bool = False) -> DataFrame:
     """A ``welch`` and a ``mann_whitney`` row for each row of the key table ``tests``."""
     by = tests.columns
-
-    def report(result: DataFrame, name: str, statistic: str) -> DataFrame:
-        return complete(result, tests, SIDE_SIZES).select(
-            *by,
-            F.lit(name).alias("test"),
-            *SIDE_SIZES,
-            F.col(statistic).alias("statistic"),
-            "p_value",
-        )
-
-    return report(welch(rows, by), "welch", "t").unionByName(
-        report(mann_whitney(rows, by, bounded=bounded), "mann_whitney", "u")
+    results = {
+        "welch": welch(rows, by).withColumnRenamed("t", "statistic"),
+        "mann_whitney": mann_whitney(rows, by, bounded=bounded).withColumnRenamed("u", "statistic"),
+    }
+    first, second = (
+        result.select(*by, F.lit(name).alias("test"), *SIDE_SIZES, "statistic", "p_value")
+        for name, result in results.items()
     )
+    spine = tests.withColumn("test", F.explode(F.lit(list(results))))
+    return complete(first.unionByName(second), spine, SIDE_SIZES)
 
 
 def calibration(

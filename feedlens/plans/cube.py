@@ -111,7 +111,4 @@ def user_profile_upsert(
 ) -> DataFrame:
     """Keep the user table: load what arrived before ``since``, then merge each later day."""
     events, output = read_events(spark, data_dir), output_folder(spark, output)
-    users = profile_loads.merge_arrivals(events, output, since - DAY)
-    for day in profile_loads.arrival_days(events, since):
-        users = profile_loads.merge_arrivals(events, output, day)
-    return users
+    return profile_loads.catch_up(events, output, since)

@@ -40,35 +40,28 @@ def _new_landing(spark: SparkSession, output: str) -> Landing:
     return Landing(spark, path)
 
 
-def _cuts(since: date, now: datetime) -> list[datetime]:
-    start = midnight(since)
-    return [start + (now - start) * number / DELIVERIES for number in range(1, DELIVERIES)]
-
-
 def _replay(
-    spark: SparkSession, data_dir: str, logs: Sequence[str], job: LiveJob, output: str | None
+    spark: SparkSession,
+    data_dir: str,
+    logs: Sequence[str],
+    job: LiveJob,
+    output: str | None,
+    clock: tuple[date, datetime] | None = None,
 ) -> str:
-    """Run ``job`` over every row of ``logs``, and return the output location."""
+    """Run ``job`` over every row of ``logs``, and return the output location.
+
+    A job that closes buckets needs a ``clock``: the day on which it starts and the time now.
+    """
     output = output_folder(spark, output)
     landing = _new_landing(spark, output)
+    since, now = clock or (LOGS_START, NOW)
+    start = midnight(since)
+    ends = [start + (now - start) * (number + 1) / DELIVERIES for number in range(DELIVERIES)]
     tables = {log: read_table(spark, data_dir, log) for log in logs}
     writer = job(landing, output)
-    for _ in deliveries(landing, tables, "loaded_at", [*map(moment, _cuts(LOGS_START, NOW))]):
-        drain(writer)
-    return output
-
-
-def _replay_with_clock(
-    spark: SparkSession, data_dir: str, since: date, now: datetime, job: LiveJob, output: str | None
-) -> str:
-    """Run ``job`` over both logs as they had arrived by ``now``, moving the clock along."""
-    output = output_folder(spark, output)
-    landing = _new_landing(spark, output)
-    arrived = F.col("loaded_at") < moment(now)
-    tables = {log: read_table(spark, data_dir, log).where(arrived) for log in BOTH_LOGS}
-    writer, cuts = job(landing, output), _cuts(since, now)
-    for number in deliveries(landing, tables, "loaded_at", [*map(moment, cuts)]):
-        landing.advance_clock(since, [*cuts, now][number])
+    for number in deliveries(landing, tables, "loaded_at", [*map(moment, ends[:-1])]):
+        if clock:
+            landing.advance_clock(since, ends[number])
         drain(writer)
     return output
 
@@ -82,7 +75,8 @@ def stream_15min_metrics(
     output: str | None = None,
 ) -> DataFrame:
     """Both services' quarter-hour metrics from live events, each bucket published once closed."""
-    output = _replay_with_clock(spark, data_dir, since, now, monitoring.keep_quarter_hours, output)
+    job = monitoring.keep_quarter_hours
+    output = _replay(spark, data_dir, BOTH_LOGS, job, output, clock=(since, now))
     return monitoring.read_quarter_hours(spark, output)
 
 
@@ -96,7 +90,7 @@ def stream_alerts(
 ) -> DataFrame:
     """The live monitor: judge each quarter-hour as it closes and publish each alert once."""
     job = partial(monitoring.keep_alerts, since=since)
-    output = _replay_with_clock(spark, data_dir, since, now, job, output)
+    output = _replay(spark, data_dir, BOTH_LOGS, job, output, clock=(since, now))
     return monitoring.read_alerts(spark, output)
 
 

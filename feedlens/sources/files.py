@@ -31,6 +31,18 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
+def any_data_file(spark: SparkSession, path: str) -> str | None:
+    """One visible file at any depth inside a folder. None if there is none, or no such folder."""
+    system, location = _locate(spark, path)
+    for status in system.listStatus(location) if system.isDirectory(location) else []:
+        name = status.getPath().getName()
+        if not name.startswith(("_", ".")):
+            found = f"{path}/{name}" if status.isFile() else any_data_file(spark, f"{path}/{name}")
+            if found:
+                return found
+    return None
+
+
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """The values of the ``column=value`` folders directly inside a folder."""
     prefix = f"{column}="

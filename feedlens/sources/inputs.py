@@ -16,10 +16,14 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     ``event_date`` keeps that column, so that jobs open only the days they need.
     """
     path = f"{data_dir}/{table}.parquet"
-    stored = spark.read.parquet(path)
+    # One file shows the types. Inferring them from the folder would list all its files twice.
+    sample = files.any_data_file(spark, path)
+    reader = spark.read.option("basePath", path) if sample else spark.read
+    stored = reader.parquet(sample or path)
     schemas.check_schema(table, stored.schema)
     layout = {"event_date": "date"} if ("event_date", "date") in stored.dtypes else {}
-    return spark.read.schema(schemas.ddl({**schemas.SCHEMAS[table], **layout})).parquet(path)
+    declared = {**schemas.SCHEMAS[table], **layout}
+    return spark.read.schema(schemas.ddl(declared)).parquet(path).select(*declared)
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:

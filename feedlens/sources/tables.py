@@ -7,7 +7,7 @@ only ever gains rows. Each table expects one writer at a time.
 from __future__ import annotations
 
 import time
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -47,11 +47,15 @@ def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def replace_tables(output: str, **tables: DataFrame) -> dict[str, DataFrame]:
-    """``replace_table`` for several independent tables under ``output``, side by side."""
-    writes = [partial(replace_table, rows, f"{output}/{name}") for name, rows in tables.items()]
-    spark = next(iter(tables.values())).sparkSession
-    return dict(zip(tables, side_by_side(spark, writes)))
+def replace_tables(
+    spark: SparkSession, output: str, **builders: Callable[[], DataFrame]
+) -> dict[str, DataFrame]:
+    """Build and replace several independent tables under ``output``, side by side."""
+
+    def store(name: str) -> DataFrame:
+        return replace_table(builders[name](), f"{output}/{name}")
+
+    return dict(zip(builders, side_by_side(spark, [partial(store, name) for name in builders])))
 
 
 def partitions_in(rows: DataFrame, column: str) -> list[Any]:

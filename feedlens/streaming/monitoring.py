@@ -46,9 +46,9 @@ def _month(ts: Column) -> Column:
 def closed_buckets(landing: Landing, grace: timedelta = GRACE) -> DataFrame:
     """A stream with one row per service and closed quarter-hour, empty ones included.
 
-    A row counts only if it was loaded between its bucket's start and its closing. The rest are
-    dropped before the watermark sees them, so a wrong device clock cannot move it. Both logs must
-    land in order of ``loaded_at``.
+    A row counts only if it was loaded between its bucket's start and its closing. Buckets close
+    by the landing area's clock alone, so neither a wrong device clock nor a log that runs ahead
+    of the other can shut good rows out.
     """
     if landing.max_files:
         raise ValueError("A limit on files per batch would let the clock overtake the logs")
@@ -58,11 +58,18 @@ def closed_buckets(landing: Landing, grace: timedelta = GRACE) -> DataFrame:
         .withColumn("ts", quarter_hour())
         .where((loaded_at >= ts) & (loaded_at < ts + interval(QUARTER_HOUR + grace)))
     )
+    ticks = for_each_service(landing.clock())
+
+    def watermarked(rows: DataFrame) -> DataFrame:
+        delay = f"{grace.total_seconds():.0f} seconds"
+        return rows.withColumn("instant", to_instant(ts)).withWatermark("instant", delay)
+
+    # Spark follows the slower of two watermarks. Both include the ticks, so that is the clock's.
+    # Ticks have no user and count as nothing, but they give every bucket a row.
+    rows = watermarked(counted.unionByName(ticks, allowMissingColumns=True))
     # Streams have no exact distinct count, so users are grouped first and counted second.
     visits = (
-        counted.unionByName(for_each_service(landing.clock()), allowMissingColumns=True)
-        .withColumn("instant", to_instant(ts))
-        .withWatermark("instant", f"{grace.total_seconds():.0f} seconds")
+        rows.unionByName(watermarked(ticks), allowMissingColumns=True)
         .groupBy(F.window("instant", "15 minutes"), "service", "user_id")
         .agg(*views_and_likes(), messages_sent().alias("sent_messages"))
     )

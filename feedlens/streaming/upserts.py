@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from feedlens.functions.daysets import DaySet
-from feedlens.functions.measures import SERVICES, ctr, views_and_likes
+from feedlens.functions.measures import FEED, MESSENGER, SERVICES, ctr, views_and_likes
 from feedlens.functions.numbers import sums
 from feedlens.jobs.cube_loads import cube_table
 from feedlens.jobs.ingest import LineStore
@@ -22,7 +22,7 @@ from feedlens.operators import cube, kpis, registry, retention
 from feedlens.operators.events import dated
 from feedlens.operators.spines import each_of
 from feedlens.periods import Period
-from feedlens.session import cached
+from feedlens.session import cached, materialize
 from feedlens.sources.schemas import EVENT_LINES, FEED_ACTIONS
 from feedlens.sources.tables import DailyTable, Journal, PartitionedTable, partitions_in
 from feedlens.streaming.landing import Landing, for_each_batch
@@ -138,26 +138,36 @@ def keep_cube(landing: Landing, output: str) -> DataStreamWriter:
     return for_each_batch(cube.activity(landing.events()), output, "cube", update)
 
 
+def _first_visits(visits: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The user-days on which a batch shows a service for the first time, with all they have used."""
+    known = F.col("known")
+    merged = (
+        visits.withColumn("known", F.lit(False))
+        .unionByName(earlier.withColumn("known", F.lit(True)))
+        .groupBy("date", "user_id")
+        .agg(
+            *[F.bool_or(service).alias(service) for service in SERVICES],
+            F.array(*[F.bool_or(known & F.col(service)) for service in SERVICES]).alias("before"),
+        )
+    )
+    return merged.where(F.array(*SERVICES) != F.col("before")).drop("before")
+
+
 def keep_audience_both(landing: Landing, output: str) -> DataStreamWriter:
     """Append a person's day in the batch that brings the second of the two services."""
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        journal = _journal(batch, output, "audience_both/seen", "date")
-        with cached(batch.distinct()) as visits:
+        used = [F.bool_or(F.col("service") == service).alias(service) for service in SERVICES]
+        with cached(batch.groupBy("date", "user_id").agg(*used)) as visits:
+            journal = _journal(visits, output, "audience_both/seen", "date")
             earlier = journal.read(partitions_in(visits, "date"), before=batch_id)
-            with cached(visits.join(earlier, visits.columns, "left_anti")) as first_seen:
-                journal.append(first_seen, batch_id)
-                completed = (
-                    first_seen.withColumn("fresh", F.lit(True))
-                    .unionByName(earlier.withColumn("fresh", F.lit(False)))
-                    .groupBy("date", "user_id")
-                    .agg((F.bool_or("fresh") & (F.count("*") == len(SERVICES))).alias("completed"))
-                    .where("completed")
-                )
-                audience_table(batch.sparkSession, output).append(completed, batch_id)
+            news = materialize(_first_visits(visits, earlier))
+        journal.append(news, batch_id)
+        completed = news.where(F.col(FEED) & F.col(MESSENGER))
+        audience_table(batch.sparkSession, output).append(completed, batch_id)
 
-    visits = landing.events().select("date", "user_id", "service")
-    return for_each_batch(visits, output, "audience_both", update)
+    needed = landing.events().select("date", "user_id", "service")
+    return for_each_batch(needed, output, "audience_both", update)
 
 
 def _changed_calendars(arrived: DataFrame, known: DataFrame, cohorts: Period) -> DataFrame:
@@ -201,12 +211,12 @@ def keep_cohort_retention(landing: Landing, output: str, cohorts: Period) -> Dat
     def update(batch: DataFrame, batch_id: int) -> None:
         with cached(retention.user_calendars(batch, cohorts)) as arrived:
             users = _journal(arrived, output, "cohort_retention/users", "source")
-            with cached(_changed_calendars(arrived, users.read(before=batch_id), cohorts)) as changed:
-                users.append(changed, batch_id)
-                changes = _cell_changes(changed, cohorts)
-                counts = _journal(changes, output, "cohort_retention/changes", "source")
-                counts.append(changes, batch_id)
-                touched = partitions_in(changes, "start_date")
+            changed = materialize(_changed_calendars(arrived, users.read(before=batch_id), cohorts))
+        users.append(changed, batch_id)
+        changes = materialize(_cell_changes(changed, cohorts))
+        counts = _journal(changes, output, "cohort_retention/changes", "source")
+        counts.append(changes, batch_id)
+        touched = partitions_in(changes, "start_date")
         cells = (
             counts.read()
             .where(F.col("start_date").isin(touched))
@@ -224,8 +234,7 @@ def keep_lines(landing: Landing, output: str) -> DataStreamWriter:
     """Route each export line to its typed table or to quarantine, exactly once."""
 
     def route(lines: DataFrame, batch_id: int) -> None:
-        with LineStore(lines.sparkSession, output).routes(lines) as routes:
-            for table, rows in routes:
-                table.append(rows, batch_id)
+        store = LineStore(lines.sparkSession, output)
+        store.route(lines, lambda table, rows: table.append(rows, batch_id))
 
     return for_each_batch(landing.stream(EVENT_LINES), output, "lines", route)
