@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 from typing import Any
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -14,7 +17,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.operators.events import both_logs
-from feedlens.sources.schemas import FEED_ACTIONS, MESSAGE_ACTIONS, SCHEMAS
+from feedlens.sources.schemas import FEED_ACTIONS, MESSAGE_ACTIONS, SCHEMAS, ddl
 
 Record = dict[str, Any]
 
@@ -63,11 +66,12 @@ def arrow_table(schema: Mapping[str, str], rows: Iterable[Record]) -> pa.Table:
 def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
     """A DataFrame from tuples and a schema such as ``"id bigint, value double"``."""
     schema = dict(column.split() for column in columns.split(","))
-    return spark.createDataFrame(arrow_table(schema, [dict(zip(schema, row)) for row in rows]))
+    table = arrow_table(schema, [dict(zip(schema, row)) for row in rows])
+    return spark.createDataFrame(table, columns)
 
 
 def input_frame(spark: SparkSession, table: str, rows: Iterable[Record]) -> DataFrame:
-    return spark.createDataFrame(arrow_table(SCHEMAS[table], rows))
+    return spark.createDataFrame(arrow_table(SCHEMAS[table], rows), ddl(SCHEMAS[table]))
 
 
 def feed_of(spark: SparkSession, rows: Iterable[Record]) -> DataFrame:
@@ -135,3 +139,25 @@ def assert_same(found: DataFrame | list[Record], expected: DataFrame | list[Reco
     exact = [name for name in found[0] if not any(isinstance(row[name], float) for row in found)]
     for left, right in zip(_sorted(found, exact), _sorted(expected, exact)):
         assert all(_agree(left[name], right[name]) for name in left), f"{left} != {right}"
+
+
+class Stop(Exception):
+    """Stands in for a crash."""
+
+
+@contextmanager
+def stop_at(
+    owner: type, method: str, call: int = 1, *, after: bool = False, error: Exception | None = None
+) -> Iterator[None]:
+    """Make one call of a method fail, either instead of its work or ``after`` it."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def interrupted(*arguments: Any, **settings: Any) -> Any:
+        if next(calls) != call:
+            return original(*arguments, **settings)
+        if after:
+            original(*arguments, **settings)
+        raise error or Stop
+
+    with mock.patch.object(owner, method, interrupted):
+        yield
