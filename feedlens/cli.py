@@ -51,8 +51,9 @@ def _add_settings(command: argparse.ArgumentParser, function: Callable[..., Data
             command.add_argument(flag, action="store_true")
         else:
             form, read = OPTION_TYPES[types[name]]
-            note = "default: %(default)s"
-            command.add_argument(flag, type=read, metavar=form, default=parameter.default, help=note)
+            command.add_argument(
+                flag, type=read, metavar=form, default=parameter.default, help="[%(default)s]"
+            )
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -11,7 +11,10 @@ RESETS_SEED = -365884300664092260
 
 
 def hash_bucket(identifier: str, buckets: int) -> Column:
-    """Unsigned, seed-0 XXH64 of an id's eight little-endian bytes, modulo ``buckets``."""
-    signed = F.xxhash64(F.lit(RESETS_SEED), F.col(identifier).cast("long"))
+    """Unsigned, seed-0 XXH64 of an id's little-endian bytes, modulo ``buckets``.
+
+    A ``bigint`` id has eight bytes. To match a system that stores four, cast the id to ``int``.
+    """
+    signed = F.xxhash64(F.lit(RESETS_SEED), identifier)
     wraparound = F.when(signed < 0, 2**64 % buckets).otherwise(0)
     return ((F.pmod(signed, F.lit(buckets)) + wraparound) % buckets).cast("int")

@@ -15,7 +15,13 @@ from feedlens.functions.clock import interval
 from feedlens.operators import cube
 from feedlens.operators.events import during, on_days
 from feedlens.periods import DAY, Period
-from feedlens.sources.tables import DailyTable, IntegrityError, Journal, partitions_in, replace_table
+from feedlens.sources.tables import (
+    DailyTable,
+    IntegrityError,
+    Journal,
+    partitions_in,
+    replace_table,
+)
 from feedlens.sources.tsv import write_tsv
 
 # The nightly load of a day runs at 23:00 on the day after it.

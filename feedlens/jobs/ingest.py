@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.clock import moment
-from feedlens.functions.measures import SERVICES
+from feedlens.functions.measures import FEED, MESSENGER, SERVICES
 from feedlens.operators import log_health
 from feedlens.operators.events import of_service
 from feedlens.operators.export_lines import (
@@ -66,7 +66,8 @@ class LineStore:
 
     def events(self) -> DataFrame:
         """The valid lines of both services. Fields that a service lacks are null."""
-        return reduce(_union, [of_service(table.read(), name) for name, table in self.typed.items()])
+        tables = [of_service(table.read(), service) for service, table in self.typed.items()]
+        return reduce(_union, tables)
 
     def lines(self) -> DataFrame:
         """Every stored line, with a null ``reason`` if it was valid."""
@@ -105,13 +106,19 @@ def log_copy(spark: SparkSession, output: str, service: str) -> Journal:
 def copy_log(log: DataFrame, output: str, service: str) -> None:
     """Store a log as the first load of its copy, unless that has been completed before."""
     table = log_copy(log.sparkSession, output, service)
-    marker = f"{table.path}/_COPIED"
-    if not files.exists(log.sparkSession, marker):
+    if not files.is_complete(log.sparkSession, table.path):
         table.append(_with_event_date(log), load_id=0)
-        files.make_folder(log.sparkSession, marker)
+        files.mark_complete(log.sparkSession, table.path)
 
 
-def _rows_per_day(spark: SparkSession, output: str, name: str) -> DataFrame:
+def copy_logs(feed: DataFrame, messages: DataFrame, output: str) -> None:
+    """``copy_log`` for both logs."""
+    copies = [partial(copy_log, feed, output, FEED), partial(copy_log, messages, output, MESSENGER)]
+    side_by_side(feed.sparkSession, copies)
+
+
+def rows_per_day(spark: SparkSession, output: str, name: str) -> DataFrame:
+    """The size of each day of the copied logs, in the column ``name``."""
     logs = [of_service(log_copy(spark, output, service).read(), service) for service in SERVICES]
     return reduce(_union, logs).groupBy("service", "event_date").agg(F.count("*").alias(name))
 
@@ -128,11 +135,11 @@ def merge_lines(lines: DataFrame, output: str, now: datetime) -> DataFrame:
         missing = events_not_in(table.read(partitions_in(events, "event_date")), events, service)
         table.append(_with_event_date(missing).withColumn("loaded_at", moment(now)))
 
-    before = materialize(_rows_per_day(spark, output, "rows_before"))
+    before = materialize(rows_per_day(spark, output, "rows_before"))
     with _parsed(lines) as parsed:
         _add_new_lines(LineStore(spark, output).quarantine, rejected(parsed))
         side_by_side(spark, [partial(insert, parsed, service) for service in SERVICES])
-    after = materialize(_rows_per_day(spark, output, "rows_after"))
+    after = materialize(rows_per_day(spark, output, "rows_after"))
     days = after.join(before, ["service", "event_date"], "left").fillna(0, ["rows_before"])
     inserted = (F.col("rows_after") - F.col("rows_before")).alias("rows_inserted")
     return days.select("service", "event_date", "rows_before", inserted, "rows_after")

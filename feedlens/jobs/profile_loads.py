@@ -25,7 +25,7 @@ def _snapshot_path(output: str, day: date) -> str:
 def _last_complete(spark: SparkSession, output: str, before: date) -> date | None:
     names = files.partition_values(spark, f"{output}/user_profiles", "arrived_by")
     for day in sorted(map(date.fromisoformat, names), reverse=True):
-        if day < before and files.exists(spark, f"{_snapshot_path(output, day)}/_COMPLETE"):
+        if day < before and files.is_complete(spark, _snapshot_path(output, day)):
             return day
     return None
 
@@ -44,7 +44,7 @@ def merge_arrivals(events: DataFrame, output: str, day: date) -> DataFrame:
         known = spark.read.schema(partial.schema).parquet(_snapshot_path(output, base))
         partial = partial.unionByName(known)
     merged = replace_table(profiles.merge_profiles(partial), _snapshot_path(output, day))
-    files.make_folder(spark, f"{_snapshot_path(output, day)}/_COMPLETE")
+    files.mark_complete(spark, _snapshot_path(output, day))
     return profiles.current_values(merged)
 
 

@@ -38,9 +38,8 @@ def publish_feed_report(feed: DataFrame, output: str, run_date: date) -> DataFra
     replace_table(chart, f"{output}/feed_report_charts/run_date={run_date}")
     Outbox(spark, output).publish(FEED_REPORT, headline)
 
-    return headline.select(F.lit("headline").alias("section"), *trend.columns, "message").unionByName(
-        trend.withColumn("section", F.lit("trend")), allowMissingColumns=True
-    )
+    sections = headline.select(F.lit("headline").alias("section"), *trend.columns, "message")
+    return sections.union(trend.select(F.lit("trend"), "*", F.lit(None)))
 
 
 def catch_up_feed_reports(feed: DataFrame, output: str, period: Period) -> DataFrame:

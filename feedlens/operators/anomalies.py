@@ -68,7 +68,8 @@ def bucket_counts(bucketed: DataFrame) -> DataFrame:
 
 def as_series(counts: DataFrame) -> DataFrame:
     """One row per bucket and watched metric."""
-    metrics = by_metric(counts.withColumn("ctr", ctr(CTR_DIGITS)), ["service", "ts"], [*COUNTS, "ctr"])
+    with_ctr = counts.withColumn("ctr", ctr(CTR_DIGITS))
+    metrics = by_metric(with_ctr, ["service", "ts"], [*COUNTS, "ctr"])
     watched = [f"{service}.{name}" for service, names in WATCHED.items() for name in names]
     return metrics.where(F.concat_ws(".", *SERIES).isin(watched)).select(*SERIES, "ts", "value")
 
@@ -162,6 +163,29 @@ def alerts(series: DataFrame, factor: float = FACTOR, window: int = WINDOW) -> D
     return judge(series, SERIES, factor, window).where("alert").select(*VERDICT)
 
 
+def incidents(raised: DataFrame) -> DataFrame:
+    """Merge a service's alerts in consecutive quarter-hours into one incident.
+
+    Sessions that touch are merged, and a bucket's session ends where the next bucket starts.
+    """
+    return (
+        raised.groupBy("service", F.session_window("ts", "15 minutes").alias("span"))
+        .agg(
+            F.count("*").alias("alerts"),
+            F.array_join(F.sort_array(F.collect_set("metric")), ",").alias("metrics"),
+            F.max("deviation").alias("max_deviation"),
+        )
+        .select(
+            "service",
+            F.col("span.start").alias("start_ts"),
+            F.col("span.end").alias("end_ts"),
+            "alerts",
+            "metrics",
+            "max_deviation",
+        )
+    )
+
+
 def threshold_sweep(series: DataFrame, factors: Sequence[int], windows: Sequence[int]) -> DataFrame:
     """The buckets judged and the alerts raised with each factor ``a`` and window ``n``."""
 

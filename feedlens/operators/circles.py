@@ -27,6 +27,11 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return links.select(each_of([{"node": high, "other": low}, {"node": low, "other": high}]))
 
 
+def _neighbourhoods(links: DataFrame) -> DataFrame:
+    figures = [F.count("*").alias("contacts"), F.min("other").alias("least")]
+    return _both_ways(links).groupBy("node").agg(*figures)
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Link every node's greater neighbours to the least node that it sees."""
     seen = F.least("node", "other")
@@ -43,8 +48,8 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _only_stars(links: DataFrame) -> bool:
     """Whether every node that has a lesser neighbour has no other neighbour."""
-    nodes = _both_ways(links).groupBy("node").agg(F.count("*").alias("links"), F.min("other").alias("least"))
-    return nodes.where((F.col("least") < F.col("node")) & (F.col("links") > 1)).isEmpty()
+    unsettled = (F.col("least") < F.col("node")) & (F.col("contacts") > 1)
+    return _neighbourhoods(links).where(unsettled).isEmpty()
 
 
 def to_stars(links: DataFrame) -> DataFrame:
@@ -61,8 +66,11 @@ def to_stars(links: DataFrame) -> DataFrame:
 def messenger_circles(messages: DataFrame) -> DataFrame:
     """Everyone with a two-way contact: their contacts, their circle's least id and its size."""
     links = materialize(mutual_links(messages))
-    people = _both_ways(links).groupBy(F.col("node").alias("user_id")).agg(F.count("*").alias("contacts"))
-    roots = to_stars(links).toDF("user_id", "root")
-    members = people.join(roots, "user_id", "left").withColumn("circle_id", F.coalesce("root", "user_id"))
-    sized = with_group_value(members, "circle_size", F.sum, F.lit(1), key="circle_id", member="user_id")
-    return sized.select("user_id", "contacts", "circle_id", "circle_size")
+    members = (
+        _neighbourhoods(links)
+        .join(to_stars(links).toDF("node", "root"), "node", "left")
+        .selectExpr("node AS user_id", "contacts", "coalesce(root, node) AS circle_id")
+    )
+    return with_group_value(
+        members, "circle_size", F.sum, F.lit(1), key="circle_id", member="user_id"
+    ).select(*members.columns, "circle_size")

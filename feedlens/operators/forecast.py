@@ -29,18 +29,20 @@ def seasonal_forecast(
     with the root of their level, so the range scales the training residuals' quantiles by it.
     Unlike a variance, quantiles are not inflated by the bursts and outages in the history.
     """
-    buckets = QuarterHours(midnight(training.first), midnight(training.last + (horizon_days + 1) * DAY))
+    end = training.last + (horizon_days + 1) * DAY
+    buckets = QuarterHours(midnight(training.first), midnight(end))
     counts = bucket_counts(in_quarter_hours(events, buckets.start, buckets.end))
     spine = for_each_service(quarter_hour_spine(events.sparkSession, buckets))
     service = Window.partitionBy("service")
     known, day, expected, users = F.col("known"), F.col("day"), F.col("expected"), F.col("users")
 
-    trend = F.regr_intercept(known, day).over(service) + F.regr_slope(known, day).over(service) * day
+    line = F.regr_intercept(known, day).over(service) + F.regr_slope(known, day).over(service) * day
+    trend = F.greatest(F.coalesce(line, F.avg(known).over(service)), F.lit(0.0))
     fitted = (
         complete(counts.select("service", "ts", "users"), spine, ["users"])
         .withColumn("day", F.datediff(F.col("ts").cast("date"), F.lit(training.last)))
         .withColumn("known", F.when(day <= 0, users))
-        .withColumn("expected", F.greatest(F.coalesce(trend, F.avg(known).over(service)), F.lit(0.0)))
+        .withColumn("expected", trend)
         .withColumn("expected", _rescaled(iso_weekday("ts")))
         .withColumn("expected", _rescaled(time_of_day("ts")))
         .withColumn("residual", ratio(known - expected, F.sqrt(expected)))

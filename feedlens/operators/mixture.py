@@ -69,7 +69,7 @@ def _starts(rates: list[float]) -> list[tuple[int, Guess]]:
 
 
 def _evaluator(cells: DataFrame, all_views: int) -> Callable[[Trials], DataFrame]:
-    """A pass that gives each guess's mean log-likelihood and its ``improved`` form by one EM step."""
+    """A pass that gives each guess its mean log-likelihood and improves it by one EM step."""
     # Fixed-point sums are the same in any order, so a rerun takes the very same path. No term
     # exceeds 128 times its views, so they fit 64 bits.
     scale = 2.0**55 / max(all_views, 1)
@@ -97,7 +97,10 @@ def _evaluator(cells: DataFrame, all_views: int) -> Callable[[Trials], DataFrame
     ]
 
     def evaluate(trials: Trials) -> DataFrame:
-        named = {group: [{"search": n, "guess": g} for n, g in own] for group, own in trials.items()}
+        named = {
+            group: [{"search": search, "guess": guess} for search, guess in own]
+            for group, own in trials.items()
+        }
         table = F.from_json(F.lit(json.dumps(named)), TRIALS_TYPE)
         tried = cells.select("*", F.inline(table[F.col("exp_group").cast("string")]))
         weighed = tried.withColumns(parts).withColumn("either", mixed)
@@ -118,7 +121,8 @@ def _advance(results: list[Row], earlier: dict[int, Row]) -> tuple[dict[int, Row
         row.log_likelihood + PATIENCE * (row.log_likelihood - earlier[row.search].log_likelihood)
         for row in survivors
     )
-    return {row.search: row for row in survivors}, prospect > survivors[0].log_likelihood + TOLERANCE
+    goes_on = prospect > survivors[0].log_likelihood + TOLERANCE
+    return {row.search: row for row in survivors}, goes_on
 
 
 def fit_ctr_mixture(units: DataFrame) -> DataFrame:

@@ -24,6 +24,8 @@ from feedlens.session import materialize
 ARM = ["experiment_id", "side"]
 TEST = ["experiment_id", "metric"]
 UNIT_METRICS = ["ctr", "likes", "views"]
+# A difference of sums that is this small beside the sums themselves is zero.
+ROUNDING_NOISE = 1e-14
 
 
 def _arms(registry: DataFrame) -> DataFrame:
@@ -84,6 +86,40 @@ def rank_tests(unit_rows: DataFrame, registry: DataFrame) -> DataFrame:
     return _for_every_metric(stats.mann_whitney(unit_values(unit_rows), TEST), registry)
 
 
+def linearized_tests(unit_rows: DataFrame, registry: DataFrame) -> DataFrame:
+    """Welch's test of unrounded linearized likes, which is a test of pooled CTR on users.
+
+    The mean and variance of ``likes - ctr_control * views`` follow from the moments of likes and
+    views. So one pass is enough, and the control's CTR is never joined back to the users.
+    """
+    k = F.col("ctr_control")
+    aggregates, moments = [], {}
+    for side in stats.SIDES:
+        likes, views = (stats.on_side(side, name) for name in ("likes", "views"))
+        figures = F.struct(
+            F.avg(likes).alias("likes"),
+            F.avg(views).alias("views"),
+            F.var_samp(likes).alias("var_likes"),
+            F.var_samp(views).alias("var_views"),
+            F.covar_samp(likes, views).alias("covariance"),
+        )
+        aggregates += [F.count(likes).alias(f"n_{side}"), figures.alias(side)]
+        own = F.col(side)
+        apart = own["var_likes"] + k * k * own["var_views"]
+        variance = apart - 2 * k * own["covariance"]
+        moments[f"mean_{side}"] = own["likes"] - k * own["views"]
+        moments[f"var_{side}"] = F.when(variance < ROUNDING_NOISE * apart, 0.0).otherwise(variance)
+    tested = stats.with_welch(
+        unit_rows.groupBy("experiment_id")
+        .agg(*aggregates)
+        .withColumns({f"ctr_{s}": ratio(f"{s}.likes", f"{s}.views") for s in stats.SIDES})
+        .withColumns(moments)
+    )
+    reported = [*stats.SIDE_SIZES, "ctr_control", "ctr_treatment", "t", "p_value"]
+    tests = registry.select("experiment_id")
+    return complete(tested.select("experiment_id", *reported), tests, stats.SIDE_SIZES)
+
+
 def bucket_tests(
     feed: DataFrame, registry: DataFrame, buckets: int = experiments.BUCKETS
 ) -> DataFrame:
@@ -139,6 +175,7 @@ def daily_progress(feed: DataFrame, registry: DataFrame, last_day: date) -> Data
     )
     spans = running.groupBy(*ARM, "date", "until").agg(*stats.partial_moments())
     parts = spans.withColumn("date", F.explode(F.sequence("date", "until")))
-    days = begun.select("experiment_id", F.explode(F.sequence("start_date", "end_date")).alias("date"))
+    every_day = F.explode(F.sequence("start_date", "end_date"))
+    days = begun.select("experiment_id", every_day.alias("date"))
     tests = stats.with_welch(stats.pooled_side_moments(parts, days.columns))
     return complete(tests, days, stats.SIDE_SIZES).select(*days.columns, *experiments.WELCH_REPORT)

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.clock import time_of_day
 from feedlens.functions.measures import FEED, MESSENGER, SERVICES, ctr
-from feedlens.functions.text import MISSING, decimal_text, message_columns, number_text, percent_text
+from feedlens.functions.text import (
+    MISSING,
+    decimal_text,
+    message_columns,
+    number_text,
+    percent_text,
+)
 from feedlens.operators.kpis import FEED_METRICS, MESSENGER_METRICS
 
 HEADLINE_CTR_DIGITS = 2

@@ -52,7 +52,7 @@ def sample_users(
 
 
 def sample_sizes(rows: DataFrame, tests: DataFrame, limit: int = SAMPLE_SIZE) -> DataFrame:
-    """Both sides' sizes per row of ``tests``, and ``sample_size``: half the smaller, or ``limit``."""
+    """Both sides' sizes per test, and ``sample_size``: half the smaller, at most ``limit``."""
     sizes = stats.side_moments(rows, tests.columns).select(*tests.columns, *stats.SIDE_SIZES)
     half = F.floor(F.least(*stats.SIDE_SIZES) / 2)
     return complete(sizes, tests, stats.SIDE_SIZES).withColumn(
@@ -61,7 +61,11 @@ def sample_sizes(rows: DataFrame, tests: DataFrame, limit: int = SAMPLE_SIZE) ->
 
 
 def subsample_tests(
-    rows: DataFrame, by: Sequence[str], sizes: DataFrame, replicates: int = SUBSAMPLES, seed: int = SEED
+    rows: DataFrame,
+    by: Sequence[str],
+    sizes: DataFrame,
+    replicates: int = SUBSAMPLES,
+    seed: int = SEED,
 ) -> DataFrame:
     """Welch's test on ``replicates`` independent draws without replacement from both sides.
 
@@ -95,7 +99,9 @@ def subsample_tests(
         random = np.random.default_rng(task["stream"] % 2**64)
         numbers = range(task["first"], task["last"] + 1)
         population, size = task["users_total"], task["sample_size"]
-        drawn = np.stack([random.choice(population, size, replace=False, shuffle=False) for _ in numbers])
+        drawn = np.stack(
+            [random.choice(population, size, replace=False, shuffle=False) for _ in numbers]
+        )
         starts = block["users_before"].to_numpy()
         elsewhere = (drawn < starts[0]) | (drawn >= starts[0] + block["users"].sum())
         level = np.searchsorted(starts, drawn, side="right") - 1
@@ -143,7 +149,7 @@ def _bootstrap(units: DataFrame, by: Sequence[str], replicates: int, seed: int)
                 yield pd.DataFrame({**dict(zip(arm, key)), **totals})
 
     def total(name: str, side: str) -> Column:
-        return F.sum(F.when(F.col("side") == side, F.col(name)))
+        return F.sum(stats.on_side(side, name))
 
     results = "replicate int, likes bigint, views bigint"
     rates = [

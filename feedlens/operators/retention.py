@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.clock import iso_weekday
 from feedlens.functions.daysets import DaySet
-from feedlens.functions.measures import ADS, SOURCES
+from feedlens.functions.distributions import normal_two_sided
+from feedlens.functions.measures import ADS, ORGANIC, SOURCES
 from feedlens.functions.numbers import ratio
 from feedlens.operators.events import by_metric, during
 from feedlens.operators.histograms import histogram
@@ -79,7 +80,8 @@ def retention_matrix(cells: DataFrame, last_day: int) -> DataFrame:
 def rate_histogram(cells: DataFrame, bins: int = 50) -> DataFrame:
     """How the cells' retention rates are distributed within each source, empty bins included."""
     rates = cells.withColumnRenamed("retention_rate", "value")
-    return histogram(rates, ["source"], bins=bins, keep_empty=True).withColumnRenamed("count", "cells")
+    counted = histogram(rates, ["source"], bins=bins, keep_empty=True)
+    return counted.withColumnRenamed("count", "cells")
 
 
 def worst_churn(cells: DataFrame) -> DataFrame:
@@ -131,30 +133,47 @@ def new_users_daily(feed: DataFrame, period: Period) -> DataFrame:
     )
 
 
-def campaign_quality(feed: DataFrame, cohorts: Period) -> DataFrame:
-    """Retention of the largest paid cohort, taken as the campaign, beside all other paid ones.
+def _curves(
+    cells: DataFrame, cohorts: Period, groups: dict[str, Column], keys: Sequence[str] = ()
+) -> DataFrame:
+    """Each group's ``users``, ``active`` users and pooled ``rate`` per day since the start.
 
-    On each day since the start, the others are the cohorts old enough to have reached that day.
+    On each day, only the cohorts that are old enough to have reached it count.
     """
-    largest_first = Window.partitionBy("source").orderBy(F.desc("cohort_size"), "start_date")
-    cells = cohort_cells(feed, cohorts, [ADS]).withColumns(
-        {
-            "campaign_date": F.first("start_date").over(largest_first),
-            "day": F.datediff("date", "start_date"),
-        }
-    )
+    day = F.datediff("date", "start_date")
     # A cohort's first cell also carries its size to every later day, with or without activity.
-    day = F.col("day")
     last_offset = F.when(day == 0, F.datediff(F.lit(cohorts.last), "start_date")).otherwise(day)
-    offsets = cells.withColumn("day_offset", F.explode(F.sequence(day, last_offset))).where(
-        F.date_add("campaign_date", "day_offset") <= cohorts.last
-    )
-
-    in_campaign = F.col("start_date") == F.col("campaign_date")
+    offsets = cells.withColumn("day_offset", F.explode(F.sequence(day, last_offset)))
     counts, rates = [], {}
-    for name, member in (("campaign", in_campaign), ("other", ~in_campaign)):
+    for name, member in groups.items():
         size = F.when(member & (day == 0), F.col("cohort_size")).otherwise(0)
         active = F.when(member & (day == F.col("day_offset")), F.col("active_users")).otherwise(0)
         counts += [F.sum(size).alias(f"{name}_users"), F.sum(active).alias(f"{name}_active")]
         rates[f"{name}_rate"] = ratio(f"{name}_active", f"{name}_users")
-    return offsets.groupBy("day_offset", "campaign_date").agg(*counts).withColumns(rates)
+    return offsets.groupBy("day_offset", *keys).agg(*counts).withColumns(rates)
+
+
+def source_curves(feed: DataFrame, cohorts: Period) -> DataFrame:
+    """The paid and the organic retention curve, with a two-proportion z-test for each day.
+
+    Each test counts a user once per source, so unlike ``compare_sources`` it rests on independent
+    observations.
+    """
+    groups = {source: F.col("source") == source for source in (ADS, ORGANIC)}
+    curves = _curves(cohort_cells(feed, cohorts), cohorts, groups)
+    paid, organic = F.col("ads_users").cast("double"), F.col("organic_users")
+    pooled = ratio(F.col("ads_active") + F.col("organic_active"), paid + organic)
+    error = F.sqrt(pooled * (1 - pooled) * ratio(paid + organic, paid * organic))
+    tested = curves.withColumn("z", ratio(F.col("ads_rate") - F.col("organic_rate"), error))
+    return tested.withColumn("p_value", normal_two_sided(F.abs("z")))
+
+
+def campaign_quality(feed: DataFrame, cohorts: Period) -> DataFrame:
+    """Retention of the largest paid cohort, taken as the campaign, beside all other paid ones."""
+    largest_first = Window.partitionBy("source").orderBy(F.desc("cohort_size"), "start_date")
+    campaign_date = F.first("start_date").over(largest_first)
+    cells = cohort_cells(feed, cohorts, [ADS]).withColumn("campaign_date", campaign_date)
+    in_campaign = F.col("start_date") == F.col("campaign_date")
+    groups = {"campaign": in_campaign, "other": ~in_campaign}
+    curves = _curves(cells, cohorts, groups, ["campaign_date"])
+    return curves.where(F.date_add("campaign_date", "day_offset") <= cohorts.last)

@@ -75,7 +75,8 @@ def train(users: DataFrame) -> DataFrame:
     """
     inputs = _inputs()
     spreads = [F.stddev_pop(column).alias(name) for name, column in inputs.items()]
-    seen = users.agg(F.count("*").alias("n"), F.count_if("returned").alias("back"), *spreads).first()
+    counts = [F.count("*").alias("n"), F.count_if("returned").alias("back")]
+    seen = users.agg(*counts, *spreads).first()
     intercept = math.log((seen.back + 1) / (seen.n - seen.back + 1))
     weights = [0.0] * len(inputs)
     if 0 < seen.back < seen.n:
@@ -110,10 +111,12 @@ def score(users: DataFrame, model: DataFrame) -> DataFrame:
 def quality(scores: DataFrame) -> DataFrame:
     """Area under the ROC curve of the model and, as a yardstick, of first-day views alone."""
     side = F.when(F.col("returned"), stats.CONTROL).otherwise(stats.TREATMENT)
-    values = by_metric(scores.withColumn("side", side), ["side"], ["probability", "first_day_views"])
+    predictors = ["probability", "first_day_views"]
+    values = by_metric(scores.withColumn("side", side), ["side"], predictors)
     returned, lost = map(F.col, stats.SIDE_SIZES)
     means = values.groupBy("metric").agg(F.avg("value").alias("mean"))
-    return stats.mann_whitney(values, ["metric"]).join(means, "metric").select(
+    ranked = stats.mann_whitney(values, ["metric"]).join(means, "metric")
+    return ranked.select(
         F.col("metric").alias("predictor"),
         (returned + lost).alias("users"),
         ratio(returned, returned + lost).alias("share_returned"),

@@ -23,7 +23,8 @@ SIDE_MEANS = ["mean_control", "mean_treatment"]
 ALPHA = 0.05
 
 
-def _on(side: str, value: Column | str) -> Column:
+def on_side(side: str, value: Column | str) -> Column:
+    """``value`` in the rows of one side, and null in the others."""
     return F.when(F.col("side") == side, F.col(value) if isinstance(value, str) else value)
 
 
@@ -36,7 +37,7 @@ def side_moments(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """``n_``, ``mean_`` and unbiased ``var_`` of each side."""
     columns = []
     for side in SIDES:
-        value = _on(side, "value")
+        value = on_side(side, "value")
         variance = _zero_if_constant(F.var_samp(value), F.min(value), F.max(value))
         columns += [
             F.count(value).alias(f"n_{side}"),
@@ -62,14 +63,14 @@ def pooled_side_moments(parts: DataFrame, by: Sequence[str]) -> DataFrame:
     n, mean = F.col("n"), F.col("mean")
     test = Window.partitionBy(*by)
     centres = {
-        f"centre_{side}": ratio(F.sum(_on(side, n * mean)).over(test), F.sum(_on(side, n)).over(test))
+        f"centre_{side}": ratio(*[F.sum(on_side(side, term)).over(test) for term in (n * mean, n)])
         for side in SIDES
     }
     columns = []
     for side, centre in zip(SIDES, centres):
-        size = F.coalesce(F.sum(_on(side, n)), F.lit(0))
-        squares = F.sum(_on(side, F.col("squares") + n * (mean - F.col(centre)) ** 2))
-        low, high = F.min(_on(side, "low")), F.max(_on(side, "high"))
+        size = F.coalesce(F.sum(on_side(side, n)), F.lit(0))
+        squares = F.sum(on_side(side, F.col("squares") + n * (mean - F.col(centre)) ** 2))
+        low, high = F.min(on_side(side, "low")), F.max(on_side(side, "high"))
         columns += [
             size.alias(f"n_{side}"),
             F.max(centre).alias(f"mean_{side}"),

@@ -80,6 +80,13 @@ def alert_backtest(
     return anomalies.alerts(_history(spark, data_dir, since, now), factor, window)
 
 
+def alert_incidents(
+    spark: SparkSession, data_dir: str, *, since: date = LOGS_START, now: datetime = NOW
+) -> DataFrame:
+    """The backtest's alerts merged into incidents: how often someone would have had to react."""
+    return anomalies.incidents(alert_backtest(spark, data_dir, since=since, now=now))
+
+
 def alert_threshold_sweep(
     spark: SparkSession,
     data_dir: str,

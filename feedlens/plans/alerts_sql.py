@@ -40,7 +40,9 @@ def _series(events: str, rows: str = "true") -> str:
             FROM {events} WHERE {rows} GROUP BY service, ts))"""
 
 
-def _bands(series: str, keys: str = "service, metric", a: int = 4, n: int = 5, ahead: int = 0) -> str:
+def _bands(
+    series: str, keys: str = "service, metric", a: int = 4, n: int = 5, ahead: int = 0
+) -> str:
     history = f"PARTITION BY {keys} ORDER BY ts"
     return f"""(
         SELECT *, coalesce(value - top > 1e-9 OR bottom - value > 1e-9, false) AS alert FROM (
@@ -83,7 +85,16 @@ IQR_BANDS = f"""
 
 ALERT_BACKTEST = alerts_of(_WHOLE_HISTORY)
 
-ALERT_THRESHOLD_SWEEP = f"WITH series AS MATERIALIZED {_series(_WHOLE_HISTORY)} " + " UNION ALL ".join(
+ALERT_INCIDENTS = f"""
+    SELECT service, min(ts) AS start_ts, max(ts) + INTERVAL 15 MINUTE AS end_ts, count(*) AS alerts,
+        string_agg(DISTINCT metric, ',' ORDER BY metric) AS metrics, max(deviation) AS max_deviation
+    FROM (
+        SELECT *,
+            ts - dense_rank() OVER (PARTITION BY service ORDER BY ts) * INTERVAL 15 MINUTE AS run
+        FROM ({ALERT_BACKTEST}))
+    GROUP BY service, run"""
+
+_SWEEP_TRIALS = " UNION ALL ".join(
     f"""SELECT service, metric, {a} AS a, {n} AS n, count(value + top) AS judged,
             count(*) FILTER (alert) AS alerts
         FROM {_bands("series", a=a, n=n)} GROUP BY service, metric"""
@@ -91,6 +102,8 @@ ALERT_THRESHOLD_SWEEP = f"WITH series AS MATERIALIZED {_series(_WHOLE_HISTORY)}
     for n in (5, 9, 17)
 )
 
+ALERT_THRESHOLD_SWEEP = f"WITH series AS MATERIALIZED {_series(_WHOLE_HISTORY)} {_SWEEP_TRIALS}"
+
 SEGMENT_ALERTS = f"""
     WITH busy AS (
         SELECT dimension, dimension_value, {QUARTER_HOUR} AS ts, count(DISTINCT user_id) AS users

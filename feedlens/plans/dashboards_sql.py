@@ -42,7 +42,8 @@ KPI_BY_SEGMENT = f"""
     GROUP BY date, CUBE (g, o, s)"""
 
 TOP_POSTS_DAILY = f"""
-    SELECT date, row_number() OVER (PARTITION BY date ORDER BY views DESC, post_id)::INT AS position,
+    SELECT date,
+        row_number() OVER (PARTITION BY date ORDER BY views DESC, post_id)::INT AS position,
         post_id, views, likes, reach, ctr
     FROM (
         SELECT time::DATE AS date, post_id, {VIEWS} AS views, {LIKES} AS likes,
@@ -73,7 +74,8 @@ AUDIENCE_OVERLAP_DAILY = f"""
 
 FEED_ONLY_USERS = f"""
     SELECT *,
-        (SELECT count(*) FROM message_actions WHERE receiver_id = reader.user_id) AS messages_received
+        (SELECT count(*) FROM message_actions WHERE receiver_id = reader.user_id)
+            AS messages_received
     FROM (
         SELECT user_id, min(time::DATE) AS first_date, max(time::DATE) AS last_date,
             count(DISTINCT time::DATE) AS active_days, {VIEWS} AS views, {LIKES} AS likes

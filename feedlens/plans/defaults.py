@@ -11,7 +11,7 @@ LOGS_START = date(2023, 8, 21)
 NOW = datetime(2023, 10, 20, 18, 7)
 RUN_DATE = NOW.date()
 COMPLETE_DAYS = Period(LOGS_START, date(2023, 10, 19))
-COHORT_LOOKBACK = 30
+COHORT_DAYS = 30
 DROP_DAY = date(2023, 10, 12)
 
 AA_WEEK = Period(date(2023, 9, 21), date(2023, 9, 27))

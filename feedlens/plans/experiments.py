@@ -185,10 +185,9 @@ def linearized_likes(
 ) -> DataFrame:
     """CTR as an additive metric: each user's likes beyond what the control's CTR predicts."""
     units = _units(spark, data_dir, period, experiments.groups_of(pairs))
-    return experiments.linearize(units, pairs, digits).select(
-        *("exp_group", "user_id", "control_group", "likes", "views"),
-        *("ctr", "ctr_control", "linearized_likes"),
-    )
+    figures = ["likes", "views", "ctr", "ctr_control", "linearized_likes"]
+    linearized = experiments.linearize(units, pairs, digits)
+    return linearized.select("exp_group", "user_id", "control_group", *figures)
 
 
 def linearized_sensitivity(
@@ -233,6 +232,12 @@ def experiments_mann_whitney(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.rank_tests(registry.units(feed, registered), registered)
 
 
+def experiments_linearized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test the pooled CTR of every registered experiment through linearized likes."""
+    feed, registered = _feed_and_registry(spark, data_dir)
+    return registry.linearized_tests(registry.units(feed, registered), registered)
+
+
 def experiments_bucket_tests(
     spark: SparkSession, data_dir: str, *, buckets: int = BUCKETS
 ) -> DataFrame:

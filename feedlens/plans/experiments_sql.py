@@ -51,7 +51,8 @@ AB_TEST_REPORT = f"""
 
 CTR_HISTOGRAM = f"""
     WITH pooled AS (
-        SELECT exp_group, ctr, min(ctr) OVER () AS lo, max(ctr) OVER () AS hi, count(*) OVER () AS n,
+        SELECT exp_group, ctr, min(ctr) OVER () AS lo, max(ctr) OVER () AS hi,
+            count(*) OVER () AS n,
             quantile_cont(ctr, 0.75) OVER () - quantile_cont(ctr, 0.25) OVER () AS iqr
         FROM {AB_UNITS} WHERE ctr IS NOT NULL),
     placed AS (
@@ -134,7 +135,8 @@ ASSIGNED_EVENTS = f"""(
     WHERE time::DATE >= start_date AND (end_date IS NULL OR time::DATE <= end_date))"""
 
 EXPERIMENT_UNITS = f"""
-    SELECT experiment_id, side, user_id, exp_group, {_FIGURES} FROM {ASSIGNED_EVENTS} GROUP BY ALL"""
+    SELECT experiment_id, side, user_id, exp_group, {_FIGURES}
+    FROM {ASSIGNED_EVENTS} GROUP BY ALL"""
 
 EXPERIMENT_ARM_SUMMARY = f"""
     SELECT experiment_id, side, count(user_id) AS users, count(ctr) AS users_with_ctr,
@@ -160,7 +162,8 @@ UNIT_VALUES = f"""(
         unnest([ctr, likes, views]) AS value
     FROM ({EXPERIMENT_UNITS}))"""
 
-_METRIC_TESTS = "(SELECT experiment_id, unnest(['ctr', 'likes', 'views']) AS metric FROM experiments)"
+_METRIC_TESTS = """(
+    SELECT experiment_id, unnest(['ctr', 'likes', 'views']) AS metric FROM experiments)"""
 
 EXPERIMENTS_WELCH = "SELECT * FROM " + welch(UNIT_VALUES, _METRIC_TESTS, "experiment_id, metric")
 
@@ -168,6 +171,17 @@ EXPERIMENTS_MANN_WHITNEY = "SELECT * FROM " + mann_whitney(
     UNIT_VALUES, _METRIC_TESTS, "experiment_id, metric"
 )
 
+EXPERIMENTS_LINEARIZED = f"""
+    WITH rates AS (
+        SELECT experiment_id, max(pooled_ctr) FILTER (side = 'control') AS ctr_control,
+            max(pooled_ctr) FILTER (side = 'treatment') AS ctr_treatment
+        FROM ({EXPERIMENT_ARM_SUMMARY}) GROUP BY ALL),
+    linear AS (
+        SELECT experiment_id, side, coalesce(likes - ctr_control * views, 0) AS value
+        FROM ({EXPERIMENT_UNITS}) JOIN rates USING (experiment_id))
+    SELECT experiment_id, n_control, n_treatment, ctr_control, ctr_treatment, t, p_value
+    FROM {welch("linear", "experiments", "experiment_id")} JOIN rates USING (experiment_id)"""
+
 EXPERIMENTS_BUCKET_TESTS = f"""
     WITH units AS ({EXPERIMENT_UNITS}),
     rates AS (

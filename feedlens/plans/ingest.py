@@ -6,25 +6,21 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.functions.measures import SERVICES
+from feedlens.functions.measures import ATTRIBUTES
 from feedlens.jobs import ingest
 from feedlens.operators import log_health
 from feedlens.plans.defaults import NOW
 from feedlens.plans.locations import output_folder, read_events, refresh
 from feedlens.sources.inputs import read_feed, read_lines, read_logs
 
-EVENT_COLUMNS = [
-    *("line_id", "service", "user_id", "post_id", "receiver_id", "action", "time"),
-    *("gender", "age", "os", "source", "exp_group"),
-]
-
 
 def event_lines_ingest(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """Validate the export lines, store them as typed events or in quarantine; return the events."""
     store = ingest.ingest_lines(read_lines(spark, data_dir), output_folder(spark, output))
-    return store.events().select(*EVENT_COLUMNS)
+    ids = ["line_id", "service", "user_id", "post_id", "receiver_id"]
+    return store.events().select(*ids, "action", "time", *ATTRIBUTES, "exp_group")
 
 
 def event_lines_quarantine(
@@ -40,8 +36,7 @@ def event_lines_merge(
 ) -> DataFrame:
     """Merge re-sent exports into copies of both logs, adding only the events that they lack."""
     output = output_folder(spark, output)
-    for service, log in zip(SERVICES, read_logs(spark, data_dir)):
-        ingest.copy_log(log, output, service)
+    ingest.copy_logs(*read_logs(spark, data_dir), output)
     return ingest.merge_lines(read_lines(spark, data_dir), output, now)
 
 
@@ -57,3 +52,14 @@ def feed_log_compaction(
 ) -> DataFrame:
     """Rewrite the feed log by date, with repeated deliveries of an event folded into one row."""
     return ingest.compact_feed(read_feed(spark, data_dir), output_folder(spark, output))
+
+
+def logs_by_date(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Copy both logs, row for row, into one folder per day; return the rows of each day.
+
+    Jobs that take ``output`` as their input then open only the days they need. In a flat log they
+    cannot skip anything, because late rows and wrong clocks are in every file.
+    """
+    output = output_folder(spark, output)
+    ingest.copy_logs(*read_logs(spark, data_dir), output)
+    return ingest.rows_per_day(spark, output, "row_count")

@@ -14,7 +14,9 @@ _BAD_NUMBER = " OR ".join(
     f" AND try_cast({name} AS {kind}) IS NOT NULL))"
     for name, kind in _NUMBERS.items()
 )
-_TYPED_NUMBERS = ", ".join(f"try_cast({name} AS {kind}) AS {name}" for name, kind in _NUMBERS.items())
+_TYPED_NUMBERS = ", ".join(
+    f"try_cast({name} AS {kind}) AS {name}" for name, kind in _NUMBERS.items()
+)
 
 JUDGED_LINES = rf"""(
     WITH split AS (
@@ -83,3 +85,6 @@ FEED_LOG_COMPACTION = """
     SELECT * EXCLUDE (loaded_at), time::DATE AS event_date,
         min(loaded_at) AS loaded_at, count(*) AS copies
     FROM feed_actions GROUP BY ALL"""
+
+LOGS_BY_DATE = f"""
+    SELECT service, time::DATE AS event_date, count(*) AS row_count FROM {BOTH_LOGS} GROUP BY ALL"""

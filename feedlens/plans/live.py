@@ -1,7 +1,8 @@
 """Replay the stored tables through a live job and return the table that it keeps.
 
 The rows land in several deliveries, in order of arrival, and the job is stopped and restarted
-after each. Afterwards it can go on from the same output with files that land in ``<output>/landing``.
+after each. Running an entry point again with the same output replays nothing twice: it takes in
+the files that have landed in ``<output>/landing/<table>`` since.
 """
 
 from __future__ import annotations
@@ -18,28 +19,21 @@ from feedlens.functions.clock import moment
 from feedlens.jobs.cube_loads import cube_table
 from feedlens.jobs.ingest import LineStore
 from feedlens.periods import Period, midnight
-from feedlens.plans.defaults import COHORT_LOOKBACK, LOGS_START, NOW, RUN_DATE
+from feedlens.plans.defaults import COHORT_DAYS, LOGS_START, NOW, RUN_DATE
 from feedlens.plans.locations import output_folder
-from feedlens.sources import files
 from feedlens.sources.inputs import read_experiments, read_lines, read_table
 from feedlens.sources.schemas import EVENT_LINES, FEED_ACTIONS, MESSAGE_ACTIONS
 from feedlens.streaming import monitoring, upserts
 from feedlens.streaming.landing import Landing, drain
 from feedlens.streaming.replay import deliveries
 
-DELIVERIES = 3
+DAYS_PER_DELIVERY = 21
+LINE_DELIVERIES = 3
 BOTH_LOGS = (FEED_ACTIONS, MESSAGE_ACTIONS)
 
 LiveJob = Callable[[Landing, str], DataStreamWriter]
 
 
-def _new_landing(spark: SparkSession, output: str) -> Landing:
-    path = f"{output}/landing"
-    if files.exists(spark, path):
-        raise FileExistsError(f"{path} exists; a second replay into it would count rows twice")
-    return Landing(spark, path)
-
-
 def _replay(
     spark: SparkSession,
     data_dir: str,
@@ -53,15 +47,15 @@ def _replay(
     A job that closes buckets needs a ``clock``: the day on which it starts and the time now.
     """
     output = output_folder(spark, output)
-    landing = _new_landing(spark, output)
+    landing = Landing(spark, f"{output}/landing")
     since, now = clock or (LOGS_START, NOW)
-    start = midnight(since)
-    ends = [start + (now - start) * (number + 1) / DELIVERIES for number in range(DELIVERIES)]
+    days = Period(since, now.date()).days
+    cuts = [midnight(day) for day in days[DAYS_PER_DELIVERY::DAYS_PER_DELIVERY]]
     tables = {log: read_table(spark, data_dir, log) for log in logs}
     writer = job(landing, output)
-    for number in deliveries(landing, tables, "loaded_at", [*map(moment, ends[:-1])]):
+    for number in deliveries(landing, tables, "loaded_at", [moment(cut) for cut in cuts]):
         if clock:
-            landing.advance_clock(since, ends[number])
+            landing.advance_clock(since, [*cuts, now][number])
         drain(writer)
     return output
 
@@ -123,7 +117,7 @@ def stream_cohort_retention(
     data_dir: str,
     *,
     run_date: date = RUN_DATE,
-    lookback: int = COHORT_LOOKBACK,
+    lookback: int = COHORT_DAYS,
     output: str | None = None,
 ) -> DataFrame:
     """Cohort retention from the live feed, moving users when an older event comes late."""
@@ -146,9 +140,9 @@ def stream_lines_ingest(
 ) -> DataFrame:
     """Ingest export lines as they land; count each file's accepted and rejected lines."""
     lines, output = read_lines(spark, data_dir), output_folder(spark, output)
-    landing = _new_landing(spark, output)
+    landing = Landing(spark, f"{output}/landing")
     writer = upserts.keep_lines(landing, output)
-    shares = [number / DELIVERIES for number in range(1, DELIVERIES)]
+    shares = [number / LINE_DELIVERIES for number in range(1, LINE_DELIVERIES)]
     cuts = [F.lit(cut) for cut in lines.approxQuantile("line_id", shares, 0.05)]
     for _ in deliveries(landing, {EVENT_LINES: lines}, "line_id", cuts):
         drain(writer)

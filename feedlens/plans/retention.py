@@ -9,20 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from feedlens.jobs import studies
 from feedlens.operators import audience_drop, retention
 from feedlens.periods import DAY, Period
-from feedlens.plans.defaults import COHORT_LOOKBACK, DROP_DAY, RUN_DATE
+from feedlens.plans.defaults import COHORT_DAYS, DROP_DAY, RUN_DATE
 from feedlens.plans.locations import output_folder, read_events
 from feedlens.sources.inputs import read_feed
 
 
 def cohort_retention(
-    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, lookback: int = COHORT_LOOKBACK
+    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, lookback: int = COHORT_DAYS
 ) -> DataFrame:
     """Retention and churn of each recent paid and organic cohort on each day, today included."""
     return retention.cohort_cells(read_feed(spark, data_dir), Period.lookback(run_date, lookback))
 
 
 def retention_matrix(
-    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, lookback: int = COHORT_LOOKBACK
+    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, lookback: int = COHORT_DAYS
 ) -> DataFrame:
     """The cohort heat map: one row per cohort and one column per day since its start."""
     cells = cohort_retention(spark, data_dir, run_date=run_date, lookback=lookback)
@@ -30,7 +30,7 @@ def retention_matrix(
 
 
 def churn_daily_max(
-    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, lookback: int = COHORT_LOOKBACK
+    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, lookback: int = COHORT_DAYS
 ) -> DataFrame:
     """The worst cohort churn on each calendar day, for paid and for organic users."""
     cells = cohort_retention(spark, data_dir, run_date=run_date, lookback=lookback)
@@ -38,7 +38,7 @@ def churn_daily_max(
 
 
 def retention_histogram(
-    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, lookback: int = COHORT_LOOKBACK
+    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, lookback: int = COHORT_DAYS
 ) -> DataFrame:
     """Each source's cohort retention rates in 50 bins."""
     cells = cohort_retention(spark, data_dir, run_date=run_date, lookback=lookback)
@@ -50,7 +50,7 @@ def retention_source_study(
     data_dir: str,
     *,
     run_date: date = RUN_DATE,
-    lookback: int = COHORT_LOOKBACK,
+    lookback: int = COHORT_DAYS,
     output: str | None = None,
 ) -> DataFrame:
     """Store the cohorts of paid and organic users, and test whether their retention differs."""
@@ -58,8 +58,15 @@ def retention_source_study(
     return studies.retention_study(feed, output, Period.lookback(run_date, lookback))
 
 
+def retention_curves(
+    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, lookback: int = COHORT_DAYS
+) -> DataFrame:
+    """Paid and organic retention on each day since the start, tested on users instead of cells."""
+    return retention.source_curves(read_feed(spark, data_dir), Period.before(run_date, lookback))
+
+
 def retention_weekday_profile(
-    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, lookback: int = COHORT_LOOKBACK
+    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, lookback: int = COHORT_DAYS
 ) -> DataFrame:
     """New users and next-day retention by weekday, over cohorts whose next day is complete."""
     cohorts = Period(run_date - lookback * DAY, run_date - 2 * DAY)
@@ -72,7 +79,7 @@ def new_users_daily(spark: SparkSession, data_dir: str, *, run_date: date = RUN_
 
 
 def campaign_quality(
-    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, lookback: int = COHORT_LOOKBACK
+    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, lookback: int = COHORT_DAYS
 ) -> DataFrame:
     """Find the ad campaign's cohort and compare how it returns with the other paid cohorts."""
     return retention.campaign_quality(read_feed(spark, data_dir), Period.before(run_date, lookback))
@@ -88,7 +95,7 @@ def audience_drop_segments(
 def audience_drop_users(
     spark: SparkSession, data_dir: str, *, drop_day: date = DROP_DAY
 ) -> DataFrame:
-    """The recent users who missed a day in the whole app, what they share and when they came back."""
+    """Recent users who missed a day in the whole app: what they share and when they came back."""
     return audience_drop.missing_users(read_events(spark, data_dir), drop_day)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from feedlens.plans.shared_sql import BOTH_LOGS, mann_whitney, rounded, segments
+from feedlens.plans.shared_sql import BOTH_LOGS, mann_whitney, normal_p, rounded, segments
 
 _USER_DAYS = """(
     SELECT *, min(date) OVER (PARTITION BY source, user_id) AS start_date FROM (
@@ -50,6 +50,26 @@ RETENTION_SOURCE_STUDY = f"""
         FROM ({COHORT_RETENTION}) UNPIVOT (value FOR metric IN (retention_rate, churn_rate)))
     SELECT metric, n_control AS n_ads, n_treatment AS n_organic, u, p_value FROM {_RATE_TESTS}"""
 
+RETENTION_CURVES = f"""
+    WITH chances AS (
+        SELECT *, start_date + day_offset AS date FROM (
+            SELECT source, user_id, start_date,
+                unnest(range(DATE '2023-10-20' - start_date))::INT AS day_offset
+            FROM {_USER_DAYS} WHERE date = start_date AND date >= '2023-09-20')),
+    curves AS (
+        SELECT day_offset,
+            count(*) FILTER (source = 'ads') AS ads_users,
+            count(visits.start_date) FILTER (source = 'ads') AS ads_active,
+            count(*) FILTER (source = 'organic') AS organic_users,
+            count(visits.start_date) FILTER (source = 'organic') AS organic_active,
+            ads_active / nullif(ads_users, 0) AS ads_rate,
+            organic_active / nullif(organic_users, 0) AS organic_rate,
+            (ads_rate - organic_rate) / sqrt((1 / ads_users + 1 / organic_users)
+                * nullif(var_pop((visits.start_date IS NOT NULL)::INT), 0)) AS z
+        FROM chances LEFT JOIN {_USER_DAYS} AS visits USING (source, user_id, date)
+        GROUP BY day_offset)
+    SELECT *, {normal_p("abs(z)")} AS p_value FROM curves"""
+
 RETENTION_WEEKDAY_PROFILE = f"""
     SELECT source, isodow(start_date)::INT AS weekday, count(DISTINCT start_date) AS cohorts,
         count(DISTINCT user_id) AS new_users,

@@ -27,7 +27,8 @@ def rounded(value: str, digits: int) -> str:
 
 def days(first: str, last: str) -> str:
     """A table with one ``date`` per day."""
-    return f"(SELECT unnest(generate_series(DATE '{first}', DATE '{last}', INTERVAL 1 DAY))::DATE AS date)"
+    bounds = f"DATE '{first}', DATE '{last}'"
+    return f"(SELECT unnest(generate_series({bounds}, INTERVAL 1 DAY))::DATE AS date)"
 
 
 def quarter_hours(first: str, last: str) -> str:
@@ -53,7 +54,8 @@ def _incomplete_beta(x: str, a: str, b: str) -> str:
         f"if(k % 2 = 0, {m} * ({b} - {m}), -({a} + {m}) * ({a} + {b} + {m})) * {x}"
         f" / (({a} + k - 1) * ({a} + k))"
     )
-    fraction = f"list_reduce([{term} FOR k IN range(600, 0, -1)], lambda rest, d: 1 + d / rest, 1e0)"
+    terms = f"[{term} FOR k IN range(600, 0, -1)]"
+    fraction = f"list_reduce({terms}, lambda rest, d: 1 + d / rest, 1e0)"
     scale = f"exp(lgamma({a} + {b}) - lgamma({a}) - lgamma({b}))"
     return f"(pow({x}, {a}) * pow(1 - {x}, {b}) * {scale} / {a} / {fraction})"
 
@@ -66,8 +68,9 @@ END"""
 
 def normal_p(z: str) -> str:
     """Twice the normal tail above ``z``, at most 1 (Abramowitz and Stegun 26.2.10 and 26.2.14)."""
-    series = f"list_sum([pow(-5e-1, k) * pow({z}, 2 * k + 1) / gamma(k + 1) / (2 * k + 1) FOR k IN range(60)])"
-    fraction = f"list_reduce([k::DOUBLE FOR k IN range(400, 0, -1)], lambda rest, k: {z} + k / rest, {z})"
+    term = f"pow(-5e-1, k) * pow({z}, 2 * k + 1) / gamma(k + 1) / (2 * k + 1)"
+    series = f"list_sum([{term} FOR k IN range(60)])"
+    fraction = f"list_reduce(range(400, 0, -1)::DOUBLE[], lambda rest, k: {z} + k / rest, {z})"
     return f"""CASE
         WHEN {z} <= 0 THEN 1e0
         WHEN {z} < 2 THEN 1 - sqrt(2 / pi()) * {series}

@@ -24,6 +24,13 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Streaming state is kept on the executors' disks, so that a long catch-up cannot exhaust memory.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 # A local disk lists folders faster than Spark can start a job to do it.
 LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
@@ -35,12 +42,11 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("feedlens").config(map=SETTINGS)
+    placement = LOCAL_SETTINGS if master and master.startswith("local") else CLUSTER_SETTINGS
+    builder = SparkSession.builder.appName("feedlens")
     if master:
         builder = builder.master(master)
-        if master.startswith("local"):
-            builder = builder.config(map=LOCAL_SETTINGS)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map={**SETTINGS, **placement, **(settings or {})}).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

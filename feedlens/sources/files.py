@@ -5,6 +5,8 @@ from __future__ import annotations
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+COMPLETE = "_COMPLETE"
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -23,6 +25,16 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Record that a folder was written in full. Not every cluster writes ``_SUCCESS`` files."""
+    make_folder(spark, f"{path}/{COMPLETE}")
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether ``mark_complete`` was called since the folder was last replaced."""
+    return exists(spark, f"{path}/{COMPLETE}")
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """The names directly inside a folder; none if it is absent."""
     system, location = _locate(spark, path)

@@ -130,7 +130,8 @@ def keep_alerts(
                 return
             earlier = history.read(months, before=batch_id)
             series = anomalies.as_series(earlier.unionByName(closed))
-            raised = anomalies.alerts(series, factor, window).join(closed, ["service", "ts"], "left_semi")
+            raised = anomalies.alerts(series, factor, window)
+            raised = raised.join(closed, ["service", "ts"], "left_semi")
             history.append(closed, batch_id)
             with cached(raised):
                 _alert_table(spark, output).append(raised.withColumn("month", _month(ts)), batch_id)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
@@ -19,21 +18,23 @@ def deliveries(
 ) -> Iterator[int]:
     """Land all rows, unchanged, in order of ``arrival``; yield after each delivery.
 
-    Delivery ``n`` holds the rows before ``cuts[n]``, and a last one holds the rest. Each table is
-    read once, and a delivery appears in one step, by renaming its folder.
+    Delivery ``n`` holds the rows before ``cuts[n]``, and a last one holds the rest. A table is
+    staged only once per landing area, and a delivery lands by renaming its folder. So a replay
+    that is run again carries on where it stopped and lands no row twice.
     """
-    spark, run = landing.spark, uuid.uuid4().hex
-    staging = f"{landing.path}/staging/{run}"
+    spark, staging = landing.spark, f"{landing.path}/staging"
     number = sum(((F.col(arrival) >= cut).cast("int") for cut in cuts), F.lit(0))
 
     def stage(name: str) -> None:
-        numbered = tables[name].withColumn("delivery", number)
-        numbered.write.partitionBy("delivery").parquet(f"{staging}/{name}")
+        if not files.is_complete(spark, f"{staging}/{name}"):
+            numbered = tables[name].withColumn("delivery", number)
+            numbered.write.partitionBy("delivery").mode("overwrite").parquet(f"{staging}/{name}")
+            files.mark_complete(spark, f"{staging}/{name}")
 
     side_by_side(spark, [partial(stage, name) for name in tables])
     for delivery in range(len(cuts) + 1):
         for name in tables:
             staged = f"{staging}/{name}/delivery={delivery}"
             if files.exists(spark, staged):
-                files.move(spark, staged, f"{landing.folder(name)}/replay-{run}-{delivery}")
+                files.move(spark, staged, f"{landing.folder(name)}/replay-{delivery}")
         yield delivery

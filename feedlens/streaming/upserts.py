@@ -101,8 +101,9 @@ def keep_daily_kpis(landing: Landing, output: str) -> DataStreamWriter:
         members = kpis.users_and_posts(batch).agg(*views_and_likes())
         journal = _journal(members, output, "daily_kpis/members", "date")
         totals = _tally(members, journal, ["date"], ["user_id", "post_id"], batch_id)
-        days = totals.withColumnsRenamed({"user_id": "dau", "post_id": "posts"})
-        kpi_table(batch.sparkSession, output).overwrite(days.withColumn("ctr", ctr(kpis.CTR_DIGITS)))
+        named = totals.withColumnsRenamed({"user_id": "dau", "post_id": "posts"})
+        days = named.withColumn("ctr", ctr(kpis.CTR_DIGITS))
+        kpi_table(batch.sparkSession, output).overwrite(days)
 
     needed = dated(landing.stream(FEED_ACTIONS)).select("date", "user_id", "post_id", "action")
     return for_each_batch(needed, output, "daily_kpis", update)
@@ -139,7 +140,7 @@ def keep_cube(landing: Landing, output: str) -> DataStreamWriter:
 
 
 def _first_visits(visits: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The user-days on which a batch shows a service for the first time, with all they have used."""
+    """The user-days to which a batch adds a service, with all the services used so far."""
     known = F.col("known")
     merged = (
         visits.withColumn("known", F.lit(False))
@@ -224,7 +225,8 @@ def keep_cohort_retention(landing: Landing, output: str, cohorts: Period) -> Dat
             .agg(*sums("active_users"))
             .where(F.col("active_users") > 0)
         )
-        cell_table(batch.sparkSession, output).replace_days(retention.with_retention(cells), touched)
+        table = cell_table(batch.sparkSession, output)
+        table.replace_days(retention.with_retention(cells), touched)
 
     visits = dated(landing.stream(FEED_ACTIONS)).select("source", "user_id", "date")
     return for_each_batch(visits, output, "cohort_retention", update)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from datetime import datetime, timedelta
+from datetime import timedelta
 from pathlib import Path
 
 from feedlens.operators.cube import COUNTERS
@@ -38,7 +38,10 @@ ODD_TIMES = [
     )
     for shift in (-1, 0)
 ]
-DELAYS = [timedelta(seconds=s) for s in (-90.5, 0.25, 899, 900, 1800, 3600 * 30, 3600 * 47, 86400 * 5)]
+DELAYS = [
+    timedelta(seconds=seconds)
+    for seconds in (-90.5, 0.25, 899, 900, 1800, 3600 * 30, 3600 * 47, 86400 * 5)
+]
 
 
 def _blemished(row: Record, chance: random.Random) -> Record:
@@ -70,7 +73,8 @@ def _logs(chance: random.Random) -> tuple[list[Record], list[Record]]:
                 receiver = USERS[(number + chance.randint(-3, 3)) % len(USERS)]
                 messages.append(_blemished(message(user, receiver, time, **profile), chance))
     for log in (feed, messages):
-        log += chance.sample(log, 60) + [{**row, "loaded_at": NOW} for row in chance.sample(log, 30)]
+        repeated, redelivered = chance.sample(log, 60), chance.sample(log, 30)
+        log += repeated + [{**row, "loaded_at": NOW} for row in redelivered]
         chance.shuffle(log)
     return feed, messages
 

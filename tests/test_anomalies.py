@@ -28,8 +28,8 @@ def test_a_spike_alerts_with_its_band_and_deviation(spark):
 
 
 def test_short_constant_and_gappy_series_never_alert(spark):
-    quiet = series(spark, short=[1, 1, 1, 1, 900], flat=[0.1] * 20, gappy=[1, 1, None, 1, 1, 1, 900])
-    assert anomalies.alerts(quiet).isEmpty()
+    quiet = {"short": [1, 1, 1, 1, 900], "flat": [0.1] * 20, "gappy": [1, 1, None, 1, 1, 1, 900]}
+    assert anomalies.alerts(series(spark, **quiet)).isEmpty()
 
 
 def test_later_buckets_never_change_a_verdict(spark):

@@ -15,7 +15,18 @@ from feedlens.plans.cube import cube_archive_merge, user_profile_upsert
 from feedlens.plans.locations import read_events
 from feedlens.sources.tables import Journal
 from feedlens.sources.tsv import read_tsv
-from tests.support import Stop, assert_same, day, duck, events_of, like, message, stop_at, tuples, view
+from tests.support import (
+    Stop,
+    assert_same,
+    day,
+    duck,
+    events_of,
+    like,
+    message,
+    stop_at,
+    tuples,
+    view,
+)
 
 NOON = "2023-10-19 12:00"
 PEOPLE = {

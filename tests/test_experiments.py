@@ -13,7 +13,8 @@ from tests.support import assert_same, duck, frame, tuples
 def units(spark):
     figures = [(1, 1, 1, 4), (1, 2, 2, 5), (2, 3, 3, 6), (2, 4, 0, 2)]
     rows = [(*row, row[2] / row[3]) for row in figures]
-    return frame(spark, "exp_group int, user_id bigint, likes bigint, views bigint, ctr double", rows)
+    columns = "exp_group int, user_id bigint, likes bigint, views bigint, ctr double"
+    return frame(spark, columns, rows)
 
 
 def by_user(rows, column):

@@ -41,6 +41,11 @@ def test_buckets_follow_the_standard_unsigned_hash(spark, buckets):
     }
 
 
+def test_narrow_ids_are_hashed_as_four_bytes(spark):
+    users = frame(spark, "id int", [(0,), (1,), (2,), (3,)])
+    assert tuples(users.select("id", hash_bucket("id", 50))) == [(0, 22), (1, 47), (2, 12), (3, 7)]
+
+
 def test_tail_probabilities_match_closed_forms(spark):
     found = evaluate(
         spark,

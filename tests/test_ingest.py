@@ -10,7 +10,7 @@ from feedlens.sources.schemas import EVENT_LINES
 from feedlens.sources.tables import IntegrityError, Journal
 from tests.support import Stop, assert_same, duck, input_frame, stop_at, tuples
 
-GOOD = dict(zip(FIELDS["feed"], ["1", "2", "view", "2023-10-19 10:00:00", "0", "20", "iOS", "ads", "1"]))
+GOOD = dict(zip(FIELDS["feed"], "1,2,view,2023-10-19 10:00:00,0,20,iOS,ads,1".split(",")))
 
 
 def line(**changes):

@@ -153,7 +153,8 @@ def test_forecast_is_accurate_on_the_held_out_week(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     buckets = quarter_hours("2023-08-21 00:00:00", "2023-10-19 23:45:00")
     actual = f"""
-        SELECT *, avg(users) FILTER (ts < '2023-10-13') OVER (PARTITION BY service, ts::TIME) AS usual
+        SELECT *,
+            avg(users) FILTER (ts < '2023-10-13') OVER (PARTITION BY service, ts::TIME) AS usual
         FROM (
             SELECT service, ts, count(DISTINCT user_id) AS users
             FROM {on_every_bucket(BUCKETED_LOGS, buckets)} GROUP BY ALL)"""
@@ -172,4 +173,5 @@ def test_forecast_is_accurate_on_the_held_out_week(spark, request, tables):
 def test_forecast_does_not_look_at_the_week_it_predicts(spark, awkward_dir):
     events, training = read_events(spark, awkward_dir), Period(day("2023-09-01"), day("2023-10-12"))
     blind = events.where(F.col("date") <= training.last)
-    assert_same(*[seasonal_forecast(log, training).drop("users", "alert") for log in (events, blind)])
+    forecasts = [seasonal_forecast(log, training).drop("users", "alert") for log in (events, blind)]
+    assert_same(*forecasts)

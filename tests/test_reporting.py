@@ -31,7 +31,8 @@ def test_feed_report_is_published_once_with_its_chart(spark, output):
 
 
 def test_catch_up_adds_only_the_missing_reports(spark, output):
-    reporting.publish_feed_report(feed_of(spark, [view(1, "2023-10-18")]), output, day("2023-10-19"))
+    as_first_seen = feed_of(spark, [view(1, "2023-10-18")])
+    reporting.publish_feed_report(as_first_seen, output, day("2023-10-19"))
     grown = feed_of(spark, [view(user, f"2023-10-{n}") for user in (1, 2) for n in (18, 19)])
     for _ in range(2):
         reporting.catch_up_feed_reports(grown, output, Period.before(RUN_DATE, 3))
@@ -82,7 +83,8 @@ def test_studies_store_histograms_that_add_up(spark, awkward_dir, output):
         return stored.groupBy().sum(column).first()[0]
 
     experiments.ab_test_report(spark, awkward_dir, replicates=30, output=output)
-    assert total("ab_ctr_histograms", "count", "metric = 'ctr'") == total("ab_groups", "users_with_ctr")
+    charted = total("ab_ctr_histograms", "count", "metric = 'ctr'")
+    assert charted == total("ab_groups", "users_with_ctr")
     assert total("ab_bootstrap", "replicate") == sum(range(31))
     assert total("ab_bootstrap_histograms", "count") == 3 * 30
 

@@ -128,7 +128,8 @@ def test_intervals_agree_with_one_weight_per_user(spark, request, tables):
 
     def replicated(users):
         weights = random.poisson(1, (20_000, len(users)))
-        return pd.Series(weights @ users.likes) / pd.Series(weights @ users.views).replace(0, np.nan)
+        views = pd.Series(weights @ users.views).replace(0, np.nan)
+        return weights @ users.likes / views
 
     for found in experiments.bootstrap_interval(spark, data_dir).collect():
         own = units[units.experiment_id == found.experiment_id]

@@ -13,7 +13,7 @@ from tests.support import day, duck, feed_of, tuples, view
 
 
 def visits(spark, days_of_user):
-    rows = [view(user, f"2023-10-{n:02} 12:00") for user, days in days_of_user.items() for n in days]
+    rows = [view(user, f"2023-10-{n:02}") for user, days in days_of_user.items() for n in days]
     return feed_of(spark, rows)
 
 

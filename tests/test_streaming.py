@@ -20,7 +20,18 @@ from feedlens.sources.schemas import EVENT_LINES, EXPERIMENTS, SCHEMAS
 from feedlens.sources.tables import Journal, PartitionedTable
 from feedlens.streaming import monitoring, upserts
 from feedlens.streaming.landing import Landing, drain
-from tests.support import arrow_table, at, day, input_frame, like, message, stop_at, tuples, view
+from tests.support import (
+    arrow_table,
+    at,
+    day,
+    input_frame,
+    like,
+    message,
+    stop_at,
+    tuples,
+    view,
+    write_inputs,
+)
 
 TODAY = day("2023-10-20")
 
@@ -169,7 +180,11 @@ def test_lines_are_routed_once_after_a_stop(spark, landing, output):
     assert tuples(stored, "line_id", "reason") == [(0, None), (1, None), (2, "empty")]
 
 
-def test_a_second_replay_into_the_same_output_is_refused(spark, empty_dir, output):
-    stream_daily_kpis(spark, empty_dir, output=output)
-    with pytest.raises(FileExistsError):
-        stream_daily_kpis(spark, empty_dir, output=output)
+def test_a_replay_resumes_and_then_goes_on_with_live_files(spark, tmp_path, output):
+    history = [view(1, f"2023-{date}") for date in ("08-25", "09-20", "10-19")]
+    data_dir = write_inputs(tmp_path / "inputs", feed_actions=history)
+    with stop_at(Journal, "append", call=2), pytest.raises(StreamingQueryException):
+        stream_daily_kpis(spark, data_dir, output=output)
+    land(Landing(spark, f"{output}/landing"), feed_actions=[view(2, "2023-10-19")])
+    days = tuples(stream_daily_kpis(spark, data_dir, output=output), "date", "views")
+    assert [views for _, views in days] == [1, 1, 2]
