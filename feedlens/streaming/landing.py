@@ -12,10 +12,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from feedlens.operators.events import both_logs
 from feedlens.operators.spines import quarter_hour_spine
 from feedlens.periods import QUARTER_HOUR, QuarterHours, midnight, quarter_hour_start
+from feedlens.session import is_local, session_setting
 from feedlens.sources import files, schemas
 
 CLOCK = "clock"
 CLOCK_FORMAT = "%Y%m%dT%H%M"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
@@ -78,4 +80,11 @@ def for_each_batch(
 
 def drain(job: DataStreamWriter) -> None:
     """Process everything that has landed, then stop. The next call resumes from there."""
-    job.trigger(availableNow=True).start().awaitTermination()
+    spark = SparkSession.active()
+    partitions = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    if is_local(spark):
+        # A stream never merges small partitions, and each one writes state files in every batch.
+        partitions = min(partitions, spark.sparkContext.defaultParallelism)
+    with session_setting(spark, SHUFFLE_PARTITIONS, str(partitions)):
+        query = job.trigger(availableNow=True).start()
+    query.awaitTermination()
