@@ -18,6 +18,7 @@ ORGANIC, ADS = "organic", "ads"
 SOURCES = (ORGANIC, ADS)
 ATTRIBUTES = ("gender", "age", "os", "source")
 UNKNOWN = "unknown"
+CTR_DIGITS = 4
 
 
 def in_feed() -> Column:

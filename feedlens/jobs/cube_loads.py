@@ -15,13 +15,8 @@ from feedlens.functions.clock import interval
 from feedlens.operators import cube
 from feedlens.operators.events import during, on_days
 from feedlens.periods import DAY, Period
-from feedlens.sources.tables import (
-    DailyTable,
-    IntegrityError,
-    Journal,
-    partitions_in,
-    replace_table,
-)
+from feedlens.sources import files
+from feedlens.sources.tables import DailyTable, IntegrityError, partitions_in, replace_table
 from feedlens.sources.tsv import write_tsv
 
 # The nightly load of a day runs at 23:00 on the day after it.
@@ -69,16 +64,15 @@ def backfill(
     A day is recorded as finished only after it is stored, so a stop costs one step at most.
     ``max_steps`` ends the run early, to spread a long backfill over several.
     """
-    spark = events.sparkSession
-    progress = Journal(spark, f"{output}/cube_progress", {"job": "string", "day": "date"}, "job")
-    finished = set(partitions_in(progress.read(["backfill"]), "day"))
-    pending = [day for day in period.days if day not in finished]
+    spark, progress = events.sparkSession, f"{output}/cube_progress"
+    finished = set(files.partition_values(spark, progress, "finished"))
+    pending = [day for day in period.days if str(day) not in finished]
     steps = [pending[n : n + days_per_step] for n in range(0, len(pending), days_per_step)]
     loaded: list[date] = []
     for days in steps[:max_steps]:
         load_days(events, output, days)
-        record = [F.lit("backfill").alias("job"), F.explode(F.lit(days)).alias("day")]
-        progress.append(spark.range(0, 1, numPartitions=1).select(*record))
+        for day in days:
+            files.make_folder(spark, f"{progress}/finished={day}")
         loaded += days
     return loaded
 
@@ -107,8 +101,9 @@ def _missed_its_load(delay: timedelta) -> Column:
 def load_as_first_seen(
     events: DataFrame, output: str, period: Period, delay: timedelta = LOAD_DELAY
 ) -> None:
-    """Store each day of ``period`` from the rows that had arrived by its nightly load."""
-    load_days(events.where(~_missed_its_load(delay)), output, period.days)
+    """Store each missing day of ``period`` from the rows that had arrived by its nightly load."""
+    missing = sorted(set(period.days) - cube_table(events.sparkSession, output).days())
+    load_days(events.where(~_missed_its_load(delay)), output, missing)
 
 
 def restate(

@@ -103,17 +103,21 @@ def log_copy(spark: SparkSession, output: str, service: str) -> Journal:
     return Journal(spark, f"{output}/{log}.parquet", schema, "event_date")
 
 
-def copy_log(log: DataFrame, output: str, service: str) -> None:
-    """Store a log as the first load of its copy, unless that has been completed before."""
-    table = log_copy(log.sparkSession, output, service)
-    if not files.is_complete(log.sparkSession, table.path):
+def copy_log(log: DataFrame, output: str, service: str, *, refresh: bool = False) -> None:
+    """Store a log as the first load of its copy. Only ``refresh`` replaces a complete one."""
+    spark = log.sparkSession
+    table = log_copy(spark, output, service)
+    if table.has_foreign_files():
+        raise FileExistsError(f"{table.path} holds a log that is not a copy; choose another output")
+    if refresh or not files.is_complete(spark, table.path):
         table.append(_with_event_date(log), load_id=0)
-        files.mark_complete(log.sparkSession, table.path)
+        files.mark_complete(spark, table.path)
 
 
-def copy_logs(feed: DataFrame, messages: DataFrame, output: str) -> None:
+def copy_logs(feed: DataFrame, messages: DataFrame, output: str, *, refresh: bool = False) -> None:
     """``copy_log`` for both logs."""
-    copies = [partial(copy_log, feed, output, FEED), partial(copy_log, messages, output, MESSENGER)]
+    logs = {FEED: feed, MESSENGER: messages}
+    copies = [partial(copy_log, log, output, name, refresh=refresh) for name, log in logs.items()]
     side_by_side(feed.sparkSession, copies)
 
 

@@ -11,7 +11,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.measures import ctr
+from feedlens.functions.measures import CTR_DIGITS, ctr
 from feedlens.operators import anomalies, kpis, reports
 from feedlens.operators.events import by_metric, during, on_days
 from feedlens.operators.spines import complete, day_spine
@@ -31,7 +31,7 @@ def publish_feed_report(feed: DataFrame, output: str, run_date: date) -> DataFra
     week = Period.before(run_date, CHART_DAYS)
     daily = complete(kpis.feed_daily(during(feed, week)), day_spine(spark, week), FEED_FIGURES)
     daily = materialize(daily)
-    trend = daily.where(F.col("dau") > 0).withColumn("ctr", ctr(kpis.CTR_DIGITS))
+    trend = daily.where(F.col("dau") > 0).withColumn("ctr", ctr(CTR_DIGITS))
     headline = reports.feed_messages(daily.where(F.col("date") == week.last))
 
     chart = by_metric(trend, ["date"], [*FEED_FIGURES, "ctr"])

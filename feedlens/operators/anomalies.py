@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from feedlens.functions.clock import interval, iso_weekday, moment, time_of_day
 from feedlens.functions.measures import (
     ATTRIBUTES,
+    CTR_DIGITS,
     FEED,
     MESSENGER,
     active_users,
@@ -31,7 +32,6 @@ WATCHED = {FEED: ["users", "views", "likes", "ctr"], MESSENGER: ["users", "sent_
 COUNTS = ["users", "views", "likes", "sent_messages"]
 SERIES = ["service", "metric"]
 VERDICT = [*SERIES, "ts", "value", "bottom", "top", "deviation"]
-CTR_DIGITS = 4
 
 # A band reaches FACTOR interquartile ranges beyond the quartiles of the last WINDOW buckets.
 FACTOR = 4

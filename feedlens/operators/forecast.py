@@ -14,10 +14,14 @@ from feedlens.periods import DAY, Period, QuarterHours, midnight
 
 
 def _rescaled(season: Column) -> Column:
-    """``expected`` times the factor by which it missed in training within the same season."""
+    """``expected`` times the factor by which it missed in training within the same season.
+
+    One user is added to both sides, so that a season that happened to be empty is not ruled out.
+    """
     alike = Window.partitionBy("service", season)
     predicted = F.sum(F.when(F.isnotnull("known"), F.col("expected"))).over(alike)
-    return F.col("expected") * F.coalesce(ratio(F.sum("known").over(alike), predicted), F.lit(1.0))
+    factor = (F.sum("known").over(alike) + 1) / (predicted + 1)
+    return F.col("expected") * F.coalesce(factor, F.lit(1.0))
 
 
 def seasonal_forecast(
@@ -52,9 +56,10 @@ def seasonal_forecast(
         return expected + F.percentile("residual", share).over(service) * F.sqrt(expected)
 
     tail = (1 - coverage) / 2
-    # Users come in whole numbers: a bottom of 0.1 would make every quiet bucket an alert.
-    bottom = F.greatest(F.floor(F.least(edge(tail), expected)).cast("double"), F.lit(0.0))
-    ranged = fitted.withColumns({"bottom": bottom, "top": F.greatest(edge(1 - tail), expected)})
+    # Users come in whole numbers: a range from 0.1 to 0.9 would make every bucket an alert.
+    low, high = edge(tail), edge(1 - tail)
+    bottom = F.greatest(F.floor(F.least(low, expected)).cast("double"), F.lit(0.0))
+    ranged = fitted.withColumns({"bottom": bottom, "top": F.greatest(high, F.rint(high), expected)})
     alert = ~users.between(F.col("bottom"), F.col("top"))
     return ranged.where(day > 0).select(
         "service", "ts", "users", "expected", "bottom", "top", alert.alias("alert")

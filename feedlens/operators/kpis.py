@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.measures import (
+    CTR_DIGITS,
     FEED,
     MESSENGER,
     SOURCES,
@@ -26,7 +27,6 @@ from feedlens.operators.spines import complete, each_of, quarter_hour_spine
 from feedlens.periods import QuarterHours
 from feedlens.session import materialize
 
-CTR_DIGITS = 4
 FEED_METRICS = ["posts", "views", "likes", "ctr"]
 MESSENGER_METRICS = ["messages_sent"]
 DAU_BY_SOURCE = [f"dau_{source}" for source in SOURCES]
@@ -46,19 +46,17 @@ def feed_daily(feed: DataFrame) -> DataFrame:
     return dated(feed).groupBy("date").agg(active_users().alias("dau"), *views_and_likes())
 
 
-def users_and_posts(feed: DataFrame) -> GroupedData:
-    """Each date's events grouped once by user and once by post; the other id is null."""
-    groupings = [["date", "user_id"], ["date", "post_id"]]
-    return dated(feed).groupingSets(groupings, "date", "user_id", "post_id")
-
-
 def app_feed_daily(feed: DataFrame) -> DataFrame:
     """DAU, distinct posts, views, likes, CTR and the DAU of each source, per date.
 
     Four distinct counts in one aggregate would copy each event five times. Reducing the log to
     its users and its posts copies it twice.
     """
-    members = users_and_posts(feed).agg(*views_and_likes(), *_seen_with_each_source())
+    members = (
+        dated(feed)
+        .groupingSets([["date", "user_id"], ["date", "post_id"]], "date", "user_id", "post_id")
+        .agg(*views_and_likes(), *_seen_with_each_source())
+    )
     is_user = F.col("user_id").isNotNull()
     daily = members.groupBy("date").agg(
         F.count("user_id").alias("dau"),

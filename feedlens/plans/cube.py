@@ -98,11 +98,10 @@ def cube_late_restatement(
 ) -> DataFrame:
     """Restate the days that got events after their nightly load; return the rows that changed.
 
-    If no cube is stored yet, it is first built as the nightly loads would have left it.
+    Days that are not stored yet are first built as their nightly load would have left them.
     """
     events, output = read_events(spark, data_dir), output_folder(spark, output)
-    if not cube_loads.cube_table(spark, output).days():
-        cube_loads.load_as_first_seen(events, output, period)
+    cube_loads.load_as_first_seen(events, output, period)
     return cube_loads.restate(events, output, period)
 
 

@@ -61,5 +61,5 @@ def logs_by_date(spark: SparkSession, data_dir: str, *, output: str | None = Non
     cannot skip anything, because late rows and wrong clocks are in every file.
     """
     output = output_folder(spark, output)
-    ingest.copy_logs(*read_logs(spark, data_dir), output)
+    ingest.copy_logs(*read_logs(spark, data_dir), output, refresh=True)
     return ingest.rows_per_day(spark, output, "row_count")

@@ -132,6 +132,11 @@ class Journal(PartitionedTable):
             rows = rows.where(F.col("load_id") < before)
         return rows.drop("load_id")
 
+    def has_foreign_files(self) -> bool:
+        """Whether the folder holds data that is not laid out as a journal."""
+        sample = files.any_data_file(self.spark, self.path)
+        return sample is not None and "/load_id=" not in sample.removeprefix(self.path)
+
     def append(self, rows: DataFrame, load_id: int | None = None) -> None:
         """Add ``rows``. Streams pass their batch number; other callers get a new one."""
         number = time.time_ns() if load_id is None else load_id

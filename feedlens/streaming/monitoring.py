@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from feedlens.functions.clock import from_instant, interval, moment, quarter_hour, to_instant
-from feedlens.functions.measures import ctr, in_feed, messages_sent, views_and_likes
+from feedlens.functions.measures import CTR_DIGITS, ctr, in_feed, messages_sent, views_and_likes
 from feedlens.functions.numbers import sums
 from feedlens.jobs.reporting import ALERT
 from feedlens.operators import anomalies, reports
@@ -101,7 +101,7 @@ def read_quarter_hours(spark: SparkSession, output: str) -> DataFrame:
         "ts",
         "users",
         *[F.when(in_feed(), F.col(name)).alias(name) for name in ("views", "likes")],
-        ctr(anomalies.CTR_DIGITS).alias("ctr"),
+        ctr(CTR_DIGITS).alias("ctr"),
         F.when(~in_feed(), F.col("sent_messages")).alias("sent_messages"),
     )
 

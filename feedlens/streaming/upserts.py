@@ -7,18 +7,16 @@ touched. A batch looks back at earlier batches only, so running it twice changes
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from feedlens.functions.daysets import DaySet
-from feedlens.functions.measures import FEED, MESSENGER, SERVICES, ctr, views_and_likes
+from feedlens.functions.measures import CTR_DIGITS, FEED, MESSENGER, SERVICES, ctr, views_and_likes
 from feedlens.functions.numbers import sums
 from feedlens.jobs.cube_loads import cube_table
 from feedlens.jobs.ingest import LineStore
-from feedlens.operators import cube, kpis, registry, retention
+from feedlens.operators import cube, registry, retention
 from feedlens.operators.events import dated
 from feedlens.operators.spines import each_of
 from feedlens.periods import Period
@@ -72,37 +70,45 @@ def _journal(rows: DataFrame, output: str, name: str, key: str) -> Journal:
     return Journal(rows.sparkSession, f"{output}/streams/{name}", dict(rows.dtypes), key)
 
 
-def _tally(
-    members: DataFrame, journal: Journal, keys: Sequence[str], ids: Sequence[str], batch_id: int
-) -> DataFrame:
-    """Add a batch to running totals; return them for the partitions that it touched.
+def _tally(events: DataFrame, keys: list[str], output: str, name: str, batch_id: int) -> DataFrame:
+    """Add a batch to running totals; return them for the values of the first key that it touched.
 
-    ``members`` has views and likes per ``keys`` and id, with one of ``ids`` set in each row. The
-    journal gets each id the first time it is seen, and one row of counts per key and batch. So it
+    The totals are the distinct ``members``, the views and the likes. The journal names a
+    ``member`` only in the batch that first shows it, and pools the counts of those it knows. So it
     grows with the audience, not with the events, and a distinct count is a plain count.
     """
-    with cached(members):
-        touched = partitions_in(members, journal.key)
-        earlier = journal.read(touched, before=batch_id)
-        entries = members.where(F.isnotnull(ids[0])).groupBy(*keys).agg(*sums("views", "likes"))
-        for name in ids:
-            identity = [*keys, name]
-            first_seen = members.select(*identity).dropna().join(earlier, identity, "left_anti")
-            entries = entries.unionByName(first_seen, allowMissingColumns=True)
+    counts = sums("views", "likes")
+    with cached(events.groupBy(*keys, "member").agg(*views_and_likes())) as active:
+        journal = _journal(active, output, f"{name}/members", keys[0])
+        touched = partitions_in(active, journal.key)
+        known = journal.read(touched, before=batch_id).selectExpr(*keys, "member", "true AS known")
+        entries = (
+            active.join(known, [*keys, "member"], "left")
+            .groupBy(*keys, F.when(F.isnull("known"), F.col("member")).alias("member"))
+            .agg(*counts)
+        )
         journal.append(entries, batch_id)
-    counts = [F.count(name).alias(name) for name in ids]
-    return journal.read(touched).groupBy(*keys).agg(*counts, *sums("views", "likes"))
+    return journal.read(touched).groupBy(*keys).agg(F.count("member").alias("members"), *counts)
 
 
 def keep_daily_kpis(landing: Landing, output: str) -> DataStreamWriter:
     """Keep each date's exact DAU, posts, views, likes and CTR current."""
 
+    def total(kind: str, name: str) -> Column:
+        return F.sum(F.when(F.col("kind") == kind, F.col(name)))
+
     def update(batch: DataFrame, batch_id: int) -> None:
-        members = kpis.users_and_posts(batch).agg(*views_and_likes())
-        journal = _journal(members, output, "daily_kpis/members", "date")
-        totals = _tally(members, journal, ["date"], ["user_id", "post_id"], batch_id)
-        named = totals.withColumnsRenamed({"user_id": "dau", "post_id": "posts"})
-        days = named.withColumn("ctr", ctr(kpis.CTR_DIGITS))
+        mentions = batch.unpivot(["date", "action"], ["user_id", "post_id"], "kind", "member")
+        days = (
+            _tally(mentions, ["date", "kind"], output, "daily_kpis", batch_id)
+            .groupBy("date")
+            .agg(
+                total("user_id", "members").alias("dau"),
+                total("post_id", "members").alias("posts"),
+                *[total("user_id", name).alias(name) for name in ("views", "likes")],
+            )
+            .withColumn("ctr", ctr(CTR_DIGITS))
+        )
         kpi_table(batch.sparkSession, output).overwrite(days)
 
     needed = dated(landing.stream(FEED_ACTIONS)).select("date", "user_id", "post_id", "action")
@@ -113,14 +119,12 @@ def keep_experiment_arms(landing: Landing, output: str, experiments: DataFrame)
     """Keep users, likes, views and pooled CTR current for both sides of each experiment."""
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        members = batch.groupBy(*registry.ARM, "user_id").agg(*views_and_likes())
-        journal = _journal(members, output, "experiment_arms/members", "experiment_id")
-        totals = _tally(members, journal, registry.ARM, ["user_id"], batch_id)
-        arms = totals.withColumnRenamed("user_id", "users").withColumn("pooled_ctr", ctr())
+        totals = _tally(batch, registry.ARM, output, "experiment_arms", batch_id)
+        arms = totals.withColumnRenamed("members", "users").withColumn("pooled_ctr", ctr())
         arm_table(batch.sparkSession, output).overwrite(arms)
 
     assigned = registry.assign(landing.stream(FEED_ACTIONS), experiments)
-    needed = assigned.select(*registry.ARM, "user_id", "action")
+    needed = assigned.select(*registry.ARM, F.col("user_id").alias("member"), "action")
     return for_each_batch(needed, output, "experiment_arms", update)
 
 

@@ -11,9 +11,9 @@ from feedlens.operators import cube
 from feedlens.operators.events import during
 from feedlens.periods import Period
 from feedlens.plans import cube_sql
-from feedlens.plans.cube import cube_archive_merge, user_profile_upsert
+from feedlens.plans.cube import cube_archive_merge, cube_late_restatement, user_profile_upsert
 from feedlens.plans.locations import read_events
-from feedlens.sources.tables import Journal
+from feedlens.sources.tables import DailyTable
 from feedlens.sources.tsv import read_tsv
 from tests.support import (
     Stop,
@@ -91,7 +91,7 @@ def test_a_day_that_has_lost_its_units_is_emptied(spark, one_day, output):
 
 def test_backfill_resumes_and_replaces_a_half_written_day(spark, awkward_dir, output):
     events, period = read_events(spark, awkward_dir), Period(day("2023-10-01"), day("2023-10-06"))
-    with stop_at(Journal, "append", call=2), pytest.raises(Stop):
+    with stop_at(DailyTable, "replace_days", call=2, after=True), pytest.raises(Stop):
         cube_loads.backfill(events, output, period, days_per_step=2)
     table = cube_table(spark, output)
     table.overwrite(table.read([day("2023-10-03")]).where("dimension = 'os'"))
@@ -129,6 +129,13 @@ def test_restatement_rewrites_only_days_with_late_rows(spark, output):
     assert cube_loads.restate(events, output, period).isEmpty()
 
 
+def test_restatement_completes_a_partly_stored_cube(spark, awkward_dir, output):
+    events, period = read_events(spark, awkward_dir), Period(day("2023-10-01"), day("2023-10-06"))
+    cube_loads.load_as_first_seen(events, output, Period(period.first, period.first))
+    cube_late_restatement(spark, awkward_dir, period=period, output=output)
+    assert_same(cube_table(spark, output).read(), cube.dimension_cube(during(events, period)))
+
+
 def test_a_late_older_event_keeps_the_newer_attribute(spark, output):
     feed = [
         view(1, "2023-10-17 10:00", os="Android", age=None),

@@ -8,7 +8,7 @@ from feedlens.plans import ingest_sql
 from feedlens.plans.ingest import event_lines_ingest, event_lines_merge, event_lines_quarantine
 from feedlens.sources.schemas import EVENT_LINES
 from feedlens.sources.tables import IntegrityError, Journal
-from tests.support import Stop, assert_same, duck, input_frame, stop_at, tuples
+from tests.support import Stop, assert_same, duck, feed_of, input_frame, stop_at, tuples, view
 
 GOOD = dict(zip(FIELDS["feed"], "1,2,view,2023-10-19 10:00:00,0,20,iOS,ads,1".split(",")))
 
@@ -85,3 +85,19 @@ def test_merging_the_same_lines_again_inserts_nothing(spark, awkward_dir, output
     assert sum(inserted for *_, inserted, _ in first) > 0
     again = tuples(event_lines_merge(spark, awkward_dir, output=output))
     assert again == [(service, date, after, 0, after) for service, date, _, _, after in first]
+
+
+def test_a_copy_is_made_once_unless_it_is_refreshed(spark, output):
+    def copy(users, **settings):
+        log = feed_of(spark, [view(user, "2023-10-19") for user in users])
+        ingest.copy_log(log, output, "feed", **settings)
+        return ingest.log_copy(spark, output, "feed").read().count()
+
+    assert [copy([1]), copy([1, 2]), copy([1, 2], refresh=True)] == [1, 1, 2]
+
+
+def test_a_log_is_never_copied_into_an_input(spark, output):
+    log = feed_of(spark, [view(1, "2023-10-19")])
+    log.write.parquet(f"{output}/feed_actions.parquet")
+    with pytest.raises(FileExistsError):
+        ingest.copy_log(log, output, "feed")
