@@ -24,7 +24,14 @@ from feedlens.functions.measures import (
     views_and_likes,
 )
 from feedlens.functions.numbers import deviation
-from feedlens.operators.events import SEGMENT, by_metric, by_segment, in_quarter_hours
+from feedlens.operators.events import (
+    SEGMENT,
+    by_metric,
+    by_segment,
+    in_quarter_hours,
+    mask_steady_users,
+    segment_users,
+)
 from feedlens.operators.spines import complete, for_each_service, quarter_hour_spine
 from feedlens.periods import DAY, QUARTER_HOUR, QuarterHours
 
@@ -228,8 +235,8 @@ def segment_alerts(
 ) -> DataFrame:
     """Alerts on the active users of every segment, with empty buckets counting as zero."""
     events = in_quarter_hours(feed, buckets.start, buckets.end)
-    visits = events.select("ts", "user_id", *ATTRIBUTES).distinct()
-    busy = by_segment(visits).groupBy(*SEGMENT, "ts").agg(active_users().alias("value"))
+    visits = mask_steady_users(events.select("ts", "user_id", *ATTRIBUTES).distinct(), "ts")
+    busy = by_segment(visits).groupBy(*SEGMENT, "ts").agg(segment_users().alias("value"))
     series = _with_nearby_zeros(busy, buckets, history_needed(window))
     verdicts = judge(series, SEGMENT, factor, window)
     return verdicts.where("alert").select(*SEGMENT, "ts", "value", "bottom", "top")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.clock import moment, quarter_hour
@@ -76,6 +76,22 @@ def by_segment(rows: DataFrame, dimensions: Sequence[str] = ATTRIBUTES) -> DataF
     return labelled.unpivot(others, list(dimensions), *SEGMENT)
 
 
+def mask_steady_users(visits: DataFrame, period: str) -> DataFrame:
+    """Null the ``user_id`` of those who have a single row in their ``period``.
+
+    Nearly all users keep their attributes, and so are in each segment at most once. Without an id
+    their rows add up on the map side, however many segments they are copied to. Count the result
+    with ``segment_users``.
+    """
+    rows = F.count("*").over(Window.partitionBy(period, "user_id"))
+    return visits.withColumn("user_id", F.when(rows > 1, F.col("user_id")))
+
+
+def segment_users() -> Column:
+    """The exact number of users among rows from ``mask_steady_users``."""
+    return F.count_if(F.isnull("user_id")) + F.count_distinct("user_id")
+
+
 def by_metric(rows: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
     """Turn metric columns into rows of ``metric`` and a double ``value``."""
     doubles = rows.select(*keys, *[F.col(name).cast("double") for name in metrics])

@@ -21,7 +21,14 @@ from feedlens.functions.measures import (
     views_and_likes,
 )
 from feedlens.functions.numbers import percent_change, ratio, sums
-from feedlens.operators.events import by_metric, dated, in_quarter_hours, of_service
+from feedlens.operators.events import (
+    by_metric,
+    dated,
+    in_quarter_hours,
+    mask_steady_users,
+    of_service,
+    segment_users,
+)
 from feedlens.operators.skew import join_lookup
 from feedlens.operators.spines import complete, each_of, quarter_hour_spine
 from feedlens.periods import QuarterHours
@@ -185,8 +192,10 @@ def kpi_by_segment(
     subsets = [["date"]]
     for name in filters:
         subsets += [[*subset, name] for subset in subsets]
-    sliced = user_days.groupingSets(subsets, "date", *filters).agg(
-        active_users().alias("dau"), *sums("views", "likes")
+    sliced = (
+        mask_steady_users(user_days, "date")
+        .groupingSets(subsets, "date", *filters)
+        .agg(segment_users().alias("dau"), *sums("views", "likes"))
     )
     names = F.concat_ws(",", *[F.when(F.col(name).isNotNull(), name) for name in filters])
     return sliced.select(

@@ -7,6 +7,8 @@ touched. A batch looks back at earlier batches only, so running it twice changes
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -70,6 +72,18 @@ def _journal(rows: DataFrame, output: str, name: str, key: str) -> Journal:
     return Journal(rows.sparkSession, f"{output}/streams/{name}", dict(rows.dtypes), key)
 
 
+def _look_up(
+    journal: Journal, arrived: DataFrame, identity: list[str], batch_id: int
+) -> tuple[list[Any], DataFrame]:
+    """The partitions that a batch's cached summary touches, and the earlier rows that it matches.
+
+    Finding the partitions fills the cache, so Spark knows the summary's true size. If that is
+    small, the journal is filtered where it lies instead of being shuffled.
+    """
+    touched = partitions_in(arrived, journal.key)
+    return touched, journal.read(touched, before=batch_id).join(arrived, identity, "left_semi")
+
+
 def _tally(events: DataFrame, keys: list[str], output: str, name: str, batch_id: int) -> DataFrame:
     """Add a batch to running totals; return them for the values of the first key that it touched.
 
@@ -80,8 +94,8 @@ def _tally(events: DataFrame, keys: list[str], output: str, name: str, batch_id:
     counts = sums("views", "likes")
     with cached(events.groupBy(*keys, "member").agg(*views_and_likes())) as active:
         journal = _journal(active, output, f"{name}/members", keys[0])
-        touched = partitions_in(active, journal.key)
-        known = journal.read(touched, before=batch_id).selectExpr(*keys, "member", "true AS known")
+        touched, earlier = _look_up(journal, active, [*keys, "member"], batch_id)
+        known = earlier.selectExpr(*keys, "member", "true AS known")
         entries = (
             active.join(known, [*keys, "member"], "left")
             .groupBy(*keys, F.when(F.isnull("known"), F.col("member")).alias("member"))
@@ -165,7 +179,7 @@ def keep_audience_both(landing: Landing, output: str) -> DataStreamWriter:
         used = [F.bool_or(F.col("service") == service).alias(service) for service in SERVICES]
         with cached(batch.groupBy("date", "user_id").agg(*used)) as visits:
             journal = _journal(visits, output, "audience_both/seen", "date")
-            earlier = journal.read(partitions_in(visits, "date"), before=batch_id)
+            _, earlier = _look_up(journal, visits, ["date", "user_id"], batch_id)
             news = materialize(_first_visits(visits, earlier))
         journal.append(news, batch_id)
         completed = news.where(F.col(FEED) & F.col(MESSENGER))
@@ -175,15 +189,13 @@ def keep_audience_both(landing: Landing, output: str) -> DataStreamWriter:
     return for_each_batch(needed, output, "audience_both", update)
 
 
-def _changed_calendars(arrived: DataFrame, known: DataFrame, cohorts: Period) -> DataFrame:
+def _changed_calendars(arrived: DataFrame, earlier: DataFrame, cohorts: Period) -> DataFrame:
     """The users whose first day or active days a batch changes, with the former ones."""
     calendar, stored = DaySet(cohorts), F.col("stored")
-    user = ["source", "user_id"]
-    before = known.join(arrived, user, "left_semi").withColumn("stored", F.lit(True))
     merged = (
         arrived.withColumn("stored", F.lit(False))
-        .unionByName(before)
-        .groupBy(*user)
+        .unionByName(earlier.withColumn("stored", F.lit(True)))
+        .groupBy("source", "user_id")
         .agg(
             F.min("start_date").alias("start_date"),
             calendar.union(F.col("days")),
@@ -216,7 +228,8 @@ def keep_cohort_retention(landing: Landing, output: str, cohorts: Period) -> Dat
     def update(batch: DataFrame, batch_id: int) -> None:
         with cached(retention.user_calendars(batch, cohorts)) as arrived:
             users = _journal(arrived, output, "cohort_retention/users", "source")
-            changed = materialize(_changed_calendars(arrived, users.read(before=batch_id), cohorts))
+            _, earlier = _look_up(users, arrived, ["source", "user_id"], batch_id)
+            changed = materialize(_changed_calendars(arrived, earlier, cohorts))
         users.append(changed, batch_id)
         changes = materialize(_cell_changes(changed, cohorts))
         counts = _journal(changes, output, "cohort_retention/changes", "source")
