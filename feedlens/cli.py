@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from typing import Any, get_type_hints
@@ -82,6 +83,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     function, data_dir, master, save, show = (
         settings.pop(name) for name in ("function", "data", "master", "save", "show")
     )
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("feedlens").setLevel(logging.INFO)
     result = function(build_session(master), data_dir, **settings)
     if save:
         result.write.parquet(save)

@@ -5,6 +5,7 @@ All of them replace whole days, so no retry can store a day twice.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import date, timedelta
 
@@ -19,6 +20,8 @@ from feedlens.sources import files
 from feedlens.sources.tables import DailyTable, IntegrityError, partitions_in, replace_table
 from feedlens.sources.tsv import write_tsv
 
+log = logging.getLogger(__name__)
+
 # The nightly load of a day runs at 23:00 on the day after it.
 LOAD_DELAY = timedelta(days=1, hours=23)
 
@@ -74,6 +77,7 @@ def backfill(
         for day in days:
             files.make_folder(spark, f"{progress}/finished={day}")
         loaded += days
+        log.info("Backfilled %d of %d pending days", len(loaded), len(pending))
     return loaded
 
 

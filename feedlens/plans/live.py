@@ -24,7 +24,7 @@ from feedlens.plans.locations import output_folder
 from feedlens.sources.inputs import read_experiments, read_lines, read_table
 from feedlens.sources.schemas import EVENT_LINES, FEED_ACTIONS, MESSAGE_ACTIONS
 from feedlens.streaming import monitoring, upserts
-from feedlens.streaming.landing import Landing, drain
+from feedlens.streaming.landing import Landing
 from feedlens.streaming.replay import deliveries
 
 DAYS_PER_DELIVERY = 21
@@ -56,7 +56,7 @@ def _replay(
     for number in deliveries(landing, tables, "loaded_at", [moment(cut) for cut in cuts]):
         if clock:
             landing.advance_clock(since, [*cuts, now][number])
-        drain(writer)
+        landing.drain(writer)
     return output
 
 
@@ -145,7 +145,7 @@ def stream_lines_ingest(
     shares = [number / LINE_DELIVERIES for number in range(1, LINE_DELIVERIES)]
     cuts = [F.lit(cut) for cut in lines.approxQuantile("line_id", shares, 0.05)]
     for _ in deliveries(landing, {EVENT_LINES: lines}, "line_id", cuts):
-        drain(writer)
+        landing.drain(writer)
     files_seen = LineStore(spark, output).lines().groupBy("file_name", "service")
     return files_seen.agg(
         F.count_if(F.isnull("reason")).alias("accepted"), F.count("reason").alias("rejected")

@@ -83,17 +83,19 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change one SQL setting for a block. Of blocks that overlap, the first one restores it."""
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, value)
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change SQL settings for a block. Of blocks that overlap, the first one restores them."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        if previous is None:
-            spark.conf.unset(key)
-        elif previous != value:
-            spark.conf.set(key, previous)
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            elif value != settings[key]:
+                spark.conf.set(key, value)
 
 
 @contextmanager

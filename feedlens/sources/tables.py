@@ -6,6 +6,7 @@ only ever gains rows. Each table expects one writer at a time.
 
 from __future__ import annotations
 
+import logging
 import time
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
@@ -16,11 +17,16 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.session import materialize, session_setting, side_by_side
+from feedlens.session import is_local, materialize, session_settings, side_by_side
 from feedlens.sources import files
 from feedlens.sources.schemas import Schema, conform, ddl, no_rows
 
-MIN_TASK_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+log = logging.getLogger(__name__)
+
+# Small partitions cost by the file, not by the byte, so they are not packed into one task.
+WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+# On one machine, a partition far below the usual task size can already keep the other cores idle.
+LOCAL_WRITE_SETTINGS = {**WRITE_SETTINGS, "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2m"}
 
 
 class IntegrityError(RuntimeError):
@@ -31,11 +37,12 @@ def _write_partitions(rows: DataFrame, path: str, columns: Sequence[str], scope:
     """Overwrite the partitions in ``rows`` (scope ``dynamic``) or all of them (``static``).
 
     Rebalancing splits a huge partition over many tasks and gives a small one a single file.
-    Small partitions cost by the file, not by the byte, so they are not packed into one task.
     """
-    with session_setting(rows.sparkSession, MIN_TASK_SIZE, "1b"):
+    spark = rows.sparkSession
+    with session_settings(spark, LOCAL_WRITE_SETTINGS if is_local(spark) else WRITE_SETTINGS):
         writer = rows.hint("rebalance", *columns).write.partitionBy(*columns)
         writer.option("partitionOverwriteMode", scope).mode("overwrite").parquet(path)
+    log.info("Wrote partitions of %s", path)
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -44,6 +51,7 @@ def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -
         _write_partitions(rows, path, [partition_by], "static")
     else:
         rows.write.mode("overwrite").parquet(path)
+        log.info("Wrote %s", path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep result tables current as files land.
 
 Each job returns a configured ``DataStreamWriter``. Start it with any trigger, or pass it to
-``landing.drain`` to process what has landed and stop.
+``Landing.drain`` to process what has landed and stop.
 """

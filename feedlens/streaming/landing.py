@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from feedlens.operators.events import both_logs
 from feedlens.operators.spines import quarter_hour_spine
 from feedlens.periods import QUARTER_HOUR, QuarterHours, midnight, quarter_hour_start
-from feedlens.session import is_local, session_setting
+from feedlens.session import is_local, session_settings
 from feedlens.sources import files, schemas
 
 CLOCK = "clock"
@@ -60,6 +60,16 @@ class Landing:
             quarter_hour_spine(self.spark, begun).write.mode("overwrite").parquet(staged)
             files.move(self.spark, staged, f"{folder}/{name}")
 
+    def drain(self, job: DataStreamWriter) -> None:
+        """Let a job process everything that has landed, then stop. The next call resumes it."""
+        partitions = int(self.spark.conf.get(SHUFFLE_PARTITIONS))
+        if is_local(self.spark):
+            # A stream never merges small partitions, and each writes state files in every batch.
+            partitions = min(partitions, self.spark.sparkContext.defaultParallelism)
+        with session_settings(self.spark, {SHUFFLE_PARTITIONS: str(partitions)}):
+            query = job.trigger(availableNow=True).start()
+        query.awaitTermination()
+
     def _stream(self, table: str, schema: schemas.Schema) -> DataFrame:
         reader = self.spark.readStream.schema(schemas.ddl(schema))
         if self.max_files:
@@ -76,15 +86,3 @@ def for_each_batch(
     """
     writer = stream.writeStream.option("checkpointLocation", f"{output}/streams/{name}/progress")
     return writer.foreachBatch(process)
-
-
-def drain(job: DataStreamWriter) -> None:
-    """Process everything that has landed, then stop. The next call resumes from there."""
-    spark = SparkSession.active()
-    partitions = int(spark.conf.get(SHUFFLE_PARTITIONS))
-    if is_local(spark):
-        # A stream never merges small partitions, and each one writes state files in every batch.
-        partitions = min(partitions, spark.sparkContext.defaultParallelism)
-    with session_setting(spark, SHUFFLE_PARTITIONS, str(partitions)):
-        query = job.trigger(availableNow=True).start()
-    query.awaitTermination()

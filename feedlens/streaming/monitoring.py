@@ -31,6 +31,14 @@ BUCKET_SCHEMA = {
     **dict.fromkeys(anomalies.COUNTS, "bigint"),
     "month": "date",
 }
+METRIC_SCHEMA = {
+    "service": "string",
+    "ts": "timestamp_ntz",
+    **dict.fromkeys(["users", "views", "likes"], "bigint"),
+    "ctr": "double",
+    "sent_messages": "bigint",
+    "month": "date",
+}
 ALERT_SCHEMA = {
     **dict.fromkeys(anomalies.SERIES, "string"),
     "ts": "timestamp_ntz",
@@ -80,30 +88,30 @@ def closed_buckets(landing: Landing, grace: timedelta = GRACE) -> DataFrame:
     return started.withColumn("month", _month(ts)).select(*BUCKET_SCHEMA)
 
 
-def _bucket_table(spark: SparkSession, output: str, name: str) -> Journal:
-    return Journal(spark, f"{output}/{name}", BUCKET_SCHEMA, "month")
+def _metric_table(spark: SparkSession, output: str) -> Journal:
+    return Journal(spark, f"{output}/quarter_hours", METRIC_SCHEMA, "month")
 
 
 def keep_quarter_hours(landing: Landing, output: str) -> DataStreamWriter:
-    """Append each quarter-hour to the metrics table once, when it has closed."""
+    """Append each quarter-hour that had events to the metrics table once, when it has closed."""
 
     def store(buckets: DataFrame, batch_id: int) -> None:
-        _bucket_table(buckets.sparkSession, output, "quarter_hours").append(buckets, batch_id)
+        metrics = buckets.where(F.col("users") > 0).withColumns(
+            {
+                "views": F.when(in_feed(), F.col("views")),
+                "likes": F.when(in_feed(), F.col("likes")),
+                "ctr": ctr(CTR_DIGITS),
+                "sent_messages": F.when(~in_feed(), F.col("sent_messages")),
+            }
+        )
+        _metric_table(buckets.sparkSession, output).append(metrics, batch_id)
 
     return for_each_batch(closed_buckets(landing), output, "quarter_hours", store)
 
 
 def read_quarter_hours(spark: SparkSession, output: str) -> DataFrame:
-    """The closed buckets that had events. The other service's metrics are null."""
-    busy = _bucket_table(spark, output, "quarter_hours").read().where(F.col("users") > 0)
-    return busy.select(
-        "service",
-        "ts",
-        "users",
-        *[F.when(in_feed(), F.col(name)).alias(name) for name in ("views", "likes")],
-        ctr(CTR_DIGITS).alias("ctr"),
-        F.when(~in_feed(), F.col("sent_messages")).alias("sent_messages"),
-    )
+    """The metrics of the closed buckets. Those of the other service are null."""
+    return _metric_table(spark, output).read().drop("month")
 
 
 def _alert_table(spark: SparkSession, output: str) -> Journal:
@@ -121,7 +129,7 @@ def keep_alerts(
 
     def judge(batch: DataFrame, batch_id: int) -> None:
         spark, ts = batch.sparkSession, F.col("ts")
-        history = _bucket_table(spark, output, "streams/alerts/history")
+        history = Journal(spark, f"{output}/streams/alerts/history", BUCKET_SCHEMA, "month")
         lookback = interval(anomalies.history_needed(window) * QUARTER_HOUR)
         with cached(batch.where(ts >= moment(midnight(since)))) as closed:
             needed = F.sequence(_month(ts - lookback), "month", F.expr("INTERVAL 1 MONTH"))

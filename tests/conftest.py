@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from feedlens.session import build_session, session_setting
+from feedlens.session import build_session, session_settings
 from tests.awkward import write_awkward_inputs
 from tests.support import write_inputs
 
@@ -49,8 +49,9 @@ def output(tmp_path) -> str:
 @pytest.fixture
 def many_tasks(spark: SparkSession) -> Iterator[None]:
     """Plan small data as if it were large: no merged partitions and no automatic broadcasts."""
-    with (
-        session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
-        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
-    ):
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with session_settings(spark, settings):
         yield

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -16,6 +17,7 @@ from feedlens.plans.cube_sql import CUBE_OF_LAST_WEEK
 from feedlens.sources.database import Database
 from feedlens.sources.inputs import read_feed, read_table, run_sql
 from feedlens.sources.schemas import FEED_ACTIONS, MESSAGE_ACTIONS, SchemaError
+from feedlens.sources.tables import replace_table
 from feedlens.sources.tsv import read_tsv, write_tsv
 from tests.awkward import ODD_TEXT
 from tests.support import assert_same, at, day, duck, feed_of, frame, stop_at, tuples, view
@@ -33,7 +35,7 @@ def test_missing_and_mistyped_columns_are_named(spark, output):
 def test_instants_are_read_as_utc(spark, output, encoding):
     instant = F.lit("2023-10-19 23:30:00Z").cast("timestamp")
     feed = feed_of(spark, [view(1, "2023-10-19")]).withColumn("time", instant)
-    with session.session_setting(spark, "spark.sql.parquet.outputTimestampType", encoding):
+    with session.session_settings(spark, {"spark.sql.parquet.outputTimestampType": encoding}):
         feed.write.parquet(f"{output}/feed_actions.parquet")
     assert tuples(read_feed(spark, output), "time") == [(at("2023-10-19 23:30"),)]
 
@@ -51,6 +53,17 @@ def test_text_export_reads_back_unchanged(spark, output):
     assert tuples(read_tsv(spark, output, dict(rows.dtypes))) == tuples(rows)
 
 
+def test_a_hot_partition_is_written_by_several_tasks(spark, output):
+    rows = spark.range(1_000_000, numPartitions=8).selectExpr(
+        "xxhash64(id) AS noise", "if(id % 100 = 0, 'cold', 'hot') AS key"
+    )
+    settings = spark.conf.getAll
+    assert replace_table(rows, output, partition_by="key").count() == 1_000_000
+    hot, cold = (len([*Path(output).glob(f"key={key}/*.parquet")]) for key in ("hot", "cold"))
+    assert (hot >= 4, cold) == (True, 1)
+    assert spark.conf.getAll == settings
+
+
 def test_scratch_folders_follow_the_session_setting(spark):
     def cluster(folder):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -19,7 +19,7 @@ from feedlens.sources.outbox import Outbox
 from feedlens.sources.schemas import EVENT_LINES, EXPERIMENTS, SCHEMAS
 from feedlens.sources.tables import Journal, PartitionedTable
 from feedlens.streaming import monitoring, upserts
-from feedlens.streaming.landing import Landing, drain
+from feedlens.streaming.landing import Landing
 from tests.support import (
     arrow_table,
     at,
@@ -49,11 +49,11 @@ def land(landing, now=None, **tables):
         landing.advance_clock(TODAY, at(f"{TODAY} {now}"))
 
 
-def drain_twice(job, owner, method, call=1):
+def drain_twice(landing, job, owner, method, call=1):
     """Fail a batch after one of its writes, so that the restart has to run it again."""
     with stop_at(owner, method, call, after=True), pytest.raises(StreamingQueryException):
-        drain(job)
-    drain(job)
+        landing.drain(job)
+    landing.drain(job)
 
 
 def today(user, time, loaded_at=None):
@@ -69,12 +69,12 @@ def test_buckets_close_by_the_clock_and_leave_no_state(spark, landing, output):
     wrong_clocks = [view(8, "2024-06-01", loaded_at=f"{TODAY} 10:02"), view(9, "2024-06-01")]
     early = [today(1, "10:01"), today(1, "10:14"), today(2, "10:15"), *wrong_clocks]
     land(landing, "10:29", feed_actions=early)
-    drain(job)
+    landing.drain(job)
     assert closed() == []
 
     late = [today(3, "10:05", "10:29:59"), today(4, "10:02", "10:30"), today(3, "10:46")]
     land(landing, "10:50", feed_actions=late)
-    drain_twice(job, Journal, "append", call=2)
+    drain_twice(landing, job, Journal, "append", call=2)
     assert closed() == [(at(f"{TODAY} 10:00"), 2, 3), (at(f"{TODAY} 10:15"), 1, 1)]
 
     land(landing, "12:00")
@@ -90,11 +90,11 @@ def test_silence_alerts_once_even_if_the_batch_runs_twice(spark, landing, output
     job = monitoring.keep_alerts(landing, output, TODAY)
     steady = [view(1, at(f"{TODAY} 00:00") + n * QUARTER_HOUR) for n in range(8)]
     land(landing, "02:15", feed_actions=steady)
-    drain(job)
+    landing.drain(job)
     assert monitoring.read_alerts(spark, output).isEmpty()
 
     land(landing, "02:30")
-    drain_twice(job, Outbox, "publish")
+    drain_twice(landing, job, Outbox, "publish")
     silent = at(f"{TODAY} 02:00")
     alerts = tuples(monitoring.read_alerts(spark, output), "ts", "metric", "value", "deviation")
     assert alerts == [(silent, "users", 0, 1), (silent, "views", 0, 1)]
@@ -105,12 +105,12 @@ def test_silence_alerts_once_even_if_the_batch_runs_twice(spark, landing, output
 def test_late_rows_correct_their_day_and_no_other(spark, landing, output):
     job = upserts.keep_daily_kpis(landing, output)
     land(landing, feed_actions=[view(1, "2023-10-01"), view(1, "2023-10-02")])
-    drain(job)
+    landing.drain(job)
     untouched = Path(output, "daily_kpis", "date=2023-10-02")
     before = set(untouched.iterdir())
 
     land(landing, feed_actions=[like(1, "2023-10-01"), view(2, "2023-10-01", post_id=None)])
-    drain_twice(job, PartitionedTable, "overwrite")
+    drain_twice(landing, job, PartitionedTable, "overwrite")
     assert tuples(upserts.kpi_table(spark, output).read()) == [
         (day("2023-10-01"), 2, 1, 2, 1, 0.5),
         (day("2023-10-02"), 1, 1, 1, 0, 0.0),
@@ -121,11 +121,11 @@ def test_late_rows_correct_their_day_and_no_other(spark, landing, output):
 def test_a_first_message_brings_the_earlier_feed_rows_into_the_cube(spark, landing, output):
     job = upserts.keep_cube(landing, output)
     land(landing, feed_actions=[view(1, "2023-10-01"), like(1, "2023-10-01")])
-    drain(job)
+    landing.drain(job)
     assert cube_table(spark, output).read().isEmpty()
 
     land(landing, message_actions=[message(1, 1, "2023-10-01")] * 2)
-    drain_twice(job, Journal, "append")
+    drain_twice(landing, job, Journal, "append")
     rows = cube_table(spark, output).read().where("dimension = 'os'")
     assert tuples(rows) == [(day("2023-10-01"), "os", "iOS", 1, 1, 2, 2, 1, 1)]
 
@@ -138,9 +138,9 @@ def test_a_person_is_emitted_once_whichever_service_comes_first(spark, landing,
         land(landing, feed_actions=feed, message_actions=[message(u, None, noon) for u in senders])
 
     land_users([1, 3], [2, 3])
-    drain(job)
+    landing.drain(job)
     land_users([2, 3, 4], [1, 3])
-    drain_twice(job, Journal, "append", call=2)
+    drain_twice(landing, job, Journal, "append", call=2)
     assert tuples(upserts.audience_table(spark, output).read(), "user_id") == [(1,), (2,), (3,)]
 
 
@@ -148,10 +148,10 @@ def test_an_older_event_moves_its_user_and_empties_their_cohort(spark, landing,
     job = upserts.keep_cohort_retention(landing, output, Period.lookback(TODAY, 30))
     first = [view(1, "2023-10-05"), view(2, "2023-10-03"), view(3, "2023-10-03")]
     land(landing, feed_actions=first)
-    drain(job)
+    landing.drain(job)
 
     land(landing, feed_actions=[view(1, "2023-10-03"), view(3, "2023-01-01")])
-    drain_twice(job, Journal, "append", call=2)
+    drain_twice(landing, job, Journal, "append", call=2)
     assert tuples(upserts.cell_table(spark, output).read().drop("source")) == [
         (day("2023-10-03"), day("2023-10-03"), 2, 2, 1.0),
         (day("2023-10-03"), day("2023-10-05"), 2, 1, 0.5),
@@ -164,7 +164,7 @@ def test_arms_count_a_user_once_over_many_small_batches(spark, tmp_path, output)
     job = upserts.keep_experiment_arms(landing, output, input_frame(spark, EXPERIMENTS, [running]))
     for event in (view, like, partial(view, exp_group=None)):
         land(landing, feed_actions=[event(1, f"{TODAY} 10:00")])
-    drain_twice(job, Journal, "append")
+    drain_twice(landing, job, Journal, "append")
     assert tuples(upserts.arm_table(spark, output).read()) == [(1, "control", 1, 1, 1, 1.0)]
 
 
@@ -175,7 +175,7 @@ def test_lines_are_routed_once_after_a_stop(spark, landing, output):
         for n, text in enumerate([good, good, None])
     ]
     land(landing, **{EVENT_LINES: lines})
-    drain_twice(upserts.keep_lines(landing, output), Journal, "append")
+    drain_twice(landing, upserts.keep_lines(landing, output), Journal, "append")
     stored = LineStore(spark, output).lines()
     assert tuples(stored, "line_id", "reason") == [(0, None), (1, None), (2, "empty")]
 
