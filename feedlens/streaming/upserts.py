@@ -7,6 +7,7 @@ touched. A batch looks back at earlier batches only, so running it twice changes
 
 from __future__ import annotations
 
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +23,7 @@ from feedlens.operators import cube, registry, retention
 from feedlens.operators.events import dated
 from feedlens.operators.spines import each_of
 from feedlens.periods import Period
-from feedlens.session import cached, materialize
+from feedlens.session import cached, materialize, side_by_side
 from feedlens.sources.schemas import EVENT_LINES, FEED_ACTIONS
 from feedlens.sources.tables import DailyTable, Journal, PartitionedTable, partitions_in
 from feedlens.streaming.landing import Landing, for_each_batch
@@ -72,6 +73,12 @@ def _journal(rows: DataFrame, output: str, name: str, key: str) -> Journal:
     return Journal(rows.sparkSession, f"{output}/streams/{name}", dict(rows.dtypes), key)
 
 
+def _append_all(batch_id: int, *loads: tuple[Journal, DataFrame]) -> None:
+    """Write a batch to several journals at once. If one fails, the whole batch is run again."""
+    writes = [partial(journal.append, rows, batch_id) for journal, rows in loads]
+    side_by_side(loads[0][0].spark, writes)
+
+
 def _look_up(
     journal: Journal, arrived: DataFrame, identity: list[str], batch_id: int
 ) -> tuple[list[Any], DataFrame]:
@@ -146,12 +153,19 @@ def keep_cube(landing: Landing, output: str) -> DataStreamWriter:
     """Keep the cube current. A unit joins it, with all its rows, once both logs have shown it."""
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        summed = batch.groupBy(*cube.ACTIVITY_KEY).agg(*sums(*cube.ACTIVITY_COUNTS))
-        journal = _journal(summed, output, "cube/activity", "event_date")
-        with cached(summed):
-            journal.append(summed, batch_id)
-            touched = partitions_in(summed, "event_date")
-        days = cube.cube_from_activity(journal.read(touched))
+        with cached(batch.groupBy(*cube.ACTIVITY_KEY).agg(*sums(*cube.ACTIVITY_COUNTS))) as arrived:
+            people = _journal(arrived, output, "cube/activity", "event_date")
+            touched, earlier = _look_up(people, arrived, cube.PERSON_DAY, batch_id)
+            month = F.trunc("event_date", "month")
+            changes = cube.cube_changes(materialize(earlier), arrived).withColumn("month", month)
+            counts = _journal(changes, output, "cube/changes", "month")
+            _append_all(batch_id, (counts, changes), (people, arrived))
+        days = (
+            counts.read({day.replace(day=1) for day in touched})
+            .where(F.col("event_date").isin(touched))
+            .groupBy(*cube.CUBE_KEY)
+            .agg(*sums(*cube.COUNTERS))
+        )
         cube_table(batch.sparkSession, output).overwrite(days)
 
     return for_each_batch(cube.activity(landing.events()), output, "cube", update)
@@ -181,9 +195,9 @@ def keep_audience_both(landing: Landing, output: str) -> DataStreamWriter:
             journal = _journal(visits, output, "audience_both/seen", "date")
             _, earlier = _look_up(journal, visits, ["date", "user_id"], batch_id)
             news = materialize(_first_visits(visits, earlier))
-        journal.append(news, batch_id)
+        audience = audience_table(batch.sparkSession, output)
         completed = news.where(F.col(FEED) & F.col(MESSENGER))
-        audience_table(batch.sparkSession, output).append(completed, batch_id)
+        _append_all(batch_id, (journal, news), (audience, completed))
 
     needed = landing.events().select("date", "user_id", "service")
     return for_each_batch(needed, output, "audience_both", update)
@@ -230,10 +244,9 @@ def keep_cohort_retention(landing: Landing, output: str, cohorts: Period) -> Dat
             users = _journal(arrived, output, "cohort_retention/users", "source")
             _, earlier = _look_up(users, arrived, ["source", "user_id"], batch_id)
             changed = materialize(_changed_calendars(arrived, earlier, cohorts))
-        users.append(changed, batch_id)
         changes = materialize(_cell_changes(changed, cohorts))
         counts = _journal(changes, output, "cohort_retention/changes", "source")
-        counts.append(changes, batch_id)
+        _append_all(batch_id, (users, changed), (counts, changes))
         touched = partitions_in(changes, "start_date")
         cells = (
             counts.read()

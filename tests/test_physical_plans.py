@@ -9,7 +9,7 @@ import pytest
 
 from feedlens.jobs.ingest import copy_log
 from feedlens.operators.export_lines import parse_lines, rejected
-from feedlens.plans import alerts, experiments, reports
+from feedlens.plans import alerts, cube, experiments, reports
 from feedlens.plans.catalog import ENTRY_POINTS
 from feedlens.plans.reports_sql import APP_FEED_DAILY
 from feedlens.sources.inputs import read_feed, read_lines
@@ -59,6 +59,10 @@ def test_units_and_their_group_totals_share_one_scan(spark, awkward_dir, plan, q
     assert "ReusedExchange" in plan(rows)
 
 
+def test_the_cube_reads_the_feed_once(spark, awkward_dir, plan):
+    assert plan(cube.cube_all_users(spark, awkward_dir)).count("feed_actions.parquet") == 1
+
+
 def test_a_sample_is_cut_before_it_is_shuffled(spark, awkward_dir, plan):
     assert "row_number(), 500, Partial" in plan(experiments.arm_sample(spark, awkward_dir))
 

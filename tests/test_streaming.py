@@ -15,15 +15,24 @@ from feedlens.jobs.ingest import LineStore
 from feedlens.jobs.reporting import ALERT
 from feedlens.periods import QUARTER_HOUR, Period
 from feedlens.plans.live import stream_daily_kpis
+from feedlens.plans.live_sql import STREAM_CUBE_UPSERT
 from feedlens.sources.outbox import Outbox
-from feedlens.sources.schemas import EVENT_LINES, EXPERIMENTS, SCHEMAS
+from feedlens.sources.schemas import (
+    EVENT_LINES,
+    EXPERIMENTS,
+    FEED_ACTIONS,
+    MESSAGE_ACTIONS,
+    SCHEMAS,
+)
 from feedlens.sources.tables import Journal, PartitionedTable
 from feedlens.streaming import monitoring, upserts
 from feedlens.streaming.landing import Landing
 from tests.support import (
     arrow_table,
+    assert_same,
     at,
     day,
+    duck,
     input_frame,
     like,
     message,
@@ -188,3 +197,15 @@ def test_a_replay_resumes_and_then_goes_on_with_live_files(spark, tmp_path, outp
     land(Landing(spark, f"{output}/landing"), feed_actions=[view(2, "2023-10-19")])
     days = tuples(stream_daily_kpis(spark, data_dir, output=output), "date", "views")
     assert [views for _, views in days] == [1, 1, 2]
+
+
+def test_a_running_cube_equals_the_batch_cube_in_any_order(spark, landing, awkward_dir, output):
+    logs = {log: duck(awkward_dir, f"FROM {log}") for log in (FEED_ACTIONS, MESSAGE_ACTIONS)}
+    query = upserts.keep_cube(landing, output).start()
+    try:
+        for part in range(3):
+            land(landing, **{log: rows[part::3] for log, rows in logs.items()})
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same(cube_table(spark, output).read(), duck(awkward_dir, STREAM_CUBE_UPSERT))
