@@ -121,9 +121,10 @@ def stream_cohort_retention(
     output: str | None = None,
 ) -> DataFrame:
     """Cohort retention from the live feed, moving users when an older event comes late."""
-    job = partial(upserts.keep_cohort_retention, cohorts=Period.lookback(run_date, lookback))
+    cohorts = Period.lookback(run_date, lookback)
+    job = partial(upserts.keep_cohort_retention, cohorts=cohorts)
     output = _replay(spark, data_dir, [FEED_ACTIONS], job, output)
-    return upserts.cell_table(spark, output).read()
+    return upserts.cell_table(spark, output, cohorts).read()
 
 
 def stream_experiment_monitor(

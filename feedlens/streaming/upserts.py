@@ -64,9 +64,13 @@ def audience_table(spark: SparkSession, output: str) -> Journal:
     return Journal(spark, f"{output}/audience_both", {"date": "date", "user_id": "bigint"}, "date")
 
 
-def cell_table(spark: SparkSession, output: str) -> DailyTable:
-    """The cohort cells, laid out by the cohort's first day."""
-    return DailyTable(spark, f"{output}/cohort_retention", CELL_SCHEMA, "start_date")
+def _cohort_job(cohorts: Period) -> str:
+    return f"cohort_retention/{cohorts.first}_{cohorts.last}"
+
+
+def cell_table(spark: SparkSession, output: str, cohorts: Period) -> DailyTable:
+    """The cells of ``cohorts``, laid out by the cohort's first day."""
+    return DailyTable(spark, f"{output}/{_cohort_job(cohorts)}", CELL_SCHEMA, "start_date")
 
 
 def _journal(rows: DataFrame, output: str, name: str, key: str) -> Journal:
@@ -137,7 +141,10 @@ def keep_daily_kpis(landing: Landing, output: str) -> DataStreamWriter:
 
 
 def keep_experiment_arms(landing: Landing, output: str, experiments: DataFrame) -> DataStreamWriter:
-    """Keep users, likes, views and pooled CTR current for both sides of each experiment."""
+    """Keep users, likes, views and pooled CTR current for both sides of each experiment.
+
+    An event is assigned once, when it lands, so register an experiment before it starts.
+    """
 
     def update(batch: DataFrame, batch_id: int) -> None:
         totals = _tally(batch, registry.ARM, output, "experiment_arms", batch_id)
@@ -236,16 +243,18 @@ def _cell_changes(changed: DataFrame, cohorts: Period) -> DataFrame:
 def keep_cohort_retention(landing: Landing, output: str, cohorts: Period) -> DataStreamWriter:
     """Keep cohort cells current. An older event that comes late moves its user to another cohort.
 
-    ``cohorts`` must stay the same for the life of ``output``.
+    ``cohorts`` may reach into the future. Stored calendars are relative to it, so another period
+    has its own state and table, and starts again from all the files that have landed.
     """
+    job = _cohort_job(cohorts)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         with cached(retention.user_calendars(batch, cohorts)) as arrived:
-            users = _journal(arrived, output, "cohort_retention/users", "source")
+            users = _journal(arrived, output, f"{job}/users", "source")
             _, earlier = _look_up(users, arrived, ["source", "user_id"], batch_id)
             changed = materialize(_changed_calendars(arrived, earlier, cohorts))
         changes = materialize(_cell_changes(changed, cohorts))
-        counts = _journal(changes, output, "cohort_retention/changes", "source")
+        counts = _journal(changes, output, f"{job}/changes", "source")
         _append_all(batch_id, (users, changed), (counts, changes))
         touched = partitions_in(changes, "start_date")
         cells = (
@@ -255,11 +264,11 @@ def keep_cohort_retention(landing: Landing, output: str, cohorts: Period) -> Dat
             .agg(*sums("active_users"))
             .where(F.col("active_users") > 0)
         )
-        table = cell_table(batch.sparkSession, output)
+        table = cell_table(batch.sparkSession, output, cohorts)
         table.replace_days(retention.with_retention(cells), touched)
 
     visits = dated(landing.stream(FEED_ACTIONS)).select("source", "user_id", "date")
-    return for_each_batch(visits, output, "cohort_retention", update)
+    return for_each_batch(visits, output, job, update)
 
 
 def keep_lines(landing: Landing, output: str) -> DataStreamWriter:

@@ -84,8 +84,11 @@ def database(spark):
 
 
 def test_database_sync_retries_and_never_doubles_a_day(spark, awkward_dir, database):
+    # Spark's JDBC writer shifts a zoneless time into the machine's zone; this undoes that.
+    zone = spark._jvm.java.util.TimeZone.getDefault().getID()
+    time = F.convert_timezone(F.lit(zone), F.lit("UTC"), "time")
     for log in (FEED_ACTIONS, MESSAGE_ACTIONS):
-        read_table(spark, awkward_dir, log).write.jdbc(database.url, log)
+        read_table(spark, awkward_dir, log).withColumn("time", time).write.jdbc(database.url, log)
     sync_cube(database, database, Period(day("2023-10-13"), day("2023-10-16")))
     with stop_at(Database, "replace_days", after=True, error=PySparkException("connection lost")):
         stored = sync_cube(database, database, Period(day("2023-10-15"), day("2023-10-19")))

@@ -154,14 +154,15 @@ def test_a_person_is_emitted_once_whichever_service_comes_first(spark, landing,
 
 
 def test_an_older_event_moves_its_user_and_empties_their_cohort(spark, landing, output):
-    job = upserts.keep_cohort_retention(landing, output, Period.lookback(TODAY, 30))
+    cohorts = Period.lookback(TODAY, 30)
+    job = upserts.keep_cohort_retention(landing, output, cohorts)
     first = [view(1, "2023-10-05"), view(2, "2023-10-03"), view(3, "2023-10-03")]
     land(landing, feed_actions=first)
     landing.drain(job)
 
     land(landing, feed_actions=[view(1, "2023-10-03"), view(3, "2023-01-01")])
     drain_twice(landing, job, Journal, "append", call=2)
-    assert tuples(upserts.cell_table(spark, output).read().drop("source")) == [
+    assert tuples(upserts.cell_table(spark, output, cohorts).read().drop("source")) == [
         (day("2023-10-03"), day("2023-10-03"), 2, 2, 1.0),
         (day("2023-10-03"), day("2023-10-05"), 2, 1, 0.5),
     ]
