@@ -35,6 +35,19 @@ def retention_study(feed: DataFrame, output: str, cohorts: Period) -> DataFrame:
     )["retention_tests"]
 
 
+def _split_verdict(sizes: DataFrame, tests: DataFrame, replicates: int) -> DataFrame:
+    return sizes.join(stats.calibration(tests, PAIR, bounded=True), PAIR, "left").select(
+        F.col("n_control").alias("n_a"),
+        F.col("n_treatment").alias("n_b"),
+        "sample_size",
+        F.lit(replicates).alias("replicates"),
+        "false_positive_pct",
+        "ks_d",
+        "ks_p",
+        "uniform_rejected",
+    )
+
+
 def aa_check(
     feed: DataFrame,
     output: str,
@@ -59,24 +72,11 @@ def aa_check(
         aa_pvalues=lambda: resampling.subsample_tests(rates, PAIR, sizes, replicates, seed),
         aa_ctr_histogram=lambda: histogram(rates, PAIR, ["exp_group"]),
     )["aa_pvalues"]
-
-    def verdict() -> DataFrame:
-        return sizes.join(stats.calibration(tests, PAIR, bounded=True), PAIR, "left").select(
-            F.col("n_control").alias("n_a"),
-            F.col("n_treatment").alias("n_b"),
-            "sample_size",
-            F.lit(replicates).alias("replicates"),
-            "false_positive_pct",
-            "ks_d",
-            "ks_p",
-            "uniform_rejected",
-        )
-
     p_values = tests.withColumnRenamed("p_value", "value")
     return replace_tables(
         spark,
         output,
-        aa_verdict=verdict,
+        aa_verdict=lambda: _split_verdict(sizes, tests, replicates),
         aa_pvalue_histogram=lambda: histogram(p_values, PAIR, bins=CHART_BINS),
     )["aa_verdict"]
 

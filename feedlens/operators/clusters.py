@@ -66,7 +66,9 @@ def fit_centres(usage: DataFrame, clusters: int = CLUSTERS, seed: int = 0) -> li
 
     Users with equal totals are one weighted point, which shrinks every iteration.
     """
-    points = materialize(usage.groupBy(*USAGE).count().select(_point(), "count"))
+    # Sorted, because MLlib picks its starting points by their position.
+    distinct = usage.groupBy(*USAGE).count().sortWithinPartitions(*USAGE)
+    points = materialize(distinct.select(_point(), "count"))
     first = [row.point for row in points.take(clusters + 1)]
     if len(first) <= clusters:
         return sorted(first, key=sum)

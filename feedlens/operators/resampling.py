@@ -10,7 +10,7 @@ The task functions are closures over NumPy and pandas alone: executors need not
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -60,6 +60,36 @@ def sample_sizes(rows: DataFrame, tests: DataFrame, limit: int = SAMPLE_SIZE) ->
     )
 
 
+def _block_sampler(carried: list[str]) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """A task function: the partial moments of one block of values for one chunk of replicates."""
+
+    def draw(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values("value")
+        task = block.head(1).to_dict("records")[0]
+        random = np.random.default_rng(task["stream"] % 2**64)
+        numbers = range(task["first"], task["last"] + 1)
+        population, size = task["users_total"], task["sample_size"]
+        drawn = np.stack(
+            [random.choice(population, size, replace=False, shuffle=False) for _ in numbers]
+        )
+        starts = block["users_before"].to_numpy()
+        elsewhere = (drawn < starts[0]) | (drawn >= starts[0] + block["users"].sum())
+        level = np.searchsorted(starts, drawn, side="right") - 1
+        values = np.ma.masked_array(block["value"].to_numpy()[level], elsewhere)
+        n = values.count(axis=1)
+        moments = {
+            "replicate": numbers,
+            "n": n,
+            "mean": values.mean(axis=1),
+            "squares": values.var(axis=1) * n,
+            "low": values.min(axis=1),
+            "high": values.max(axis=1),
+        }
+        return pd.DataFrame({**{key: task[key] for key in carried}, **moments})[n > 0]
+
+    return draw
+
+
 def subsample_tests(
     rows: DataFrame,
     by: Sequence[str],
@@ -91,37 +121,12 @@ def subsample_tests(
         .withColumn("block", F.floor(F.col("levels_before") / VALUES_PER_BLOCK))
         .withColumn("stream", _random_bits(seed, *arm, "first"))
     )
-    carried = [*arm, "sample_size"]
-
-    def draw(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("value")
-        task = block.head(1).to_dict("records")[0]
-        random = np.random.default_rng(task["stream"] % 2**64)
-        numbers = range(task["first"], task["last"] + 1)
-        population, size = task["users_total"], task["sample_size"]
-        drawn = np.stack(
-            [random.choice(population, size, replace=False, shuffle=False) for _ in numbers]
-        )
-        starts = block["users_before"].to_numpy()
-        elsewhere = (drawn < starts[0]) | (drawn >= starts[0] + block["users"].sum())
-        level = np.searchsorted(starts, drawn, side="right") - 1
-        values = np.ma.masked_array(block["value"].to_numpy()[level], elsewhere)
-        n = values.count(axis=1)
-        moments = {
-            "replicate": numbers,
-            "n": n,
-            "mean": values.mean(axis=1),
-            "squares": values.var(axis=1) * n,
-            "low": values.min(axis=1),
-            "high": values.max(axis=1),
-        }
-        return pd.DataFrame({**{key: task[key] for key in carried}, **moments})[n > 0]
-
     # Few bytes but much work: a fixed number of tasks keeps Spark from merging them into one.
-    task_key = [*arm, "block", "first"]
+    task_key, carried = [*arm, "block", "first"], [*arm, "sample_size"]
     tasks = work.repartition(rows.sparkSession.sparkContext.defaultParallelism, *task_key)
     results = "replicate int, n bigint, mean double, squares double, low double, high double"
-    parts = tasks.groupBy(*task_key).applyInPandas(draw, _schema(work, carried, results))
+    schema = _schema(work, carried, results)
+    parts = tasks.groupBy(*task_key).applyInPandas(_block_sampler(carried), schema)
     return stats.with_welch(stats.pooled_side_moments(parts, [*by, "replicate", "sample_size"]))
 
 

@@ -19,7 +19,7 @@ from feedlens.jobs.reporting import ALERT
 from feedlens.operators import anomalies, reports
 from feedlens.operators.spines import for_each_service
 from feedlens.periods import QUARTER_HOUR, midnight
-from feedlens.session import cached
+from feedlens.session import materialize, side_by_side
 from feedlens.sources.outbox import Outbox
 from feedlens.sources.tables import Journal, partitions_in
 from feedlens.streaming.landing import Landing, for_each_batch
@@ -66,6 +66,7 @@ def closed_buckets(landing: Landing, grace: timedelta = GRACE) -> DataFrame:
         .withColumn("ts", quarter_hour())
         .where((loaded_at >= ts) & (loaded_at < ts + interval(QUARTER_HOUR + grace)))
     )
+    # Ticks have no user and count as nothing, but they give every bucket a row.
     ticks = for_each_service(landing.clock())
 
     def watermarked(rows: DataFrame) -> DataFrame:
@@ -73,13 +74,11 @@ def closed_buckets(landing: Landing, grace: timedelta = GRACE) -> DataFrame:
         return rows.withColumn("instant", to_instant(ts)).withWatermark("instant", delay)
 
     # Spark follows the slower of two watermarks. Both include the ticks, so that is the clock's.
-    # Ticks have no user and count as nothing, but they give every bucket a row.
     rows = watermarked(counted.unionByName(ticks, allowMissingColumns=True))
+    rows = rows.unionByName(watermarked(ticks), allowMissingColumns=True)
     # Streams have no exact distinct count, so users are grouped first and counted second.
-    visits = (
-        rows.unionByName(watermarked(ticks), allowMissingColumns=True)
-        .groupBy(F.window("instant", "15 minutes"), "service", "user_id")
-        .agg(*views_and_likes(), messages_sent().alias("sent_messages"))
+    visits = rows.groupBy(F.window("instant", "15 minutes"), "service", "user_id").agg(
+        *views_and_likes(), messages_sent().alias("sent_messages")
     )
     buckets = visits.groupBy("window", "service").agg(
         F.count("user_id").alias("users"), *sums("views", "likes", "sent_messages")
@@ -131,19 +130,23 @@ def keep_alerts(
         spark, ts = batch.sparkSession, F.col("ts")
         history = Journal(spark, f"{output}/streams/alerts/history", BUCKET_SCHEMA, "month")
         lookback = interval(anomalies.history_needed(window) * QUARTER_HOUR)
-        with cached(batch.where(ts >= moment(midnight(since)))) as closed:
-            needed = F.sequence(_month(ts - lookback), "month", F.expr("INTERVAL 1 MONTH"))
-            months = partitions_in(closed.select(F.explode(needed).alias("month")), "month")
-            if not months:
-                return
-            earlier = history.read(months, before=batch_id)
-            series = anomalies.as_series(earlier.unionByName(closed))
-            raised = anomalies.alerts(series, factor, window)
-            raised = raised.join(closed, ["service", "ts"], "left_semi")
-            history.append(closed, batch_id)
-            with cached(raised):
-                _alert_table(spark, output).append(raised.withColumn("month", _month(ts)), batch_id)
-                Outbox(spark, output).publish(ALERT, reports.alert_messages(raised))
+        closed = materialize(batch.where(ts >= moment(midnight(since))))
+        needed = F.sequence(_month(ts - lookback), "month", F.expr("INTERVAL 1 MONTH"))
+        months = partitions_in(closed.select(F.explode(needed).alias("month")), "month")
+        if not months:
+            return
+        series = anomalies.as_series(history.read(months, before=batch_id).unionByName(closed))
+        raised = materialize(
+            anomalies.alerts(series, factor, window)
+            .join(closed, ["service", "ts"], "left_semi")
+            .withColumn("month", _month(ts))
+        )
+        writes = [
+            lambda: history.append(closed, batch_id),
+            lambda: _alert_table(spark, output).append(raised, batch_id),
+            lambda: Outbox(spark, output).publish(ALERT, reports.alert_messages(raised)),
+        ]
+        side_by_side(spark, writes)
 
     return for_each_batch(closed_buckets(landing), output, "alerts", judge)
 
