@@ -13,8 +13,13 @@ from tests.support import write_inputs
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    # This zone skips the midnight of 2023-09-03. No result may depend on the session's zone.
-    settings = {"spark.sql.session.timeZone": "America/Santiago", "spark.driver.memory": "6g"}
+    settings = {
+        # This zone skips the midnight of 2023-09-03. No result may depend on the session's zone.
+        "spark.sql.session.timeZone": "America/Santiago",
+        "spark.driver.memory": "6g",
+        # On small tables, the JVM's optimizing compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
