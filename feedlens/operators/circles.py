@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedlens.operators.skew import with_group_value
 from feedlens.operators.spines import each_of
-from feedlens.session import materialize
+from feedlens.session import materialize, stored
 
 
 def mutual_links(messages: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def to_stars(links: DataFrame) -> DataFrame:
     (2014). Links never multiply, and the number of passes grows with the logarithm of the size.
     """
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links).distinct()))
+        links = stored(_small_star(_large_star(links).distinct()))
     return links
 
 

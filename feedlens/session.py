@@ -82,6 +82,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, whose real size the planner can see.
+
+    Use it in loops. A checkpoint inherits a size estimate, which every self-join squares.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change SQL settings for a block. Of blocks that overlap, the first one restores them."""
