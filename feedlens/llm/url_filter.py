@@ -10,7 +10,6 @@ range that its interval touches. Neither table is broadcast, so both may be larg
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
@@ -20,9 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from feedlens.llm.batches import rows_of, to_batches
+from feedlens.llm.ranges import sample_cuts, zone
 
 ALLOW, BLOCK = "allow", "block"
-SAMPLES_PER_RANGE = 32
 CUT_CHARS = 256
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -76,17 +75,7 @@ def _sweep(entries: Iterable[tuple], default: str) -> Iterator[tuple]:
             stack[-1].add(path, verdict)
 
 
-def _cuts(urls: DataFrame, ranges: int) -> list[tuple[str, int]]:
-    """Points that cut the order of key and salt into even ranges. They affect only the balance."""
-    points = urls.select(F.substring("key", 1, CUT_CHARS), "salt")
-    drawn = points.orderBy(F.xxhash64("salt")).take(ranges * SAMPLES_PER_RANGE)
-    sample = sorted(map(tuple, drawn))
-    return sorted(set(sample[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]))
-
-
-def judge_urls(
-    pages: DataFrame, rules: DataFrame, default: str = ALLOW, ranges: int | None = None
-) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
     """For each page: ``page_id``, ``host``, ``path``, the deciding ``rule`` and its ``verdict``.
 
     ``rules`` has ``host``, ``path`` and ``verdict``. A rule fits its host and all subdomains if
@@ -103,7 +92,7 @@ def judge_urls(
         F.col("page_id").cast("long"),
         _ascii_lower(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
         F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
-        F.xxhash64("page_id", "url").alias("salt"),
+        F.shiftrightunsigned(F.xxhash64("page_id", "url"), 1).alias("salt"),
     ).select("*", _host_key())
     intervals = (
         rules.where(F.col("host").isNotNull() & F.col("verdict").isin(ALLOW, BLOCK))
@@ -111,27 +100,21 @@ def judge_urls(
         .fillna({"path": ""})
         .select("*", _host_key())
     )
-    ranges = ranges or int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cuts = _cuts(urls, ranges)
-
-    def touched(key: str, salt: int | None) -> range:
-        if salt is not None:
-            return range(at := bisect_right(cuts, (key, salt)), at + 1)
-        # A rule's key ends with ".", and "/" is the next character.
-        return range(bisect_left(cuts, (key,)), bisect_left(cuts, (key[:-1] + "/",)) + 1)
+    cuts = sample_cuts(urls.select(F.substring("key", 1, CUT_CHARS), "salt"), pages.count())
 
-    @F.arrow_udf("array<int>")
-    def ranges_of(keys: pa.Array, salts: pa.Array) -> pa.Array:
-        found = map(touched, keys.to_pylist(), salts.to_pylist())
-        return pa.array(map(list, found), pa.list_(pa.int32()))
+    def range_of(key: Column | str, salt: Column | str) -> Column:
+        return F.shiftright(zone(cuts, key, salt), 1).cast("int")
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entries = rows_of(batches, "key", "page_id", "host", "path", "verdict")
         return to_batches(_sweep(entries, default), _VERDICTS)
 
+    # A key ends with ".", and "/" is the next character. No URL has a negative salt.
+    beyond = F.regexp_replace("key", r"\.\z", "/")
+    touched = F.sequence(range_of("key", F.lit(-1)), range_of(beyond, F.lit(-1)))
     return (
-        urls.unionByName(intervals, allowMissingColumns=True)
-        .withColumn("range", F.explode_outer(ranges_of("key", "salt")))
+        urls.withColumn("range", range_of("key", "salt"))
+        .unionByName(intervals.withColumn("range", F.explode(touched)), allowMissingColumns=True)
         .repartitionById(len(cuts) + 1, "range")
         .sortWithinPartitions("key", F.asc_nulls_last("verdict"))
         .mapInArrow(merge, from_arrow_schema(_VERDICTS))
