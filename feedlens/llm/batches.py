@@ -42,3 +42,36 @@ def to_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBa
     rows = iter(rows)
     while some := list(islice(rows, BATCH_ROWS)):
         yield to_batch(some, schema)
+
+
+def groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.Table]:
+    """One table for each run of rows with equal keys, which must not be null.
+
+    For very many small groups, this costs far less than a grouped map.
+    """
+    parts, current = [], None
+    for batch in filter(len, batches):
+        changes = [pc.not_equal(batch[key][1:], batch[key][:-1]) for key in keys]
+        starts = [0, *np.flatnonzero(np.any([*map(np.asarray, changes)], axis=0)) + 1]
+        names = rows_of([batch.select(keys).take(starts)], *keys)
+        for name, (start, end) in zip(names, pairwise([*starts, batch.num_rows])):
+            if parts and name != current:
+                yield pa.Table.from_batches(parts)
+                parts = []
+            parts.append(batch.slice(start, end - start))
+            current = name
+    if parts:
+        yield pa.Table.from_batches(parts)
+
+
+def merged(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of many small batches in fewer large ones."""
+    waiting, rows = [], 0
+    for batch in filter(len, batches):
+        waiting.append(batch)
+        rows += batch.num_rows
+        if rows >= BATCH_ROWS:
+            yield pa.concat_batches(waiting)
+            waiting, rows = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)

@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm import (
+    embedding_dedup,
     exact_dedup,
+    jaccard_join,
     language_id,
+    license_scan,
+    line_dedup,
     mixing,
     packing,
     token_counts,
@@ -44,6 +48,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), *found.columns[1:])
 
 
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's group of near duplicates, at a cosine of 0.93 within its label."""
+    return embedding_dedup.embedding_duplicates(read_corpus_table(spark, data_dir, "embeddings"))
+
+
 def document_token_counts(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -66,6 +75,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.plan_mix(read_corpus_table(spark, data_dir), **MIX)
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence notices of every document."""
+    model = license_scan.train_license_model(spark)
+    return license_scan.scan_licenses(read_corpus_table(spark, data_dir), model)
+
+
 def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -78,6 +93,11 @@ def packed_pieces(
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, at a Jaccard of 0.8 on five-word shingles."""
+    return jaccard_join.jaccard_components(read_corpus_table(spark, data_dir))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the one that stays of those equal to it apart from white space."""
     return exact_dedup.exact_duplicates(read_corpus_table(spark, data_dir))
@@ -87,3 +107,8 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the rules allow or block every page's URL. Pages without a rule are allowed."""
     rules = spark.createDataFrame(list(URL_RULES), "host string, path string, verdict string")
     return url_filter.judge_urls(read_corpus_table(spark, data_dir, "pages"), rules)
+
+
+def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text without the runs of two lines or fifty words that an earlier place also has."""
+    return line_dedup.deduplicate_lines(read_corpus_table(spark, data_dir))
