@@ -29,11 +29,12 @@ def _is_plain(config: dict) -> bool:
     model, split = config["model"], config["pre_tokenizer"] or {}
     if config["normalizer"] or (model.get("type"), split.get("type")) != ("BPE", "ByteLevel"):
         return False
+    matching_rules = ("single_word", "lstrip", "rstrip")
     extras = [
         split["add_prefix_space"],
         not split.get("use_regex", True),
         *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")),
-        *(added["single_word"] or added["lstrip"] or added["rstrip"] for added in config["added_tokens"]),
+        *(added[flag] for added in config["added_tokens"] for flag in matching_rules),
     ]
     merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
     return not any(extras) and merged == list(range(256, 256 + len(merged)))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.llm.batches import KEY_TYPE
-from feedlens.llm.frames import KEY, id_of, with_group
+from feedlens.llm.frames import KEY, id_of, with_lookup
 from feedlens.operators.circles import to_stars
 from feedlens.session import stored
 
@@ -43,7 +43,8 @@ def forest(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.RecordBatc
     ascending = np.lexsort([nodes.field(name).to_numpy() for name in ("tag", "id")])
     rank = np.argsort(ascending)
     root = ascending[_least_connected(len(nodes), rank[left], rank[right])[rank]]
-    return pa.record_batch({"node": nodes, "links": links, "root": nodes.take(root)}).filter(links > 0)
+    rows = pa.record_batch({"node": nodes, "links": links, "root": nodes.take(root)})
+    return rows.filter(links > 0)
 
 
 def with_components(
@@ -68,6 +69,5 @@ def with_components(
     alone = members.where("digest IS NULL").withColumns(
         {"n_links": F.lit(0), "component_id": F.col(id_column)}
     )
-    others = members.where("digest IS NOT NULL")
-    joined = with_group(others, ["digest"], [id_column], then=lambda used: used.join(found, "digest"))
+    joined = with_lookup(members.where("digest IS NOT NULL"), found, "digest", id_column)
     return joined.unionByName(alone).drop("digest")

@@ -104,8 +104,7 @@ def _tiles(distinct: DataFrame, hashing: SignHashing, block_vectors: int) -> Dat
         .withColumn("table", F.explode(F.sequence(F.lit(0), F.lit(hashing.tables - 1))))
         .withColumn("code", F.substring("sketch", F.col("table") * width + 1, width))
     )
-    size = F.count("*").alias("size")
-    shared = with_group(entries, _BUCKET, ["node"], size, then=lambda all_: all_.where("size > 1"))
+    shared = with_group(entries, _BUCKET, "node", F.count("*").alias("size"), having="size > 1")
     blocks = F.ceil(F.col("size") / block_vectors)
     return (
         shared.withColumn("block", F.pmod(F.xxhash64("node"), blocks))

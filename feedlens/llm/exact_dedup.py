@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from feedlens.llm.batches import rows_of, slices, to_batch, to_batches
-from feedlens.llm.frames import whole_text, with_group
+from feedlens.llm.frames import whole_text, with_lookup
 from feedlens.session import materialize
 
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -157,10 +157,9 @@ def exact_duplicates(
     )
     # Owners never see the ids of all copies. Rows fetch their terminal by its content hash.
     members = materialize(texts.mapInArrow(address, from_arrow_schema(_MEMBERS)))
-    judged = with_group(members, ["digest"], ["doc_id"], then=lambda used: used.join(groups, "digest"))
     repeats = Window.partitionBy("digest", "doc_id").orderBy(F.desc("chars"))
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.row_number().over(repeats) == 1)
-    return judged.select(
+    return with_lookup(members, groups, "digest", "doc_id").select(
         "doc_id",
         "keep_id",
         "group_size",

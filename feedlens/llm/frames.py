@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,19 +40,30 @@ def shard_count(docs: DataFrame, shard_bytes: int) -> int:
     return (docs.agg(F.sum(weight)).first()[0] or 0) // shard_bytes + 1
 
 
+def _salted(
+    rows: DataFrame, keys: Sequence[str], member: str, *figures: Column
+) -> tuple[DataFrame, DataFrame]:
+    salted = rows.withColumn("salt", F.pmod(F.hash(member), F.lit(SALTS)))
+    return salted, salted.groupBy(*keys).agg(F.collect_set("salt").alias("salt"), *figures)
+
+
+def _join_back(salted: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return salted.join(groups.withColumn("salt", F.explode("salt")), [*keys, "salt"]).drop("salt")
+
+
 def with_group(
-    rows: DataFrame,
-    keys: Sequence[str],
-    member: Sequence[str],
-    *figures: Column,
-    then: Callable[[DataFrame], DataFrame] = lambda groups: groups,
+    rows: DataFrame, keys: Sequence[str], member: str, *figures: Column, having: str = "true"
 ) -> DataFrame:
     """Join each row to the ``figures`` of its group, without sending a large group to one task.
 
-    Rows are salted by their ``member`` columns, and a group is repeated only for the salts that
-    it uses. ``then`` may filter or extend the table of groups first; it must keep its columns.
-    Keys must not be null.
+    Rows are salted by their ``member`` column, and a group is repeated only for the salts that
+    it uses. Groups that fail ``having`` are left out. Keys must not be null.
     """
-    salted = rows.withColumn("salt", F.pmod(F.hash(*member), F.lit(SALTS)))
-    groups = then(salted.groupBy(*keys).agg(F.collect_set("salt").alias("salt"), *figures))
-    return salted.join(groups.withColumn("salt", F.explode("salt")), [*keys, "salt"]).drop("salt")
+    salted, groups = _salted(rows, keys, member, *figures)
+    return _join_back(salted, groups.where(having), keys)
+
+
+def with_lookup(rows: DataFrame, lookup: DataFrame, key: str, member: str) -> DataFrame:
+    """Inner-join rows to a table of any size that has one row per key, salted as ``with_group``."""
+    salted, used = _salted(rows, [key], member)
+    return _join_back(salted, used.join(lookup, key), [key])

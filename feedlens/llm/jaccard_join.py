@@ -125,27 +125,28 @@ def _in_blocks(distinct: DataFrame, block_shingles: int) -> DataFrame:
     )
     can_link = (F.sum("members") > 1) & F.bool_or(F.col("turn") < F.col("indexed"))
     figures = [F.min("group").alias("home"), can_link.alias("can_link")]
-    met = with_group(postings, ["token"], ["group"], *figures, then=lambda all_: all_.where("can_link"))
+    met = with_group(postings, ["token"], "group", *figures, having="can_link")
     housed = grouped.join(met.groupBy("group").agg(F.min("home").alias("home")), "group")
     parts = F.ceil(F.sum(F.greatest("n_shingles", F.lit(MIN_WEIGHT))) / block_shingles)
-    sized = with_group(housed, ["home"], ["node"], parts.alias("parts"))
+    sized = with_group(housed, ["home"], "node", parts.alias("parts"))
     block = F.xxhash64("home", F.pmod(F.xxhash64("node"), "parts"))
     return sized.select(*distinct.drop("digest").columns, block.alias("block"))
 
 
 def _in_tiles(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Each set once for its own block, and once for every block that may hold a partner."""
-    size, indexed = F.col("n_shingles"), F.col("turn") < F.col("indexed")
+    size, indexed = F.col("n_shingles"), F.bool_or(F.col("turn") < F.col("indexed"))
     spans = (
         sets.select("block", size, "indexed", F.posexplode("prefix").alias("turn", "token"))
         .groupBy("token", "block")
-        .agg(F.min(size).alias("least"), F.max(size).alias("most"), F.bool_or(indexed).alias("indexed"))
+        .agg(F.min(size).alias("least"), F.max(size).alias("most"), indexed.alias("indexed"))
     )
     smaller = spans.where("indexed").select("token", F.struct("*").alias("other"))
     share, whole = threshold.as_integer_ratio()
     tiles = (
         spans.join(smaller, "token")
-        .where(f"block != other.block AND other.least <= most AND {whole} * other.most >= {share} * least")
+        .where("block != other.block AND other.least <= most")
+        .where(whole * F.col("other.most") >= share * F.col("least"))
         .selectExpr("least(block, other.block) AS low", "greatest(block, other.block) AS high")
         .distinct()
         .withColumn("block", F.explode(F.array("low", "high")))

@@ -164,12 +164,16 @@ def classify_paragraphs(paragraphs: DataFrame, model: LicenseModel, *keys: str)
     The match is the largest share of a template's n-grams that the paragraph holds, and null for
     ``unknown``. A paragraph that has none of the model's features gets no row.
     """
+
+    def share_present(template: Column) -> Column:
+        return F.size(F.array_intersect(template, "ngrams")) / F.size(template)
+
     vocabulary = F.broadcast(model.weights.select("ngram"))
     present = _ngram_sets(_ngrams(paragraphs, *keys).join(vocabulary, "ngram", "left_semi"), *keys)
     sums = [F.sum(F.col("weights")[at]) + start for at, start in enumerate(model.intercepts)]
     top = F.array_max("logits")
     family = F.element_at(F.lit(list(model.classes)), F.array_position("logits", top).cast("int"))
-    shares = F.transform("templates", lambda one: F.size(F.array_intersect(one, "ngrams")) / F.size(one))
+    match = F.array_max(F.transform("templates", share_present)).alias("template_match")
     return (
         present.select(*keys, F.explode("ngrams").alias("ngram"))
         .join(F.broadcast(model.weights), "ngram")
@@ -177,7 +181,7 @@ def classify_paragraphs(paragraphs: DataFrame, model: LicenseModel, *keys: str)
         .agg(F.array(*sums).alias("logits"), F.collect_list("ngram").alias("ngrams"))
         .withColumns({"family": family, "probability": F.exp(top - _log_sum_exp(F.col("logits")))})
         .join(F.broadcast(model.templates), "family", "left")
-        .select(*keys, "family", "probability", F.array_max(shares).alias("template_match"))
+        .select(*keys, "family", "probability", match)
     )
 
 
@@ -194,7 +198,7 @@ def scan_licenses(
     no findings. Ids may be null or repeated, texts of any length, and other columns are ignored.
     """
     texts = docs.select(row_key("doc_id", "text").alias("key"), "doc_id", "text")
-    paragraphs = texts.select("key", F.posexplode(F.split("text", separator)).alias("number", "paragraph"))
+    paragraphs = F.posexplode(F.split("text", separator)).alias("number", "paragraph")
     confirmed = F.col("template_match") >= min_match
     finding = F.struct(
         F.col("number").alias("paragraph"),
@@ -205,7 +209,7 @@ def scan_licenses(
     )
     strength = F.when(confirmed, F.struct("template_match", -F.col("number")))
     found = (
-        classify_paragraphs(paragraphs, model, "key", "number")
+        classify_paragraphs(texts.select("key", paragraphs), model, "key", "number")
         .where(F.col("family") != UNKNOWN)
         .groupBy("key")
         .agg(

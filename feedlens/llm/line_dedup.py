@@ -88,10 +88,10 @@ def deduplicate_lines(
 ) -> DataFrame:
     """Delete every run of ``min_lines`` lines or ``min_words`` words that occurred before.
 
-    Each row gets ``doc_id``, its new ``text``, ``lines_removed`` and ``runs_removed``. The corpus is
-    read by id, null last, and then by line, so the first copy of any line always stays. Lines are
-    compared without the blanks around them. Empty lines are skipped, and go only with a run that
-    encloses them. A text that loses all its other lines becomes empty.
+    Each row gets ``doc_id``, its new ``text``, ``lines_removed`` and ``runs_removed``. The corpus
+    is read by id, null last, and then by line, so the first copy of any line always stays. Lines
+    are compared without the blanks around them. Empty lines are skipped, and go only with a run
+    that encloses them. A text that loses all its other lines becomes empty.
 
     Null and empty texts are returned as they are. Rows that are equal in id and text are one
     document and get the same result; other rows that share an id are ordered by a hash. Texts may

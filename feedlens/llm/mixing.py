@@ -17,7 +17,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.llm.frames import WORD, whole_text, with_group
+from feedlens.llm.frames import WORD, whole_text, with_lookup
 from feedlens.operators.ranks import running_totals
 from feedlens.session import materialize
 
@@ -65,7 +65,9 @@ def source_targets(sources: DataFrame, budget_share: float, max_repeats: float)
     return sources.withColumn("target", F.least(cap, level * F.col("weight")))
 
 
-def systematic_copies(units: DataFrame, by: str, order: str, expected: Column, seed: int) -> DataFrame:
+def systematic_copies(
+    units: DataFrame, by: str, order: str, expected: Column, seed: int
+) -> DataFrame:
     """Add ``copies``: how many whole numbers the running sum of ``expected`` crosses at a row."""
     in_parts = units.withColumn("parts", F.round(expected * PARTS).cast("long"))
     start = F.col("parts_before") + F.pmod(F.xxhash64(F.lit(seed), by), F.lit(PARTS))
@@ -86,13 +88,13 @@ def _draw(
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size")
     units = materialize(docs.groupBy(_unit(), size).agg(F.count("*").alias("rows")))
     words = F.col("size") * F.col("rows")
-    sizes = units.groupBy(F.col("unit.source").alias("source")).agg(F.sum(words).alias("source_size"))
+    sizes = units.groupBy("unit.source").agg(F.sum(words).alias("source_size"))
     sources = source_targets(materialize(weighting(sizes)), budget_share, max_repeats)
     targets = sources.select(F.struct("source").alias("stratum"), "source_size", "target")
 
     place = F.struct(words.alias("words"), F.xxhash64(F.lit(seed), "unit").alias("lot"))
     lined_up = units.withColumns({"stratum": F.struct("unit.source"), "place": place})
-    aimed = with_group(lined_up, ["stratum"], ["unit"], then=lambda used: used.join(targets, "stratum"))
+    aimed = with_lookup(lined_up, targets, "stratum", "unit")
     expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     return systematic_copies(aimed, "stratum", "place", expected, seed)
 

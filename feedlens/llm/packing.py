@@ -200,7 +200,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: its ``ids`` padded to its context, and the ``lengths`` of its pieces."""
+    """One row per sequence: its ``ids`` padded to its context, and its pieces' ``lengths``."""
     padding = F.lit(pad_id.to_bytes(ID_BYTES, "little"))
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
     content = F.aggregate(parts["ids"], F.lit(b""), lambda before, ids: F.concat(before, ids))

@@ -34,6 +34,7 @@ def zone(cuts: Sequence[tuple], *point: Column | str) -> Column:
     @F.arrow_udf("long")
     def locate(*columns: pa.Array) -> pa.Array:
         points = zip(*(column.to_pylist() for column in columns))
-        return pa.array([bisect_left(cuts, at) + bisect_right(cuts, at) for at in points], pa.int64())
+        zones = [bisect_left(cuts, at) + bisect_right(cuts, at) for at in points]
+        return pa.array(zones, pa.int64())
 
     return locate(*point)

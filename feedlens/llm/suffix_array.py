@@ -143,7 +143,8 @@ def lcp_array(suffixes: DataFrame) -> DataFrame:
     ends = (
         unsure.where("position = leader")
         .withColumn("offset", F.explode(F.sequence("length", F.col("at_most") - 1)))
-        .withColumns({"here": _place("", F.col("offset")), "there": _place("before.", F.col("offset"))})
+        .withColumn("here", _place("", F.col("offset")))
+        .withColumn("there", _place("before.", F.col("offset")))
         .join(symbols.toDF("here", "symbol"), "here")
         .join(symbols.toDF("there", "other_symbol"), "there")
         .groupBy(*SEQUENCE, "leader")

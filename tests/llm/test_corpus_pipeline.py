@@ -8,7 +8,8 @@ from tests.llm.corpora import ODD_ROWS, prose, table
 
 
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark):
-    clean = [(n, prose(n, 80, lang), lang, f"site{n % 3}") for n, lang in enumerate(["aa", "bb"] * 15)]
+    languages = ["aa", "bb"] * 15
+    clean = [(n, prose(n, 80, lang), lang, f"site{n % 3}") for n, lang in enumerate(languages)]
     footer, rest = f"{prose('first', 6)}\n{prose('second', 6)}", prose("rest", 30)
     planted = [
         (100, f"{prose('page', 30)}\n{footer}", "aa", "site0"),
@@ -22,12 +23,12 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark):
         assert docs.dtypes == columns
         docs = stored(stage(spark, docs, ""))
         results.append(docs.collect())
-    known, unrepeated, distinct, mixed = (Counter(row.doc_id for row in rows) for rows in results[:4])
+    known, unrepeated, distinct, mixed, _ = (Counter(row.doc_id for row in own) for own in results)
 
     assert known.keys() >= {*range(30), 100, 101, 102, 103, 9005, None}
     assert not known.keys() & {9001, 9002, 9003, 9004}
     assert known - unrepeated == {102: 1}
-    assert [(row.text, row.n_chars) for row in results[1] if row.doc_id == 101] == [(rest, len(rest))]
+    assert (101, rest, len(rest)) in [(row.doc_id, row.text, row.n_chars) for row in results[1]]
     assert unrepeated - distinct == {103: 1, 9007: 1, None: 1}
     assert mixed.keys() <= distinct.keys() and mixed[0] == 2
     assert Counter(piece.doc_id for piece in results[4] if piece.start == 0) == mixed

@@ -24,13 +24,14 @@ def test_codewords_differ_in_half_their_bits(languages):
 
 
 def test_unseen_texts_and_odd_rows(spark, model):
-    rows = [(turn, prose(-turn, 4, lang).upper(), lang) for turn, lang in enumerate([*SYLLABLES] * 9)]
-    found = language_id.identify_languages(table(spark, [row[:2] for row in rows] + ODD_ROWS), model)
-    found = found.collect()
-    assert [row.lang_pred for row in found[: len(rows)]] == [lang for *_, lang in rows]
+    languages = [*SYLLABLES] * 9
+    rows = [(turn, prose(-1 - turn, 4, lang).upper()) for turn, lang in enumerate(languages)]
+    found = language_id.identify_languages(table(spark, rows + ODD_ROWS), model).collect()
+    assert [row.lang_pred for row in found[: len(rows)]] == languages
     for (doc_id, text), row in zip(ODD_ROWS, found[len(rows) :], strict=True):
         has_letters = any(map(str.isalpha, text or ""))
-        assert (row.doc_id, row.lang_pred != "und", 0 < row.score <= 1) == (doc_id, *[has_letters] * 2)
+        assert row.doc_id == doc_id
+        assert (row.lang_pred != "und") == (0 < row.score <= 1) == has_letters
 
 
 def test_a_wrong_bit_is_corrected_and_a_tie_is_ambiguous(model):
@@ -38,7 +39,7 @@ def test_a_wrong_bit_is_corrected_and_a_tie_is_ambiguous(model):
     margins[0] *= -1
     lang, _, _, bit_errors, ambiguous = model.decode(margins, 0.1)
     assert (lang, bit_errors, ambiguous) == ("cc", 1, False)
-    lang, _, runner_up, _, ambiguous = model.decode(4 * (model.codewords[0] + model.codewords[1]), 0.1)
+    lang, _, runner_up, _, ambiguous = model.decode(4 * model.codewords[:2].sum(axis=0), 0.1)
     assert ({lang, runner_up}, ambiguous) == ({"aa", "bb"}, True)
 
 

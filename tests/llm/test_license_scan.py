@@ -36,12 +36,12 @@ def model(spark):
 def test_unseen_wordings_and_odd_rows(spark, model):
     rows = [(turn, f"{prose(turn, 20)}\n{wording}\nthe end") for turn, wording in enumerate(UNSEEN)]
     found = scan_licenses(table(spark, rows + ODD_ROWS + rows[:1]), model)
-    expected = [*enumerate(UNSEEN.values()), (0, "apache"), *[(row[0], UNKNOWN) for row in ODD_ROWS]]
+    expected = [*enumerate(UNSEEN.values()), (0, "apache"), *[(n, UNKNOWN) for n, _ in ODD_ROWS]]
     assert bag(found.select("doc_id", "license")) == Counter(expected)
 
 
 def test_findings_are_located_and_need_a_template_to_count(spark, model):
-    text = "Intro\nAll rights reserved.\nReleased under the MIT License.\nSee GNU Affero General Public"
+    text = "Intro\nAll rights reserved.\nReleased under the MIT License.\nGNU Affero General"
     found = scan_licenses(table(spark, [(1, text)]), model).first()
     assert (found.license, found.licenses) == ("proprietary", ["mit", "proprietary"])
     seen = [(one.paragraph, one.family, one.confirmed) for one in found.findings]

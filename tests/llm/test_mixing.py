@@ -24,7 +24,8 @@ def reshared_targets(sizes: Counter) -> dict:
     weights, targets = {name: (5, 2, 1)[turn % 3] for turn, name in enumerate(names)}, {}
     while True:
         level = (1.5 * sizes.total() - sum(targets.values())) / sum(weights.values())
-        full = {name: 2 * sizes[name] for name in weights if level * weights[name] > 2 * sizes[name]}
+        caps = {name: 2 * sizes[name] for name in weights}
+        full = {name: cap for name, cap in caps.items() if level * weights[name] > cap}
         if not full:
             return targets | {name: level * weight for name, weight in weights.items()}
         targets |= full
@@ -45,7 +46,8 @@ def test_sources_reach_their_reshared_targets(plan):
     for source, target in reshared_targets(sizes).items():
         own = [row for row in plan if row.source == source]
         rate = target / max(sizes[source], 1)
-        assert all((row.source_size, row.target) == (sizes[source], pytest.approx(target)) for row in own)
+        assert {row.source_size for row in own} == {sizes[source]}
+        assert all(row.target == pytest.approx(target) for row in own)
         assert {row.copies for row in own} <= {math.floor(rate), math.ceil(rate)}
         assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own)
 
@@ -54,7 +56,8 @@ def test_mixed_corpus_follows_the_plan_in_any_layout(spark, plan, many_tasks):
     docs = table(spark, ROWS[::-1])
     mixed = mixing.mix_sources(docs, **MIX)
     assert mixed.columns == docs.columns
-    assert bag(mixed.select("doc_id")) == Counter((row.doc_id,) for row in plan for _ in range(row.copies))
+    planned = Counter((row.doc_id,) for row in plan for _ in range(row.copies))
+    assert bag(mixed.select("doc_id")) == planned
 
 
 def test_caps_hold_when_the_budget_cannot_be_spent(spark):

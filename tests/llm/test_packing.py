@@ -66,7 +66,7 @@ def test_windows_hold_every_token_once_and_are_full(lengths):
 
 def test_short_documents_fill_long_windows_before_their_own_tier():
     tiers = packing.pack_windows([900, 124, 400, 112, 200, 56], LAYOUT)
-    found = {size: [[one.length for one in window] for window in own] for size, own in tiers.items()}
+    found = {size: [[one.length for one in window] for window in tiers[size]] for size in tiers}
     assert found == {1024: [[900, 124]], 512: [[400, 112]], 256: [[200, 56]]}
 
 
@@ -86,10 +86,11 @@ def test_pieces_and_sequences_give_back_every_document(spark, path, encode):
     documents, sequences = defaultdict(list), defaultdict(list)
     found = pieces.collect()
     for piece in sorted(found, key=lambda piece: piece.start):
-        assert piece.start == len(documents[piece.doc_id, piece.copy, piece.doc_tokens])
-        documents[piece.doc_id, piece.copy, piece.doc_tokens] += np.frombuffer(piece.ids, "<u4").tolist()
+        document = documents[piece.doc_id, piece.copy, piece.doc_tokens]
+        assert (piece.start, piece.length) == (len(document), len(piece.ids) / 4)
+        document += np.frombuffer(piece.ids, "<u4").tolist()
     for piece in sorted(found, key=lambda piece: piece.offset):
-        assert (piece.offset, piece.length) == (len(sequences[piece.sequence_id]), len(piece.ids) / 4)
+        assert piece.offset == len(sequences[piece.sequence_id])
         sequences[piece.sequence_id] += np.frombuffer(piece.ids, "<u4").tolist()
     assert all(len(ids) == key[2] for key, ids in documents.items())
     expected = Counter((doc_id, *encode(text or ""), 0) for doc_id, text in ROWS)

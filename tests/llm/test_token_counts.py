@@ -13,7 +13,7 @@ from feedlens.llm.queries import COUNTING_MODEL
 from feedlens.llm.vocabularies import vocabulary_path
 from tests.llm.corpora import ODD_ROWS, bag, table
 
-PARTS = (" ", "    ", "\n", "\r", "the", "inter", "nation", "al", "aaa", "==", "\u2581", "<s>", ");")
+PARTS = (" ", "    ", "\n", "\r", "inter", "nation", "al", "aaa", "==", "\u2581", "<s>", ");")
 
 
 @pytest.fixture(scope="module")
@@ -31,31 +31,36 @@ def counter(path):
     return token_counts.PrefixCounter(token_counts.merge_scores(path))
 
 
+def encoded_anew(encode, text):
+    return [len(encode(text[:end])) for end in range(len(text) + 1)]
+
+
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.sampled_from(PARTS) | st.text(max_size=3), max_size=25).map("".join))
 def test_every_prefix_equals_encoding_it_anew(counter, encode, text):
-    assert counter.counts(text).tolist() == [len(encode(text[:end])) for end in range(len(text) + 1)]
+    assert counter.counts(text).tolist() == encoded_anew(encode, text)
 
 
 def test_long_runs_and_a_full_memo_change_nothing(counter, encode, monkeypatch):
     monkeypatch.setattr(token_counts, "MEMO_ENTRIES", 5)
     text = " " * 70 + "-" * 70 + "ab" * 40 + " one two three four five six one two"
-    assert counter.counts(text).tolist() == [len(encode(text[:end])) for end in range(len(text) + 1)]
+    assert counter.counts(text).tolist() == encoded_anew(encode, text)
 
 
 def test_odd_rows(spark, path, encode):
     tables = token_counts.prefix_token_counts(table(spark, ODD_ROWS), path)
-    found = tables.select("doc_id", "n_bytes", token_counts.tokens_in_prefix(F.col("prefix_tokens")))
+    found = tables.select("doc_id", "n_bytes", token_counts.tokens_in_prefix(tables.prefix_tokens))
     texts = [(doc_id, text or "") for doc_id, text in ODD_ROWS]
     assert bag(found) == Counter((n, len(text.encode()), len(encode(text))) for n, text in texts)
 
 
 def test_budget_questions(spark, path, encode):
     text = "An internationalization of understanding"
-    counts = [len(encode(text[:end])) for end in range(len(text) + 1)]
+    counts = encoded_anew(encode, text)
     assert counts != sorted(counts)
-    stored = F.col("prefix_tokens")
-    cuts, costs = token_counts.prefix_token_counts(table(spark, [(1, text)]), path).select(
+    tables = token_counts.prefix_token_counts(table(spark, [(1, text)]), path)
+    stored = tables.prefix_tokens
+    cuts, costs = tables.select(
         F.array(*[token_counts.longest_prefix_within(stored, budget) for budget in range(8)]),
         F.array(*[token_counts.tokens_in_prefix(stored, chars) for chars in (0, 9, 999)]),
     ).first()

@@ -35,7 +35,7 @@ def test_nested_rules_across_ranges_equal_brute_force(spark):
 
 
 def test_odd_urls_and_rules(spark):
-    rules = [("NET", "/", "block"), (None, "/", "block"), ("org", None, "block"), ("com", "/", None)]
+    rules = [("NET", "/", "block"), (None, "", "block"), ("org", None, "block"), ("com", "", None)]
     long_host = "a." * 5_000 + "net"
     cases = [
         (1, "HTTP://WWW.Éxample.NET/A?b://c/#d", "www.Éxample.net", "/A", "net/", "block"),
@@ -48,7 +48,8 @@ def test_odd_urls_and_rules(spark):
         (8, "", "", "", None, "allow"),
         (None, None, "", "", None, "allow"),
     ]
-    found = judge_urls(table(spark, [case[:2] for case in cases], PAGES), table(spark, rules, RULES))
+    pages = table(spark, [case[:2] for case in cases], PAGES)
+    found = judge_urls(pages, table(spark, rules, RULES))
     assert bag(found) == Counter((case[0], *case[2:]) for case in cases)
 
 
