@@ -10,12 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.measures import ADS, messages_sent, views_and_likes
+from feedlens.operators.stats import ConvergenceError
 from feedlens.session import materialize, side_by_side
 
 USAGE = ["active_days", "views", "likes", "messages_sent"]
 CLUSTERS = 4
 STARTS = 4
-RESTLESS_SHARE = 0.015
+MAX_PASSES = 500
+# Centres that move no further than this differ only by the rounding of their sums.
+ROUNDING_NOISE = 1e-10
 
 Centre = list[float]
 
@@ -44,27 +47,11 @@ def _nearest(centres: list[Centre]) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _settled(points: DataFrame, centres: list[Centre]) -> list[Centre]:
-    """Go on until few users would change cluster if each centre moved to its cluster's mean.
-
-    MLlib stops when the centres barely move, but one point on a border can hold many users.
-    """
-    users = F.col("count")
-    mean = F.array(*[F.sum(F.col("point")[n] * users) / F.sum(users) for n in range(len(USAGE))])
-    while True:
-        assigned = points.withColumn("cluster", _nearest(centres))
-        means = dict(assigned.groupBy("cluster").agg(mean).collect())
-        moved = [means.get(cluster, centre) for cluster, centre in enumerate(centres)]
-        restless = F.sum(F.when(_nearest(moved) != F.col("cluster"), users).otherwise(0))
-        if assigned.agg(restless / F.sum(users)).first()[0] <= RESTLESS_SHARE:
-            return centres
-        centres = moved
-
-
 def fit_centres(usage: DataFrame, clusters: int = CLUSTERS, seed: int = 0) -> list[Centre]:
     """The best centres from several starts, least active first.
 
-    Users with equal totals are one weighted point, which shrinks every iteration.
+    Users with equal totals are one weighted point, which shrinks every iteration. Each start runs
+    until no user changes cluster, or raises ``ConvergenceError`` after ``MAX_PASSES``.
     """
     # Sorted, because MLlib picks its starting points by their position.
     distinct = usage.groupBy(*USAGE).count().sortWithinPartitions(*USAGE)
@@ -75,12 +62,14 @@ def fit_centres(usage: DataFrame, clusters: int = CLUSTERS, seed: int = 0) -> li
     vectors = points.withColumn("features", array_to_vector(F.col("point")))
 
     def fit(attempt: int) -> tuple[float, list[Centre]]:
-        search = KMeans(k=clusters, weightCol="count", initSteps=3, tol=0.02, seed=seed + attempt)
-        model = search.fit(vectors)
+        search = KMeans(k=clusters, weightCol="count", initSteps=3, seed=seed + attempt)
+        model = search.setTol(ROUNDING_NOISE).setMaxIter(MAX_PASSES).fit(vectors)
+        if model.summary.numIter >= MAX_PASSES:
+            raise ConvergenceError(f"The clusters were still moving after {MAX_PASSES} passes")
         return model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]
 
     _, best = min(side_by_side(usage.sparkSession, [partial(fit, n) for n in range(STARTS)]))
-    return _settled(points, sorted(best, key=sum))
+    return sorted(best, key=sum)
 
 
 def with_cluster(usage: DataFrame, centres: list[Centre]) -> DataFrame:

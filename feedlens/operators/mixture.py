@@ -3,7 +3,7 @@
 A user's likes are binomial in their views, at one of two rates. The fit is by expectation-
 maximization (Dempster, Laird and Rubin 1977). Alone, that stalls on local maxima and needs
 hundreds of passes when the rates are close. So one Spark aggregation advances many searches at
-once, and each search tries several step lengths; about ten passes suffice.
+once, and each search tries several step lengths.
 """
 
 from __future__ import annotations
@@ -17,15 +17,14 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from feedlens.functions.numbers import ratio, sums
+from feedlens.operators.stats import ConvergenceError
 from feedlens.session import materialize
 
 START_QUANTILES = [0.0, 0.1, 0.3, 0.5, 0.7, 0.9, 1.0]
 START_WEIGHTS = (0.03, 0.5, 0.97)
 STEP_LENGTHS = (0, 0.5, 1, 2, 4, 8, 16, 32)
-FINALISTS = 16
-# A search goes on while this many more gains like its last would beat the best by TOLERANCE.
-PATIENCE = 20
-TOLERANCE = 1e-4
+# A search has converged when its best step adds less than this to the mean log-likelihood.
+TOLERANCE = 5e-6
 MAX_PASSES = 200
 EDGE = 1e-15
 
@@ -109,26 +108,31 @@ def _evaluator(cells: DataFrame, all_views: int) -> Callable[[Trials], DataFrame
     return evaluate
 
 
-def _advance(results: list[Row], earlier: dict[int, Row]) -> tuple[dict[int, Row], bool]:
-    """The best result of each surviving search of a group, best first, and whether to go on."""
+def _merit(row: Row) -> tuple:
+    return -row.log_likelihood, row.search, row.guess
+
+
+def _advance(results: list[Row], best: dict[int, Row]) -> list[tuple[int, Guess]]:
+    """Record each search's best result in ``best``; return the trials of those still improving."""
     leaders: dict[int, Row] = {}
-    for result in sorted(results, key=lambda row: (-row.log_likelihood, row.search, row.guess)):
+    for result in sorted(results, key=_merit):
         leaders.setdefault(result.search, result)
-    if not earlier:
-        return leaders, True
-    survivors = list(leaders.values())[: max(FINALISTS, len(leaders) // 2)]
-    prospect = max(
-        row.log_likelihood + PATIENCE * (row.log_likelihood - earlier[row.search].log_likelihood)
-        for row in survivors
-    )
-    goes_on = prospect > survivors[0].log_likelihood + TOLERANCE
-    return {row.search: row for row in survivors}, goes_on
+    trials = []
+    for search, row in leaders.items():
+        if search not in best:
+            trials.append((search, _extrapolate(row.improved, row.improved, 0)))
+        elif row.log_likelihood - best[search].log_likelihood > TOLERANCE:
+            steps = [_extrapolate(best[search].improved, row.improved, n) for n in STEP_LENGTHS]
+            trials += [(search, guess) for guess in steps]
+    best.update(leaders)
+    return trials
 
 
 def fit_ctr_mixture(units: DataFrame) -> DataFrame:
     """The most likely two-rate mixture of each ``exp_group``. The groups must be few.
 
     Units without views, or with more likes than views, do not fit the model and are left out.
+    Every search runs until it has converged, or ``ConvergenceError`` is raised.
     """
     usable = units.where((F.col("views") > 0) & (F.col("likes") <= F.col("views")))
     cells = usable.groupBy("exp_group", "likes", "views").agg(F.count("*").alias("users"))
@@ -142,19 +146,13 @@ def fit_ctr_mixture(units: DataFrame) -> DataFrame:
         if not trials:
             break
         results = evaluate(trials).collect()
-        for group in list(trials):
-            earlier = searches[group]
-            own = [row for row in results if row.exp_group == group]
-            searches[group], goes_on = _advance(own, earlier)
-            trials[group] = [
-                (number, _extrapolate(earlier.get(number, row).improved, row.improved, length))
-                for number, row in searches[group].items()
-                for length in (STEP_LENGTHS if earlier else [0])
-            ]
-            if not goes_on:
-                del trials[group]
-
-    winners = {group: [(0, next(iter(rows.values())).guess)] for group, rows in searches.items()}
+        own = {group: [row for row in results if row.exp_group == group] for group in trials}
+        following = {group: _advance(rows, searches[group]) for group, rows in own.items()}
+        trials = {group: guesses for group, guesses in following.items() if guesses}
+    if trials:
+        raise ConvergenceError(f"Groups {sorted(trials)} still improved after {MAX_PASSES} passes")
+
+    winners = {group: [(0, min(own.values(), key=_merit).guess)] for group, own in searches.items()}
     weight, rate_a, rate_b = (F.col("guess")[index] for index in range(3))
     return evaluate(winners).select(
         "exp_group",

@@ -23,6 +23,10 @@ SIDE_MEANS = ["mean_control", "mean_treatment"]
 ALPHA = 0.05
 
 
+class ConvergenceError(RuntimeError):
+    """An iterative fit was still moving when its passes ran out."""
+
+
 def on_side(side: str, value: Column | str) -> Column:
     """``value`` in the rows of one side, and null in the others."""
     return F.when(F.col("side") == side, F.col(value) if isinstance(value, str) else value)

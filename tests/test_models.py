@@ -7,9 +7,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from feedlens.operators import clusters, return_model
+from feedlens.operators import clusters, mixture, return_model
 from feedlens.operators.forecast import seasonal_forecast
 from feedlens.operators.mixture import fit_ctr_mixture
+from feedlens.operators.stats import ConvergenceError
 from feedlens.periods import Period
 from feedlens.plans import alerts, experiments, people
 from feedlens.plans.alerts_sql import BUCKETED_LOGS, on_every_bucket
@@ -99,7 +100,7 @@ def test_clusters_are_tight_and_settled(spark, request, tables, output):
     means = points.groupby(users.cluster).mean()
     distances = ((points.to_numpy()[:, None] - means.to_numpy()) ** 2).sum(2)
     assert means.index.tolist() == [0, 1, 2, 3]
-    assert (distances.argmin(1) == users.cluster).mean() >= 0.98
+    assert (distances.argmin(1) == users.cluster).all()
     assert distances[users.index, users.cluster].sum() <= 1.15 * least_spread(points.to_numpy())
     stored = spark.read.parquet(f"{output}/usage_clusters").toPandas().sort_values("cluster")
     assert np.allclose(stored.filter(like="mean_log"), means)
@@ -113,6 +114,14 @@ def test_few_distinct_points_get_a_cluster_each(spark, distinct):
     assert [row[-1] for row in labelled] == list(range(distinct))
 
 
+def test_fits_that_run_out_of_passes_raise(spark, awkward_dir, monkeypatch):
+    for module in (mixture, clusters):
+        monkeypatch.setattr(module, "MAX_PASSES", 1)
+    for fit in (experiments.ctr_mixture_fit, people.user_behavior_clusters):
+        with pytest.raises(ConvergenceError):
+            fit(spark, awkward_dir)
+
+
 def area_under_curve(scores, outcomes):
     positives = outcomes.sum()
     return (scores.rank()[outcomes].mean() - (positives + 1) / 2) / (len(scores) - positives)
