@@ -46,14 +46,15 @@ def histogram(
 
     Each group of ``by``, which must not be null, is a chart with edges of its own. The ``series``
     of a chart share them. Without ``bins``, their number is chosen from exact quartiles. A chart
-    whose values are all equal has a single bin.
+    whose values are all equal has a single bin. Charts must come from a fixed list, such as the
+    metrics or the compared pairs, because one row for each is broadcast.
     """
     keys = [*by, *series]
     counts = materialize(rows.where(F.col("value").isNotNull()).groupBy(*keys, "value").count())
     low, span, number = F.col("low"), F.col("span"), F.col("bins")
     position = F.least(F.floor(ratio((F.col("value") - low) * number, span)), number - 1)
     layout = [*keys, "low", "span", "bins"]
-    placed = counts.join(_layouts(counts, by, bins), list(by))
+    placed = counts.join(F.broadcast(_layouts(counts, by, bins)), list(by))
     placed = placed.select(*layout, position.alias("bin"), "count")
     if keep_empty:
         every_bin = F.explode(F.sequence(F.lit(0), number - 1)).alias("bin")

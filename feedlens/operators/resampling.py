@@ -10,11 +10,11 @@ The task functions are closures over NumPy and pandas alone: executors need not
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.numbers import ratio
@@ -28,6 +28,7 @@ SUBSAMPLES = 10_000
 BOOTSTRAP_REPLICATES = 2_000
 VALUES_PER_BLOCK = 100_000
 DRAWS_PER_CHUNK = 250_000
+BOOTSTRAP_BLOCKS = 4
 
 
 def _random_bits(seed: int, *columns: str) -> Column:
@@ -39,6 +40,11 @@ def _schema(rows: DataFrame, keys: Sequence[str], results: str) -> str:
     return ", ".join([*(f"`{key}` {types[key]}" for key in keys), results])
 
 
+def _spread(work: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Groups of few bytes but much work. A fixed number of tasks keeps Spark from merging them."""
+    return work.repartition(work.sparkSession.sparkContext.defaultParallelism, *keys).groupBy(*keys)
+
+
 def sample_users(
     units: DataFrame, by: Sequence[str], size: int = SAMPLE_SIZE, seed: int = SEED
 ) -> DataFrame:
@@ -63,15 +69,22 @@ def sample_sizes(rows: DataFrame, tests: DataFrame, limit: int = SAMPLE_SIZE) ->
 def _block_sampler(carried: list[str]) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """A task function: the partial moments of one block of values for one chunk of replicates."""
 
+    def distinct_draws(random: np.random.Generator, population: int, shape: tuple) -> np.ndarray:
+        """Rows without repeats. Redrawing a repeat favours no number, so all sets are as likely."""
+        drawn, rows = random.integers(population, size=shape), np.arange(shape[0])
+        while len(rows):
+            drawn[rows] = np.sort(drawn[rows], axis=1)
+            row, column = np.nonzero(np.diff(drawn[rows], axis=1) == 0)
+            drawn[rows[row], column] = random.integers(population, size=len(row))
+            rows = rows[np.unique(row)]
+        return drawn
+
     def draw(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("value")
         task = block.head(1).to_dict("records")[0]
         random = np.random.default_rng(task["stream"] % 2**64)
         numbers = range(task["first"], task["last"] + 1)
-        population, size = task["users_total"], task["sample_size"]
-        drawn = np.stack(
-            [random.choice(population, size, replace=False, shuffle=False) for _ in numbers]
-        )
+        drawn = distinct_draws(random, task["users_total"], (len(numbers), task["sample_size"]))
         starts = block["users_before"].to_numpy()
         elsewhere = (drawn < starts[0]) | (drawn >= starts[0] + block["users"].sum())
         level = np.searchsorted(starts, drawn, side="right") - 1
@@ -100,6 +113,8 @@ def subsample_tests(
     """Welch's test on ``replicates`` independent draws without replacement from both sides.
 
     ``sizes`` comes from ``sample_sizes``; a test whose sample would be under two gives no rows.
+    It is broadcast, so the tests must come from a fixed list.
+
     Users are numbered in order of value and the values are cut into blocks. For a chunk of
     replicates, every block draws the same user numbers and sums up those that are its own.
     """
@@ -110,23 +125,19 @@ def subsample_tests(
         .agg(F.count("*").alias("users"), F.lit(1).alias("levels"))
     )
     per_chunk = F.ceil(F.lit(DRAWS_PER_CHUNK) / F.col("sample_size")).cast("int")
-    chunks = (
-        sizes.where(F.col("sample_size") >= 2)
-        .withColumn("first", F.explode(F.sequence(F.lit(1), F.lit(replicates), per_chunk)))
-        .withColumn("last", F.least(F.col("first") + per_chunk - 1, F.lit(replicates)))
-    )
+    feasible = sizes.where(F.col("sample_size") >= 2).select(*by, "sample_size")
     work = (
         running_totals(counts, arm, "value", ["users", "levels"])
-        .join(chunks.select(*by, "sample_size", "first", "last"), list(by))
+        .join(F.broadcast(feasible), list(by))
+        .withColumn("first", F.explode(F.sequence(F.lit(1), F.lit(replicates), per_chunk)))
+        .withColumn("last", F.least(F.col("first") + per_chunk - 1, F.lit(replicates)))
         .withColumn("block", F.floor(F.col("levels_before") / VALUES_PER_BLOCK))
         .withColumn("stream", _random_bits(seed, *arm, "first"))
     )
-    # Few bytes but much work: a fixed number of tasks keeps Spark from merging them into one.
     task_key, carried = [*arm, "block", "first"], [*arm, "sample_size"]
-    tasks = work.repartition(rows.sparkSession.sparkContext.defaultParallelism, *task_key)
     results = "replicate int, n bigint, mean double, squares double, low double, high double"
     schema = _schema(work, carried, results)
-    parts = tasks.groupBy(*task_key).applyInPandas(_block_sampler(carried), schema)
+    parts = _spread(work, task_key).applyInPandas(_block_sampler(carried), schema)
     return stats.with_welch(stats.pooled_side_moments(parts, [*by, "replicate", "sample_size"]))
 
 
@@ -137,21 +148,25 @@ def _bootstrap(units: DataFrame, by: Sequence[str], replicates: int, seed: int)
     likes and views need a single draw.
     """
     arm = [*by, "side"]
-    alike = units.groupBy(*arm, "likes", "views").agg(
-        F.count("*").alias("users"), _random_bits(seed, *arm, "likes", "views").alias("stream")
+    alike = (
+        units.groupBy(*arm, "likes", "views")
+        .agg(F.count("*").alias("users"))
+        .withColumn("block", F.pmod(F.xxhash64("likes", "views"), F.lit(BOOTSTRAP_BLOCKS)))
+        .withColumn("stream", _random_bits(seed, *arm, "block"))
     )
+    per_matrix = max(1, DRAWS_PER_CHUNK // replicates)
 
-    def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for key, kinds in batch.groupby(arm, dropna=False):
-                likes, views = np.zeros((2, replicates + 1), dtype=np.int64)
-                for kind in kinds.itertuples():
-                    random = np.random.default_rng(kind.stream % 2**64)
-                    weights = np.append(kind.users, random.poisson(kind.users, replicates))
-                    likes += kind.likes * weights
-                    views += kind.views * weights
-                totals = {"replicate": range(replicates + 1), "likes": likes, "views": views}
-                yield pd.DataFrame({**dict(zip(arm, key)), **totals})
+    def weigh(block: pd.DataFrame) -> pd.DataFrame:
+        task = block.head(1).to_dict("records")[0]
+        random = np.random.default_rng(task["stream"] % 2**64)
+        kinds = block.sort_values(["likes", "views"])[["users", "likes", "views"]].to_numpy()
+        totals = np.zeros((replicates + 1, 2), np.int64)
+        for first in range(0, len(kinds), per_matrix):
+            users, figures = np.hsplit(kinds[first : first + per_matrix], [1])
+            weights = np.hstack([users, random.poisson(users, (len(users), replicates))])
+            totals += weights.T @ figures
+        sums = {"replicate": range(replicates + 1), "likes": totals[:, 0], "views": totals[:, 1]}
+        return pd.DataFrame({**{key: task[key] for key in arm}, **sums})
 
     def total(name: str, side: str) -> Column:
         return F.sum(stats.on_side(side, name))
@@ -162,7 +177,8 @@ def _bootstrap(units: DataFrame, by: Sequence[str], replicates: int, seed: int)
         for side in stats.SIDES
     ]
     return (
-        alike.mapInPandas(weigh, _schema(alike, arm, results))
+        _spread(alike, [*arm, "block"])
+        .applyInPandas(weigh, _schema(alike, arm, results))
         .groupBy(*by, "replicate")
         .agg(*rates)
         .withColumn("difference", F.col("ctr_treatment") - F.col("ctr_control"))
