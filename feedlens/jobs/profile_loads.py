@@ -1,58 +1,72 @@
-"""Keep the user table as one snapshot per day of arrival.
+"""Keep the user table as a base and, for each later day of arrival, the users that it changed.
 
-A merge reads the last complete snapshot before its day and writes a new one. It never changes
-what it reads, so a merge that is repeated, or was cut short, counts nothing twice.
+More rows can still come on the newest day of arrival. So its load is never marked as finished, and
+the next run writes it anew. Finished loads are neither read from the logs nor written again.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.operators import profiles
-from feedlens.periods import DAY
-from feedlens.session import materialize
 from feedlens.sources import files
 from feedlens.sources.tables import partitions_in, replace_table
 
+FOLD_AFTER = 14
 
-def _snapshot_path(output: str, day: date) -> str:
-    return f"{output}/user_profiles/arrived_by={day}"
 
+@dataclass(frozen=True)
+class _Loads:
+    """Folders that are named by the last day of arrival that they cover."""
 
-def _last_complete(spark: SparkSession, output: str, before: date) -> date | None:
-    names = files.partition_values(spark, f"{output}/user_profiles", "arrived_by")
-    for day in sorted(map(date.fromisoformat, names), reverse=True):
-        if day < before and files.is_complete(spark, _snapshot_path(output, day)):
-            return day
-    return None
+    spark: SparkSession
+    path: str
 
+    def folder(self, day: date) -> str:
+        return f"{self.path}/through={day}"
 
-def merge_arrivals(events: DataFrame, output: str, day: date) -> DataFrame:
-    """Bring the user table up to the end of ``day`` and return it.
+    def finished(self, after: date = date.min) -> list[date]:
+        days = map(date.fromisoformat, files.partition_values(self.spark, self.path, "through"))
+        later = (day for day in days if day > after)
+        return sorted(day for day in later if files.is_complete(self.spark, self.folder(day)))
 
-    Only rows that arrived since the previous snapshot are read. The first load reads them all.
-    """
-    spark = events.sparkSession
-    arrived = F.col("loaded_at").cast("date")
-    base = _last_complete(spark, output, before=day)
-    arrivals = events.where(arrived <= day)
-    partial = profiles.profile_updates(arrivals.where(arrived > base) if base else arrivals)
-    if base:
-        known = spark.read.schema(partial.schema).parquet(_snapshot_path(output, base))
-        partial = partial.unionByName(known)
-    merged = replace_table(profiles.merge_profiles(partial), _snapshot_path(output, day))
-    files.mark_complete(spark, _snapshot_path(output, day))
-    return profiles.current_values(merged)
+    def write(self, partial: DataFrame, day: date, *, finished: bool) -> str:
+        replace_table(profiles.merge_profiles(partial), self.folder(day))
+        if finished:
+            files.mark_complete(self.spark, self.folder(day))
+        return self.folder(day)
 
 
 def catch_up(events: DataFrame, output: str, since: date) -> DataFrame:
-    """Load what arrived before ``since``, then merge each later day of arrival in turn."""
-    users = merge_arrivals(events, output, since - DAY)
-    arrived = F.col("loaded_at").cast("date")
-    recent = materialize(events.where(arrived >= since))
-    for day in partitions_in(recent.select(arrived.alias("day")), "day"):
-        users = merge_arrivals(recent, output, day)
-    return users
+    """Merge all that has arrived since the last finished load, and return the user table.
+
+    What arrived before ``since`` is loaded together, and every later day on its own.
+    """
+    spark, arrived = events.sparkSession, F.col("loaded_at").cast("date")
+    bases, changes = (_Loads(spark, f"{output}/user_profiles/{to}") for to in ("base", "changes"))
+    nobody = profiles.merge_profiles(profiles.profile_updates(events.limit(0)))
+
+    def read(folders: list[str]) -> DataFrame:
+        return spark.read.schema(nobody.schema).parquet(*folders) if folders else nobody
+
+    def later_than(day: date | None) -> DataFrame:
+        return events.where(arrived > day) if day else events
+
+    base = bases.finished()[-1:]
+    merged = changes.finished(*base)
+    folders = [*map(bases.folder, base), *map(changes.folder, merged)]
+    covered = max(base + merged, default=None)
+    if len(merged) >= FOLD_AFTER:
+        folders = [bases.write(read(folders), covered, finished=True)]
+
+    days = partitions_in(later_than(covered).select(arrived.alias("day")), "day")
+    early = sum(day < since for day in days[:-1])
+    for day in days[max(early - 1, 0) :]:
+        updates = profiles.profile_updates(later_than(covered).where(arrived <= day))
+        folders.append(changes.write(updates, day, finished=day != days[-1]))
+        covered = day
+    return profiles.current_values(profiles.merge_profiles(read(folders)))
