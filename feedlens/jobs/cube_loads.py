@@ -17,6 +17,7 @@ from feedlens.operators import cube
 from feedlens.operators.events import during, on_days
 from feedlens.periods import DAY, Period
 from feedlens.sources import files
+from feedlens.sources.arrivals import days_with_arrivals
 from feedlens.sources.tables import DailyTable, IntegrityError, partitions_in, replace_table
 from feedlens.sources.tsv import write_tsv
 
@@ -113,11 +114,11 @@ def load_as_first_seen(
 def restate(
     events: DataFrame, output: str, period: Period, delay: timedelta = LOAD_DELAY
 ) -> DataFrame:
-    """Rewrite the days of ``period`` that got rows after their load; return what changed."""
-    table = cube_table(events.sparkSession, output)
-    days = partitions_in(during(events, period).where(_missed_its_load(delay)), "date")
-    compared = cube.with_status(cube.dimension_cube(on_days(events, days)), table.read(days))
-    restated = replace_table(compared, f"{output}/cube_restatement")
-    # Late rows only add to a day, so no day can have become empty.
-    table.overwrite(restated)
+    """Rewrite the days of ``period`` that got late rows since the last run; return what changed."""
+    table, late = cube_table(events.sparkSession, output), events.where(_missed_its_load(delay))
+    with days_with_arrivals(late, period, f"{output}/marks/cube_restatement") as days:
+        compared = cube.with_status(cube.dimension_cube(on_days(events, days)), table.read(days))
+        restated = replace_table(compared, f"{output}/cube_restatement")
+        # Late rows only add to a day, so no day can have become empty.
+        table.overwrite(restated)
     return restated.where(F.isnotnull("status"))

@@ -6,11 +6,12 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedlens.jobs.sketch_loads import update_sketches
 from feedlens.operators import audience, kpis, sketches
 from feedlens.operators.events import during
 from feedlens.periods import DAY, Period, QuarterHours
 from feedlens.plans.defaults import COMPLETE_DAYS, NOW, RUN_DATE
-from feedlens.plans.locations import read_events, refresh
+from feedlens.plans.locations import output_folder, read_events, refresh
 from feedlens.sources.inputs import read_feed, read_logs
 
 
@@ -73,8 +74,8 @@ def approx_active_users(
     spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, output: str | None = None
 ) -> DataFrame:
     """Store a sketch of each day's audience, and estimate DAU, WAU and MAU from the sketches."""
-    events = during(read_events(spark, data_dir), Period.before(run_date))
-    summaries = refresh(sketches.daily_summaries(events), output, "audience_sketches")
+    events, output = read_events(spark, data_dir), output_folder(spark, output)
+    summaries = update_sketches(events, output, Period.before(run_date))
     return sketches.trailing_audiences(summaries)
 
 

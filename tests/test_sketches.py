@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pandas as pd
 import pytest
 
+from feedlens.jobs.sketch_loads import update_sketches
 from feedlens.operators import sketches
+from feedlens.periods import Period
 from feedlens.plans import dashboards, dashboards_sql, experiments
 from feedlens.plans.experiments_sql import UNIT_VALUES
-from tests.support import assert_same, duck, tuples
+from tests.support import assert_same, day, duck, events_of, tuples, view
 
 
 @pytest.fixture(params=["large_dir", "awkward_dir"])
@@ -22,6 +26,19 @@ def test_audiences_below_the_sketch_size_are_exact(spark, data_dir):
     assert_same(dashboards.approx_audience_overlap(spark, data_dir), duck(data_dir, overlap))
 
 
+def test_only_new_days_and_days_with_late_rows_are_sketched(spark, output):
+    def rewritten(run_date):
+        before = set(Path(output).glob("daily_sketches/*/*.parquet"))
+        update_sketches(events_of(spark, feed), output, Period.before(day(run_date)))
+        after = set(Path(output).glob("daily_sketches/*/*.parquet"))
+        return sorted(path.parent.name[-2:] for path in after - before)
+
+    feed = [view(1, f"2023-10-0{date}") for date in (1, 2, 3)]
+    assert [rewritten("2023-10-03"), rewritten("2023-10-03")] == [["01", "02"], []]
+    feed.append(view(2, "2023-10-01", loaded_at="2023-10-04"))
+    assert rewritten("2023-10-04") == ["01", "03"]
+
+
 def test_large_audiences_are_close_bounded_and_blind_to_repeats(spark):
     def users(service, first, end, day):
         columns = ["id AS user_id", f"'{service}' AS service", f"DATE '{day}' AS date"]
