@@ -6,6 +6,7 @@ Experiments may overlap and share groups; an event counts in each one that it ma
 from __future__ import annotations
 
 from datetime import date
+from statistics import NormalDist
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -86,6 +87,39 @@ def rank_tests(unit_rows: DataFrame, registry: DataFrame) -> DataFrame:
     return _for_every_metric(stats.mann_whitney(unit_values(unit_rows), TEST), registry)
 
 
+def power_plan(
+    feed: DataFrame, registry: DataFrame, run_date: date, days: int, change: float, power: float
+) -> DataFrame:
+    """Size every experiment from its groups' last ``days`` complete days before it starts.
+
+    ``detectable_change`` is the smallest difference of means that a two-sided test of that length
+    finds with probability ``power``. ``users_needed`` is the size of a side that finds a relative
+    ``change`` as often.
+    """
+    quantile = NormalDist().inv_cdf
+    z = round(quantile(1 - stats.ALPHA / 2) + quantile(power), 6)
+    starts = F.least("start_date", F.lit(run_date))
+    baselines = registry.withColumns(
+        {"start_date": F.date_sub(starts, days), "end_date": F.date_sub(starts, 1)}
+    )
+    sizes = [F.count(stats.on_side(side, "value")).alias(f"n_{side}") for side in stats.SIDES]
+    moments = (
+        unit_values(units(feed, baselines))
+        .groupBy(*TEST)
+        .agg(*sizes, F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd"))
+    )
+    reach = z * F.col("sd")
+    error = F.sqrt(sum(ratio(F.lit(1), size) for size in stats.SIDE_SIZES))
+    planned = _for_every_metric(moments, registry).join(baselines, "experiment_id")
+    return planned.select(
+        *TEST,
+        F.col("start_date").alias("baseline_start"),
+        *(*stats.SIDE_SIZES, "mean", "sd"),
+        (reach * error).alias("detectable_change"),
+        (2 * ratio(reach, change * F.col("mean")) ** 2).alias("users_needed"),
+    )
+
+
 def linearized_tests(unit_rows: DataFrame, registry: DataFrame) -> DataFrame:
     """Welch's test of unrounded linearized likes, which is a test of pooled CTR on users.
 

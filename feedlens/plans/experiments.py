@@ -215,6 +215,19 @@ def experiment_arm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.arm_summary(registry.units(feed, registered), registered)
 
 
+def experiment_power_plan(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date = defaults.RUN_DATE,
+    days: int = 7,
+    change: float = 0.05,
+    power: float = 0.8,
+) -> DataFrame:
+    """From the week before each experiment: the least change it can find, and the users needed."""
+    return registry.power_plan(*_feed_and_registry(spark, data_dir), run_date, days, change, power)
+
+
 def split_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each registered experiment's sides are equally large, and who crossed over."""
     return registry.split_balance(*_feed_and_registry(spark, data_dir))

@@ -200,3 +200,27 @@ EXPERIMENT_DAILY_PROGRESS = f"""
         WHERE time::DATE <= date GROUP BY ALL)
     SELECT experiment_id, date, {_WELCH_REPORT}
     FROM {welch("rates", "looks", "experiment_id, date")}"""
+
+EXPERIMENT_POWER_PLAN = f"""
+    WITH planned AS (
+        SELECT *, least(start_date, DATE '2023-10-20') - 7 AS baseline_start FROM experiments
+    ), units AS (
+        SELECT experiment_id, side, {CTR} AS ctr, {LIKES} AS likes, {VIEWS} AS views
+        FROM planned, (VALUES ('control'), ('treatment')) sides(side), feed_actions
+        WHERE exp_group = if(side = 'control', control_group, treatment_group)
+            AND time::DATE BETWEEN baseline_start AND baseline_start + 6
+        GROUP BY experiment_id, side, user_id
+    ), measured AS (
+        SELECT experiment_id, metric, baseline_start, side,
+            CASE metric WHEN 'ctr' THEN ctr WHEN 'likes' THEN likes ELSE views END AS value
+        FROM (SELECT *, unnest(['ctr', 'likes', 'views']) AS metric FROM planned)
+            LEFT JOIN units USING (experiment_id)
+    )
+    SELECT experiment_id, metric, baseline_start,
+        count(value) FILTER (side = 'control') AS n_control,
+        count(value) FILTER (side = 'treatment') AS n_treatment,
+        avg(value) AS mean, stddev_samp(value) AS sd,
+        2.801585 * sd * sqrt(1 / nullif(n_control, 0) + 1 / nullif(n_treatment, 0))
+            AS detectable_change,
+        2 * pow(2.801585 * sd / nullif(0.05 * mean, 0), 2) AS users_needed
+    FROM measured GROUP BY experiment_id, metric, baseline_start"""

@@ -1,16 +1,16 @@
-"""Models of the users: their circles, their types and their chance of returning."""
+"""Models of the users: their sessions, circles and types, and their chance of returning."""
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.jobs import studies
-from feedlens.operators import circles
+from feedlens.operators import circles, sessions
 from feedlens.operators.clusters import CLUSTERS
 from feedlens.periods import Period
-from feedlens.plans.locations import output_folder, read_events
+from feedlens.plans.locations import output_folder, read_events, refresh
 from feedlens.sources.inputs import read_feed, read_messages
 
 # The day in between holds the last training users' outcome, so no scored user's day is used.
@@ -18,6 +18,17 @@ TRAINING_STARTS = Period(date(2023, 9, 20), date(2023, 10, 10))
 SCORING_STARTS = Period(date(2023, 10, 12), date(2023, 10, 18))
 
 
+def user_sessions(
+    spark: SparkSession, data_dir: str, *, pause_minutes: int = 30, output: str | None = None
+) -> DataFrame:
+    """Store every user's sessions, and how often and how long paid and organic users come."""
+    output = output_folder(spark, output)
+    cut = sessions.sessions(read_events(spark, data_dir), timedelta(minutes=pause_minutes))
+    table = refresh(cut, output, "sessions")
+    refresh(sessions.by_source(table), output, "sessions_by_source")
+    return table
+
+
 def messenger_circles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Circles linked by two-way messaging, within which experiment groups can affect each other."""
     return circles.messenger_circles(read_messages(spark, data_dir))
