@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from contextlib import AbstractContextManager
 from datetime import datetime
 from functools import partial, reduce
@@ -27,6 +26,9 @@ from feedlens.sources import files
 from feedlens.sources.schemas import EVENT_LINES, SCHEMAS
 from feedlens.sources.tables import IntegrityError, Journal, partitions_in, replace_table
 
+# The quarantine has one folder per 2**24 line ids, since a bad line may have no date.
+ID_BLOCK_BITS = 24
+
 _union = partial(DataFrame.unionByName, allowMissingColumns=True)
 
 
@@ -41,8 +43,24 @@ def _parsed(lines: DataFrame) -> AbstractContextManager[DataFrame]:
     )
 
 
-def _add_new_lines(table: Journal, lines: DataFrame) -> None:
-    table.append_missing(lines, ["line_id"])
+def _quarantined(parsed: DataFrame) -> DataFrame:
+    return rejected(parsed).withColumn("id_block", F.shiftright("line_id", ID_BLOCK_BITS))
+
+
+def _add_new_lines(table: Journal, lines: DataFrame, load_id: int | None = None) -> DataFrame:
+    """Add the lines that a table lacks, and return the stored ids among which they must be.
+
+    Only the partitions and the range of ids that the lines touch are read.
+    """
+    extent = lines.agg(F.collect_set(table.key), F.min("line_id"), F.max("line_id"))
+    keys, first, last = extent.first()
+
+    def nearby(without: int | None = None) -> DataFrame:
+        in_range = F.col("line_id").between(first, last)
+        return table.read(keys, without).where(in_range).select("line_id")
+
+    table.append(lines.join(nearby(without=load_id), "line_id", "left_anti"), load_id)
+    return nearby()
 
 
 class LineStore:
@@ -54,15 +72,16 @@ class LineStore:
             service: Journal(spark, f"{output}/{service}_events", origin | fields, "event_date")
             for service, fields in FIELDS.items()
         }
-        rejects = {**SCHEMAS[EVENT_LINES], "reason": "string"}
-        self.quarantine = Journal(spark, f"{output}/quarantine", rejects, "reason")
+        rejects = {**SCHEMAS[EVENT_LINES], "reason": "string", "id_block": "bigint"}
+        self.quarantine = Journal(spark, f"{output}/quarantine", rejects, "id_block")
 
-    def route(self, lines: DataFrame, write: Callable[[Journal, DataFrame], None]) -> None:
-        """Parse ``lines`` once, and ``write`` to each table the lines that belong in it."""
+    def add(self, lines: DataFrame, load_id: int | None = None) -> DataFrame:
+        """Parse ``lines`` once and store the new ones; return the stored ids around theirs."""
         with _parsed(lines) as parsed:
             shares = [(table, accepted(parsed, service)) for service, table in self.typed.items()]
-            shares.append((self.quarantine, rejected(parsed)))
-            side_by_side(lines.sparkSession, [partial(write, *share) for share in shares])
+            shares.append((self.quarantine, _quarantined(parsed)))
+            writes = [partial(_add_new_lines, *share, load_id) for share in shares]
+            return reduce(_union, side_by_side(lines.sparkSession, writes))
 
     def events(self) -> DataFrame:
         """The valid lines of both services. Fields that a service lacks are null."""
@@ -79,8 +98,7 @@ class LineStore:
 def ingest_lines(lines: DataFrame, output: str) -> LineStore:
     """Store each line that is not stored yet, then check that every line is there exactly once."""
     store = LineStore(lines.sparkSession, output)
-    store.route(lines, _add_new_lines)
-    received, stored = lines.count(), store.lines().join(lines, "line_id", "left_semi").count()
+    received, stored = lines.count(), store.add(lines).join(lines, "line_id", "left_semi").count()
     if stored != received:
         raise IntegrityError(f"{received} lines were received but {stored} are stored")
     return store
@@ -89,7 +107,8 @@ def ingest_lines(lines: DataFrame, output: str) -> LineStore:
 def quarantine_lines(lines: DataFrame, output: str) -> DataFrame:
     """Set the invalid lines aside, count them by file and reason, and return the quarantine."""
     table = LineStore(lines.sparkSession, output).quarantine
-    _add_new_lines(table, rejected(parse_lines(lines)))
+    with cached(_quarantined(parse_lines(lines))) as invalid:
+        _add_new_lines(table, invalid)
     stored = table.read()
     counts = stored.groupBy("file_name", "reason").agg(F.count("*").alias("lines"))
     replace_table(counts, f"{output}/quarantine_counts")
@@ -104,13 +123,13 @@ def log_copy(spark: SparkSession, output: str, service: str) -> Journal:
 
 
 def copy_log(log: DataFrame, output: str, service: str, *, refresh: bool = False) -> None:
-    """Store a log as the first load of its copy. Only ``refresh`` replaces a complete one."""
+    """Make a copy of a log, row for row. Only ``refresh`` replaces a complete one."""
     spark = log.sparkSession
     table = log_copy(spark, output, service)
     if table.has_foreign_files():
         raise FileExistsError(f"{table.path} holds a log that is not a copy; choose another output")
     if refresh or not files.is_complete(spark, table.path):
-        table.append(_with_event_date(log), load_id=0)
+        table.replace(_with_event_date(log))
         files.mark_complete(spark, table.path)
 
 
@@ -127,23 +146,28 @@ def rows_per_day(spark: SparkSession, output: str, name: str) -> DataFrame:
     return reduce(_union, logs).groupBy("service", "event_date").agg(F.count("*").alias(name))
 
 
+def merged_logs(output: str) -> str:
+    """Where the logs with re-sent events are kept, apart from any plain copy of the logs."""
+    return f"{output}/merged"
+
+
 def merge_lines(lines: DataFrame, output: str, now: datetime) -> DataFrame:
-    """Insert the events that the copied logs lack, as loaded ``now``; report the rows per day.
+    """Insert the events that the merged logs lack, as loaded ``now``; report the rows per day.
 
     Only the days that the lines mention are compared.
     """
-    spark = lines.sparkSession
+    spark, logs = lines.sparkSession, merged_logs(output)
 
     def insert(parsed: DataFrame, service: str) -> None:
-        events, table = accepted(parsed, service), log_copy(spark, output, service)
+        events, table = accepted(parsed, service), log_copy(spark, logs, service)
         missing = events_not_in(table.read(partitions_in(events, "event_date")), events, service)
         table.append(_with_event_date(missing).withColumn("loaded_at", moment(now)))
 
-    before = materialize(rows_per_day(spark, output, "rows_before"))
+    before = materialize(rows_per_day(spark, logs, "rows_before"))
     with _parsed(lines) as parsed:
-        _add_new_lines(LineStore(spark, output).quarantine, rejected(parsed))
+        _add_new_lines(LineStore(spark, output).quarantine, _quarantined(parsed))
         side_by_side(spark, [partial(insert, parsed, service) for service in SERVICES])
-    after = materialize(rows_per_day(spark, output, "rows_after"))
+    after = materialize(rows_per_day(spark, logs, "rows_after"))
     days = after.join(before, ["service", "event_date"], "left").fillna(0, ["rows_before"])
     inserted = (F.col("rows_after") - F.col("rows_before")).alias("rows_inserted")
     return days.select("service", "event_date", "rows_before", inserted, "rows_after")

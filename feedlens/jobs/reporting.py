@@ -1,60 +1,63 @@
 """The morning reports and the quarter-hourly check.
 
-Each stores its chart data first and then puts its text in the outbox, so a message that has been
-published always has its charts.
+Each puts its text into the outbox together with its chart data. A retry changes neither.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.functions.clock import moment
 from feedlens.functions.measures import CTR_DIGITS, ctr
 from feedlens.operators import anomalies, kpis, reports
 from feedlens.operators.events import by_metric, during, on_days
 from feedlens.operators.spines import complete, day_spine
-from feedlens.periods import Period, QuarterHours
+from feedlens.periods import DAY, Period, QuarterHours
 from feedlens.session import materialize
 from feedlens.sources.outbox import Outbox
-from feedlens.sources.tables import partitions_in, replace_table
+from feedlens.sources.tables import partitions_in
 
 FEED_REPORT, APP_REPORT, ALERT = "feed_report", "app_report", "alert"
 CHART_DAYS = 7
 FEED_FIGURES = ["dau", "views", "likes"]
 
 
-def publish_feed_report(feed: DataFrame, output: str, run_date: date) -> DataFrame:
-    """Publish yesterday's feed figures and the week's trend; return both as sections."""
+def _publish_feed_reports(
+    feed: DataFrame, output: str, days: Collection[date]
+) -> tuple[DataFrame, DataFrame]:
+    """Publish the reports on ``days``; return their messages and the trend that they chart."""
     spark = feed.sparkSession
-    week = Period.before(run_date, CHART_DAYS)
-    daily = complete(kpis.feed_daily(during(feed, week)), day_spine(spark, week), FEED_FIGURES)
-    daily = materialize(daily)
+    charted = {day - back * DAY for day in days for back in range(CHART_DAYS)}
+    spine = day_spine(spark, Period(min(charted), max(charted)))
+    daily = materialize(complete(kpis.feed_daily(on_days(feed, charted)), spine, FEED_FIGURES))
     trend = daily.where(F.col("dau") > 0).withColumn("ctr", ctr(CTR_DIGITS))
-    headline = reports.feed_messages(daily.where(F.col("date") == week.last))
+    headlines = reports.feed_messages(on_days(daily, days))
+    charts = reports.feed_charts(by_metric(trend, ["date"], [*FEED_FIGURES, "ctr"]), CHART_DAYS)
+    Outbox(spark, output).publish(FEED_REPORT, headlines, charts.where(F.col("period").isin(*days)))
+    return headlines, trend
 
-    chart = by_metric(trend, ["date"], [*FEED_FIGURES, "ctr"])
-    replace_table(chart, f"{output}/feed_report_charts/run_date={run_date}")
-    Outbox(spark, output).publish(FEED_REPORT, headline)
 
+def publish_feed_report(feed: DataFrame, output: str, run_date: date) -> DataFrame:
+    """Publish yesterday's feed figures and the week's trend; return both as sections."""
+    headline, trend = _publish_feed_reports(feed, output, [run_date - DAY])
     sections = headline.select(F.lit("headline").alias("section"), *trend.columns, "message")
     return sections.union(trend.select(F.lit("trend"), "*", F.lit(None)))
 
 
 def catch_up_feed_reports(feed: DataFrame, output: str, period: Period) -> DataFrame:
     """Publish the feed report of each day of ``period`` that has none; return all of them."""
-    spark = feed.sparkSession
-    outbox = Outbox(spark, output)
+    outbox = Outbox(feed.sparkSession, output)
 
     def published() -> DataFrame:
         return during(outbox.read(FEED_REPORT).withColumn("date", F.to_date("period")), period)
 
     missing = set(period.days) - set(partitions_in(published(), "date"))
     if missing:
-        spine = on_days(day_spine(spark, period), missing)
-        daily = complete(kpis.feed_daily(on_days(feed, missing)), spine, FEED_FIGURES)
-        outbox.publish(FEED_REPORT, reports.feed_messages(daily))
+        _publish_feed_reports(feed, output, missing)
     return published()
 
 
@@ -68,12 +71,32 @@ def publish_app_report(
     recent = materialize(kpis.newest(kpis.day_over_day(series), CHART_DAYS))
     changes = kpis.newest(recent.where(~F.col("metric").isin(kpis.DAU_BY_SOURCE)), 1)
 
-    chart = recent.select("service", "date", "metric", "value")
-    replace_table(chart, f"{output}/app_report_charts/run_date={run_date}")
-    Outbox(feed.sparkSession, output).publish(APP_REPORT, reports.app_message(changes, period.last))
+    chart = recent.where(F.col("metric") != "dau").withColumnRenamed("date", "ts")
+    message = reports.app_message(changes, period.last)
+    outbox = Outbox(feed.sparkSession, output)
+    outbox.publish(APP_REPORT, message, reports.of_app_report(chart, period.last))
     return changes
 
 
+def publish_morning_reports(
+    feed: DataFrame, messages: DataFrame, output: str, now: datetime
+) -> None:
+    """Publish both reports from the rows that had arrived before ``now``."""
+    feed, messages = (log.where(F.col("loaded_at") < moment(now)) for log in (feed, messages))
+    publish_feed_report(feed, output, now.date())
+    publish_app_report(feed, messages, output, now.date())
+
+
+def report_points(delivered: DataFrame) -> DataFrame:
+    """One row per delivered report and point of its chart."""
+    return (
+        delivered.where(F.col("kind") != ALERT)
+        .select(F.col("kind").alias("report"), F.inline("points"), "message")
+        .withColumn("date", F.col("ts").cast("date"))
+        .select("report", "service", "date", "month", "metric", "value", "message")
+    )
+
+
 def check_metrics(
     events: DataFrame,
     output: str,
@@ -90,8 +113,7 @@ def check_metrics(
     verdicts = materialize(kpis.newest(judged, 1, "ts").select(*anomalies.VERDICT, "alert"))
     alerts = verdicts.where("alert")
 
-    alerting = series.join(alerts, anomalies.SERIES, "left_semi")
-    chart = anomalies.chart_bands(alerting, factor, window)
-    replace_table(chart, f"{output}/alert_charts/check={buckets.end:%Y%m%dT%H%M}")
-    Outbox(events.sparkSession, output).publish(ALERT, reports.alert_messages(alerts))
+    bands = anomalies.chart_bands(series, factor, window)
+    charts = reports.alert_charts(alerts, bands, buckets.end - buckets.start)
+    Outbox(events.sparkSession, output).publish(ALERT, reports.alert_messages(alerts), charts)
     return verdicts

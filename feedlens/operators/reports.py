@@ -1,13 +1,13 @@
-"""The wording of reports and alerts. Each function returns rows that the outbox accepts."""
+"""The wording and the chart data of reports and alerts, as rows that the outbox accepts."""
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.clock import time_of_day
+from feedlens.functions.clock import interval, time_of_day
 from feedlens.functions.measures import FEED, MESSENGER, SERVICES, ctr
 from feedlens.functions.text import (
     MISSING,
@@ -17,6 +17,7 @@ from feedlens.functions.text import (
     percent_text,
 )
 from feedlens.operators.kpis import FEED_METRICS, MESSENGER_METRICS
+from feedlens.periods import QUARTER_HOUR
 
 HEADLINE_CTR_DIGITS = 2
 
@@ -77,20 +78,42 @@ def app_message(changes: DataFrame, day: date) -> DataFrame:
     for service, metrics in ((FEED, FEED_METRICS), (MESSENGER, MESSENGER_METRICS)):
         for metric in metrics:
             fields[metric] = percent_text(pick(service, metric, "change_pct"), 2, signed=True)
-    return changes.agg(*message_columns(APP_REPORT, fields)).withColumns(
-        {"period": F.lit(day), "subject": F.lit("app")}
+    return of_app_report(changes.agg(*message_columns(APP_REPORT, fields)), day)
+
+
+def of_app_report(rows: DataFrame, day: date) -> DataFrame:
+    """Give rows the period and subject of the app report on ``day``."""
+    return rows.withColumns({"period": F.lit(day), "subject": F.lit("app")})
+
+
+def feed_charts(series: DataFrame, days: int) -> DataFrame:
+    """Repeat each point of a daily ``series`` for the ``days`` feed reports that chart it."""
+    periods = F.explode(F.array(*[F.date_add("date", n) for n in range(days)])).alias("period")
+    labels = {"subject": F.lit(FEED), "service": F.lit(FEED), "ts": F.col("date")}
+    return series.select("*", periods).withColumns(labels)
+
+
+def _alert_subject() -> Column:
+    return F.concat_ws(" ", "service", "metric").alias("subject")
+
+
+def alert_charts(alerts: DataFrame, bands: DataFrame, reach: timedelta) -> DataFrame:
+    """For each alert, its metric's ``bands`` from ``reach`` before its bucket up to that bucket."""
+    shown = F.explode(F.sequence(F.lit(0), F.lit(reach // QUARTER_HOUR))).alias("back")
+    return (
+        alerts.select("service", "metric", F.col("ts").alias("period"), _alert_subject(), shown)
+        .withColumn("ts", F.col("period") - interval(QUARTER_HOUR) * F.col("back"))
+        .join(bands, ["service", "metric", "ts"])
     )
 
 
 def alert_messages(alerts: DataFrame) -> DataFrame:
     """One message per alert. Its period is the bucket and its subject the metric."""
-    subject = F.concat_ws(" ", "service", "metric")
+    subject = _alert_subject()
     fields = {
         "metric": subject,
         "time": F.concat_ws(" ", F.col("ts").cast("date"), time_of_day("ts")),
         "value": number_text(F.col("value")),
         "deviation": percent_text(F.col("deviation") * 100, 1),
     }
-    return alerts.select(
-        F.col("ts").alias("period"), subject.alias("subject"), *message_columns(ALERT, fields)
-    )
+    return alerts.select(F.col("ts").alias("period"), subject, *message_columns(ALERT, fields))

@@ -1,14 +1,19 @@
-"""Ranges of days and of quarter-hours. Jobs are told the time; they never read the clock."""
+"""Ranges of days and of quarter-hours. Jobs are told the time by their entry points."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, time, timedelta, timezone
 
 DAY = timedelta(days=1)
 QUARTER_HOUR = timedelta(minutes=15)
 
 
+def utc_now() -> datetime:
+    """The current moment as the logs would write it: in UTC, without a zone."""
+    return datetime.now(timezone.utc).replace(tzinfo=None)
+
+
 def midnight(day: date) -> datetime:
     """The first moment of ``day``."""
     return datetime.combine(day, time.min)

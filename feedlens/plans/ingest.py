@@ -36,7 +36,7 @@ def event_lines_merge(
 ) -> DataFrame:
     """Merge re-sent exports into copies of both logs, adding only the events that they lack."""
     output = output_folder(spark, output)
-    ingest.copy_logs(*read_logs(spark, data_dir), output)
+    ingest.copy_logs(*read_logs(spark, data_dir), ingest.merged_logs(output))
     return ingest.merge_lines(read_lines(spark, data_dir), output, now)
 
 

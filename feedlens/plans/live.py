@@ -121,10 +121,8 @@ def stream_cohort_retention(
     output: str | None = None,
 ) -> DataFrame:
     """Cohort retention from the live feed, moving users when an older event comes late."""
-    cohorts = Period.lookback(run_date, lookback)
-    job = partial(upserts.keep_cohort_retention, cohorts=cohorts)
-    output = _replay(spark, data_dir, [FEED_ACTIONS], job, output)
-    return upserts.cell_table(spark, output, cohorts).read()
+    output = _replay(spark, data_dir, [FEED_ACTIONS], upserts.keep_cohort_retention, output)
+    return upserts.read_cells(spark, output, Period.lookback(run_date, lookback))
 
 
 def stream_experiment_monitor(

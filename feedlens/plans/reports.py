@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from feedlens.jobs import reporting
 from feedlens.operators import kpis
 from feedlens.operators.events import during
-from feedlens.periods import Period
+from feedlens.periods import Period, utc_now
 from feedlens.plans.defaults import COMPLETE_DAYS, RUN_DATE
 from feedlens.plans.locations import output_folder
 from feedlens.sources.inputs import read_feed, read_logs, read_messages
+from feedlens.sources.outbox import Outbox
 
 
 def feed_daily_report(
@@ -47,6 +48,25 @@ def report_outbox_catchup(
     )
 
 
+def outbox_delivery(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    now: datetime | None = None,
+    output: str | None = None,
+    destination: str | None = None,
+) -> DataFrame:
+    """Publish both morning reports, then deliver every waiting report and alert with its chart.
+
+    ``now`` is by default the current UTC time, and ``destination`` is ``<output>/delivered``. The
+    result has one row per delivered report and point of its chart.
+    """
+    output = output_folder(spark, output)
+    reporting.publish_morning_reports(*read_logs(spark, data_dir), output, now or utc_now())
+    delivered = Outbox(spark, output).deliver(destination or f"{output}/delivered")
+    return reporting.report_points(delivered)
+
+
 def app_feed_daily(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Daily feed KPIs with organic and paid DAU over the app report's lookback, newest first."""
     feed = during(read_feed(spark, data_dir), Period.month_lookback(run_date))

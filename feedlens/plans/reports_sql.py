@@ -80,3 +80,15 @@ FEED_DAILY_REPORT = f"""
 REPORT_OUTBOX_CATCHUP = f"""
     SELECT date, date_text, dau_text, views_text, likes_text, ctr, message
     FROM ({_feed_reports("2023-08-21", "2023-10-19")})"""
+
+_ARRIVED_BY_REPORT = "loaded_at < '2023-10-20 11:00'"
+_LAST_WEEK = "time::DATE BETWEEN '2023-10-13' AND '2023-10-19'"
+
+DELIVERED_CHARTS = f"""
+    SELECT report, service, date, month(date) AS month, metric, value FROM (
+        SELECT 'feed_report' AS report, * FROM ({_series(f"{_LAST_WEEK} AND {_ARRIVED_BY_REPORT}")})
+        WHERE service = 'feed' AND metric IN ('dau', 'views', 'likes', 'ctr')
+        UNION ALL
+        SELECT 'app_report', * FROM ({_series(f"{_LOOKBACK} AND {_ARRIVED_BY_REPORT}")})
+        WHERE metric <> 'dau'
+        QUALIFY dense_rank() OVER (PARTITION BY service ORDER BY date DESC) <= 7)"""

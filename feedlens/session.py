@@ -22,18 +22,17 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-}
-
-# Streaming state is kept on the executors' disks, so that a long catch-up cannot exhaust memory.
-CLUSTER_SETTINGS = {
+    # Streaming state is kept on the executors' disks, and a batch saves only what it changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# A local disk lists folders faster than Spark can start a job to do it.
-LOCAL_SETTINGS = {
+# Tuning that a caller may pass for small tables on one machine's disk.
+SMALL_DATA_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2m",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
 
@@ -42,16 +41,10 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    placement = LOCAL_SETTINGS if master and master.startswith("local") else CLUSTER_SETTINGS
     builder = SparkSession.builder.appName("feedlens")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SETTINGS, **placement, **(settings or {})}).getOrCreate()
-
-
-def is_local(spark: SparkSession) -> bool:
-    """Whether all of Spark runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -63,7 +56,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not is_local(spark):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="feedlens-"))
     return context.getCheckpointDir()

@@ -1,34 +1,75 @@
-"""The outbox: a table of finished messages that a chat bot or mailer delivers."""
+"""The outbox: finished messages, each tied to the chart data that it was published with."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.sources.schemas import conform
-from feedlens.sources.tables import Journal
+from feedlens.sources.schemas import conform, ddl
+from feedlens.sources.tables import Journal, partitions_in
 
-SCHEMA = {
-    "kind": "string",
-    "period": "timestamp_ntz",
-    "subject": "string",
-    "message": "string",
-    "fields": "map<string,string>",
+IDENTITY = {"kind": "string", "period": "timestamp_ntz", "subject": "string"}
+SCHEMA = {**IDENTITY, "message": "string", "fields": "map<string,string>", "chart": "string"}
+# A point of a daily chart lies at its midnight. Only the charts of alerts have bands.
+POINT = {
+    **dict.fromkeys(["service", "metric"], "string"),
+    "ts": "timestamp_ntz",
+    "month": "int",
+    **dict.fromkeys(["value", "bottom", "top"], "double"),
 }
-IDENTITY = ["period", "subject"]
+DELIVERED = {**SCHEMA, "points": f"array<struct<{ddl(POINT)}>>"}
 
 
 class Outbox:
-    """Holds at most one message per kind, period and subject. The first one published stays."""
+    """Holds at most one message per kind, period and subject. The first one published stays.
+
+    A message's ``chart`` is the folder under the output location that holds its chart data. Every
+    attempt to publish writes a new folder first, so no retry can touch a published chart.
+    """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
+        self._spark, self._output = spark, output
         self._table = Journal(spark, f"{output}/outbox", SCHEMA, "kind")
 
     def read(self, kind: str) -> DataFrame:
         """The published messages of one kind."""
         return self._table.read([kind])
 
-    def publish(self, kind: str, messages: DataFrame) -> None:
-        """Add those of ``messages`` that have not been published yet."""
-        offered = conform(messages.withColumn("kind", F.lit(kind)), SCHEMA)
-        self._table.append(offered.join(self.read(kind), IDENTITY, "left_anti"))
+    def publish(self, kind: str, messages: DataFrame, points: DataFrame) -> None:
+        """Add the new ones of ``messages``, with the ``points`` of their period and subject."""
+        published, chart = self.read(kind), f"charts/{kind}/{uuid.uuid4().hex}"
+        labels = {"kind": F.lit(kind), "chart": F.lit(chart)}
+        offered = conform(messages.withColumns(labels), SCHEMA)
+        new = offered.join(published, list(IDENTITY), "left_anti")
+        if new.isEmpty():
+            return
+        bands = {name: F.lit(None) for name in ("bottom", "top") if name not in points.columns}
+        filled = points.withColumns({**labels, **bands, "month": F.month("ts")})
+        unpublished = conform(filled, IDENTITY | POINT).join(published, list(IDENTITY), "left_anti")
+        unpublished.write.parquet(f"{self._output}/{chart}")
+        self._table.append(new)
+
+    def with_points(self, messages: DataFrame) -> DataFrame:
+        """Add to published messages the ``points`` of their charts, which cover a few days."""
+        folders = [f"{self._output}/{chart}" for chart in partitions_in(messages, "chart")]
+        charts = (
+            self._spark.read.schema(ddl(IDENTITY | POINT))
+            .parquet(*folders)
+            .groupBy(*IDENTITY)
+            .agg(F.sort_array(F.collect_list(F.struct(*POINT))).alias("points"))
+        )
+        joined = messages.join(charts, list(IDENTITY), "left")
+        return joined.withColumn("points", F.coalesce("points", F.array()))
+
+    def deliver(self, destination: str) -> DataFrame:
+        """Write the messages that are not there yet to ``destination``; return all that are.
+
+        A message and its chart are one row, so neither can arrive without the other.
+        """
+        delivered = Journal(self._spark, destination, DELIVERED, "kind")
+        waiting = self._table.read().join(delivered.read(), list(IDENTITY), "left_anti")
+        if not waiting.isEmpty():
+            delivered.append(self.with_points(waiting))
+        return delivered.read()

@@ -17,7 +17,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.session import is_local, materialize, session_settings, side_by_side
+from feedlens.functions.numbers import sums
+from feedlens.session import materialize, session_settings, side_by_side
 from feedlens.sources import files
 from feedlens.sources.schemas import Schema, conform, ddl, no_rows
 
@@ -25,8 +26,7 @@ log = logging.getLogger(__name__)
 
 # Small partitions cost by the file, not by the byte, so they are not packed into one task.
 WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
-# On one machine, a partition far below the usual task size can already keep the other cores idle.
-LOCAL_WRITE_SETTINGS = {**WRITE_SETTINGS, "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2m"}
+FOLD_AFTER = 16
 
 
 class IntegrityError(RuntimeError):
@@ -38,8 +38,7 @@ def _write_partitions(rows: DataFrame, path: str, columns: Sequence[str], scope:
 
     Rebalancing splits a huge partition over many tasks and gives a small one a single file.
     """
-    spark = rows.sparkSession
-    with session_settings(spark, LOCAL_WRITE_SETTINGS if is_local(spark) else WRITE_SETTINGS):
+    with session_settings(rows.sparkSession, WRITE_SETTINGS):
         writer = rows.hint("rebalance", *columns).write.partitionBy(*columns)
         writer.option("partitionOverwriteMode", scope).mode("overwrite").parquet(path)
     log.info("Wrote partitions of %s", path)
@@ -101,9 +100,13 @@ class PartitionedTable:
     def _scan(self, schema: Schema, keys: Collection[Any] | None) -> DataFrame:
         stored = set(self._stored_keys())
         wanted = stored if keys is None else stored & {str(key) for key in keys}
-        if not wanted:
+        if wanted and wanted == stored:
+            return self._open(schema, [self.path])
+        return self._open(schema, [self._folder(key) for key in sorted(wanted)])
+
+    def _open(self, schema: Schema, folders: Sequence[str]) -> DataFrame:
+        if not folders:
             return no_rows(self.spark, schema)
-        folders = [self.path] if wanted == stored else [self._folder(key) for key in sorted(wanted)]
         reader = self.spark.read.schema(ddl(schema)).option("basePath", self.path)
         return reader.parquet(*folders).select(*schema)
 
@@ -133,12 +136,10 @@ class Journal(PartitionedTable):
     load that is written again under the same number takes the place of the first attempt.
     """
 
-    def read(self, keys: Collection[Any] | None = None, before: int | None = None) -> DataFrame:
-        """Rows of all or some partitions, from all loads or from those numbered below one."""
+    def read(self, keys: Collection[Any] | None = None, without: int | None = None) -> DataFrame:
+        """Rows of all or some partitions. A batch reads them ``without`` its own first attempt."""
         rows = self._scan({**self.schema, "load_id": "bigint"}, keys)
-        if before is not None:
-            rows = rows.where(F.col("load_id") < before)
-        return rows.drop("load_id")
+        return rows.where(~F.col("load_id").eqNullSafe(without)).drop("load_id")
 
     def has_foreign_files(self) -> bool:
         """Whether the folder holds data that is not laid out as a journal."""
@@ -147,14 +148,42 @@ class Journal(PartitionedTable):
 
     def append(self, rows: DataFrame, load_id: int | None = None) -> None:
         """Add ``rows``. Streams pass their batch number; other callers get a new one."""
-        number = time.time_ns() if load_id is None else load_id
-        numbered = conform(rows, self.schema).withColumn("load_id", F.lit(number))
-        _write_partitions(numbered, self.path, [self.key, "load_id"], "dynamic")
-
-    def append_missing(self, rows: DataFrame, identity: Sequence[str]) -> None:
-        """Add the rows whose non-null ``identity`` is not yet stored in their partition."""
-        if self._stored_keys():
-            columns = [self.key, *identity]
-            stored = self.read(partitions_in(rows, self.key)).select(*columns)
-            rows = rows.join(stored, columns, "left_anti")
-        self.append(rows)
+        self._write(rows, time.time_ns() if load_id is None else load_id, "dynamic")
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the only load."""
+        self._write(rows, 0, "static")
+
+    def _write(self, rows: DataFrame, load_id: int, scope: str) -> None:
+        numbered = conform(rows, self.schema).withColumn("load_id", F.lit(load_id))
+        _write_partitions(numbered, self.path, [self.key, "load_id"], scope)
+
+
+class FoldingJournal(Journal):
+    """A stream's journal of counts, of which a reader opens only a few loads per partition.
+
+    Load ``-n`` is a base: it holds the sums of all loads before ``n``. Once it is marked complete,
+    nothing reads the loads and bases that it covers, and they may be left to expire.
+    """
+
+    def fold(self, keys: Collection[Any], batch_id: int, counts: Sequence[str]) -> None:
+        """Give a new base to those of the partitions that have too many loads before a batch."""
+        crowded = [key for key in keys if len(self._live(key) - {batch_id}) >= FOLD_AFTER]
+        if crowded:
+            rows = self.read(crowded, without=batch_id)
+            self.append(rows.groupBy(*rows.drop(*counts).columns).agg(*sums(*counts)), -batch_id)
+            for key in crowded:
+                files.mark_complete(self.spark, self._load(key, -batch_id))
+
+    def _load(self, key: Any, load_id: int) -> str:
+        return f"{self._folder(key)}/load_id={load_id}"
+
+    def _live(self, key: Any) -> set[int]:
+        loads = sorted(map(int, files.partition_values(self.spark, self._folder(key), "load_id")))
+        bases = (n for n in loads if n < 0 and files.is_complete(self.spark, self._load(key, n)))
+        base = next(bases, 0)
+        return {n for n in loads if n == base or n >= -base}
+
+    def _scan(self, schema: Schema, keys: Collection[Any] | None) -> DataFrame:
+        wanted = self._stored_keys() if keys is None else keys
+        return self._open(schema, [self._load(key, n) for key in wanted for n in self._live(key)])

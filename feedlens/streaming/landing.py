@@ -12,21 +12,28 @@ from pyspark.sql.streaming import DataStreamWriter
 from feedlens.operators.events import both_logs
 from feedlens.operators.spines import quarter_hour_spine
 from feedlens.periods import QUARTER_HOUR, QuarterHours, midnight, quarter_hour_start
-from feedlens.session import is_local, session_settings
+from feedlens.session import session_settings
 from feedlens.sources import files, schemas
 
 CLOCK = "clock"
 CLOCK_FORMAT = "%Y%m%dT%H%M"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# Spark would skip a file that is a week older than the newest, such as a collector's backlog.
+ANY_FILE_AGE = "36500d"
 
 
 @dataclass(frozen=True)
 class Landing:
-    """Streams over a landing area. ``max_files`` limits how many files one batch takes in."""
+    """Streams over a landing area. ``max_files`` limits how many files one batch takes in.
+
+    A stream keeps the ``partitions`` of its first run for good, and each costs time in every
+    batch. Unless they are given, there is one per core, up to the session's shuffle partitions.
+    """
 
     spark: SparkSession
     path: str
     max_files: int | None = None
+    partitions: int | None = None
 
     def folder(self, table: str) -> str:
         """The folder in which a table's files land, created if it is absent."""
@@ -62,10 +69,8 @@ class Landing:
 
     def drain(self, job: DataStreamWriter) -> None:
         """Let a job process everything that has landed, then stop. The next call resumes it."""
-        partitions = int(self.spark.conf.get(SHUFFLE_PARTITIONS))
-        if is_local(self.spark):
-            # A stream never merges small partitions, and each writes state files in every batch.
-            partitions = min(partitions, self.spark.sparkContext.defaultParallelism)
+        cores = self.spark.sparkContext.defaultParallelism
+        partitions = self.partitions or min(cores, int(self.spark.conf.get(SHUFFLE_PARTITIONS)))
         with session_settings(self.spark, {SHUFFLE_PARTITIONS: str(partitions)}):
             query = job.trigger(availableNow=True).start()
         query.awaitTermination()
@@ -74,7 +79,8 @@ class Landing:
         reader = self.spark.readStream.schema(schemas.ddl(schema))
         if self.max_files:
             reader = reader.option("maxFilesPerTrigger", self.max_files)
-        return reader.option("recursiveFileLookup", True).parquet(self.folder(table))
+        reader = reader.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
+        return reader.parquet(self.folder(table))
 
 
 def for_each_batch(

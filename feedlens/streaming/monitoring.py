@@ -25,6 +25,7 @@ from feedlens.sources.tables import Journal, partitions_in
 from feedlens.streaming.landing import Landing, for_each_batch
 
 GRACE = timedelta(minutes=15)
+CHART_REACH = timedelta(hours=6)
 BUCKET_SCHEMA = {
     "service": "string",
     "ts": "timestamp_ntz",
@@ -129,22 +130,24 @@ def keep_alerts(
     def judge(batch: DataFrame, batch_id: int) -> None:
         spark, ts = batch.sparkSession, F.col("ts")
         history = Journal(spark, f"{output}/streams/alerts/history", BUCKET_SCHEMA, "month")
-        lookback = interval(anomalies.history_needed(window) * QUARTER_HOUR)
+        lookback = interval(CHART_REACH + anomalies.history_needed(window) * QUARTER_HOUR)
         closed = materialize(batch.where(ts >= moment(midnight(since))))
         needed = F.sequence(_month(ts - lookback), "month", F.expr("INTERVAL 1 MONTH"))
         months = partitions_in(closed.select(F.explode(needed).alias("month")), "month")
         if not months:
             return
-        series = anomalies.as_series(history.read(months, before=batch_id).unionByName(closed))
+        series = anomalies.as_series(history.read(months, without=batch_id).unionByName(closed))
         raised = materialize(
             anomalies.alerts(series, factor, window)
             .join(closed, ["service", "ts"], "left_semi")
             .withColumn("month", _month(ts))
         )
+        bands = anomalies.judge(series, factor=factor, window=window)
+        charts = reports.alert_charts(raised, bands, CHART_REACH)
         writes = [
             lambda: history.append(closed, batch_id),
             lambda: _alert_table(spark, output).append(raised, batch_id),
-            lambda: Outbox(spark, output).publish(ALERT, reports.alert_messages(raised)),
+            lambda: Outbox(spark, output).publish(ALERT, reports.alert_messages(raised), charts),
         ]
         side_by_side(spark, writes)
 

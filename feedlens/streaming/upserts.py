@@ -1,31 +1,45 @@
 """Live tables in which every row counts, however late it comes.
 
-No watermark can bound such state, so it is not kept on the executors. Each job appends a summary
-of its batch to a journal, and then rewrites only the partitions of its result that the batch
-touched. A batch looks back at earlier batches only, so running it twice changes nothing.
+No watermark can bound such state. It lives in Spark's state store, which ``build_session`` puts on
+the executors' disks, so a batch reads and writes only the keys that it mentions. A job then
+rewrites the partitions of its result that changed. Running a batch twice changes nothing.
 """
 
 from __future__ import annotations
 
-from functools import partial
-from typing import Any
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from feedlens.functions.daysets import DaySet
-from feedlens.functions.measures import CTR_DIGITS, FEED, MESSENGER, SERVICES, ctr, views_and_likes
+from feedlens.functions.measures import (
+    CTR_DIGITS,
+    LIKE,
+    SERVICES,
+    SOURCES,
+    VIEW,
+    ctr,
+    views_and_likes,
+)
 from feedlens.functions.numbers import sums
 from feedlens.jobs.cube_loads import cube_table
 from feedlens.jobs.ingest import LineStore
-from feedlens.operators import cube, registry, retention
+from feedlens.operators import cube, registry, retention, stats
 from feedlens.operators.events import dated
 from feedlens.operators.spines import each_of
 from feedlens.periods import Period
 from feedlens.session import cached, materialize, side_by_side
 from feedlens.sources.schemas import EVENT_LINES, FEED_ACTIONS
-from feedlens.sources.tables import DailyTable, Journal, PartitionedTable, partitions_in
+from feedlens.sources.tables import (
+    DailyTable,
+    FoldingJournal,
+    Journal,
+    PartitionedTable,
+    partitions_in,
+    replace_table,
+)
 from feedlens.streaming.landing import Landing, for_each_batch
 
 KPI_SCHEMA = {
@@ -64,80 +78,53 @@ def audience_table(spark: SparkSession, output: str) -> Journal:
     return Journal(spark, f"{output}/audience_both", {"date": "date", "user_id": "bigint"}, "date")
 
 
-def _cohort_job(cohorts: Period) -> str:
-    return f"cohort_retention/{cohorts.first}_{cohorts.last}"
+def _cell_table(spark: SparkSession, output: str) -> DailyTable:
+    return DailyTable(spark, f"{output}/cohort_cells", CELL_SCHEMA, "start_date")
 
 
-def cell_table(spark: SparkSession, output: str, cohorts: Period) -> DailyTable:
-    """The cells of ``cohorts``, laid out by the cohort's first day."""
-    return DailyTable(spark, f"{output}/{_cohort_job(cohorts)}", CELL_SCHEMA, "start_date")
+def read_cells(spark: SparkSession, output: str, cohorts: Period) -> DataFrame:
+    """The cells of the cohorts that start within ``cohorts``, up to its last day."""
+    return _cell_table(spark, output).read(cohorts.days).where(F.col("date") <= cohorts.last)
 
 
-def _journal(rows: DataFrame, output: str, name: str, key: str) -> Journal:
-    return Journal(rows.sparkSession, f"{output}/streams/{name}", dict(rows.dtypes), key)
+def _first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first shows it.
 
-
-def _append_all(batch_id: int, *loads: tuple[Journal, DataFrame]) -> None:
-    """Write a batch to several journals at once. If one fails, the whole batch is run again."""
-    writes = [partial(journal.append, rows, batch_id) for journal, rows in loads]
-    side_by_side(loads[0][0].spark, writes)
-
-
-def _look_up(
-    journal: Journal, arrived: DataFrame, identity: list[str], batch_id: int
-) -> tuple[list[Any], DataFrame]:
-    """The partitions that a batch's cached summary touches, and the earlier rows that it matches.
-
-    Finding the partitions fills the cache, so Spark knows the summary's true size. If that is
-    small, the journal is filtered where it lies instead of being shuffled.
+    A stream's ``dropDuplicates`` does not combine before its shuffle. So each task does that
+    first, or all events of a very busy account would go to one task.
     """
-    touched = partitions_in(arrived, journal.key)
-    return touched, journal.read(touched, before=batch_id).join(arrived, identity, "left_semi")
 
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grouped = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from grouped.aggregate([]).to_batches()
 
-def _tally(events: DataFrame, keys: list[str], output: str, name: str, batch_id: int) -> DataFrame:
-    """Add a batch to running totals; return them for the values of the first key that it touched.
+    return rows.mapInArrow(distinct, rows.schema).dropDuplicates()
 
-    The totals are the distinct ``members``, the views and the likes. The journal names a
-    ``member`` only in the batch that first shows it, and pools the counts of those it knows. So it
-    grows with the audience, not with the events, and a distinct count is a plain count.
-    """
-    counts = sums("views", "likes")
-    with cached(events.groupBy(*keys, "member").agg(*views_and_likes())) as active:
-        journal = _journal(active, output, f"{name}/members", keys[0])
-        touched, earlier = _look_up(journal, active, [*keys, "member"], batch_id)
-        known = earlier.selectExpr(*keys, "member", "true AS known")
-        entries = (
-            active.join(known, [*keys, "member"], "left")
-            .groupBy(*keys, F.when(F.isnull("known"), F.col("member")).alias("member"))
-            .agg(*counts)
-        )
-        journal.append(entries, batch_id)
-    return journal.read(touched).groupBy(*keys).agg(F.count("member").alias("members"), *counts)
+
+def _for_each_update(
+    totals: DataFrame, output: str, name: str, store: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
+    """Hand ``store`` the rows of a streaming aggregate that each batch has touched."""
+    return for_each_batch(totals, output, name, store).outputMode("update")
 
 
 def keep_daily_kpis(landing: Landing, output: str) -> DataStreamWriter:
     """Keep each date's exact DAU, posts, views, likes and CTR current."""
 
-    def total(kind: str, name: str) -> Column:
-        return F.sum(F.when(F.col("kind") == kind, F.col(name)))
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        mentions = batch.unpivot(["date", "action"], ["user_id", "post_id"], "kind", "member")
-        days = (
-            _tally(mentions, ["date", "kind"], output, "daily_kpis", batch_id)
-            .groupBy("date")
-            .agg(
-                total("user_id", "members").alias("dau"),
-                total("post_id", "members").alias("posts"),
-                *[total("user_id", name).alias(name) for name in ("views", "likes")],
-            )
-            .withColumn("ctr", ctr(CTR_DIGITS))
-        )
-        kpi_table(batch.sparkSession, output).overwrite(days)
-
-    needed = dated(landing.stream(FEED_ACTIONS)).select("date", "user_id", "post_id", "action")
-    return for_each_batch(needed, output, "daily_kpis", update)
+    def store(days: DataFrame, _: int) -> None:
+        kpi_table(days.sparkSession, output).overwrite(days.withColumn("ctr", ctr(CTR_DIGITS)))
+
+    feed, counted = dated(landing.stream(FEED_ACTIONS)), {"dau": "user_id", "posts": "post_id"}
+    kinds = [{"kind": kind, "member": F.col(name)} for kind, name in counted.items()]
+    newcomers = _first_sightings(feed.select("date", each_of(kinds)).where("member IS NOT NULL"))
+    members = [F.count_if(F.col("kind") == kind).alias(kind) for kind in counted]
+    days = (
+        newcomers.unionByName(feed.select("date", "action"), allowMissingColumns=True)
+        .groupBy("date")
+        .agg(*members, *views_and_likes())
+    )
+    return _for_each_update(days, output, "day_totals", store)
 
 
 def keep_experiment_arms(landing: Landing, output: str, experiments: DataFrame) -> DataStreamWriter:
@@ -146,136 +133,113 @@ def keep_experiment_arms(landing: Landing, output: str, experiments: DataFrame)
     An event is assigned once, when it lands, so register an experiment before it starts.
     """
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        totals = _tally(batch, registry.ARM, output, "experiment_arms", batch_id)
-        arms = totals.withColumnRenamed("members", "users").withColumn("pooled_ctr", ctr())
-        arm_table(batch.sparkSession, output).overwrite(arms)
+    def store(totals: DataFrame, _: int) -> None:
+        arms = totals.select("experiment_id", F.inline("sides")).where(F.col("users") > 0)
+        arm_table(totals.sparkSession, output).overwrite(arms.withColumn("pooled_ctr", ctr()))
 
-    assigned = registry.assign(landing.stream(FEED_ACTIONS), experiments)
-    needed = assigned.select(*registry.ARM, F.col("user_id").alias("member"), "action")
-    return for_each_batch(needed, output, "experiment_arms", update)
+    assigned, action = registry.assign(landing.stream(FEED_ACTIONS), experiments), F.col("action")
+    counted = {"users": F.isnotnull("user_id"), "likes": action == LIKE, "views": action == VIEW}
+    sides = [
+        F.struct(
+            F.lit(side).alias("side"),
+            *[F.count_if(stats.on_side(side, test)).alias(name) for name, test in counted.items()],
+        )
+        for side in stats.SIDES
+    ]
+    totals = (
+        _first_sightings(assigned.select(*registry.ARM, "user_id"))
+        .unionByName(assigned.select(*registry.ARM, "action"), allowMissingColumns=True)
+        .groupBy("experiment_id")
+        .agg(F.array(*sides).alias("sides"))
+    )
+    return _for_each_update(totals, output, "arm_totals", store)
 
 
 def keep_cube(landing: Landing, output: str) -> DataStreamWriter:
-    """Keep the cube current. A unit joins it, with all its rows, once both logs have shown it."""
+    """Keep the cube current. A unit joins it, with all its rows, once both logs have shown it.
+
+    One person's day can have very many partners, too many for one value of the state store. So
+    this job keeps its state in two journals, and reads only the days that a batch touches.
+    """
+
+    def journal(name: str, rows: DataFrame) -> FoldingJournal:
+        path = f"{output}/streams/cube_days/{name}"
+        return FoldingJournal(rows.sparkSession, path, dict(rows.dtypes), "event_date")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         with cached(batch.groupBy(*cube.ACTIVITY_KEY).agg(*sums(*cube.ACTIVITY_COUNTS))) as arrived:
-            people = _journal(arrived, output, "cube/activity", "event_date")
-            touched, earlier = _look_up(people, arrived, cube.PERSON_DAY, batch_id)
-            month = F.trunc("event_date", "month")
-            changes = cube.cube_changes(materialize(earlier), arrived).withColumn("month", month)
-            counts = _journal(changes, output, "cube/changes", "month")
-            _append_all(batch_id, (counts, changes), (people, arrived))
-        days = (
-            counts.read({day.replace(day=1) for day in touched})
-            .where(F.col("event_date").isin(touched))
-            .groupBy(*cube.CUBE_KEY)
-            .agg(*sums(*cube.COUNTERS))
-        )
+            # This fills the cache. If it is small, the journal is then filtered where it lies.
+            touched, people = partitions_in(arrived, "event_date"), journal("activity", arrived)
+            people.fold(touched, batch_id, cube.ACTIVITY_COUNTS)
+            active = arrived.select(*cube.PERSON_DAY).distinct()
+            earlier = people.read(touched, without=batch_id).join(active, active.columns, "semi")
+            changes = cube.cube_changes(materialize(earlier), arrived)
+            counts = journal("changes", changes)
+            counts.fold(touched, batch_id, cube.COUNTERS)
+            writes = [
+                lambda: counts.append(changes, batch_id),
+                lambda: people.append(arrived, batch_id),
+            ]
+            side_by_side(batch.sparkSession, writes)
+        days = counts.read(touched).groupBy(*cube.CUBE_KEY).agg(*sums(*cube.COUNTERS))
         cube_table(batch.sparkSession, output).overwrite(days)
 
-    return for_each_batch(cube.activity(landing.events()), output, "cube", update)
-
-
-def _first_visits(visits: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The user-days to which a batch adds a service, with all the services used so far."""
-    known = F.col("known")
-    merged = (
-        visits.withColumn("known", F.lit(False))
-        .unionByName(earlier.withColumn("known", F.lit(True)))
-        .groupBy("date", "user_id")
-        .agg(
-            *[F.bool_or(service).alias(service) for service in SERVICES],
-            F.array(*[F.bool_or(known & F.col(service)) for service in SERVICES]).alias("before"),
-        )
-    )
-    return merged.where(F.array(*SERVICES) != F.col("before")).drop("before")
+    return for_each_batch(cube.activity(landing.events()), output, "cube_days", update)
 
 
 def keep_audience_both(landing: Landing, output: str) -> DataStreamWriter:
     """Append a person's day in the batch that brings the second of the two services."""
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        used = [F.bool_or(F.col("service") == service).alias(service) for service in SERVICES]
-        with cached(batch.groupBy("date", "user_id").agg(*used)) as visits:
-            journal = _journal(visits, output, "audience_both/seen", "date")
-            _, earlier = _look_up(journal, visits, ["date", "user_id"], batch_id)
-            news = materialize(_first_visits(visits, earlier))
-        audience = audience_table(batch.sparkSession, output)
-        completed = news.where(F.col(FEED) & F.col(MESSENGER))
-        _append_all(batch_id, (journal, news), (audience, completed))
-
-    needed = landing.events().select("date", "user_id", "service")
-    return for_each_batch(needed, output, "audience_both", update)
-
-
-def _changed_calendars(arrived: DataFrame, earlier: DataFrame, cohorts: Period) -> DataFrame:
-    """The users whose first day or active days a batch changes, with the former ones."""
-    calendar, stored = DaySet(cohorts), F.col("stored")
-    merged = (
-        arrived.withColumn("stored", F.lit(False))
-        .unionByName(earlier.withColumn("stored", F.lit(True)))
-        .groupBy("source", "user_id")
-        .agg(
-            F.min("start_date").alias("start_date"),
-            calendar.union(F.col("days")),
-            F.min(F.when(stored, F.col("start_date"))).alias("former_start"),
-            calendar.union(F.when(stored, F.col("days"))).alias("former_days"),
-        )
-    )
-    moved = ~F.col("start_date").eqNullSafe(F.col("former_start"))
-    in_cohort = F.col("start_date") >= cohorts.first
-    return merged.where(moved | (in_cohort & (F.col("days") != F.col("former_days"))))
-
+    def store(visits: DataFrame, batch_id: int) -> None:
+        completed = visits.where(F.col("count") == len(SERVICES))
+        audience_table(visits.sparkSession, output).append(completed, batch_id)
 
-def _cell_changes(changed: DataFrame, cohorts: Period) -> DataFrame:
-    """Take each changed user out of their former cells and put them into the present ones."""
-    versions = [
-        {"start_date": F.col("former_start"), "days": F.col("former_days"), "change": -1},
-        {"start_date": F.col("start_date"), "days": F.col("days"), "change": 1},
-    ]
-    days = retention.active_days(changed.select("source", each_of(versions)), cohorts)
-    net = days.groupBy(*retention.CELL).agg(F.sum("change").alias("active_users"))
-    return net.where(F.col("active_users") != 0)
+    uses = _first_sightings(landing.events().select("date", "user_id", "service"))
+    return _for_each_update(uses.groupBy("date", "user_id").count(), output, "visits", store)
 
 
-def keep_cohort_retention(landing: Landing, output: str, cohorts: Period) -> DataStreamWriter:
-    """Keep cohort cells current. An older event that comes late moves its user to another cohort.
+def keep_cohort_retention(landing: Landing, output: str) -> DataStreamWriter:
+    """Keep all cohorts current. An older event that comes late moves its user to another cohort.
 
-    ``cohorts`` may reach into the future. Stored calendars are relative to it, so another period
-    has its own state and table, and starts again from all the files that have landed.
+    A user's state is their active days, each with the time of the batch that brought it. So a
+    batch can take its users out of their former cells and put them into the present ones.
     """
-    job = _cohort_job(cohorts)
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        with cached(retention.user_calendars(batch, cohorts)) as arrived:
-            users = _journal(arrived, output, f"{job}/users", "source")
-            _, earlier = _look_up(users, arrived, ["source", "user_id"], batch_id)
-            changed = materialize(_changed_calendars(arrived, earlier, cohorts))
-        changes = materialize(_cell_changes(changed, cohorts))
-        counts = _journal(changes, output, f"{job}/changes", "source")
-        _append_all(batch_id, (users, changed), (counts, changes))
-        touched = partitions_in(changes, "start_date")
-        cells = (
-            counts.read()
-            .where(F.col("start_date").isin(touched))
-            .groupBy(*retention.CELL)
-            .agg(*sums("active_users"))
-            .where(F.col("active_users") > 0)
-        )
-        table = cell_table(batch.sparkSession, output, cohorts)
-        table.replace_days(retention.with_retention(cells), touched)
 
-    visits = dated(landing.stream(FEED_ACTIONS)).select("source", "user_id", "date")
-    return for_each_batch(visits, output, job, update)
+    def store(moves: DataFrame, batch_id: int) -> None:
+        # Batches take turns on two copies of the counts, so a repeated one finds its input intact.
+        spark, counts = moves.sparkSession, f"{output}/streams/calendars/counts"
+        rows = moves.withColumn("active_users", F.col("change"))
+        if batch_id:
+            earlier = spark.read.parquet(f"{counts}/{(batch_id - 1) % 2}").where("active_users > 0")
+            rows = rows.unionByName(earlier.withColumn("change", F.lit(0)))
+        summed = rows.groupBy(*retention.CELL).agg(*sums("active_users", "change"))
+        cells = replace_table(summed, f"{counts}/{batch_id % 2}")
+        touched = partitions_in(cells.where("change != 0"), "start_date")
+        current = cells.where(F.col("start_date").isin(touched)).where("active_users > 0")
+        _cell_table(spark, output).replace_days(retention.with_retention(current), touched)
+
+    feed = dated(landing.stream(FEED_ACTIONS)).where(F.col("source").isin(*SOURCES))
+    former = F.filter("visits", lambda visit: visit["batch"] != F.current_timestamp())
+    versions = [{"days": former["date"], "change": -1}, {"days": F.col("visits.date"), "change": 1}]
+    moves = (
+        _first_sightings(feed.select("source", "user_id", "date"))
+        .withColumn("batch", F.current_timestamp())
+        .groupBy("source", "user_id")
+        .agg(F.collect_list(F.struct("date", "batch")).alias("visits"))
+        .select("source", each_of(versions))
+        .withColumn("start_date", F.array_min("days"))
+        .select(*retention.COHORT, F.explode("days").alias("date"), "change")
+    )
+    return _for_each_update(moves, output, "calendars", store)
 
 
 def keep_lines(landing: Landing, output: str) -> DataStreamWriter:
-    """Route each export line to its typed table or to quarantine, exactly once."""
+    """Route each export line to its typed table or to quarantine, exactly once.
+
+    A line that lands again, or that the batch job has stored, is left out.
+    """
 
     def route(lines: DataFrame, batch_id: int) -> None:
-        store = LineStore(lines.sparkSession, output)
-        store.route(lines, lambda table, rows: table.append(rows, batch_id))
+        LineStore(lines.sparkSession, output).add(lines.dropDuplicates(["line_id"]), batch_id)
 
     return for_each_batch(landing.stream(EVENT_LINES), output, "lines", route)

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from feedlens.session import build_session, session_settings
+from feedlens.session import SMALL_DATA_SETTINGS, build_session, session_settings
 from tests.awkward import write_awkward_inputs
 from tests.support import write_inputs
 
@@ -14,6 +14,7 @@ from tests.support import write_inputs
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     settings = {
+        **SMALL_DATA_SETTINGS,
         # This zone skips the midnight of 2023-09-03. No result may depend on the session's zone.
         "spark.sql.session.timeZone": "America/Santiago",
         "spark.driver.memory": "6g",
@@ -26,14 +27,20 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")

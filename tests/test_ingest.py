@@ -1,14 +1,32 @@
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from feedlens.jobs import ingest
 from feedlens.operators.export_lines import FIELDS, parse_lines
 from feedlens.plans import ingest_sql
-from feedlens.plans.ingest import event_lines_ingest, event_lines_merge, event_lines_quarantine
+from feedlens.plans.ingest import (
+    event_lines_ingest,
+    event_lines_merge,
+    event_lines_quarantine,
+    logs_by_date,
+)
+from feedlens.sources.inputs import read_feed
 from feedlens.sources.schemas import EVENT_LINES
 from feedlens.sources.tables import IntegrityError, Journal
-from tests.support import Stop, assert_same, duck, feed_of, input_frame, stop_at, tuples, view
+from tests.support import (
+    Stop,
+    assert_same,
+    duck,
+    feed_of,
+    input_frame,
+    stop_at,
+    tuples,
+    view,
+    write_inputs,
+)
 
 GOOD = dict(zip(FIELDS["feed"], "1,2,view,2023-10-19 10:00:00,0,20,iOS,ads,1".split(",")))
 
@@ -96,6 +114,27 @@ def test_a_copy_is_made_once_unless_it_is_refreshed(spark, output):
     assert [copy([1]), copy([1, 2]), copy([1, 2], refresh=True)] == [1, 1, 2]
 
 
+def test_a_refreshed_copy_equals_its_source_after_a_correction_and_a_merge(spark, tmp_path, output):
+    exported = {"line_id": 1, "file_name": "a.tsv", "service": "feed", "raw_line": line()}
+    wrong = [view(1, "1970-01-01"), view(2, "2023-10-18")]
+    before = write_inputs(tmp_path / "before", feed_actions=wrong, event_lines=[exported])
+    logs_by_date(spark, before, output=output)
+    event_lines_merge(spark, before, output=output)
+
+    mended = [view(1, "2023-10-18"), wrong[1], view(1, "2023-10-19 10:00", post_id=2)]
+    logs_by_date(spark, write_inputs(tmp_path / "after", feed_actions=mended), output=output)
+    assert_same(read_feed(spark, output).drop("event_date"), feed_of(spark, mended))
+
+
+def test_a_delivery_opens_only_the_partitions_that_it_touches(spark, output):
+    ingest.ingest_lines(lines_of(spark, [line(), ""]), output)
+    # The earlier files are spoiled on purpose: opening one would now fail.
+    for path in Path(output).rglob("*.parquet"):
+        path.write_bytes(b"not Parquet")
+    later = lines_of(spark, [line(time="2023-10-20 10:00:00"), ""])
+    ingest.ingest_lines(later.withColumn("line_id", later.line_id + 2**30), output)
+
+
 def test_a_log_is_never_copied_into_an_input(spark, output):
     log = feed_of(spark, [view(1, "2023-10-19")])
     log.write.parquet(f"{output}/feed_actions.parquet")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import time
 import uuid
 from functools import partial
 from pathlib import Path
@@ -11,11 +13,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from feedlens.jobs.cube_loads import cube_table
-from feedlens.jobs.ingest import LineStore
+from feedlens.jobs.ingest import LineStore, ingest_lines
 from feedlens.jobs.reporting import ALERT
 from feedlens.periods import QUARTER_HOUR, Period
 from feedlens.plans.live import stream_daily_kpis
 from feedlens.plans.live_sql import STREAM_CUBE_UPSERT
+from feedlens.sources import tables as table_kinds
 from feedlens.sources.outbox import Outbox
 from feedlens.sources.schemas import (
     EVENT_LINES,
@@ -24,7 +27,7 @@ from feedlens.sources.schemas import (
     MESSAGE_ACTIONS,
     SCHEMAS,
 )
-from feedlens.sources.tables import Journal, PartitionedTable
+from feedlens.sources.tables import FoldingJournal, Journal, PartitionedTable
 from feedlens.streaming import monitoring, upserts
 from feedlens.streaming.landing import Landing
 from tests.support import (
@@ -43,17 +46,20 @@ from tests.support import (
 )
 
 TODAY = day("2023-10-20")
+COHORTS = Period.lookback(TODAY, 30)
+RUNNING = {"experiment_id": 1, "start_date": TODAY, "control_group": 1, "treatment_group": 2}
 
 
 @pytest.fixture
 def landing(spark, tmp_path):
-    return Landing(spark, str(tmp_path / "landing"))
+    return Landing(spark, str(tmp_path / "landing"), partitions=2)
 
 
-def land(landing, now=None, **tables):
+def land(landing, now=None, days_old=0, **tables):
     for name, rows in tables.items():
         path = f"{landing.folder(name)}/{uuid.uuid4().hex}.parquet"
         pq.write_table(arrow_table(SCHEMAS[name], rows), path)
+        os.utime(path, (time.time() - days_old * 86_400,) * 2)
     if now:
         landing.advance_clock(TODAY, at(f"{TODAY} {now}"))
 
@@ -65,8 +71,12 @@ def drain_twice(landing, job, owner, method, call=1):
     landing.drain(job)
 
 
-def today(user, time, loaded_at=None):
-    return view(user, f"{TODAY} {time}", loaded_at=f"{TODAY} {loaded_at or time}")
+def today(user, clock, loaded_at=None):
+    return view(user, f"{TODAY} {clock}", loaded_at=f"{TODAY} {loaded_at or clock}")
+
+
+def export_line(number, text="1\t2\t2023-10-19 10:00:00\t0\t20\tiOS\tads"):
+    return {"line_id": number, "file_name": "a.tsv", "service": "messenger", "raw_line": text}
 
 
 def test_buckets_close_by_the_clock_and_leave_no_state(spark, landing, output):
@@ -107,8 +117,10 @@ def test_silence_alerts_once_even_if_the_batch_runs_twice(spark, landing, output
     silent = at(f"{TODAY} 02:00")
     alerts = tuples(monitoring.read_alerts(spark, output), "ts", "metric", "value", "deviation")
     assert alerts == [(silent, "users", 0, 1), (silent, "views", 0, 1)]
-    subjects = tuples(Outbox(spark, output).read(ALERT), "subject")
-    assert subjects == [("feed users",), ("feed views",)]
+    delivered = Outbox(spark, output).deliver(f"{output}/delivered")
+    charted = [1] * 8 + [0]
+    found = tuples(delivered, "subject", "points.value")
+    assert found == [("feed users", charted), ("feed views", charted)]
 
 
 def test_late_rows_correct_their_day_and_no_other(spark, landing, output):
@@ -154,46 +166,92 @@ def test_a_person_is_emitted_once_whichever_service_comes_first(spark, landing,
 
 
 def test_an_older_event_moves_its_user_and_empties_their_cohort(spark, landing, output):
-    cohorts = Period.lookback(TODAY, 30)
-    job = upserts.keep_cohort_retention(landing, output, cohorts)
+    job = upserts.keep_cohort_retention(landing, output)
     first = [view(1, "2023-10-05"), view(2, "2023-10-03"), view(3, "2023-10-03")]
     land(landing, feed_actions=first)
     landing.drain(job)
 
     land(landing, feed_actions=[view(1, "2023-10-03"), view(3, "2023-01-01")])
-    drain_twice(landing, job, Journal, "append", call=2)
-    assert tuples(upserts.cell_table(spark, output, cohorts).read().drop("source")) == [
+    drain_twice(landing, job, PartitionedTable, "overwrite")
+    cells = [
         (day("2023-10-03"), day("2023-10-03"), 2, 2, 1.0),
         (day("2023-10-03"), day("2023-10-05"), 2, 1, 0.5),
     ]
+    assert tuples(upserts.read_cells(spark, output, COHORTS).drop("source")) == cells
+    earlier = Period.lookback(day("2023-10-04"), 30)
+    assert tuples(upserts.read_cells(spark, output, earlier).drop("source")) == cells[:1]
+
+    land(landing, feed_actions=[view(2, "2023-10-21")])
+    query = job.start()
+    query.awaitTermination()
+    assert query.lastProgress.numInputRows == 1
+    for state in query.lastProgress.stateOperators:
+        assert state.numRowsUpdated == 1 and "rocksdbPutCount" in state.customMetrics
 
 
 def test_arms_count_a_user_once_over_many_small_batches(spark, tmp_path, output):
-    landing = Landing(spark, str(tmp_path / "landing"), max_files=1)
-    running = {"experiment_id": 1, "start_date": TODAY, "control_group": 1, "treatment_group": 2}
-    job = upserts.keep_experiment_arms(landing, output, input_frame(spark, EXPERIMENTS, [running]))
+    landing = Landing(spark, str(tmp_path / "landing"), max_files=1, partitions=2)
+    job = upserts.keep_experiment_arms(landing, output, input_frame(spark, EXPERIMENTS, [RUNNING]))
     for event in (view, like, partial(view, exp_group=None)):
         land(landing, feed_actions=[event(1, f"{TODAY} 10:00")])
-    drain_twice(landing, job, Journal, "append")
+    drain_twice(landing, job, PartitionedTable, "overwrite")
     assert tuples(upserts.arm_table(spark, output).read()) == [(1, "control", 1, 1, 1, 1.0)]
 
 
-def test_lines_are_routed_once_after_a_stop(spark, landing, output):
-    good = "1\t2\t2023-10-19 10:00:00\t0\t20\tiOS\tads"
-    lines = [
-        {"line_id": n, "file_name": "a.tsv", "service": "messenger", "raw_line": text}
-        for n, text in enumerate([good, good, None])
-    ]
-    land(landing, **{EVENT_LINES: lines})
+def test_lines_are_routed_once_after_the_batch_job_and_a_stop(spark, landing, output):
+    lines = [export_line(0), export_line(1, None), export_line(2), export_line(3, None)]
+    ingest_lines(input_frame(spark, EVENT_LINES, lines[:2]), output)
+    land(landing, event_lines=lines + lines[2:])
     drain_twice(landing, upserts.keep_lines(landing, output), Journal, "append")
-    stored = LineStore(spark, output).lines()
-    assert tuples(stored, "line_id", "reason") == [(0, None), (1, None), (2, "empty")]
+    stored = ingest_lines(input_frame(spark, EVENT_LINES, lines), output).lines()
+    assert tuples(stored, "line_id", "reason") == list(enumerate([None, "empty"] * 2))
+
+
+def test_a_file_that_is_a_month_older_than_the_last_counts_once(spark, landing, output):
+    registry, noon = input_frame(spark, EXPERIMENTS, [RUNNING]), f"{TODAY} 12:00"
+    jobs = [
+        upserts.keep_daily_kpis,
+        partial(upserts.keep_experiment_arms, experiments=registry),
+        upserts.keep_cube,
+        upserts.keep_audience_both,
+        upserts.keep_cohort_retention,
+        upserts.keep_lines,
+    ]
+    for user, days_old in ((1, 0), (2, 30)):
+        logs = {"feed_actions": [view(user, noon)], "message_actions": [message(user, 9, noon)]}
+        land(landing, days_old=days_old, event_lines=[export_line(user)], **logs)
+        for job in jobs:
+            landing.drain(job(landing, output))
+    assert tuples(upserts.kpi_table(spark, output).read(), "dau", "views") == [(2, 2)]
+    assert tuples(upserts.arm_table(spark, output).read(), "users", "views") == [(2, 2)]
+    assert tuples(cube_table(spark, output).read(), "views", "messages_sent") == [(2, 2)] * 3
+    assert tuples(upserts.audience_table(spark, output).read(), "user_id") == [(1,), (2,)]
+    assert tuples(upserts.read_cells(spark, output, COHORTS), "cohort_size") == [(2,)]
+    assert tuples(LineStore(spark, output).lines(), "line_id") == [(1,), (2,)]
+
+
+def test_a_stop_while_the_cube_journals_are_folded_changes_nothing(
+    spark, landing, output, monkeypatch
+):
+    monkeypatch.setattr(table_kinds, "FOLD_AFTER", 2)
+    job, noon = upserts.keep_cube(landing, output), f"{TODAY} 12:00"
+    for batch in range(4):
+        land(landing, feed_actions=[view(1, noon)], message_actions=[message(1, batch // 2, noon)])
+        if batch == 2:
+            drain_twice(landing, job, Journal, "append")
+        landing.drain(job)
+    counters = tuples(cube_table(spark, output).read(), "views", "messages_sent", "users_sent")
+    assert counters == [(4, 4, 2)] * 3
+    schema = {"event_date": "date", "views": "bigint"}
+    journal = FoldingJournal(spark, f"{output}/streams/cube_days/activity", schema, "event_date")
+    opened = {Path(name).parent.name for name in journal.read().inputFiles()}
+    assert opened == {"load_id=-3", "load_id=3"}
 
 
 def test_a_replay_resumes_and_then_goes_on_with_live_files(spark, tmp_path, output):
     history = [view(1, f"2023-{date}") for date in ("08-25", "09-20", "10-19")]
     data_dir = write_inputs(tmp_path / "inputs", feed_actions=history)
-    with stop_at(Journal, "append", call=2), pytest.raises(StreamingQueryException):
+    with stop_at(PartitionedTable, "overwrite", call=2), pytest.raises(StreamingQueryException):
         stream_daily_kpis(spark, data_dir, output=output)
     land(Landing(spark, f"{output}/landing"), feed_actions=[view(2, "2023-10-19")])
     days = tuples(stream_daily_kpis(spark, data_dir, output=output), "date", "views")
