@@ -12,9 +12,9 @@ from typing import Any, get_type_hints
 from pyspark.sql import DataFrame
 
 from feedlens.operators.experiments import Arms
-from feedlens.periods import Period
+from feedlens.periods import Period, utc_now
 from feedlens.plans.catalog import ENTRY_POINTS
-from feedlens.session import build_session
+from feedlens.session import SMALL_DATA_SETTINGS, build_session
 from feedlens.sources.inputs import run_sql
 
 
@@ -35,6 +35,7 @@ OPTION_TYPES: dict[Any, tuple[str, Callable[[str], Any]]] = {
     str | None: ("FOLDER", str),
     date: ("YYYY-MM-DD", date.fromisoformat),
     datetime: ("YYYY-MM-DDTHH:MM", datetime.fromisoformat),
+    datetime | None: ("YYYY-MM-DDTHH:MM", datetime.fromisoformat),
     Period: ("FIRST..LAST", _period),
     Arms: ("CONTROL:TREATMENT", _arms),
     Sequence[int]: ("N,N,...", lambda text: [*map(int, text.split(","))]),
@@ -43,18 +44,22 @@ OPTION_TYPES: dict[Any, tuple[str, Callable[[str], Any]]] = {
 
 
 def _add_settings(command: argparse.ArgumentParser, function: Callable[..., DataFrame]) -> None:
-    types = get_type_hints(function)
+    """A run is for the current UTC time unless told otherwise. Other dates must be given."""
+    types, now = get_type_hints(function), utc_now()
+    clock = {"now": now, "run_date": now.date()}
     for name, parameter in inspect.signature(function).parameters.items():
         if parameter.kind is not parameter.KEYWORD_ONLY:
             continue
         flag = "--" + name.replace("_", "-")
         if types[name] is bool:
             command.add_argument(flag, action="store_true")
+            continue
+        form, read = OPTION_TYPES[types[name]]
+        if name not in clock and isinstance(parameter.default, (date, Period)):
+            command.add_argument(flag, type=read, metavar=form, required=True)
         else:
-            form, read = OPTION_TYPES[types[name]]
-            command.add_argument(
-                flag, type=read, metavar=form, default=parameter.default, help="[%(default)s]"
-            )
+            usual = clock.get(name, parameter.default)
+            command.add_argument(flag, type=read, metavar=form, default=usual, help="[%(default)s]")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -62,6 +67,7 @@ def build_parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--data", required=True, metavar="FOLDER", help="holds the input tables")
     common.add_argument("--master", help="such as local[8]; leave it out under spark-submit")
+    common.add_argument("--small", action="store_true", help="tune Spark for small local tables")
     common.add_argument("--save", metavar="FOLDER", help="write the result there as new Parquet")
     common.add_argument("--show", type=int, default=20, metavar="N", help="rows to print otherwise")
 
@@ -80,12 +86,13 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command in ``arguments``, or on the command line."""
     settings = vars(build_parser().parse_args(arguments))
-    function, data_dir, master, save, show = (
-        settings.pop(name) for name in ("function", "data", "master", "save", "show")
+    function, data_dir, master, small, save, show = (
+        settings.pop(name) for name in ("function", "data", "master", "small", "save", "show")
     )
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("feedlens").setLevel(logging.INFO)
-    result = function(build_session(master), data_dir, **settings)
+    spark = build_session(master, SMALL_DATA_SETTINGS if small else {})
+    result = function(spark, data_dir, **settings)
     if save:
         result.write.parquet(save)
     else:

@@ -43,20 +43,11 @@ def cube_tsv_export(spark: SparkSession, data_dir: str, *, output: str | None =
 
 
 def daily_cube_load(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    run_date: date = RUN_DATE,
-    loads: int = 2,
-    output: str | None = None,
+    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, output: str | None = None
 ) -> DataFrame:
-    """Load yesterday into the stored cube, export it as text, and return the whole table.
-
-    By default the day is loaded twice, as after a retry. One load gives the same table.
-    """
-    events, output = read_events(spark, data_dir), output_folder(spark, output)
-    for _ in range(loads):
-        cube_loads.load_yesterday(events, output, run_date)
+    """Load yesterday into the stored cube, export it as text, and return the whole table."""
+    output = output_folder(spark, output)
+    cube_loads.load_yesterday(read_events(spark, data_dir), output, run_date)
     return cube_loads.cube_table(spark, output).read()
 
 
@@ -68,13 +59,9 @@ def cube_backfill(
     days_per_step: int = 30,
     output: str | None = None,
 ) -> DataFrame:
-    """Rebuild the stored cube over a long period, skipping the days that are already finished.
-
-    The backfill stops after its first step and is started again from its record of progress.
-    """
-    events, output = read_events(spark, data_dir), output_folder(spark, output)
-    cube_loads.backfill(events, output, period, days_per_step, max_steps=1)
-    cube_loads.backfill(events, output, period, days_per_step)
+    """Rebuild the stored cube over a long period, skipping the days that are already finished."""
+    output = output_folder(spark, output)
+    cube_loads.backfill(read_events(spark, data_dir), output, period, days_per_step)
     return cube_loads.cube_table(spark, output).read()
 
 

@@ -1,4 +1,7 @@
-"""The app's calendar, which entry points use for the settings that a caller leaves out."""
+"""The app's calendar, which entry points use for the settings that a caller leaves out.
+
+The command line takes no date from here: it uses the clock, or asks for the date.
+"""
 
 from __future__ import annotations
 

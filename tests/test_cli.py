@@ -5,12 +5,12 @@ import pytest
 from feedlens import cli
 from feedlens.operators.experiments import Arms
 from feedlens.periods import Period
-from tests.support import day, tuples, view, write_inputs
+from tests.support import at, day, tuples, view, write_inputs
 
 
 @pytest.fixture
 def data_dir(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    monkeypatch.setattr(cli, "build_session", lambda master, settings: spark)
     return write_inputs(tmp_path / "inputs", feed_actions=[view(1, "2022-03-04 10:00")])
 
 
@@ -21,6 +21,16 @@ def test_settings_are_parsed_by_type():
     assert (parsed.pairs, parsed.digits) == ([Arms(0, 3), Arms(1, 2)], None)
 
 
+def test_a_run_is_for_the_current_time_and_other_dates_must_be_given(monkeypatch, capsys):
+    monkeypatch.setattr(cli, "utc_now", lambda: at("2031-05-06 07:08"))
+    parse = cli.build_parser().parse_args
+    assert parse(["daily_cube_load", "--data", "x"]).run_date == day("2031-05-06")
+    assert parse(["anomaly_alert_run", "--data", "x"]).now == at("2031-05-06 07:08")
+    with pytest.raises(SystemExit):
+        parse(["ab_test_report", "--data", "x"])
+    assert "required: --period" in capsys.readouterr().err
+
+
 def test_help_lists_every_entry_point():
     text = cli.build_parser().format_help()
     assert all(name in text for name in cli.ENTRY_POINTS)

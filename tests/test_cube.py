@@ -3,16 +3,16 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from feedlens.jobs import cube_loads, profile_loads
 from feedlens.jobs.cube_loads import cube_table
 from feedlens.operators import cube
 from feedlens.operators.events import during
 from feedlens.periods import Period
-from feedlens.plans import cube_sql
+from feedlens.plans import cube_sql, drills
 from feedlens.plans.cube import cube_archive_merge, cube_late_restatement, user_profile_upsert
 from feedlens.plans.locations import read_events
+from feedlens.sources import files
 from feedlens.sources.tables import DailyTable
 from feedlens.sources.tsv import read_tsv
 from tests.support import (
@@ -126,7 +126,16 @@ def test_restatement_rewrites_only_days_with_late_rows(spark, output):
     ]
     assert {path.parent.name for path in before & data_files(output)} == {"event_date=2023-10-01"}
     assert_same(cube_table(spark, output).read(), cube.dimension_cube(events))
+    restated = data_files(output)
     assert cube_loads.restate(events, output, period).isEmpty()
+    assert data_files(output) == restated
+
+    late_like = events_of(spark, [like(1, "2023-10-01 11:00", loaded_at="2023-10-05")])
+    events = events.union(late_like)
+    assert tuples(cube_loads.restate(events, output, period), "likes") == [(1,)] * 3
+    assert {path.parent.name for path in restated & data_files(output)} == {"event_date=2023-10-02"}
+    at_the_same_moment = events.union(late_like)
+    assert tuples(cube_loads.restate(at_the_same_moment, output, period), "likes") == [(2,)] * 3
 
 
 def test_restatement_completes_a_partly_stored_cube(spark, awkward_dir, output):
@@ -145,9 +154,36 @@ def test_a_late_older_event_keeps_the_newer_attribute(spark, output):
     assert tuples(users, "feed_rows", "os", "age") == [(2, "Android", 30)]
 
 
-def test_profile_merges_can_be_repeated_and_ignore_broken_snapshots(spark, awkward_dir, output):
-    user_profile_upsert(spark, awkward_dir, output=output)
-    broken = f"{output}/user_profiles/arrived_by=2023-10-19"
-    spark.range(1).select(F.col("id").alias("user_id")).write.mode("overwrite").parquet(broken)
-    users = profile_loads.merge_arrivals(read_events(spark, awkward_dir), output, day("2023-10-20"))
+def test_profile_merges_resume_after_a_stop(spark, awkward_dir, output):
+    with stop_at(files, "mark_complete", call=2), pytest.raises(Stop):
+        user_profile_upsert(spark, awkward_dir, output=output)
+    users = user_profile_upsert(spark, awkward_dir, output=output)
     assert_same(users, duck(awkward_dir, cube_sql.USER_PROFILE_UPSERT))
+
+
+def test_profiles_take_in_the_rest_of_an_unfinished_day(spark, output, monkeypatch):
+    def run(since):
+        users = profile_loads.catch_up(events_of(spark, feed), output, day(since))
+        return tuples(users, "user_id", "feed_rows")
+
+    monkeypatch.setattr(profile_loads, "FOLD_AFTER", 2)
+    feed = [view(1, f"2023-10-{date} 18:00") for date in (16, 17, 19, 20)]
+    assert run("2023-10-18") == [(1, 4)]
+    finished = set(Path(output).glob("user_profiles/changes/through=2023-10-1?/*.parquet"))
+
+    feed += [view(1, "2023-10-20 21:00"), view(2, "2023-10-20 22:00"), view(1, "2023-10-22 09:00")]
+    assert run("2023-10-22") == run("2023-10-18") == [(1, 6), (2, 1)]
+    assert len(finished) == 2 and all(path.exists() for path in finished)
+    assert Path(output, "user_profiles/base/through=2023-10-19").exists()
+
+
+@pytest.mark.parametrize(
+    ("drill", "statement"),
+    [
+        (drills.retried_cube_load, cube_sql.DAILY_CUBE_LOAD),
+        (drills.resumed_backfill, cube_sql.CUBE_BACKFILL),
+    ],
+    ids=["load", "backfill"],
+)
+def test_drills_give_the_plain_result(spark, awkward_dir, drill, statement):
+    assert_same(drill(spark, awkward_dir), duck(awkward_dir, statement))

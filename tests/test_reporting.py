@@ -1,10 +1,30 @@
 from __future__ import annotations
 
+from pathlib import Path
+
+import pytest
+
 from feedlens.jobs import reporting
 from feedlens.periods import QUARTER_HOUR, Period
-from feedlens.plans import experiments, retention
+from feedlens.plans import drills, experiments, retention
+from feedlens.plans.reports_sql import DELIVERED_CHARTS
 from feedlens.sources.outbox import Outbox
-from tests.support import at, day, events_of, feed_of, like, message, messages_of, tuples, view
+from feedlens.sources.tables import Journal
+from tests.support import (
+    Stop,
+    assert_same,
+    at,
+    day,
+    duck,
+    events_of,
+    feed_of,
+    like,
+    message,
+    messages_of,
+    stop_at,
+    tuples,
+    view,
+)
 
 RUN_DATE = day("2023-10-20")
 
@@ -13,6 +33,10 @@ def published(spark, output, kind):
     return [row[-1] for row in tuples(Outbox(spark, output).read(kind), "period", "message")]
 
 
+def chart_of(spark, output, kind):
+    return spark.read.parquet(f"{output}/{Outbox(spark, output).read(kind).first().chart}")
+
+
 def steady_feed(buckets):
     start = at("2023-10-20 10:00")
     return [view(1, start + n * QUARTER_HOUR) for n in range(buckets) for _ in range(16)]
@@ -26,8 +50,9 @@ def test_feed_report_is_published_once_with_its_chart(spark, output):
     assert published(spark, output, reporting.FEED_REPORT) == [
         "Feed report for 2023-10-19\nDAU: 2\nViews: 1,200\nLikes: 150\nCTR: 0.12"
     ]
-    chart = spark.read.parquet(f"{output}/feed_report_charts").where("metric = 'ctr'")
-    assert tuples(chart, "date", "value") == [(day("2023-10-13"), 0), (day("2023-10-19"), 0.125)]
+    chart = chart_of(spark, output, reporting.FEED_REPORT).where("metric = 'ctr'")
+    points = [(at("2023-10-13"), 10, 0), (at("2023-10-19"), 10, 0.125)]
+    assert tuples(chart, "ts", "month", "value") == points
 
 
 def test_catch_up_adds_only_the_missing_reports(spark, output):
@@ -59,15 +84,36 @@ def test_app_report_names_both_audiences_and_five_changes(spark, output):
     ]
 
 
-def test_an_alert_is_published_once_with_its_chart(spark, output):
+def test_an_alert_is_published_once_and_no_retry_changes_its_chart(spark, output):
     events = events_of(spark, [*steady_feed(8), view(1, "2023-10-20 11:59:59")])
+    with stop_at(Journal, "append"), pytest.raises(Stop):
+        reporting.check_metrics(events, output, at("2023-10-20 12:00"))
     for now in ("2023-10-20 12:00", "2023-10-20 12:07"):
         reporting.check_metrics(events, output, at(now))
+    levelled = events.union(events_of(spark, steady_feed(7)[::16]))
+    assert reporting.check_metrics(levelled, output, at(now)).where("alert").isEmpty()
     assert published(spark, output, reporting.ALERT) == [
         "Alert: feed views at 2023-10-20 11:45\nValue: 17\n"
         "Deviation from the previous quarter-hour: 6.2%"
     ]
-    assert tuples(spark.read.parquet(f"{output}/alert_charts"), "metric") == [("views",)] * 8
+    chart = tuples(chart_of(spark, output, reporting.ALERT), "metric", "value")
+    assert chart == [("views", 16)] * 7 + [("views", 17)]
+
+
+def test_a_restarted_delivery_adds_only_new_messages(spark, output):
+    feed, outbox = feed_of(spark, [view(1, "2023-10-19")]), Outbox(spark, output)
+    reporting.publish_feed_report(feed, output, day("2023-10-19"))
+    outbox.deliver(f"{output}/sent")
+    first = set(Path(output, "sent").rglob("*.parquet"))
+    reporting.publish_feed_report(feed, output, RUN_DATE)
+    delivered = tuples(outbox.deliver(f"{output}/sent"), "period", "points")
+    assert [len(points) for _, points in delivered] == [0, 4]
+    assert first < set(Path(output, "sent").rglob("*.parquet"))
+
+
+def test_delivered_charts_are_those_first_published(spark, sample_dir):
+    delivered = drills.retried_delivery(spark, sample_dir)
+    assert_same(delivered.drop("message"), duck(sample_dir, DELIVERED_CHARTS))
 
 
 def test_a_total_outage_alerts_only_with_gaps_filled(spark, output):
