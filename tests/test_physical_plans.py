@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import inspect
 import re
 
 import pytest
@@ -10,18 +9,11 @@ import pytest
 from feedlens.jobs.ingest import copy_log
 from feedlens.operators.export_lines import parse_lines, rejected
 from feedlens.plans import alerts, cube, experiments, reports
-from feedlens.plans.catalog import ENTRY_POINTS
 from feedlens.plans.reports_sql import APP_FEED_DAILY
 from feedlens.sources.inputs import read_feed, read_lines
+from tests.plan_guard import faults_of
 from tests.support import assert_same, duck
 
-READ_ONLY = [
-    name
-    for name, function in ENTRY_POINTS.items()
-    if "output" not in inspect.signature(function).parameters
-]
-FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "SinglePartition"]
-
 
 @pytest.fixture
 def plan(capsys):
@@ -32,10 +24,20 @@ def plan(capsys):
     return explain
 
 
-@pytest.mark.parametrize("name", READ_ONLY)
-def test_no_cross_join_row_udf_or_single_task(spark, empty_dir, plan, name):
-    text = plan(ENTRY_POINTS[name](spark, empty_dir))
-    assert [step for step in FORBIDDEN if step in text] == []
+def test_the_guard_tells_a_global_window_from_a_global_sum(spark):
+    def faults(expression):
+        rows = spark.range(9).selectExpr(expression)
+        return faults_of(rows._jdf.queryExecution().executedPlan().toString())
+
+    assert faults("sum(id) OVER ()") and not faults("sum(id)")
+
+
+@pytest.mark.usefixtures("many_tasks")
+@pytest.mark.parametrize("query", [experiments.aa_pvalues, experiments.ctr_histogram])
+def test_no_join_is_shuffled_by_the_pair_of_groups_alone(spark, awkward_dir, query):
+    text = query(spark, awkward_dir)._jdf.queryExecution().executedPlan().toString()
+    by_pair = r"(\w+Join) \[control_group#\d+, treatment_group#\d+\].*Inner"
+    assert set(re.findall(by_pair, text)) == {"BroadcastHashJoin"}
 
 
 def test_time_filters_and_column_lists_reach_the_scan(spark, awkward_dir, plan):
