@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from typing import Any, get_type_hints
 
@@ -17,6 +17,8 @@ from feedlens.plans.catalog import ENTRY_POINTS
 from feedlens.session import SMALL_DATA_SETTINGS, build_session
 from feedlens.sources.inputs import run_sql
 
+Commands = Mapping[str, Callable[..., DataFrame]]
+
 
 def _period(text: str) -> Period:
     first, last = text.split("..")
@@ -62,7 +64,7 @@ def _add_settings(command: argparse.ArgumentParser, function: Callable[..., Data
             command.add_argument(flag, type=read, metavar=form, default=usual, help="[%(default)s]")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(entry_points: Commands = ENTRY_POINTS) -> argparse.ArgumentParser:
     """One command per entry point, and ``sql`` for ad hoc statements."""
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--data", required=True, metavar="FOLDER", help="holds the input tables")
@@ -73,7 +75,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="feedlens", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, function in {**ENTRY_POINTS, "sql": run_sql}.items():
+    for name, function in {**entry_points, "sql": run_sql}.items():
         text = inspect.getdoc(function)
         summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, parents=[common], help=summary, description=text)
@@ -83,9 +85,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, entry_points: Commands = ENTRY_POINTS) -> None:
     """Run the command in ``arguments``, or on the command line."""
-    settings = vars(build_parser().parse_args(arguments))
+    settings = vars(build_parser(entry_points).parse_args(arguments))
     function, data_dir, master, small, save, show = (
         settings.pop(name) for name in ("function", "data", "master", "small", "save", "show")
     )
