@@ -54,7 +54,7 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_token_counts(
-    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Every document's bytes and tokens, and how many of its characters fit the token limit."""
     model_path = vocabulary_path(COUNTING_MODEL, tokenizer_dir)
@@ -82,7 +82,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(
-    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Where every piece of every document lies in the sequences, with a checksum of its ids."""
     tokenizer_path = vocabulary_path(PACKING_TOKENIZER, tokenizer_dir)

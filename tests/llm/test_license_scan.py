@@ -41,8 +41,9 @@ def test_unseen_wordings_and_odd_rows(spark, model):
 
 
 def test_findings_are_located_and_need_a_template_to_count(spark, model):
-    text = "Intro\nAll rights reserved.\nReleased under the MIT License.\nGNU Affero General"
-    found = scan_licenses(table(spark, [(1, text)]), model).first()
+    reworded = "The server is licensed under the GNU Affero General Public License v3."
+    text = f"Intro\nAll rights reserved.\nReleased under the MIT License.\n{reworded}"
+    found = scan_licenses(table(spark, [(1, text)]), model, min_match=0.95).first()
     assert (found.license, found.licenses) == ("proprietary", ["mit", "proprietary"])
     seen = [(one.paragraph, one.family, one.confirmed) for one in found.findings]
     assert seen == [(1, "proprietary", True), (2, "mit", True), (3, "agpl", False)]
