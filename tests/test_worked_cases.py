@@ -176,7 +176,7 @@ ON_WEEKS = {
         [("2023-10-02 10:00:00", 3, 1, 4, 2, (13 * 60 + 50) * 60)],
     ),
     "same_slot_yesterday": (
-        "value_yesterday >= 1",
+        "day(ts) = 3 AND value_yesterday >= 1",
         "metric value value_yesterday deviation alert",
         [("likes", 0, 1, 1, True), ("users", 1, 2, 0.5, False), ("views", 1, 3, 2 / 3, True)],
     ),
