@@ -153,16 +153,18 @@ def _sample_passages(labelled: DataFrame, max_passages: int) -> list[tuple[str,
 def fit(passages: Sequence[tuple[str, str]]) -> LanguageModel:
     """Fit all bit classifiers to rows of language and passage, by AdaGrad.
 
-    Reliability is counted in the first epoch, on each passage before it is learned.
+    The middle word of each passage is learned on its own too, for the sake of very short texts.
+    Reliability is counted in the first epoch, on each example before it is learned.
     """
     languages = tuple(sorted({lang for lang, _ in passages}))
     codewords = make_codewords(len(languages))
     examples = []
     for lang, passage in passages:
-        letters = _letters(passage)
-        features, counts = np.unique(np.concatenate([*_ngrams(letters)]), return_counts=True)
-        values = counts.astype(np.float32) * _feature_value(len(letters))
-        examples.append((languages.index(lang), features, values))
+        words = passage.split()
+        for letters in map(_letters, (passage, words[len(words) // 2])):
+            features, counts = np.unique(np.concatenate([*_ngrams(letters)]), return_counts=True)
+            values = counts.astype(np.float32) * _feature_value(len(letters))
+            examples.append((languages.index(lang), features, values))
 
     weights = np.zeros((2**FEATURE_BITS, codewords.shape[1]), np.float32)
     squares = np.full_like(weights, 1e-4)
