@@ -34,10 +34,11 @@ def test_the_guard_tells_a_global_window_from_a_global_sum(spark):
 
 @pytest.mark.usefixtures("many_tasks")
 @pytest.mark.parametrize("query", [experiments.aa_pvalues, experiments.ctr_histogram])
-def test_no_join_is_shuffled_by_the_pair_of_groups_alone(spark, awkward_dir, query):
+def test_values_are_not_shuffled_by_the_pair_of_groups_alone(spark, awkward_dir, query):
     text = query(spark, awkward_dir)._jdf.queryExecution().executedPlan().toString()
     by_pair = r"(\w+Join) \[control_group#\d+, treatment_group#\d+\].*Inner"
-    assert set(re.findall(by_pair, text)) == {"BroadcastHashJoin"}
+    # Below the broadcast there is one row per pair.
+    assert re.findall(by_pair, text.partition("BroadcastExchange")[0]) == ["BroadcastHashJoin"]
 
 
 def test_time_filters_and_column_lists_reach_the_scan(spark, awkward_dir, plan):

@@ -14,7 +14,6 @@ from pyspark.errors import StreamingQueryException
 
 from feedlens.jobs.cube_loads import cube_table
 from feedlens.jobs.ingest import LineStore, ingest_lines
-from feedlens.jobs.reporting import ALERT
 from feedlens.periods import QUARTER_HOUR, Period
 from feedlens.plans.live import stream_daily_kpis
 from feedlens.plans.live_sql import STREAM_CUBE_UPSERT
