@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import math
 import re
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -47,6 +46,7 @@ class PrefixCounter(dict):
         super().__init__()
         self.scores = scores
         self.neighbours: dict[tuple[str, int], bool] = {}
+        self.entries: dict[str, bytes] = {}
 
     def counts(self, text: str) -> np.ndarray:
         """The token counts of ``text[:0]``, ``text[:1]`` and so on, up to the whole text."""
@@ -61,22 +61,37 @@ class PrefixCounter(dict):
         known = min(len(word) - 1, MEMO_WORD_CHARS)
         while known and word[:known] not in self:
             known -= 1
-        table = array("b", self[word[:known]] if known else b"")
-        scores, can_follow = self.scores, self._can_follow
-        for end in range(known + 1, len(word) + 1):
-            for start in range(end - 1, -1, -1):
-                listed = word[start:end] in scores
-                if listed or start == end - 1:
-                    before = table[2 * start - 1] if start else 0
-                    if can_follow(word[start - before : end], before):
-                        break
-            tokens = 1 if listed else len(word[start].encode())
-            table.extend((tokens - sum(table[2 * start :: 2]), end - start))
-        packed = table.tobytes()
+        table, entries = bytearray(self[word[:known]] if known else b""), self.entries
+        for at in range(known, len(word)):
+            last = at and at - table[-1]
+            context = word[last and last - table[2 * last - 1] : at + 1]
+            table += entries.get(context) or self._entry(word, table, context, last)
+        packed = bytes(table)
         if len(word) <= MEMO_WORD_CHARS:
             _remember(self, word, packed)
         return packed
 
+    def _entry(self, word: str, table: bytearray, context: str, last: int) -> bytes:
+        """The next entry of a word's table, whose last token so far starts at ``last``.
+
+        If a token still ends there afterwards, nothing before it has changed. The entry then holds
+        wherever the same ``context`` of two tokens and one character occurs.
+        """
+        end = len(table) // 2 + 1
+        for start in range(end - 1, -1, -1):
+            listed = word[start:end] in self.scores
+            if listed or start == end - 1:
+                before = start and table[2 * start - 1]
+                if self._can_follow(word[start - before : end], before):
+                    break
+        tokens = 1 if listed else len(word[start].encode())
+        entry = bytes(((tokens - sum(table[2 * start :: 2])) % 256, end - start))
+        while start > last:
+            start -= table[2 * start - 1]
+        if start == last:
+            _remember(self.entries, context, entry)
+        return entry
+
     def _can_follow(self, joined: str, cut: int) -> bool:
         """Whether ``joined`` is encoded as the token before ``cut``, if any, and the one after."""
         verdict = self.neighbours.get((joined, cut))
@@ -88,13 +103,14 @@ class PrefixCounter(dict):
     def _merged(self, short: str) -> list[str]:
         """Merge the best-scoring neighbours, the leftmost of equals, until none make a token."""
         parts, score = list(short), self.scores.get
-        while len(parts) > 1:
-            gains = [score(left + right, -math.inf) for left, right in zip(parts, parts[1:])]
-            best = max(gains)
-            if best == -math.inf:
-                break
+        gains = [score(short[at : at + 2], -math.inf) for at in range(len(short) - 1)]
+        while gains and (best := max(gains)) > -math.inf:
             at = gains.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            parts[at] += parts.pop(at + 1)
+            del gains[at]
+            for left in (at - 1, at):
+                if 0 <= left < len(gains):
+                    gains[left] = score(parts[left] + parts[left + 1], -math.inf)
         return parts
 
 
