@@ -31,7 +31,7 @@ from feedlens.llm.batches import groups, merged, rows_of
 from feedlens.llm.components import FOREST, forest, with_components
 from feedlens.llm.frames import id_of, row_key, with_group
 from feedlens.llm.shingles import SHARD_BYTES, map_with_frequencies, shingle_set
-from feedlens.session import materialize
+from feedlens.session import materialize, stored
 
 BLOCK_SHINGLES = 400_000
 # A short set weighs this much in its block, which also bounds the number of sets there.
@@ -208,7 +208,15 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5
 
     Of rows that are equal in id and text, one stays.
     """
-    found = _components(docs, threshold, width, SHARD_BYTES, BLOCK_SHINGLES)
-    dropped = found.where("NOT doc_id <=> component_id").select("key")
+    # The table's real size decides whether it is broadcast, which spares a shuffle of the texts.
+    exceptions = stored(
+        _components(docs, threshold, width, SHARD_BYTES, BLOCK_SHINGLES)
+        .groupBy("key", F.expr("doc_id <=> component_id AS stays"))
+        .count()
+        .where("NOT stays OR count > 1")
+    )
     rows = docs.select(row_key("doc_id", "text").alias("key"), F.struct("*").alias("row"))
-    return rows.dropDuplicates(["key"]).join(dropped, "key", "left_anti").select("row.*")
+    kept, repeated = rows.join(exceptions, "key", "left_anti"), exceptions.where("stays")
+    if not repeated.isEmpty():
+        kept = kept.union(rows.join(repeated, "key", "left_semi").dropDuplicates(["key"]))
+    return kept.select("row.*")
