@@ -47,6 +47,12 @@ def forest(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.RecordBatc
     return rows.filter(links > 0)
 
 
+def roots_of(forests: DataFrame) -> DataFrame:
+    """Each ``node`` that the forests connect to a lesser one, and the least as its ``root``."""
+    edges = forests.where("node != root").selectExpr("node AS high", "root AS low").distinct()
+    return to_stars(edges).toDF("node", "root")
+
+
 def with_components(
     members: DataFrame, nodes: DataFrame, forests: DataFrame, id_column: str
 ) -> DataFrame:
@@ -56,10 +62,9 @@ def with_components(
     """
     forests = stored(forests)
     links = forests.groupBy("node").agg(F.sum("links").alias("links"))
-    edges = forests.where("node != root").selectExpr("node AS high", "root AS low").distinct()
     found = (
         nodes.join(links, "node", "left")
-        .join(to_stars(edges).toDF("node", "root"), "node", "left")
+        .join(roots_of(forests), "node", "left")
         .select(
             "digest",
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),

@@ -10,7 +10,9 @@ short prefixes. After Bouros, Ge and Mamoulis, "Spatio-Textual Similarity Joins"
 4. Each tile filters its pairs of groups by size and prefix, expands those that pass to their
    members, and verifies these on their whole sets.
 
-Blocks decide only where a pair is compared, never whether it is.
+Blocks decide only where a pair is compared, never whether it is. Counting the links of a crowd of
+near copies takes all its tiles. If only components are wanted, a crowd is first connected along a
+tree of tiles, and pairs that are then known to be connected are skipped.
 """
 
 from __future__ import annotations
@@ -23,12 +25,12 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from feedlens.llm.batches import groups, merged, rows_of
-from feedlens.llm.components import FOREST, forest, with_components
+from feedlens.llm.components import FOREST, forest, roots_of, with_components
 from feedlens.llm.frames import id_of, row_key, with_group
 from feedlens.llm.shingles import SHARD_BYTES, map_with_frequencies, shingle_set
 from feedlens.session import materialize, stored
@@ -36,6 +38,8 @@ from feedlens.session import materialize, stored
 BLOCK_SHINGLES = 400_000
 # A short set weighs this much in its block, which also bounds the number of sets there.
 MIN_WEIGHT = 500
+# Beyond this many blocks, connecting a home first costs less than comparing all its tiles.
+CROWD_BLOCKS = 6
 
 _SETS = pa.schema(
     {
@@ -111,8 +115,8 @@ class _Similarity:
         return order.repeat([*map(len, partners)]), order[np.concatenate(partners)]
 
 
-def _in_blocks(distinct: DataFrame, block_shingles: int) -> DataFrame:
-    """The sets that share a prefix token with another, each with its ``block``.
+def _housed(distinct: DataFrame) -> DataFrame:
+    """The sets that share a prefix token with another, each with its ``home``.
 
     A group moves to the least group that it shares a token with. That brings near copies together,
     so that most sets are sent to a single tile.
@@ -126,46 +130,96 @@ def _in_blocks(distinct: DataFrame, block_shingles: int) -> DataFrame:
     can_link = (F.sum("members") > 1) & F.bool_or(F.col("turn") < F.col("indexed"))
     figures = [F.min("group").alias("home"), can_link.alias("can_link")]
     met = with_group(postings, ["token"], "group", *figures, having="can_link")
-    housed = grouped.join(met.groupBy("group").agg(F.min("home").alias("home")), "group")
-    parts = F.ceil(F.sum(F.greatest("n_shingles", F.lit(MIN_WEIGHT))) / block_shingles)
-    sized = with_group(housed, ["home"], "node", parts.alias("parts"))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("node"), "parts"))
-    return sized.select(*distinct.drop("digest").columns, block.alias("block"))
+    homes = met.groupBy("group").agg(F.min("home").alias("home"), F.lit(False).alias("connected"))
+    return grouped.join(homes, "group").drop("group", "digest")
+
+
+def _parts(block_shingles: int) -> Column:
+    weight = F.greatest("n_shingles", F.lit(MIN_WEIGHT))
+    return F.ceil(F.sum(weight) / block_shingles).alias("parts")
+
+
+def _in_blocks(housed: DataFrame, block_shingles: int) -> DataFrame:
+    """Cut each home into ``parts``, and give each set its ``part`` and that part's ``block``."""
+    return materialize(
+        with_group(housed, ["home"], "node", _parts(block_shingles))
+        .withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+        .withColumn("block", F.xxhash64("home", "part"))
+    )
 
 
 def _in_tiles(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each set once for its own block, and once for every block that may hold a partner."""
+    """Each set once for its own block, and once for every block that may hold a partner.
+
+    A home that is known to be ``connected`` acts as one party, and has no tiles with itself.
+    """
     size, indexed = F.col("n_shingles"), F.bool_or(F.col("turn") < F.col("indexed"))
+    party = F.expr("if(connected, home, block) AS party")
     spans = (
-        sets.select("block", size, "indexed", F.posexplode("prefix").alias("turn", "token"))
-        .groupBy("token", "block")
+        sets.select(party, "block", size, "indexed", F.posexplode("prefix").alias("turn", "token"))
+        .groupBy("token", "party", "block")
         .agg(F.min(size).alias("least"), F.max(size).alias("most"), indexed.alias("indexed"))
     )
-    smaller = spans.where("indexed").select("token", F.struct("*").alias("other"))
+    smaller = spans.where("indexed").selectExpr("token", "party AS opposite", "struct(*) AS other")
     share, whole = threshold.as_integer_ratio()
     tiles = (
-        spans.join(smaller, "token")
-        .where("block != other.block AND other.least <= most")
-        .where(whole * F.col("other.most") >= share * F.col("least"))
+        spans.join(smaller.drop("other").distinct(), "token")
+        .where("party != opposite")
+        .join(smaller, ["token", "opposite"])
+        .where(f"other.least <= most AND {whole} * other.most >= {share} * least")
         .selectExpr("least(block, other.block) AS low", "greatest(block, other.block) AS high")
         .distinct()
         .withColumn("block", F.explode(F.array("low", "high")))
     )
-    own = sets.withColumns({"low": F.col("block"), "high": F.col("block")})
+    own = sets.where("NOT connected").withColumns({"low": F.col("block"), "high": F.col("block")})
     return own.unionByName(sets.join(tiles, "block"))
 
 
+def _verified(tiles: DataFrame, similarity: _Similarity) -> DataFrame:
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        each = groups(batches, "low", "high")
+        return merged(forest(tile, *similarity.links(tile)) for tile in each)
+
+    together = tiles.repartition("low", "high").sortWithinPartitions("low", "high")
+    return together.mapInArrow(verify, FOREST)
+
+
+def _spanning_forests(sets: DataFrame, similarity: _Similarity, block_shingles: int) -> DataFrame:
+    """Forests that give the exact components, but not all links of a crowded home."""
+    crowds, part = sets.where(F.col("parts") > CROWD_BLOCKS), F.col("part")
+    if crowds.isEmpty():
+        return _verified(_in_tiles(sets, similarity.threshold), similarity)
+    children = F.array_distinct(F.array(part, 2 * part, 2 * part + 1))
+    tree = (
+        crowds.withColumn("child", F.explode(children))
+        .where("child < parts")
+        .withColumn("low", F.xxhash64("home", F.shiftright("child", 1)))
+        .withColumn("high", F.xxhash64("home", "child"))
+    )
+    first = stored(_verified(tree, similarity))
+    reached = crowds.select("node", "n_shingles").join(roots_of(first), "node")
+    large = with_group(reached, ["root"], "node", _parts(block_shingles), having="parts > 1")
+    rehoused = (
+        sets.join(large.select("node", "root"), "node", "left")
+        .withColumn("connected", F.isnotnull("root"))
+        .withColumn("home", F.expr("if(connected, xxhash64(root), home)"))
+        .drop("root", "parts")
+    )
+    rest = _in_tiles(_in_blocks(rehoused, block_shingles), similarity.threshold)
+    return first.union(_verified(rest, similarity))
+
+
 def _components(
-    docs: DataFrame, threshold: float, width: int, shard_bytes: int, block_shingles: int
+    docs: DataFrame,
+    threshold: float,
+    width: int,
+    count_links: bool,
+    shard_bytes: int = SHARD_BYTES,
+    block_shingles: int = BLOCK_SHINGLES,
 ) -> DataFrame:
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("The threshold must lie between 0 and 1, and the width be positive")
     similarity = _Similarity(width, Fraction(threshold).limit_denominator())
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tiles = groups(batches, "low", "high")
-        return merged(forest(tile, *similarity.links(tile)) for tile in tiles)
-
     sets = materialize(map_with_frequencies(docs, width, similarity.describe, _SETS, shard_bytes))
     alike = [F.first(name).alias(name) for name in ("n_shingles", "prefix", "indexed", "text")]
     distinct = materialize(
@@ -173,34 +227,36 @@ def _components(
         .groupBy("digest")
         .agg(F.min("key").alias("node"), F.count("*").alias("copies"), *alike)
     )
-    forests = (
-        _in_tiles(materialize(_in_blocks(distinct, block_shingles)), similarity.threshold)
-        .repartition("low", "high")
-        .sortWithinPartitions("low", "high")
-        .mapInArrow(verify, FOREST)
-    )
+    candidates = _in_blocks(_housed(distinct), block_shingles)
+    if count_links:
+        forests = _verified(_in_tiles(candidates, similarity.threshold), similarity)
+    else:
+        forests = _spanning_forests(candidates, similarity, block_shingles)
     members = sets.select("key", id_of(F.col("key")).alias("doc_id"), "n_shingles", "digest")
-    return with_components(members, distinct, forests, "doc_id")
+    found = with_components(members, distinct, forests, "doc_id")
+    links = ["n_links"] if count_links else []
+    return found.select("key", "doc_id", "n_shingles", "component_id", *links)
 
 
 def jaccard_components(
     docs: DataFrame,
     threshold: float = 0.8,
     width: int = 5,
+    *,
+    count_links: bool = True,
     shard_bytes: int = SHARD_BYTES,
     block_shingles: int = BLOCK_SHINGLES,
 ) -> DataFrame:
     """Link the documents whose sets of ``width``-word shingles are ``threshold`` similar or more.
 
     Each row gets ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links reach)
-    and ``n_links`` (other rows linked directly). A pair just at the threshold is linked. Shingles
-    are compared by 64-bit hashes.
+    and, with ``count_links``, ``n_links`` (other rows linked directly). A pair just at the
+    threshold is linked. Shingles are compared by 64-bit hashes.
 
     A null text or one without words has no shingles and links with nothing. Repeated rows link with
     each other, null ids count as largest, texts may have any length, and other columns are ignored.
     """
-    found = _components(docs, threshold, width, shard_bytes, block_shingles)
-    return found.select("doc_id", "n_shingles", "component_id", "n_links")
+    return _components(docs, threshold, width, count_links, shard_bytes, block_shingles).drop("key")
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
@@ -210,7 +266,7 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5
     """
     # The table's real size decides whether it is broadcast, which spares a shuffle of the texts.
     exceptions = stored(
-        _components(docs, threshold, width, SHARD_BYTES, BLOCK_SHINGLES)
+        _components(docs, threshold, width, count_links=False)
         .groupBy("key", F.expr("doc_id <=> component_id AS stays"))
         .count()
         .where("NOT stays OR count > 1")

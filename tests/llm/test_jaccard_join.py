@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from feedlens.llm import jaccard_join
 from feedlens.llm.jaccard_join import jaccard_components
 from tests.llm.corpora import ODD_ROWS, bag, link_all_pairs, prose, table, words
 
@@ -51,6 +52,21 @@ def test_links_and_components_equal_brute_force_across_many_blocks(spark, percen
     assert bag(found) == brute_force(rows, percent, width)
 
 
+def test_components_of_a_crowd_take_work_in_proportion_to_its_size(spark, monkeypatch):
+    rows = [(10_000 + copy, f"{prose('crowd', 40)} n{copy}") for copy in range(900)]
+    rows += crowded_corpus()
+    verified, shipped = jaccard_join._verified, []
+
+    def counted(tiles, similarity):
+        shipped.append(tiles.count())
+        return verified(tiles, similarity)
+
+    monkeypatch.setattr(jaccard_join, "_verified", counted)
+    found = jaccard_components(table(spark, rows), count_links=False, block_shingles=10_000)
+    assert bag(found) == Counter(row[:3] for row in brute_force(rows, 80, 5))
+    assert sum(shipped) < 5 * len(rows)
+
+
 def test_empty_table(spark):
     assert jaccard_components(table(spark, [])).collect() == []
 
