@@ -64,13 +64,13 @@ def groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(parts)
 
 
-def merged(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of many small batches in fewer large ones."""
+def merged(batches: Iterable[pa.RecordBatch], size: int = BATCH_ROWS) -> Iterator[pa.RecordBatch]:
+    """The rows of many small batches in batches of about ``size`` rows."""
     waiting, rows = [], 0
     for batch in filter(len, batches):
         waiting.append(batch)
         rows += batch.num_rows
-        if rows >= BATCH_ROWS:
+        if rows >= size:
             yield pa.concat_batches(waiting)
             waiting, rows = [], 0
     if waiting:

@@ -9,17 +9,20 @@ A row of a tile stands for ``copies`` equal inputs, and its ``node`` is the key
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.llm.batches import KEY_TYPE
+from feedlens.llm.batches import KEY_TYPE, merged
 from feedlens.llm.frames import KEY, id_of, with_lookup
 from feedlens.operators.circles import to_stars
 from feedlens.session import stored
 
 FOREST = f"node {KEY}, links bigint, root {KEY}"
+EDGES_PER_TASK = 250_000
 
 
 def _least_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -47,10 +50,26 @@ def forest(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.RecordBatc
     return rows.filter(links > 0)
 
 
+def _contracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each bounded batch of edges by stars that connect the same nodes."""
+    for edges in merged(batches, EDGES_PER_TASK):
+        ends = pa.concat_arrays([column.cast(KEY_TYPE) for column in edges.columns])
+        keys = np.column_stack(ends.flatten())
+        _, firsts, numbers = np.unique(keys, axis=0, return_index=True, return_inverse=True)
+        roots = firsts[_least_connected(len(firsts), *numbers.reshape(2, -1))]
+        stars = pa.record_batch({"high": ends.take(firsts), "low": ends.take(roots)})
+        yield stars.filter(firsts != roots)
+
+
 def roots_of(forests: DataFrame) -> DataFrame:
-    """Each ``node`` that the forests connect to a lesser one, and the least as its ``root``."""
-    edges = forests.where("node != root").selectExpr("node AS high", "root AS low").distinct()
-    return to_stars(edges).toDF("node", "root")
+    """Each ``node`` that the stored forests connect to a lesser one, with the least as ``root``.
+
+    Each task first contracts its own share of the edges, which saves passes over all of them.
+    """
+    edges = forests.where("node != root").select("node", "root")
+    shares = edges.coalesce(forests.count() // EDGES_PER_TASK + 1)
+    stars = shares.mapInArrow(_contracted, f"high {KEY}, low {KEY}")
+    return to_stars(stored(stars)).toDF("node", "root")
 
 
 def with_components(
