@@ -47,6 +47,7 @@ _SETS = pa.schema(
         "digest": pa.binary(),
         "prefix": pa.list_(pa.int64()),
         "indexed": pa.int32(),
+        "top_frequency": pa.int64(),
         "text": pa.string(),
     }
 )
@@ -80,10 +81,11 @@ class _Similarity:
         size, unique = len(shingles), int((frequencies == 1).sum())
         prefix_end = min(size, size - math.ceil(self.threshold * size) + 1)
         if unique >= prefix_end:
-            return size, None, None, None, None
+            return size, None, None, None, None, None
         index_end = size - math.ceil(2 * self.threshold / (1 + self.threshold) * size) + 1
-        prefix = tokens[np.argsort(frequencies, kind="stable")[unique:prefix_end]]
-        return size, xxh3_128_digest(shingles), prefix, max(index_end - unique, 0), text
+        prefix = np.argsort(frequencies, kind="stable")[unique:prefix_end]
+        indexed, top_frequency = max(index_end - unique, 0), frequencies[prefix[-1]]
+        return size, xxh3_128_digest(shingles), tokens[prefix], indexed, top_frequency, text
 
     def links(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The similar pairs of rows; in a tile of two blocks, only those across the blocks."""
@@ -221,13 +223,14 @@ def _components(
         raise ValueError("The threshold must lie between 0 and 1, and the width be positive")
     similarity = _Similarity(width, Fraction(threshold).limit_denominator())
     sets = materialize(map_with_frequencies(docs, width, similarity.describe, _SETS, shard_bytes))
-    alike = [F.first(name).alias(name) for name in ("n_shingles", "prefix", "indexed", "text")]
+    alike = [F.first(name).alias(name) for name in _SETS.names if name != "digest"]
     distinct = materialize(
         sets.where("digest IS NOT NULL")
         .groupBy("digest")
         .agg(F.min("key").alias("node"), F.count("*").alias("copies"), *alike)
     )
-    candidates = _in_blocks(_housed(distinct), block_shingles)
+    # A prefix that only a set's own copies hold leads to no other set.
+    candidates = _in_blocks(_housed(distinct.where("top_frequency != copies")), block_shingles)
     if count_links:
         forests = _verified(_in_tiles(candidates, similarity.threshold), similarity)
     else:

@@ -16,6 +16,7 @@ from feedlens.llm.batches import KEY_TYPE, to_batch
 from feedlens.llm.frames import row_key, shard_count, whole_text
 
 SHARD_BYTES = 4 << 20
+BITS_IN_BUCKET = 28
 
 # An odd 64-bit multiplier, from the golden ratio.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -41,22 +42,32 @@ def shingle_set(text: str, width: int) -> np.ndarray:
     return shingles[np.concatenate(([True], shingles[1:] != shingles[:-1]))]
 
 
+def _to_planes(numbers: np.ndarray) -> bytes:
+    """All first bytes of 32-bit numbers, then all second ones. Small numbers so compress well."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).tobytes(order="F")
+
+
+def _from_planes(planes: bytes) -> np.ndarray:
+    return np.frombuffer(np.frombuffer(planes, np.uint8).reshape(4, -1).tobytes(order="F"), "<u4")
+
+
 def _unpacked(tallies: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The shard, token and count of every entry of some tally rows."""
-    lows = [np.frombuffer(packed, "<u4") for packed in tallies["tokens"].to_pylist()]
-    sizes = [*map(len, lows)]
+    lows = [_from_planes(gaps).cumsum(dtype=np.int64) for gaps in tallies["tokens"].to_pylist()]
+    counts, sizes = map(_from_planes, tallies["counts"].to_pylist()), [*map(len, lows)]
     shards, buckets = (tallies[name].to_numpy().repeat(sizes) for name in ("shard", "bucket"))
-    tokens = buckets << 32 | np.concatenate([np.empty(0, "<u4"), *lows])
-    return shards, tokens, np.frombuffer(b"".join(tallies["counts"].to_pylist()), "<u4")
+    lows, counts = (np.concatenate([np.empty(0, np.int64), *parts]) for parts in (lows, counts))
+    return shards, buckets << BITS_IN_BUCKET | lows, counts
 
 
 def _packed(shards: np.ndarray, tokens: np.ndarray, counts: np.ndarray) -> pa.Table:
-    """One tally row for each run of entries with the same shard and bucket."""
-    buckets, lows = tokens >> 32, tokens.astype("<u4")
-    counts = np.minimum(counts, 2**32 - 1).astype("<u4")
+    """One tally row for each ascending run of tokens with the same shard and bucket."""
+    buckets, lows = np.divmod(tokens, 1 << BITS_IN_BUCKET)
     starts = np.flatnonzero(np.diff(shards, prepend=-1) | np.diff(buckets, prepend=-1))
+    gaps, counts = np.diff(lows, prepend=0), np.minimum(counts, 2**32 - 1)
+    gaps[starts] = lows[starts]
     rows = [
-        (shards[start], buckets[start], lows[start:end].tobytes(), counts[start:end].tobytes())
+        (shards[start], buckets[start], _to_planes(gaps[start:end]), _to_planes(counts[start:end]))
         for start, end in pairwise([*starts, len(tokens)])
     ]
     return pa.table(to_batch(rows, _TALLIES))
@@ -79,7 +90,7 @@ def map_with_frequencies(
 ) -> DataFrame:
     """Per document: its ``key``, and ``describe(text, shingles, tokens, frequencies)``.
 
-    A shingle's token is the leading bits of its hash: some that name a bucket, and 32 more. Its
+    A shingle's token is the leading bits of its hash, which name a bucket and a place in it. Its
     frequency is how often that token occurs in all the sets. Two shingles rarely share a token,
     which can only raise a frequency, so a frequency of 1 proves that no other set has the shingle.
 
@@ -87,7 +98,7 @@ def map_with_frequencies(
     counts, however frequent a shingle is, and hears back only about tokens that occur again.
     """
     shards = shard_count(docs, shard_bytes)
-    dropped_bits = 32 - (shards - 1).bit_length()
+    dropped_bits = 64 - BITS_IN_BUCKET - (shards - 1).bit_length()
 
     def shingled(shard: pa.Table) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
         for text in shard["text"].to_pylist():
