@@ -189,11 +189,12 @@ def pack_documents(
             pools = _pools(encoded(own), 2 * shard_bytes)
             yield from to_batches(_placed(shard, pools, layout), _PIECES)
 
-    shard = F.pmod(F.xxhash64("doc_id"), F.lit(shard_count(docs, shard_bytes)))
+    shards = shard_count(docs, shard_bytes)
+    tasks = min(shards, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return (
         docs.select(F.col("doc_id").cast("long"), whole_text())
-        .withColumn("shard", shard)
-        .repartition("shard")
+        .withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
+        .repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
         .sortWithinPartitions("shard", "doc_id", "text")
         .mapInArrow(pack, from_arrow_schema(_PIECES))
     )
