@@ -62,8 +62,10 @@ def test_units_and_their_group_totals_share_one_scan(spark, awkward_dir, plan, q
     assert "ReusedExchange" in plan(rows)
 
 
-def test_the_cube_reads_the_feed_once(spark, awkward_dir, plan):
-    assert plan(cube.cube_all_users(spark, awkward_dir)).count("feed_actions.parquet") == 1
+def test_the_cube_reads_each_log_once_and_joins_nothing(spark, awkward_dir, plan):
+    text = plan(cube.cube_all_users(spark, awkward_dir))
+    assert text.count("feed_actions.parquet") == text.count("message_actions.parquet") == 1
+    assert "Join" not in text
 
 
 def test_a_sample_is_cut_before_it_is_shuffled(spark, awkward_dir, plan):
