@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.clock import moment
-from feedlens.functions.measures import CTR_DIGITS, ctr
+from feedlens.functions.measures import CTR_DIGITS, FEED, MESSENGER, ctr
 from feedlens.operators import anomalies, kpis, reports
 from feedlens.operators.events import by_metric, during, on_days
 from feedlens.operators.spines import complete, day_spine
@@ -61,15 +61,31 @@ def catch_up_feed_reports(feed: DataFrame, output: str, period: Period) -> DataF
     return published()
 
 
+def _newest_series(feed: DataFrame, messages: DataFrame, period: Period) -> DataFrame:
+    """The metrics of each service's ``CHART_DAYS`` newest dates with events in ``period``.
+
+    Those are nearly always its last days. Earlier ones are read only if a service was silent.
+    """
+
+    def series(days: Period) -> DataFrame:
+        audience = ["dau", *kpis.DAU_BY_SOURCE]
+        return kpis.daily_series(during(feed, days), during(messages, days), audience)
+
+    eve = period.last - CHART_DAYS * DAY
+    recent = materialize(series(Period(eve + DAY, period.last)))
+    if recent.where(F.col("metric") == "dau").count() == len((FEED, MESSENGER)) * CHART_DAYS:
+        return recent
+    return materialize(kpis.newest(recent.union(series(Period(period.first, eve))), CHART_DAYS))
+
+
 def publish_app_report(
     feed: DataFrame, messages: DataFrame, output: str, run_date: date
 ) -> DataFrame:
     """Publish both audiences and the latest change of each metric; return those changes."""
     period = Period.month_lookback(run_date)
-    audience = ["dau", *kpis.DAU_BY_SOURCE]
-    series = kpis.daily_series(during(feed, period), during(messages, period), audience)
-    recent = materialize(kpis.newest(kpis.day_over_day(series), CHART_DAYS))
-    changes = kpis.newest(recent.where(~F.col("metric").isin(kpis.DAU_BY_SOURCE)), 1)
+    recent = _newest_series(feed, messages, period)
+    headlines = recent.where(~F.col("metric").isin(kpis.DAU_BY_SOURCE))
+    changes = kpis.newest(kpis.day_over_day(headlines), 1)
 
     chart = recent.where(F.col("metric") != "dau").withColumnRenamed("date", "ts")
     message = reports.app_message(changes, period.last)

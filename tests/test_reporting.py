@@ -141,3 +141,18 @@ def test_studies_store_histograms_that_add_up(spark, awkward_dir, output):
     tested = retention.retention_source_study(spark, awkward_dir, output=output).first()
     cells = tested.n_ads + tested.n_organic
     assert total("retention_histogram", "cells") == total("worst_churn", "cohorts") == cells
+
+
+def test_the_app_report_reaches_back_past_silent_days(spark, output):
+    feed = [view(1, f"2023-10-{number} 12:00") for number in range(10, 20)]
+    dates = ["08-31", "09-03", "09-03", "10-12"]
+    sent = [message(1, 2, f"2023-{date} 12:00") for date in dates]
+    changes = reporting.publish_app_report(
+        feed_of(spark, feed), messages_of(spark, sent), output, at("2023-10-20 11:00").date()
+    )
+    counts = changes.where("metric IN ('messages_sent', 'views')")
+    found = counts.selectExpr("metric", "string(date)", "string(prev_date)", "change_pct")
+    assert sorted(map(tuple, found.collect())) == [
+        ("messages_sent", "2023-10-12", "2023-09-03", -50.0),
+        ("views", "2023-10-19", "2023-10-18", 0.0),
+    ]
