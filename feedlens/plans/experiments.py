@@ -1,4 +1,8 @@
-"""A/A checks and A/B analysis, of one pair of groups or of the whole registry."""
+"""A/A checks and A/B analysis, of one pair of groups or of the whole registry.
+
+Registry tests that take ``units_from`` read the table that ``experiment_units`` stored in that
+output location, as it was then, and leave the feed alone.
+"""
 
 from __future__ import annotations
 
@@ -21,6 +25,8 @@ from feedlens.plans.locations import output_folder, refresh
 from feedlens.session import materialize
 from feedlens.sources.inputs import read_experiments, read_feed
 
+UNITS_TABLE = "experiment_units"
+
 
 def _units(spark: SparkSession, data_dir: str, period: Period, groups: Sequence[int]) -> DataFrame:
     return experiments.units(experiments.group_events(read_feed(spark, data_dir), period, groups))
@@ -30,6 +36,15 @@ def _feed_and_registry(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
     return read_feed(spark, data_dir), read_experiments(spark, data_dir)
 
 
+def _units_and_registry(
+    spark: SparkSession, data_dir: str, units_from: str | None
+) -> tuple[DataFrame, DataFrame]:
+    registered = read_experiments(spark, data_dir)
+    if units_from:
+        return spark.read.parquet(f"{units_from}/{UNITS_TABLE}"), registered
+    return registry.units(read_feed(spark, data_dir), registered), registered
+
+
 def arm_sample(
     spark: SparkSession,
     data_dir: str,
@@ -206,13 +221,14 @@ def linearized_sensitivity(
 
 def experiment_units(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Store likes, views and CTR per user for every registered experiment."""
-    return refresh(registry.units(*_feed_and_registry(spark, data_dir)), output, "experiment_units")
+    return refresh(registry.units(*_feed_and_registry(spark, data_dir)), output, UNITS_TABLE)
 
 
-def experiment_arm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def experiment_arm_summary(
+    spark: SparkSession, data_dir: str, *, units_from: str | None = None
+) -> DataFrame:
     """Size, totals, mean CTR and pooled CTR of both sides of every registered experiment."""
-    feed, registered = _feed_and_registry(spark, data_dir)
-    return registry.arm_summary(registry.units(feed, registered), registered)
+    return registry.arm_summary(*_units_and_registry(spark, data_dir, units_from))
 
 
 def experiment_power_plan(
@@ -233,22 +249,25 @@ def split_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.split_balance(*_feed_and_registry(spark, data_dir))
 
 
-def experiments_welch(spark: SparkSession, data_dir: str) -> DataFrame:
+def experiments_welch(
+    spark: SparkSession, data_dir: str, *, units_from: str | None = None
+) -> DataFrame:
     """Welch's test of CTR, likes and views for every registered experiment."""
-    feed, registered = _feed_and_registry(spark, data_dir)
-    return registry.welch_tests(registry.units(feed, registered), registered)
+    return registry.welch_tests(*_units_and_registry(spark, data_dir, units_from))
 
 
-def experiments_mann_whitney(spark: SparkSession, data_dir: str) -> DataFrame:
+def experiments_mann_whitney(
+    spark: SparkSession, data_dir: str, *, units_from: str | None = None
+) -> DataFrame:
     """The Mann-Whitney test of CTR, likes and views for every registered experiment."""
-    feed, registered = _feed_and_registry(spark, data_dir)
-    return registry.rank_tests(registry.units(feed, registered), registered)
+    return registry.rank_tests(*_units_and_registry(spark, data_dir, units_from))
 
 
-def experiments_linearized(spark: SparkSession, data_dir: str) -> DataFrame:
+def experiments_linearized(
+    spark: SparkSession, data_dir: str, *, units_from: str | None = None
+) -> DataFrame:
     """Test the pooled CTR of every registered experiment through linearized likes."""
-    feed, registered = _feed_and_registry(spark, data_dir)
-    return registry.linearized_tests(registry.units(feed, registered), registered)
+    return registry.linearized_tests(*_units_and_registry(spark, data_dir, units_from))
 
 
 def experiments_bucket_tests(
@@ -259,12 +278,17 @@ def experiments_bucket_tests(
 
 
 def bootstrap_interval(
-    spark: SparkSession, data_dir: str, *, replicates: int = BOOTSTRAP_REPLICATES, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    replicates: int = BOOTSTRAP_REPLICATES,
+    seed: int = SEED,
+    units_from: str | None = None,
 ) -> DataFrame:
     """A 95% bootstrap interval for the change in pooled CTR of every registered experiment."""
-    feed, registered = _feed_and_registry(spark, data_dir)
+    units, registered = _units_and_registry(spark, data_dir, units_from)
     tests = registered.select("experiment_id")
-    return resampling.bootstrap_interval(registry.units(feed, registered), tests, replicates, seed)
+    return resampling.bootstrap_interval(units, tests, replicates, seed)
 
 
 def experiment_daily_progress(
@@ -274,7 +298,9 @@ def experiment_daily_progress(
     return registry.daily_progress(*_feed_and_registry(spark, data_dir), run_date - DAY)
 
 
-def approx_unit_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_unit_quantiles(
+    spark: SparkSession, data_dir: str, *, units_from: str | None = None
+) -> DataFrame:
     """Estimated percentiles of users' CTR, likes and views on both sides of every experiment."""
-    values = registry.unit_values(registry.units(*_feed_and_registry(spark, data_dir)))
-    return sketches.quantiles(values, [*registry.ARM, "metric"])
+    units, _ = _units_and_registry(spark, data_dir, units_from)
+    return sketches.quantiles(registry.unit_values(units), [*registry.ARM, "metric"])

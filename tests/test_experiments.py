@@ -4,9 +4,11 @@ import pytest
 
 from feedlens.operators import experiments, registry, skew
 from feedlens.operators.experiments import Arms
+from feedlens.plans.catalog import ENTRY_POINTS
+from feedlens.plans.experiments import experiment_units
 from feedlens.plans.experiments_sql import EXPERIMENT_UNITS
 from feedlens.sources.inputs import read_experiments, read_feed
-from tests.support import assert_same, duck, frame, tuples
+from tests.support import assert_same, duck, frame, tuples, write_inputs
 
 
 @pytest.fixture
@@ -45,3 +47,27 @@ def test_a_registry_too_large_to_broadcast_gives_the_same_units(spark, awkward_d
     monkeypatch.setattr(skew, "BROADCAST_ROWS", 1)
     found = registry.units(read_feed(spark, awkward_dir), read_experiments(spark, awkward_dir))
     assert_same(found, duck(awkward_dir, EXPERIMENT_UNITS))
+
+
+@pytest.fixture(scope="module")
+def stored_units(spark, awkward_dir, tmp_path_factory):
+    output = str(tmp_path_factory.mktemp("units"))
+    experiment_units(spark, awkward_dir, output=output)
+    return output
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "experiment_arm_summary",
+        "experiments_welch",
+        "experiments_mann_whitney",
+        "experiments_linearized",
+        "bootstrap_interval",
+        "approx_unit_quantiles",
+    ],
+)
+def test_stored_units_stand_in_for_the_feed(spark, awkward_dir, stored_units, tmp_path, name):
+    no_events = write_inputs(tmp_path, experiments=duck(awkward_dir, "FROM experiments"))
+    query = ENTRY_POINTS[name]
+    assert_same(query(spark, no_events, units_from=stored_units), query(spark, awkward_dir))
