@@ -4,7 +4,8 @@ Candidates are verified in tiles: a block of rows against itself or against one
 hands on only each row's number of links and a spanning forest, so a large group of near copies
 never turns into all its pairs.
 
-A row of a tile stands for ``copies`` equal inputs, and its ``node`` is the key of the first.
+A row of a tile stands for ``copies`` inputs that link with each other and with the same others. Its
+``node`` is the key of the first.
 """
 
 from __future__ import annotations

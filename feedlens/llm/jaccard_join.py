@@ -4,7 +4,8 @@ Order each set's shingles from rare to frequent. Two similar sets must then shar
 short prefixes. After Bouros, Ge and Mamoulis, "Spatio-Textual Similarity Joins" (2012):
 
 1. Shingles that occur once are dropped from the prefixes, which leaves most documents with none.
-2. Equal sets are collapsed, and sets of the same size and prefix form one group.
+2. Sets of the same size and prefix form one group. Twins count as one member of it: similar sets
+   that differ at most in shingles that occur once, such as copies or the pages of one template.
 3. Groups that share a prefix shingle are gathered in blocks of bounded size. A tile is one block,
    or two that still share such a shingle.
 4. Each tile filters its pairs of groups by size and prefix, expands those that pass to their
@@ -77,6 +78,7 @@ class _Similarity:
         """A set's size and, if it can have a partner, what the join needs to know of it.
 
         As the smaller set of a pair, it must share one of the first ``indexed`` prefix tokens.
+        Twins get one digest. They overlap any other set equally, so one can stand for them all.
         """
         size, unique = len(shingles), int((frequencies == 1).sum())
         prefix_end = min(size, size - math.ceil(self.threshold * size) + 1)
@@ -85,7 +87,9 @@ class _Similarity:
         index_end = size - math.ceil(2 * self.threshold / (1 + self.threshold) * size) + 1
         prefix = np.argsort(frequencies, kind="stable")[unique:prefix_end]
         indexed, top_frequency = max(index_end - unique, 0), frequencies[prefix[-1]]
-        return size, xxh3_128_digest(shingles), tokens[prefix], indexed, top_frequency, text
+        may_have_twins = size - unique >= self.threshold * (size + unique)
+        digest = xxh3_128_digest(shingles[frequencies > 1] if may_have_twins else shingles, size)
+        return size, digest, tokens[prefix], indexed, top_frequency, text
 
     def links(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The similar pairs of rows; in a tile of two blocks, only those across the blocks."""
@@ -229,7 +233,7 @@ def _components(
         .groupBy("digest")
         .agg(F.min("key").alias("node"), F.count("*").alias("copies"), *alike)
     )
-    # A prefix that only a set's own copies hold leads to no other set.
+    # A prefix that only a set's own twins hold leads to no other set.
     candidates = _in_blocks(_housed(distinct.where("top_frequency != copies")), block_shingles)
     if count_links:
         forests = _verified(_in_tiles(candidates, similarity.threshold), similarity)

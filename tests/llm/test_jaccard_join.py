@@ -52,21 +52,40 @@ def test_links_and_components_equal_brute_force_across_many_blocks(spark, percen
     assert bag(found) == brute_force(rows, percent, width)
 
 
-def test_components_of_a_crowd_take_work_in_proportion_to_its_size(spark, monkeypatch):
-    rows = [(10_000 + copy, f"{prose('crowd', 40)} n{copy}") for copy in range(900)]
-    rows += crowded_corpus()
-    verified, shipped = jaccard_join._verified, []
+@pytest.fixture
+def shipped(monkeypatch) -> list[int]:
+    """How many rows each verification was sent."""
+    verified, counts = jaccard_join._verified, []
 
     def counted(tiles, similarity):
-        shipped.append(tiles.count())
+        counts.append(tiles.count())
         return verified(tiles, similarity)
 
     monkeypatch.setattr(jaccard_join, "_verified", counted)
+    return counts
+
+
+def test_components_of_a_crowd_take_work_in_proportion_to_its_size(spark, shipped):
+    # Every shingle of this crowd occurs again, so none of its sets are twins.
+    rows = [(10_000 + n, f"m{n // 30} {prose('crowd', 40)} n{n % 30}") for n in range(900)]
+    rows += crowded_corpus()
     found = jaccard_components(table(spark, rows), count_links=False, block_shingles=10_000)
     assert bag(found) == Counter(row[:3] for row in brute_force(rows, 80, 5))
     assert sum(shipped) < 5 * len(rows)
 
 
+def test_pages_of_one_template_are_verified_once_and_keep_all_their_links(spark, shipped):
+    # With 40 shared shingles, five of their own put two pages just at 0.8, and six below it.
+    template, own_words = prose("template", 44), [0, *[1] * 300, *[5] * 200, *[6] * 5, *[11] * 3]
+    rows = [
+        (page, " ".join([template, *(f"p{page}w{word}" for word in range(count))]))
+        for page, count in enumerate(own_words)
+    ]
+    found = jaccard_components(table(spark, rows), block_shingles=10_000)
+    assert bag(found) == brute_force(rows, 80, 5)
+    assert sum(shipped) <= 10
+
+
 def test_empty_table(spark):
     assert jaccard_components(table(spark, [])).collect() == []
 
