@@ -9,9 +9,9 @@ leaves the doubling as soon as its names cover it, so only long repeats take par
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
-from itertools import chain, groupby
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -25,7 +25,9 @@ from feedlens.session import stored
 
 SEQUENCE = ("id", "tag")
 PLACE = (*SEQUENCE, "position")
+FAN_IN = 256
 
+_ORDER = ("names", *PLACE)
 _SWEPT = pa.schema(
     {**dict.fromkeys((*PLACE, "block", "turn", "length"), pa.int64()), "settled": pa.bool_()}
 )
@@ -89,18 +91,16 @@ def name_suffixes(symbols: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, finished, level).select(*PLACE, "remaining", "names")
 
 
-def _with_predecessors(suffixes: DataFrame) -> DataFrame:
+def _with_predecessors(suffixes: DataFrame, cuts: Sequence[tuple]) -> DataFrame:
     """The suffix array in blocks. Each suffix has its ``turn`` and the suffix ``before`` it.
 
     A suffix on a cut also goes to the next block, only to be the predecessor of its first one.
     """
-    order = ("names", *PLACE)
-    cuts = sample_cuts(suffixes.select(*order), suffixes.count())
     own, following = F.shiftright("zone", 1), F.shiftright(F.col("zone") + 1, 1)
-    ordered = Window.partitionBy("block").orderBy(*order)
+    ordered = Window.partitionBy("block").orderBy(*_ORDER)
     before = F.lag(F.struct(*suffixes.columns)).over(ordered)
     return (
-        suffixes.withColumn("zone", zone(cuts, *order))
+        suffixes.withColumn("zone", zone(cuts, *_ORDER))
         .withColumn("block", F.explode(F.sequence(own, following)))
         .withColumns({"turn": F.row_number().over(ordered), "before": before})
         .where(F.col("block") == own)
@@ -112,7 +112,7 @@ def _place(of: str, offset: Column | int = 0) -> Column:
     return F.struct(*[f"{of}{name}" for name in SEQUENCE], position)
 
 
-def lcp_array(suffixes: DataFrame) -> DataFrame:
+def lcp_array(suffixes: DataFrame, cuts: Sequence[tuple]) -> DataFrame:
     """Each suffix's ``block`` and ``turn``, and the ``length`` it shares with the one before it.
 
     The levels at which two names agree give that length within a factor of two. Symbols are then
@@ -123,7 +123,7 @@ def lcp_array(suffixes: DataFrame) -> DataFrame:
     span = F.pow(2, F.greatest(F.size(agreeing), F.lit(0))).cast("long")
     room = F.least("remaining", "before.remaining")
     bounded = stored(
-        _with_predecessors(suffixes).select(
+        _with_predecessors(suffixes, cuts).select(
             *(*PLACE, "block", "turn", _place("before.").alias("before")),
             F.least(F.shiftright(span, 1), room).alias("length"),
             F.least(span - 1, room).alias("at_most"),
@@ -183,26 +183,36 @@ def _close_intervals(suffixes: Iterable[tuple], whole: bool) -> Iterator[tuple]:
         yield from ((*suffix, depth, False) for suffix, depth in stack)
 
 
-def _swept(array: DataFrame, whole: bool) -> DataFrame:
-    """Close the intervals of each block, or, if ``whole``, of all rows of a partition together."""
+def _swept(array: DataFrame, blocks: int, span: int) -> DataFrame:
+    """Close the intervals of every stretch of ``span`` blocks, with one task for each stretch."""
 
     def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = rows_of(batches, *PLACE, "block", "turn", "length")
-        stretches = groupby(rows, lambda row: whole or row[len(PLACE)])
-        closed = (_close_intervals(stretch, whole) for _, stretch in stretches)
-        return to_batches(chain.from_iterable(closed), _SWEPT)
+        return to_batches(_close_intervals(rows, whole=span >= blocks), _SWEPT)
 
-    return array.sortWithinPartitions("block", "turn").mapInArrow(sweep, from_arrow_schema(_SWEPT))
+    return (
+        array.repartitionById((blocks - 1) // span + 1, F.floor(F.col("block") / span).cast("int"))
+        .sortWithinPartitions("block", "turn")
+        .mapInArrow(sweep, from_arrow_schema(_SWEPT))
+    )
 
 
-def earlier_repeats(symbols: DataFrame) -> DataFrame:
+def earlier_repeats(symbols: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
     """For each place, the ``length`` of the longest run there that also starts at an earlier one.
 
     ``symbols`` has the ``PLACE`` of every symbol, and its 128 bits in ``head`` and ``tail``. Places
     are ordered by their columns, and those that start no such run are left out.
+
+    A stretch leaves one suffix per interval that is open at its ends, however many it holds. These
+    are merged along a tree, so no task sees what more than ``fan_in`` others have left.
     """
-    array = lcp_array(name_suffixes(symbols))
-    in_blocks = stored(_swept(array.repartition("block"), whole=False))
-    # A block leaves one suffix per interval that is open at its ends, however many it holds.
-    across_blocks = _swept(in_blocks.where("NOT settled").repartition(1), whole=True)
-    return in_blocks.where("settled").union(across_blocks).select(*PLACE, "length")
+    if fan_in < 2:
+        raise ValueError("At least two stretches must be merged at a time")
+    suffixes = name_suffixes(symbols)
+    cuts = sample_cuts(suffixes.select(*_ORDER), suffixes.count())
+    array, blocks, span, settled = lcp_array(suffixes, cuts), len(cuts) + 1, 1, []
+    while span < blocks:
+        swept = stored(_swept(array, blocks, span))
+        settled.append(swept.where("settled"))
+        array, span = swept.where("NOT settled"), span * fan_in
+    return reduce(DataFrame.union, settled, _swept(array, blocks, span)).select(*PLACE, "length")

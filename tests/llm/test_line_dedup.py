@@ -5,15 +5,17 @@ from collections import Counter
 from os.path import commonprefix
 
 import pyarrow as pa
+import pytest
 
 from feedlens.llm.line_dedup import deduplicate_lines
-from feedlens.llm.suffix_array import PLACE, earlier_repeats
+from feedlens.llm.suffix_array import FAN_IN, PLACE, earlier_repeats
 from tests.llm.corpora import ODD_ROWS, bag, prose, table
 
 SYMBOLS = dict.fromkeys((*PLACE, "head", "tail"), pa.int64())
 
 
-def test_longest_earlier_runs_equal_brute_force(spark):
+@pytest.mark.parametrize("fan_in", [2, FAN_IN])
+def test_longest_earlier_runs_equal_brute_force(spark, fan_in):
     draw = random.Random(3)
     sequences = [draw.choices(range(3), k=draw.randint(1, 30)) for _ in range(25)]
     base = draw.choices(range(40), k=31)
@@ -28,7 +30,7 @@ def test_longest_earlier_runs_equal_brute_force(spark):
     ]
 
     rows = [(*place, suffix[0] % 2, suffix[0]) for place, suffix in zip(places, suffixes)]
-    found = earlier_repeats(table(spark, rows, SYMBOLS).select(*SYMBOLS))
+    found = earlier_repeats(table(spark, rows, SYMBOLS).select(*SYMBOLS), fan_in)
     assert bag(found) == Counter((*place, run) for place, run in zip(places, longest) if run)
 
 
