@@ -2,12 +2,14 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the input location.
 Its result is written as Parquet and read again, so a lost executor costs one stage's work at most.
+
+In every stage, texts may have any length and an empty table gives an empty one. All stages but the
+last return the columns that they were given, whatever their names.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedlens.llm import jaccard_join, language_id, line_dedup, mixing, packing
 from feedlens.llm.queries import MIX, PACKING_TOKENIZER, read_corpus_table
@@ -16,27 +18,48 @@ from feedlens.session import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the labelled languages, and drop texts without letters or without a clear language."""
+    """Learn the labelled languages, and drop texts without letters or without a clear language.
+
+    Null and empty texts go, and so does a tie between languages. A row with a null ``lang`` teaches
+    nothing but is judged like any other; without any label, all texts with letters stay. Repeated
+    rows stay or go together, and a null id or source makes no difference.
+    """
     return language_id.keep_identified(docs, language_id.train_language_model(docs))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of repeated runs of lines, and the documents that had nothing else."""
-    return line_dedup.drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Delete later copies of repeated runs of lines, and the documents that had nothing else.
+
+    The copy with the smallest id stays, null last. Rows that are equal in id and text get the same
+    result. Null and empty texts pass, and ``n_chars`` changes only where a text was cut.
+    """
+    return line_dedup.drop_repeated_lines(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that five-word shingles link at 0.8 or more."""
+    """Keep one document of each group that five-word shingles link at 0.8 or more.
+
+    The smallest id stays, null last, and one of several rows that are equal in id and text. Null
+    and empty texts link with nothing.
+    """
     return jaccard_join.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its target. A repeat keeps its id."""
+    """Leave out or repeat documents until each source has its target. A repeat keeps its id.
+
+    The null source is a source, and null or empty texts have no words. Equal sizes are ordered by a
+    hash, and rows that agree in id, source and text are taken equally often.
+    """
     return mixing.mix_sources(docs, **MIX)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all sequences with their token ids; see ``packing.assemble_sequences``."""
+    """The pieces of all sequences with their token ids; see ``packing.assemble_sequences``.
+
+    A null or empty text is the end token alone. Rows that share an id, or have none, are all
+    packed and numbered in ``copy``.
+    """
     return packing.pack_documents(docs, vocabulary_path(PACKING_TOKENIZER))
 
 

@@ -30,6 +30,7 @@ WINDOW_CHARS = 16_384
 EPOCHS = 2
 LEARNING_RATE = 0.5
 
+_LETTER = r"\p{L}"
 _SPACE = ord(" ")
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
 _PREDICTIONS = pa.schema(
@@ -142,7 +143,7 @@ def _sample_passages(labelled: DataFrame, max_passages: int) -> list[tuple[str,
     passages = (
         labelled.where(draw < shares[F.col("lang")])
         .select("lang", F.explode(cut).alias("passage"))
-        .where(F.col("passage").rlike(r"\p{L}"))
+        .where(F.col("passage").rlike(_LETTER))
         .distinct()
         .select(F.row_number().over(shuffled).alias("turn"), "lang", "passage")
         .where(F.col("turn") <= quota)
@@ -210,7 +211,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float =
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_lead: float = 0.1) -> DataFrame:
-    """The rows, with all their columns, whose language is neither ``und`` nor ambiguous."""
+    """The rows, with all their columns, whose text has letters and is not ambiguous.
+
+    A model that saw no labels finds nothing ambiguous, so an unlabelled corpus keeps its texts.
+    """
+    if not model.languages:
+        return docs.where(whole_text().rlike(_LETTER))
 
     @F.arrow_udf("boolean")
     def is_clear(texts: pa.Array) -> pa.Array:

@@ -104,8 +104,14 @@ def deduplicate_lines(
 def drop_repeated_lines(
     docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS
 ) -> DataFrame:
-    """The rows with all their columns and their new text, except those that lost all of it."""
-    edited = _edited(docs, min_lines, min_words)
-    emptied = (F.col("lines_removed") > 0) & (F.col("row.text") == "")
+    """The rows with all their columns and their new text, except those that lost all of it.
+
+    A column ``n_chars`` follows the text where that was cut. Other rows stay exactly as they are.
+    """
+    row, cut = F.col("row"), F.col("lines_removed") > 0
+    emptied = cut & (row["text"] == "")
+    if "n_chars" in docs.columns:
+        length = F.length(row["text"]).cast(docs.schema["n_chars"].dataType)
+        row = row.withField("n_chars", F.when(cut, length).otherwise(row["n_chars"]))
     # As a filter, this would be pushed below the edit, which would then run twice.
-    return edited.select(F.inline(F.when(~emptied, F.array("row"))))
+    return _edited(docs, min_lines, min_words).select(F.inline(F.when(~emptied, F.array(row))))

@@ -4,7 +4,7 @@ from collections import Counter
 
 import corpus_pipeline
 from feedlens.session import stored
-from tests.llm.corpora import ODD_ROWS, prose, table
+from tests.llm.corpora import ODD_ROWS, bag, prose, table
 
 
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark):
@@ -29,6 +29,22 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark):
     assert not known.keys() & {9001, 9002, 9003, 9004}
     assert known - unrepeated == {102: 1}
     assert (101, rest, len(rest)) in [(row.doc_id, row.text, row.n_chars) for row in results[1]]
+    assert [row.doc_id for row in results[1] if row.n_chars] == [101]
     assert unrepeated - distinct == {103: 1, 9007: 1, None: 1}
     assert mixed.keys() <= distinct.keys() and mixed[0] == 2
     assert Counter(piece.doc_id for piece in results[4] if piece.start == 0) == mixed
+
+
+def test_a_corpus_without_labels_loses_only_texts_without_letters(spark):
+    kept = corpus_pipeline.keep_known_languages(spark, table(spark, ODD_ROWS), "")
+    expected = [(doc_id, text) for doc_id, text in ODD_ROWS if any(map(str.isalpha, text or ""))]
+    assert bag(kept.select("doc_id", "text")) == Counter(expected)
+
+
+def test_an_empty_table_passes_through_every_stage(spark):
+    docs = table(spark, [])
+    columns = docs.dtypes
+    for _, stage in corpus_pipeline.STAGES:
+        assert docs.dtypes == columns
+        docs = stored(stage(spark, docs, ""))
+        assert docs.isEmpty()
