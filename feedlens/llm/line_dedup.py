@@ -17,8 +17,6 @@ from feedlens.llm.batches import to_batch
 from feedlens.llm.frames import row_key, whole_text
 from feedlens.llm.suffix_array import PLACE, SEQUENCE, earlier_repeats
 
-MIN_LINES = 2
-MIN_WORDS = 50
 BLANKS = " \t\v\f\r"
 
 _EDITS = pa.schema({"text": pa.string(), "lines_removed": pa.int64(), "runs_removed": pa.int64()})
@@ -34,10 +32,8 @@ def _line_ids(docs: DataFrame) -> DataFrame:
     )
 
 
-def _without_runs(
-    text: str, runs: Iterable[tuple[int, int]], min_lines: int, min_words: int
-) -> tuple[str | None, int, int]:
-    """The text without the long enough runs, or None if it stays; the lines and runs removed."""
+def _without_runs(text: str, runs: Iterable[tuple[int, int]]) -> tuple[str | None, int, int]:
+    """The text without the runs, or None if it stays; the lines and runs removed."""
     lines = text.split("\n")
     filled = [number for number, line in enumerate(lines) if line.strip(BLANKS)]
     removed, removed_runs, reached = set(), 0, 0
@@ -45,24 +41,21 @@ def _without_runs(
         # A run that ends with the one before it is only the rest of that maximal run.
         if position + length > reached:
             reached = position + length
-            span = range(filled[position], filled[reached - 1] + 1)
-            words = (len(lines[number].encode().split()) for number in span)
-            if length >= min_lines or sum(words) >= min_words:
-                removed.update(span)
-                removed_runs += 1
+            removed.update(range(filled[position], filled[reached - 1] + 1))
+            removed_runs += 1
     if not removed:
         return None, 0, 0
     kept = (line for number, line in enumerate(lines) if number not in removed)
     return "" if removed.issuperset(filled) else "\n".join(kept), len(removed), removed_runs
 
 
-def _edited(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
+def _edited(docs: DataFrame) -> DataFrame:
     """Each input ``row`` with its new text, beside ``lines_removed`` and ``runs_removed``."""
 
     @F.arrow_udf(from_arrow_schema(_EDITS))
     def edit(texts: pa.Array, runs: pa.Array) -> pa.Array:
         edits = [
-            _without_runs(text.as_py(), own, min_lines, min_words) if own else (None, 0, 0)
+            _without_runs(text.as_py(), own) if own else (None, 0, 0)
             for text, own in zip(texts, runs.to_pylist())
         ]
         return to_batch(edits, _EDITS).to_struct_array()
@@ -83,10 +76,8 @@ def _edited(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     )
 
 
-def deduplicate_lines(
-    docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS
-) -> DataFrame:
-    """Delete every run of ``min_lines`` lines or ``min_words`` words that occurred before.
+def deduplicate_lines(docs: DataFrame) -> DataFrame:
+    """Delete every run of one or more lines that occurred before, however short it is.
 
     Each row gets ``doc_id``, its new ``text``, ``lines_removed`` and ``runs_removed``. The corpus
     is read by id, null last, and then by line, so the first copy of any line always stays. Lines
@@ -97,13 +88,11 @@ def deduplicate_lines(
     document and get the same result; other rows that share an id are ordered by a hash. Texts may
     have any length, and other columns are ignored.
     """
-    edited = _edited(docs.select("doc_id", "text"), min_lines, min_words)
+    edited = _edited(docs.select("doc_id", "text"))
     return edited.select("row.*", "lines_removed", "runs_removed")
 
 
-def drop_repeated_lines(
-    docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS
-) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """The rows with all their columns and their new text, except those that lost all of it.
 
     A column ``n_chars`` follows the text where that was cut. Other rows stay exactly as they are.
@@ -114,4 +103,4 @@ def drop_repeated_lines(
         length = F.length(row["text"]).cast(docs.schema["n_chars"].dataType)
         row = row.withField("n_chars", F.when(cut, length).otherwise(row["n_chars"]))
     # As a filter, this would be pushed below the edit, which would then run twice.
-    return _edited(docs, min_lines, min_words).select(F.inline(F.when(~emptied, F.array(row))))
+    return _edited(docs).select(F.inline(F.when(~emptied, F.array(row))))

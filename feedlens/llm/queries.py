@@ -110,5 +110,5 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every text without the runs of two lines or fifty words that an earlier place also has."""
+    """Every text without the lines and runs of lines that an earlier place also has."""
     return line_dedup.deduplicate_lines(read_corpus_table(spark, data_dir))

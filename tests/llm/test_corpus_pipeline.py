@@ -16,6 +16,7 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark):
         (101, f"{rest}\n{footer}", "aa", "site0"),
         (102, clean[0][1], "aa", "site1"),
         (103, f"{clean[2][1]} kalo", "aa", "site2"),
+        (None, f"{clean[4][1]} kalo", "aa", "site2"),
     ]
     docs = table(spark, clean + planted + ODD_ROWS).selectExpr("*", "0L AS n_chars")
     columns, results = docs.dtypes, []
@@ -27,7 +28,7 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark):
 
     assert known.keys() >= {*range(30), 100, 101, 102, 103, 9005, None}
     assert not known.keys() & {9001, 9002, 9003, 9004}
-    assert known - unrepeated == {102: 1}
+    assert known - unrepeated == {102: 1, None: 1}
     assert (101, rest, len(rest)) in [(row.doc_id, row.text, row.n_chars) for row in results[1]]
     assert [row.doc_id for row in results[1] if row.n_chars] == [101]
     assert unrepeated - distinct == {103: 1, 9007: 1, None: 1}

@@ -7,7 +7,7 @@ from os.path import commonprefix
 import pyarrow as pa
 import pytest
 
-from feedlens.llm.line_dedup import deduplicate_lines
+from feedlens.llm.line_dedup import deduplicate_lines, drop_repeated_lines
 from feedlens.llm.suffix_array import FAN_IN, PLACE, earlier_repeats
 from tests.llm.corpora import ODD_ROWS, bag, prose, table
 
@@ -34,25 +34,36 @@ def test_longest_earlier_runs_equal_brute_force(spark, fan_in):
     assert bag(found) == Counter((*place, run) for place, run in zip(places, longest) if run)
 
 
-def test_later_copies_of_long_enough_runs_are_deleted(spark):
+def test_later_copies_of_runs_of_any_length_are_deleted(spark):
     passage, shorter = prose("passage", 50), prose("shorter", 49)
+    copy_without_id = (None, prose("twice", 12))
     cases = [
         (1, f"a\nb\nc\n{passage}\nd\n{shorter}", None, 0, 0),
         (2, "e\na\nb\nc\nf", "e\nf", 3, 1),
-        (3, "g\nb\nh", None, 0, 0),
-        (4, f"i\n{passage}\nj\n{shorter}", f"i\nj\n{shorter}", 1, 1),
+        (3, "g\nb\nh", "g\nh", 1, 1),
+        (4, f"i\n{passage}\nj\n{shorter}", "i\nj", 2, 2),
         (5, "\n  a\r\n\nb\t\n\nk\n", "\n\nk\n", 3, 1),
         (6, "e\na\n\n", "", 2, 1),
         (7, "l\nm\nl\nm\nl\nm\nn\nb\nc", "l\nm\nn", 6, 2),
-        (8, "c\nb\nA\nB", None, 0, 0),
+        (8, "c\nb\nA\nB", "A\nB", 2, 2),
         *[(9, "g\nb\no", "o", 2, 1)] * 2,
         (None, "p\nq\nr", "r", 2, 1),
         (10, "p\nq", None, 0, 0),
-        *[(*row, None, 0, 0) for row in ODD_ROWS],
+        (*copy_without_id, "", 1, 1),
+        *[(*row, None, 0, 0) for row in ODD_ROWS if row != copy_without_id],
     ]
     expected = [(doc_id, old if new is None else new, *cut) for doc_id, old, new, *cut in cases]
     assert bag(deduplicate_lines(table(spark, [case[:2] for case in cases]))) == Counter(expected)
 
 
+@pytest.mark.parametrize("operator", [deduplicate_lines, drop_repeated_lines])
+def test_a_line_that_many_different_documents_share_stays_only_in_the_first(spark, operator):
+    shared = prose("boilerplate", 9)
+    own = [(prose(("above", n), 12), prose(("below", n), 12)) for n in range(40)]
+    rows = [(n, f"{above}\n{shared}\n{below}") for n, (above, below) in enumerate(own)]
+    expected = [rows[0], *[(n, "\n".join(lines)) for n, lines in enumerate(own) if n]]
+    assert bag(operator(table(spark, rows)).select("doc_id", "text")) == Counter(expected)
+
+
 def test_empty_table(spark):
     assert deduplicate_lines(table(spark, [])).collect() == []
