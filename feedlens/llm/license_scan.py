@@ -3,6 +3,7 @@
 A multinomial logistic regression on sparse word unigrams and bigrams names a paragraph's licence
 family, or ``unknown``. A temperature and the bias of ``unknown`` are calibrated on held-out
 examples. A prediction is confirmed if the paragraph holds most of one of that family's templates.
+Lines that a sentence runs across are also read together, so a notice may be wrapped at any width.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlens.llm.frames import row_key
@@ -32,6 +33,10 @@ ITERATIONS = 25
 TEMPERATURES = (0.4, 0.5, 0.65, 0.8, 1.0, 1.25, 1.6, 2.0)
 UNKNOWN_SHIFTS = tuple(step / 2 for step in range(-6, 7))
 
+_HAS_WORD = r"[\p{L}\p{N}]"
+_ENDS_SENTENCE = r"[.!?][^\p{L}\p{N}.!?,;]*$"
+_RESUMES_SENTENCE = r"^[^\p{L}\p{N}]*[\p{Ll}\p{N}]"
+
 
 @dataclass(frozen=True)
 class LicenseModel:
@@ -185,6 +190,55 @@ def classify_paragraphs(paragraphs: DataFrame, model: LicenseModel, *keys: str)
     )
 
 
+def _passages(texts: DataFrame, separator: str) -> DataFrame:
+    """The ``lines`` of each stretch that sentences run across, and the number of its ``first``."""
+    lines, firsts = F.col("lines"), F.col("firsts")
+
+    def opening(line: Column, number: Column) -> Column:
+        before = F.get(lines, number - 1)
+        runs_on = ~before.rlike(_ENDS_SENTENCE) | line.rlike(_RESUMES_SENTENCE)
+        wrapped = (number > 0) & runs_on & before.rlike(_HAS_WORD) & line.rlike(_HAS_WORD)
+        return F.when(~wrapped, number)
+
+    def passage(first: Column, turn: Column) -> Column:
+        end = F.coalesce(F.get(firsts, turn + 1), F.size(lines))
+        return F.struct(first.alias("first"), F.slice(lines, first + 1, end - first).alias("lines"))
+
+    return (
+        texts.select("key", F.split("text", separator).alias("lines"))
+        .withColumn("firsts", F.array_compact(F.transform(lines, opening)))
+        .select("key", F.inline(F.transform(firsts, passage)))
+    )
+
+
+def _paragraphs(passages: DataFrame) -> DataFrame:
+    """Each line with its ``number``, and each passage of several lines as a whole, without one."""
+
+    def numbered(text: Column, turn: Column) -> Column:
+        return F.struct((F.col("first") + turn).alias("number"), text.alias("paragraph"))
+
+    lines = F.transform("lines", numbered)
+    whole = numbered(F.array_join("lines", " "), F.lit(None).cast("int"))
+    paragraphs = F.when(F.size("lines") > 1, F.array_append(lines, whole)).otherwise(lines)
+    return passages.select("key", "first", F.inline(paragraphs))
+
+
+def _in_context(predictions: DataFrame) -> DataFrame:
+    """Give each line the match of its passage, if both were predicted to be of one family.
+
+    A passage of a family that none of its lines shows stands for itself, at its first line.
+    """
+    agreeing = Window.partitionBy("key", "first", "family")
+    whole = F.col("number").isNull()
+    passage_match = F.max(F.when(whole, F.col("template_match"))).over(agreeing)
+    return (
+        predictions.withColumn("template_match", F.greatest("template_match", passage_match))
+        .withColumn("located", F.count("number").over(agreeing) > 0)
+        .where(~(whole & F.col("located")))
+        .withColumn("number", F.coalesce("number", "first"))
+    )
+
+
 def scan_licenses(
     docs: DataFrame, model: LicenseModel, min_match: float = 0.7, separator: str = "\n"
 ) -> DataFrame:
@@ -194,11 +248,14 @@ def scan_licenses(
     all confirmed families; and ``findings``, the number, family, probability, template match and
     confirmation of every paragraph that is not ``unknown``. A match of ``min_match`` confirms.
 
+    Paragraphs are also read as one passage until one has no word, or ends a sentence that the next
+    does not resume in lower case or with a digit. This confirms notices that are hard-wrapped.
+
     The best match decides between families, then the earlier paragraph. A null or empty text has
     no findings. Ids may be null or repeated, texts of any length, and other columns are ignored.
     """
     texts = docs.select(row_key("doc_id", "text").alias("key"), "doc_id", "text")
-    paragraphs = F.posexplode(F.split("text", separator)).alias("number", "paragraph")
+    paragraphs = _paragraphs(_passages(texts, separator))
     confirmed = F.col("template_match") >= min_match
     finding = F.struct(
         F.col("number").alias("paragraph"),
@@ -209,8 +266,9 @@ def scan_licenses(
     )
     strength = F.when(confirmed, F.struct("template_match", -F.col("number")))
     found = (
-        classify_paragraphs(texts.select("key", paragraphs), model, "key", "number")
+        classify_paragraphs(paragraphs, model, "key", "first", "number")
         .where(F.col("family") != UNKNOWN)
+        .transform(_in_context)
         .groupBy("key")
         .agg(
             F.max_by("family", strength).alias("license"),

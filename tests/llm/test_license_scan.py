@@ -1,9 +1,11 @@
 from __future__ import annotations
 
+import textwrap
 from collections import Counter
 
 import pytest
 
+from feedlens.llm.license_notices import NOTICES
 from feedlens.llm.license_scan import UNKNOWN, scan_licenses, train_license_model
 from feedlens.llm.queries import read_corpus_table
 from tests.llm.corpora import ODD_ROWS, bag, prose, table
@@ -50,6 +52,48 @@ def test_findings_are_located_and_need_a_template_to_count(spark, model):
     assert all(0.5 < one.probability <= 1 for one in found.findings)
 
 
+def test_grants_with_their_customary_wrapping_are_confirmed(spark, model):
+    mit = (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+        'of this software and associated documentation files (the "Software"), to deal\n'
+        "in the Software without restriction, including without limitation the rights\n"
+        "to use, copy, modify, merge, publish, distribute, sublicense, and/or sell\n"
+        "copies of the Software, and to permit persons to whom the Software is\n"
+        "furnished to do so, subject to the following conditions:"
+    )
+    bsd = (
+        "Redistribution and use in source and binary forms, with or without\n"
+        "modification, are permitted provided that the following conditions\n"
+        "are met:"
+    )
+    rows = [(1, mit), (2, bsd), (3, f"All rights reserved.\n{bsd}\n\n{mit}")]
+    found = scan_licenses(table(spark, rows), model).select("doc_id", "licenses")
+    assert dict(found.collect()) == {1: ["mit"], 2: ["bsd"], 3: ["bsd", "mit", "proprietary"]}
+
+
+def test_every_notice_has_its_own_family_at_any_width(spark, model):
+    cases = [
+        (line_break.join(textwrap.wrap(notice, width, break_long_words=False)), [family])
+        for family, notices in NOTICES.items()
+        for notice in notices
+        for width in (1, 20, 40, 72)
+        for line_break in ("\n", "\r\n * ")
+    ]
+    texts = [text for text, _ in cases]
+    found = scan_licenses(table(spark, list(enumerate(texts))), model).collect()
+    assert {texts[row.doc_id]: row.licenses for row in found} == dict(cases)
+
+
+def test_a_notice_does_not_confirm_stray_words_beside_it(spark, model):
+    # Made-up lines that together hold most of a notice that none of them states.
+    rows = [
+        (1, "Licensed under the Apache License, Version 2.0\nMIT"),
+        (2, "All rights\n\nreserved"),
+    ]
+    found = scan_licenses(table(spark, rows), model).select("doc_id", "licenses")
+    assert dict(found.collect()) == {1: ["apache"], 2: []}
+
+
 def test_sample_corpus_equals_a_search_for_its_notices(spark, model, sample_dir):
     marks = {
         "apache": "Apache License",
