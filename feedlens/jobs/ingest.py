@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from contextlib import AbstractContextManager
 from datetime import datetime
 from functools import partial, reduce
@@ -28,6 +29,7 @@ from feedlens.sources.tables import IntegrityError, Journal, partitions_in, repl
 
 # The quarantine has one folder per 2**24 line ids, since a bad line may have no date.
 ID_BLOCK_BITS = 24
+FOLDED_ROWS_PER_TASK = 400_000
 
 _union = partial(DataFrame.unionByName, allowMissingColumns=True)
 
@@ -174,10 +176,16 @@ def merge_lines(lines: DataFrame, output: str, now: datetime) -> DataFrame:
 
 
 def compact_feed(feed: DataFrame, output: str) -> DataFrame:
-    """Store the feed by date with repeated deliveries folded, and check that no row was lost."""
-    folded = log_health.fold_deliveries(feed)
+    """Store the feed by date with repeated deliveries folded, and check that no row was lost.
+
+    Nearly every row is an event of its own, so a task that folds holds all the rows it is given.
+    They are therefore dealt out by event first, over more tasks the longer the feed is.
+    """
+    received, cores = feed.count(), feed.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(received / FOLDED_ROWS_PER_TASK))
+    folded = log_health.fold_deliveries(feed.repartition(tasks, *FIELDS[FEED]))
     compacted = replace_table(folded, f"{output}/feed_compacted", partition_by="event_date")
-    received, stored = feed.count(), compacted.agg(F.sum("copies")).first()[0] or 0
+    stored = compacted.agg(F.sum("copies")).first()[0] or 0
     if stored != received:
         raise IntegrityError(f"The feed has {received} rows but its copies add up to {stored}")
     return compacted

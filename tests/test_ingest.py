@@ -11,6 +11,7 @@ from feedlens.plans.ingest import (
     event_lines_ingest,
     event_lines_merge,
     event_lines_quarantine,
+    feed_log_compaction,
     logs_by_date,
 )
 from feedlens.sources.inputs import read_feed
@@ -27,6 +28,7 @@ from tests.support import (
     view,
     write_inputs,
 )
+from tests.task_metrics import recorded_tasks
 
 GOOD = dict(zip(FIELDS["feed"], "1,2,view,2023-10-19 10:00:00,0,20,iOS,ads,1".split(",")))
 
@@ -140,3 +142,18 @@ def test_a_log_is_never_copied_into_an_input(spark, output):
     log.write.parquet(f"{output}/feed_actions.parquet")
     with pytest.raises(FileExistsError):
         ingest.copy_log(log, output, "feed")
+
+
+@pytest.mark.parametrize("events", [2_000, 8_000])
+def test_compaction_gives_a_task_no_more_events_in_a_longer_feed(
+    spark, tmp_path, output, monkeypatch, events
+):
+    monkeypatch.setattr(ingest, "FOLDED_ROWS_PER_TASK", 250, raising=False)
+    first = [view(1, "2023-10-19", post_id=post, os=None) for post in range(events)]
+    data_dir = write_inputs(tmp_path / "inputs", feed_actions=first + first[::10])
+    with recorded_tasks(spark, tmp_path) as tasks:
+        compacted = feed_log_compaction(spark, data_dir, output=output)
+    held = [task.rows_shuffled for task in tasks if task.peak_bytes]
+    assert sum(held) >= events
+    assert max(held) < 2 * 250
+    assert_same(compacted, duck(data_dir, ingest_sql.FEED_LOG_COMPACTION))
