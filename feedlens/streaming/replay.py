@@ -8,10 +8,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.session import side_by_side
+from feedlens.session import session_settings, side_by_side
 from feedlens.sources import files
 from feedlens.streaming.landing import Landing
 
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def deliveries(
     landing: Landing, tables: Mapping[str, DataFrame], arrival: str, cuts: Sequence[Column]
@@ -31,8 +33,12 @@ def deliveries(
             numbered.write.partitionBy("delivery").mode("overwrite").parquet(f"{staging}/{name}")
             files.mark_complete(spark, f"{staging}/{name}")
 
-    side_by_side(spark, [partial(stage, name) for name in tables])
-    for delivery in range(len(cuts) + 1):
+    # A task passes its rows straight on to one open file per delivery. If it reached the limit on
+    # open files, it would hold and sort all the rows that it reads instead.
+    count = len(cuts) + 1
+    with session_settings(spark, {OPEN_FILES: str(count + 1)}):
+        side_by_side(spark, [partial(stage, name) for name in tables])
+    for delivery in range(count):
         for name in tables:
             staged = f"{staging}/{name}/delivery={delivery}"
             if files.exists(spark, staged):
