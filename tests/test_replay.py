@@ -32,3 +32,8 @@ def check_replay(spark, tmp_path, output):
 def test_alert_history_is_staged_without_holding_it(check_replay):
     logs = {"feed_actions": FEED, "message_actions": MESSAGES}
     check_replay(live.stream_alerts, live_sql.STREAM_ALERTS, **logs)
+
+
+def test_cube_history_is_staged_without_holding_it(check_replay):
+    logs = {"feed_actions": FEED, "message_actions": MESSAGES}
+    check_replay(live.stream_cube_upsert, live_sql.STREAM_CUBE_UPSERT, **logs)
