@@ -37,3 +37,7 @@ def test_alert_history_is_staged_without_holding_it(check_replay):
 def test_cube_history_is_staged_without_holding_it(check_replay):
     logs = {"feed_actions": FEED, "message_actions": MESSAGES}
     check_replay(live.stream_cube_upsert, live_sql.STREAM_CUBE_UPSERT, **logs)
+
+
+def test_kpi_history_is_staged_without_holding_it(check_replay):
+    check_replay(live.stream_daily_kpis, live_sql.STREAM_DAILY_KPIS, feed_actions=FEED)
