@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from feedlens.plans import live, live_sql
-from tests.support import assert_same, duck, message, view, write_inputs
+from tests.support import assert_same, day, duck, message, view, write_inputs
 from tests.task_metrics import recorded_tasks
 
 # Neighbouring rows belong to different deliveries.
@@ -41,3 +41,10 @@ def test_cube_history_is_staged_without_holding_it(check_replay):
 
 def test_kpi_history_is_staged_without_holding_it(check_replay):
     check_replay(live.stream_daily_kpis, live_sql.STREAM_DAILY_KPIS, feed_actions=FEED)
+
+
+def test_experiment_history_is_staged_without_holding_it(check_replay):
+    groups = {"control_group": 1, "treatment_group": 2}
+    running = {"experiment_id": 1, "start_date": day("2023-08-21"), **groups}
+    tables = {"feed_actions": FEED, "experiments": [running]}
+    check_replay(live.stream_experiment_monitor, live_sql.STREAM_EXPERIMENT_MONITOR, **tables)
