@@ -14,10 +14,10 @@ from feedlens.operators.spines import quarter_hour_spine
 from feedlens.periods import QUARTER_HOUR, QuarterHours, midnight, quarter_hour_start
 from feedlens.session import session_settings
 from feedlens.sources import files, schemas
+from feedlens.streaming.sizing import SHUFFLE_PARTITIONS, small_tasks
 
 CLOCK = "clock"
 CLOCK_FORMAT = "%Y%m%dT%H%M"
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # Spark would skip a file that is a week older than the newest, such as a collector's backlog.
 ANY_FILE_AGE = "36500d"
 
@@ -71,7 +71,8 @@ class Landing:
         """Let a job process everything that has landed, then stop. The next call resumes it."""
         cores = self.spark.sparkContext.defaultParallelism
         partitions = self.partitions or min(cores, int(self.spark.conf.get(SHUFFLE_PARTITIONS)))
-        with session_settings(self.spark, {SHUFFLE_PARTITIONS: str(partitions)}):
+        settings = {SHUFFLE_PARTITIONS: str(partitions), **small_tasks(self.spark)}
+        with session_settings(self.spark, settings):
             query = job.trigger(availableNow=True).start()
         query.awaitTermination()
 

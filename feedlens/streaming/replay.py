@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from feedlens.session import session_settings, side_by_side
 from feedlens.sources import files
 from feedlens.streaming.landing import Landing
+from feedlens.streaming.sizing import BYTES_PER_TASK
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
@@ -30,7 +31,9 @@ def deliveries(
     def stage(name: str) -> None:
         if not files.is_complete(spark, f"{staging}/{name}"):
             numbered = tables[name].withColumn("delivery", number)
-            numbered.write.partitionBy("delivery").mode("overwrite").parquet(f"{staging}/{name}")
+            # Tasks cannot share a row group, so none may be larger than what one task should read.
+            writer = numbered.write.option("parquet.block.size", BYTES_PER_TASK)
+            writer.partitionBy("delivery").mode("overwrite").parquet(f"{staging}/{name}")
             files.mark_complete(spark, f"{staging}/{name}")
 
     # A task passes its rows straight on to one open file per delivery. If it reached the limit on

@@ -30,7 +30,7 @@ from feedlens.operators import cube, registry, retention, stats
 from feedlens.operators.events import dated
 from feedlens.operators.spines import each_of
 from feedlens.periods import Period
-from feedlens.session import cached, materialize, side_by_side
+from feedlens.session import cached, materialize, session_settings, side_by_side
 from feedlens.sources.schemas import EVENT_LINES, FEED_ACTIONS
 from feedlens.sources.tables import (
     DailyTable,
@@ -41,6 +41,7 @@ from feedlens.sources.tables import (
     replace_table,
 )
 from feedlens.streaming.landing import Landing, for_each_batch
+from feedlens.streaming.sizing import shuffles_for
 
 KPI_SCHEMA = {
     "date": "date",
@@ -160,16 +161,20 @@ def keep_cube(landing: Landing, output: str) -> DataStreamWriter:
 
     One person's day can have very many partners, too many for one value of the state store. So
     this job keeps its state in two journals, and reads only the days that a batch touches.
+    They are not tied to the stream's partitions, so each shuffle is sized by the rows at hand.
     """
 
     def journal(name: str, rows: DataFrame) -> FoldingJournal:
         path = f"{output}/streams/cube_days/{name}"
         return FoldingJournal(rows.sparkSession, path, dict(rows.dtypes), "event_date")
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.groupBy(*cube.ACTIVITY_KEY).agg(*sums(*cube.ACTIVITY_COUNTS))) as arrived:
-            # This fills the cache. If it is small, the journal is then filtered where it lies.
-            touched, people = partitions_in(arrived, "event_date"), journal("activity", arrived)
+    def add(arrived: DataFrame, batch_id: int) -> None:
+        spark = arrived.sparkSession
+        # This fills the cache. If it is small, the journal is then filtered where it lies.
+        touched, people = partitions_in(arrived, "event_date"), journal("activity", arrived)
+        # An earlier row is shuffled twice: to take its old share out and to put the new one in.
+        rows = arrived.count() + 2 * people.read(touched, without=batch_id).count()
+        with session_settings(spark, shuffles_for(spark, rows)):
             people.fold(touched, batch_id, cube.ACTIVITY_COUNTS)
             active = arrived.select(*cube.PERSON_DAY).distinct()
             earlier = people.read(touched, without=batch_id).join(active, active.columns, "semi")
@@ -180,9 +185,15 @@ def keep_cube(landing: Landing, output: str) -> DataStreamWriter:
                 lambda: counts.append(changes, batch_id),
                 lambda: people.append(arrived, batch_id),
             ]
-            side_by_side(batch.sparkSession, writes)
+            side_by_side(spark, writes)
         days = counts.read(touched).groupBy(*cube.CUBE_KEY).agg(*sums(*cube.COUNTERS))
-        cube_table(batch.sparkSession, output).overwrite(days)
+        cube_table(spark, output).overwrite(days)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        summed = batch.groupBy(*cube.ACTIVITY_KEY).agg(*sums(*cube.ACTIVITY_COUNTS))
+        with session_settings(spark, shuffles_for(spark, batch.count())), cached(summed) as arrived:
+            add(arrived, batch_id)
 
     return for_each_batch(cube.activity(landing.events()), output, "cube_days", update)
 

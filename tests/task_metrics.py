@@ -15,6 +15,7 @@ class Task(NamedTuple):
     rows_shuffled: int
     rows_written: int
     peak_bytes: int
+    rows_fetched: int
 
 
 def _task(metrics: dict[str, Any]) -> Task:
@@ -22,6 +23,7 @@ def _task(metrics: dict[str, Any]) -> Task:
         metrics["Shuffle Write Metrics"]["Shuffle Records Written"],
         metrics["Output Metrics"]["Records Written"],
         metrics["Peak Execution Memory"],
+        metrics["Shuffle Read Metrics"]["Total Records Read"],
     )
 
 
