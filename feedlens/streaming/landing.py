@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from feedlens.operators.events import both_logs
 from feedlens.operators.spines import quarter_hour_spine
 from feedlens.periods import QUARTER_HOUR, QuarterHours, midnight, quarter_hour_start
-from feedlens.session import session_settings
+from feedlens.session import STATE_SETTINGS, session_settings
 from feedlens.sources import files, schemas
 from feedlens.streaming.sizing import SHUFFLE_PARTITIONS, small_tasks
 
@@ -68,10 +68,15 @@ class Landing:
             files.move(self.spark, staged, f"{folder}/{name}")
 
     def drain(self, job: DataStreamWriter) -> None:
-        """Let a job process everything that has landed, then stop. The next call resumes it."""
+        """Let a job process everything that has landed, then stop. The next call resumes it.
+
+        Spark would hold all of a job's state on the heap. It goes to the executors' disks instead,
+        unless the session names a state store itself. A stream keeps the store of its first run.
+        """
         cores = self.spark.sparkContext.defaultParallelism
         partitions = self.partitions or min(cores, int(self.spark.conf.get(SHUFFLE_PARTITIONS)))
-        settings = {SHUFFLE_PARTITIONS: str(partitions), **small_tasks(self.spark)}
+        state = {key: self.spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
+        settings = {SHUFFLE_PARTITIONS: str(partitions), **small_tasks(self.spark), **state}
         with session_settings(self.spark, settings):
             query = job.trigger(availableNow=True).start()
         query.awaitTermination()

@@ -1,6 +1,6 @@
 """Live tables in which every row counts, however late it comes.
 
-No watermark can bound such state. It lives in Spark's state store, which ``build_session`` puts on
+No watermark can bound such state. It lives in Spark's state store, which ``Landing.drain`` puts on
 the executors' disks, so a batch reads and writes only the keys that it mentions. A job then
 rewrites the partitions of its result that changed. Running a batch twice changes nothing.
 """
@@ -41,7 +41,7 @@ from feedlens.sources.tables import (
     replace_table,
 )
 from feedlens.streaming.landing import Landing, for_each_batch
-from feedlens.streaming.sizing import shuffles_for
+from feedlens.streaming.sizing import ROWS_PER_TASK, shuffles_for
 
 KPI_SCHEMA = {
     "date": "date",
@@ -92,12 +92,17 @@ def _first_sightings(rows: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the batch that first shows it.
 
     A stream's ``dropDuplicates`` does not combine before its shuffle. So each task does that
-    first, or all events of a very busy account would go to one task.
+    first, or all events of a very busy account would go to one task. It combines a bounded number
+    of rows at a time, and every row that it spares is one lookup less in the state store.
     """
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grouped = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            held, count = [batch], batch.num_rows
+            while count < ROWS_PER_TASK and (more := next(batches, None)) is not None:
+                held.append(more)
+                count += more.num_rows
+            grouped = pa.Table.from_batches(held).group_by(batch.schema.names, use_threads=False)
             yield from grouped.aggregate([]).to_batches()
 
     return rows.mapInArrow(distinct, rows.schema).dropDuplicates()

@@ -2,14 +2,37 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from feedlens.plans import live, live_sql
-from feedlens.session import session_settings
+from feedlens.session import STATE_SETTINGS, session_settings
 from feedlens.streaming import sizing
 from tests.support import assert_same, duck, message, view, write_inputs
 from tests.task_metrics import recorded_tasks
 
+STORE = "spark.sql.streaming.stateStore.providerClass"
+HEAP_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+# Each kind of store saves a batch in files of its own kind.
+ON_DISK, ON_HEAP = {".changelog"}, {".delta"}
+RETURNING = [view(user, f"2023-{date} 12:00") for date in ("08-25", "10-19") for user in range(50)]
+
+
+@pytest.fixture
+def plain_session(spark):
+    """A session that says nothing about streaming state."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    for key in STATE_SETTINGS:
+        session.conf.unset(key)
+    return session
+
+
+def state_files(output):
+    saved = Path(output).glob("streams/*/progress/state/*/*/1.*")
+    return {path.suffixes[0] for path in saved}
+
 
 def test_a_large_cube_batch_is_spread_over_more_tasks(spark, tmp_path, output, monkeypatch):
     monkeypatch.setattr(sizing, "ROWS_PER_TASK", 1_000)
@@ -43,3 +66,28 @@ def test_task_sizes_are_only_ever_lowered(spark, size, limit):
         if size:
             session.conf.set(key, size)
     assert sizing.small_tasks(session) == dict.fromkeys(sizing.TASK_SIZES, str(limit))
+
+
+def test_kpi_state_stays_off_the_heap_in_any_session(plain_session, tmp_path, output):
+    data_dir = write_inputs(tmp_path / "inputs", feed_actions=RETURNING)
+    found = live.stream_daily_kpis(plain_session, data_dir, output=output)
+    assert state_files(output) == ON_DISK
+    assert plain_session.conf.get(STORE, None) is None
+    assert_same(found, duck(data_dir, live_sql.STREAM_DAILY_KPIS))
+
+
+def test_a_state_store_that_the_session_names_is_used(plain_session, tmp_path, output):
+    plain_session.conf.set(STORE, HEAP_STORE)
+    data_dir = write_inputs(tmp_path / "inputs", feed_actions=RETURNING[:1])
+    live.stream_daily_kpis(plain_session, data_dir, output=output)
+    assert state_files(output) == ON_HEAP
+
+
+def test_repeats_far_apart_are_combined_before_the_state_store(plain_session, tmp_path, output):
+    plain_session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    data_dir = write_inputs(tmp_path / "inputs", feed_actions=RETURNING[:50] * 40)
+    with recorded_tasks(plain_session, tmp_path) as tasks:
+        found = live.stream_daily_kpis(plain_session, data_dir, output=output)
+    users, posts = 50, 1
+    assert max(task.rows_shuffled for task in tasks) == users + posts
+    assert_same(found, duck(data_dir, live_sql.STREAM_DAILY_KPIS))
