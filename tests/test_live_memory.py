@@ -9,7 +9,7 @@ import pytest
 from feedlens.plans import live, live_sql
 from feedlens.session import STATE_SETTINGS, session_settings
 from feedlens.streaming import sizing
-from tests.support import assert_same, duck, message, view, write_inputs
+from tests.support import assert_same, day, duck, message, view, write_inputs
 from tests.task_metrics import recorded_tasks
 
 STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -91,3 +91,12 @@ def test_repeats_far_apart_are_combined_before_the_state_store(plain_session, tm
     users, posts = 50, 1
     assert max(task.rows_shuffled for task in tasks) == users + posts
     assert_same(found, duck(data_dir, live_sql.STREAM_DAILY_KPIS))
+
+
+def test_arm_state_stays_off_the_heap_in_any_session(plain_session, tmp_path, output):
+    groups = {"control_group": 1, "treatment_group": 2}
+    running = {"experiment_id": 1, "start_date": day("2023-08-21"), **groups}
+    data_dir = write_inputs(tmp_path / "inputs", feed_actions=RETURNING, experiments=[running])
+    found = live.stream_experiment_monitor(plain_session, data_dir, output=output)
+    assert state_files(output) == ON_DISK
+    assert [(arm.side, arm.users, arm.views) for arm in found.collect()] == [("control", 50, 100)]
