@@ -76,10 +76,11 @@ class Landing:
         cores = self.spark.sparkContext.defaultParallelism
         partitions = self.partitions or min(cores, int(self.spark.conf.get(SHUFFLE_PARTITIONS)))
         state = {key: self.spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
-        settings = {SHUFFLE_PARTITIONS: str(partitions), **small_tasks(self.spark), **state}
-        with session_settings(self.spark, settings):
-            query = job.trigger(availableNow=True).start()
-        query.awaitTermination()
+        # A stream copies the settings as it starts, but every batch splits files by this session's.
+        with session_settings(self.spark, small_tasks(self.spark)):
+            with session_settings(self.spark, {SHUFFLE_PARTITIONS: str(partitions), **state}):
+                query = job.trigger(availableNow=True).start()
+            query.awaitTermination()
 
     def _stream(self, table: str, schema: schemas.Schema) -> DataFrame:
         reader = self.spark.readStream.schema(schemas.ddl(schema))

@@ -8,7 +8,7 @@ import pytest
 
 from feedlens.plans import live, live_sql
 from feedlens.session import STATE_SETTINGS, session_settings
-from feedlens.streaming import sizing
+from feedlens.streaming import replay, sizing
 from tests.support import assert_same, day, duck, message, view, write_inputs
 from tests.task_metrics import recorded_tasks
 
@@ -100,3 +100,18 @@ def test_arm_state_stays_off_the_heap_in_any_session(plain_session, tmp_path, ou
     found = live.stream_experiment_monitor(plain_session, data_dir, output=output)
     assert state_files(output) == ON_DISK
     assert [(arm.side, arm.users, arm.views) for arm in found.collect()] == [("control", 50, 100)]
+
+
+def test_a_large_delivery_is_read_by_more_tasks(plain_session, tmp_path, output, monkeypatch):
+    for module in (replay, sizing):
+        monkeypatch.setattr(module, "BYTES_PER_TASK", 16_000)
+    groups = {"control_group": 1, "treatment_group": 2}
+    running = {"experiment_id": 1, "start_date": day("2023-08-21"), **groups}
+    feed = [view(user, "2023-10-19 12:00") for user in range(20_000)]
+    data_dir = write_inputs(tmp_path / "inputs", feed_actions=feed, experiments=[running])
+    sizes = [plain_session.conf.get(key) for key in sizing.TASK_SIZES]
+    with recorded_tasks(plain_session, tmp_path) as tasks:
+        found = live.stream_experiment_monitor(plain_session, data_dir, output=output)
+    assert max(task.rows_shuffled for task in tasks) < len(feed) / 4
+    assert [plain_session.conf.get(key) for key in sizing.TASK_SIZES] == sizes
+    assert_same(found, duck(data_dir, live_sql.STREAM_EXPERIMENT_MONITOR))
