stream_cube_upsert: read each landed file once

Symptom: The live cube read every landed row four times.
Evidence: Each batch was counted before it was summed, and both passes read both logs once per service. On 0.14 GB (9.5 million log rows) it read 48.3 million rows in 79 stages.
Fix: List both services of a stream in one pass, and size the shuffles from the files' bytes instead of a count. The journal lookup keeps those partitions unmerged, so its tasks do not grow.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1266 -> 1215 s, shuffle 2.76 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 8.30 -> 5.12 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 126 -> 126 MB; at 6 GB of input CPU 4724 -> 4563 s, shuffle 18.12 -> 18.46 GB, spill 0.00 -> 0.00 GB, read 50.04 -> 31.07 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 1218 -> 1304 s, shuffle 3.12 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 9.01 -> 5.72 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 ROWS_PER_TASK = 400_000
@@ -15,6 +15,8 @@ TASK_SIZES = (
     "spark.sql.files.maxPartitionBytes",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes",
 )
+# Spark merges shuffle partitions by their bytes, so a task can get very many short rows.
+UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def _bytes(size: str) -> int:
@@ -28,6 +30,16 @@ def small_tasks(spark: SparkSession) -> dict[str, str]:
     return {key: str(min(_bytes(size), BYTES_PER_TASK)) for key, size in sizes.items()}
 
 
+def estimated_rows(scan: DataFrame) -> int:
+    """How many rows to plan for, going by the size of the files behind ``scan``. None is read.
+
+    The bytes of one task count as the rows of two. So however well the files are compressed, a
+    shuffle of that many rows has more tasks than it takes to read them in ``small_tasks``.
+    """
+    size = scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return 2 * ROWS_PER_TASK * size // BYTES_PER_TASK
+
+
 def shuffles_for(spark: SparkSession, rows: int) -> dict[str, str]:
     """Enough shuffle partitions for so many ``rows``, and no fewer than the session has."""
     partitions = max(int(spark.conf.get(SHUFFLE_PARTITIONS)), math.ceil(rows / ROWS_PER_TASK))

@@ -41,7 +41,7 @@ from feedlens.sources.tables import (
     replace_table,
 )
 from feedlens.streaming.landing import Landing, for_each_batch
-from feedlens.streaming.sizing import ROWS_PER_TASK, shuffles_for
+from feedlens.streaming.sizing import ROWS_PER_TASK, UNMERGED, estimated_rows, shuffles_for
 
 KPI_SCHEMA = {
     "date": "date",
@@ -173,17 +173,19 @@ def keep_cube(landing: Landing, output: str) -> DataStreamWriter:
         path = f"{output}/streams/cube_days/{name}"
         return FoldingJournal(rows.sparkSession, path, dict(rows.dtypes), "event_date")
 
-    def add(arrived: DataFrame, batch_id: int) -> None:
+    def add(arrived: DataFrame, batch_id: int, new_rows: int) -> None:
         spark = arrived.sparkSession
         # This fills the cache. If it is small, the journal is then filtered where it lies.
         touched, people = partitions_in(arrived, "event_date"), journal("activity", arrived)
         # An earlier row is shuffled twice: to take its old share out and to put the new one in.
-        rows = arrived.count() + 2 * people.read(touched, without=batch_id).count()
+        rows = new_rows + 2 * people.read(touched, without=batch_id).count()
         with session_settings(spark, shuffles_for(spark, rows)):
             people.fold(touched, batch_id, cube.ACTIVITY_COUNTS)
             active = arrived.select(*cube.PERSON_DAY).distinct()
             earlier = people.read(touched, without=batch_id).join(active, active.columns, "semi")
-            changes = cube.cube_changes(materialize(earlier), arrived)
+            with session_settings(spark, UNMERGED):
+                earlier = materialize(earlier)
+            changes = cube.cube_changes(earlier, arrived)
             counts = journal("changes", changes)
             counts.fold(touched, batch_id, cube.COUNTERS)
             writes = [
@@ -195,10 +197,10 @@ def keep_cube(landing: Landing, output: str) -> DataStreamWriter:
         cube_table(spark, output).overwrite(days)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        spark, new_rows = batch.sparkSession, estimated_rows(batch)
         summed = batch.groupBy(*cube.ACTIVITY_KEY).agg(*sums(*cube.ACTIVITY_COUNTS))
-        with session_settings(spark, shuffles_for(spark, batch.count())), cached(summed) as arrived:
-            add(arrived, batch_id)
+        with session_settings(spark, shuffles_for(spark, new_rows)), cached(summed) as arrived:
+            add(arrived, batch_id, new_rows)
 
     return for_each_batch(cube.activity(landing.events()), output, "cube_days", update)
 

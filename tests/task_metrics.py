@@ -1,4 +1,4 @@
-"""What each task of a job shuffled, wrote and held in memory, taken from Spark's event log."""
+"""What each task of a job read, shuffled, wrote and held in memory, from Spark's event log."""
 
 from __future__ import annotations
 
@@ -16,6 +16,7 @@ class Task(NamedTuple):
     rows_written: int
     peak_bytes: int
     rows_fetched: int
+    rows_read: int
 
 
 def _task(metrics: dict[str, Any]) -> Task:
@@ -24,6 +25,7 @@ def _task(metrics: dict[str, Any]) -> Task:
         metrics["Output Metrics"]["Records Written"],
         metrics["Peak Execution Memory"],
         metrics["Shuffle Read Metrics"]["Total Records Read"],
+        metrics["Input Metrics"]["Records Read"],
     )
 
 

@@ -68,6 +68,24 @@ def test_everyone_includes_people_who_only_received(one_day):
     ]
 
 
+def test_activity_keeps_null_fields_repeats_and_messages_to_oneself(spark):
+    feed = [view(1, NOON, os=None)] * 2 + [view(1, NOON, action=None), like(None, NOON)]
+    pairs = [(2, None), (3, 3), (None, 4)]
+    events = events_of(spark, feed, [message(a, b, NOON) for a, b in pairs])
+    columns = ["role", "user_id", "os", "partner", *cube.ACTIVITY_COUNTS]
+    assert tuples(cube.activity(events), *columns) == [
+        ("reader", None, "iOS", None, 0, 1, 0),
+        ("reader", 1, None, None, 1, 0, 0),
+        ("reader", 1, None, None, 1, 0, 0),
+        ("reader", 1, "iOS", None, 0, 0, 0),
+        ("receiver", 3, None, 3, 0, 0, 1),
+        ("receiver", 4, None, None, 0, 0, 1),
+        ("sender", None, "iOS", 4, 0, 0, 1),
+        ("sender", 2, "iOS", None, 0, 0, 0),
+        ("sender", 3, "iOS", 3, 0, 0, 1),
+    ]
+
+
 def test_an_unknown_population_is_refused(one_day):
     with pytest.raises(ValueError, match="population"):
         cube.dimension_cube(one_day, "some")

@@ -43,6 +43,7 @@ from tests.support import (
     view,
     write_inputs,
 )
+from tests.task_metrics import recorded_tasks
 
 TODAY = day("2023-10-20")
 COHORTS = Period.lookback(TODAY, 30)
@@ -150,6 +151,16 @@ def test_a_first_message_brings_the_earlier_feed_rows_into_the_cube(spark, landi
     assert tuples(rows) == [(day("2023-10-01"), "os", "iOS", 1, 1, 2, 2, 1, 1)]
 
 
+def test_the_cube_reads_each_landed_row_once(spark, landing, tmp_path, output):
+    noon, users = f"{TODAY} 12:00", range(1_000)
+    feed = [view(user, noon) for user in users]
+    land(landing, feed_actions=feed, message_actions=[message(user, 0, noon) for user in users])
+    with recorded_tasks(spark, tmp_path) as tasks:
+        landing.drain(upserts.keep_cube(landing, output))
+    assert sum(task.rows_read for task in tasks) == pytest.approx(2 * len(users), abs=100)
+    assert tuples(cube_table(spark, output).read(), "views", "users_received") == [(1000, 1000)] * 3
+
+
 def test_a_person_is_emitted_once_whichever_service_comes_first(spark, landing, output):
     job, noon = upserts.keep_audience_both(landing, output), "2023-10-01 12:00"
 
