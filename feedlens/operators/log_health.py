event_log_quality: hold less in each task

Symptom: The health check spilled to disk on longer logs.
Evidence: Looking for repeats keeps 9.40 of 9.47 million rows, so a task held its whole file split or shuffle partition: 117 and 168 MB on 0.14 GB. On twice the rows, with a 2 GB heap for six tasks, it spilled 683 MB.
Fix: Read splits of at most 4 MB, scale the shuffle partitions with the size of the logs, and shorten the key held for each event. Repeats are still combined before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 727 -> 507 s, shuffle 3.65 -> 3.72 GB, spill 1.17 -> 0.00 GB, read 1.40 -> 1.40 GB, longest task 31 -> 4 s, peak JVM execution memory of a task 1087 -> 113 MB; at 6 GB of input CPU 3266 -> 2747 s, shuffle 21.90 -> 23.49 GB, spill 7.93 -> 0.00 GB, read 8.43 -> 8.43 GB, longest task 31 -> 4 s, peak JVM execution memory of a task 1107 -> 113 MB; with hot keys, at 1 GB of input CPU 683 -> 524 s, shuffle 3.58 -> 3.67 GB, spill 1.34 -> 0.00 GB, read 1.39 -> 1.39 GB, longest task 31 -> 4 s, peak JVM execution memory of a task 1107 -> 113 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.clock import interval, moment, whole_seconds
-from feedlens.functions.measures import ACTIONS, FEED, SERVICES, SOURCES, in_feed
+from feedlens.functions.measures import ACTIONS, FEED, MESSENGER, SERVICES, SOURCES, in_feed
 from feedlens.functions.numbers import sums
 from feedlens.operators.events import in_quarter_hours
 from feedlens.operators.export_lines import ALL_FIELDS, FIELDS
@@ -22,20 +22,24 @@ def _not_among(name: str, codes: tuple[str, ...]) -> Column:
 
 def daily_quality(events: DataFrame) -> DataFrame:
     """Count each kind of flaw per service and day. A row may have several."""
-    loaded_at = F.col("loaded_at")
-    distinct_events = events.groupBy("service", *ALL_FIELDS).agg(
+    loaded_at, targets = F.col("loaded_at"), ["post_id", "receiver_id"]
+    fields = [name for name in ALL_FIELDS if name not in targets]
+    # A task holds this key for every event, so it is kept short. Each log has only one target.
+    event = [in_feed().alias("in_feed"), F.coalesce(*targets).alias("target"), *fields]
+    distinct_events = events.groupBy(*event).agg(
         F.count("*").alias("copies"),
         F.count_if(F.col("time") > loaded_at).alias("future_rows"),
         F.count_if(loaded_at.cast("date") > F.col("date")).alias("late_rows"),
     )
     flaws = {
-        "missing_target": F.coalesce("post_id", "receiver_id").isNull(),
+        "missing_target": F.isnull("target"),
         "missing_profile": F.isnull("gender") | F.isnull("age") | F.isnull("os"),
         "odd_source": _not_among("source", SOURCES),
-        "odd_action": in_feed() & _not_among("action", ACTIONS),
+        "odd_action": F.col("in_feed") & _not_among("action", ACTIONS),
     }
     copies = F.col("copies")
-    return distinct_events.groupBy("service", F.col("time").cast("date").alias("event_date")).agg(
+    service = F.when(F.col("in_feed"), FEED).otherwise(MESSENGER).alias("service")
+    return distinct_events.groupBy(service, F.col("time").cast("date").alias("event_date")).agg(
         F.sum(copies).alias("row_count"),
         F.sum(copies - 1).alias("repeated_rows"),
         *[F.sum(F.when(flaw, copies).otherwise(0)).alias(name) for name, flaw in flaws.items()],

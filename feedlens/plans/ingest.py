@@ -11,7 +11,9 @@ from feedlens.jobs import ingest
 from feedlens.operators import log_health
 from feedlens.plans.defaults import NOW
 from feedlens.plans.locations import output_folder, read_events, refresh
+from feedlens.session import session_settings
 from feedlens.sources.inputs import read_feed, read_lines, read_logs
+from feedlens.streaming.sizing import tasks_to_hold
 
 
 def event_lines_ingest(
@@ -43,8 +45,14 @@ def event_lines_merge(
 def event_log_quality(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Count missing values, unknown codes, repeats, late rows and wrong clocks per log and day."""
-    return refresh(log_health.daily_quality(read_events(spark, data_dir)), output, "log_quality")
+    """Count missing values, unknown codes, repeats, late rows and wrong clocks per log and day.
+
+    Nearly every row is an event of its own, so a task that looks for repeats holds all the rows it
+    is given. Longer logs therefore get more tasks, both before and after the shuffle.
+    """
+    events = read_events(spark, data_dir)
+    with session_settings(spark, tasks_to_hold(events)):
+        return refresh(log_health.daily_quality(events), output, "log_quality")
 
 
 def feed_log_compaction(

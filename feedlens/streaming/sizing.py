@@ -44,3 +44,13 @@ def shuffles_for(spark: SparkSession, rows: int) -> dict[str, str]:
     """Enough shuffle partitions for so many ``rows``, and no fewer than the session has."""
     partitions = max(int(spark.conf.get(SHUFFLE_PARTITIONS)), math.ceil(rows / ROWS_PER_TASK))
     return {SHUFFLE_PARTITIONS: str(partitions)}
+
+
+def tasks_to_hold(scan: DataFrame) -> dict[str, str]:
+    """Settings for a grouping that hardly shrinks ``scan``, so that a task holds all its rows.
+
+    A task gets about ``ROWS_PER_TASK`` of the ``estimated_rows``, on both sides of the shuffle.
+    """
+    spark, limit = scan.sparkSession, BYTES_PER_TASK // 2
+    sizes = {key: str(min(int(size), limit)) for key, size in small_tasks(spark).items()}
+    return sizes | shuffles_for(spark, estimated_rows(scan))

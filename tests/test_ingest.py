@@ -2,6 +2,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from feedlens.jobs import ingest
@@ -11,18 +12,22 @@ from feedlens.plans.ingest import (
     event_lines_ingest,
     event_lines_merge,
     event_lines_quarantine,
+    event_log_quality,
     feed_log_compaction,
     logs_by_date,
 )
+from feedlens.session import session_settings
 from feedlens.sources.inputs import read_feed
 from feedlens.sources.schemas import EVENT_LINES
 from feedlens.sources.tables import IntegrityError, Journal
+from feedlens.streaming import sizing
 from tests.support import (
     Stop,
     assert_same,
     duck,
     feed_of,
     input_frame,
+    message,
     stop_at,
     tuples,
     view,
@@ -157,3 +162,36 @@ def test_compaction_gives_a_task_no_more_events_in_a_longer_feed(
     assert sum(held) >= events
     assert max(held) < 2 * 250
     assert_same(compacted, duck(data_dir, ingest_sql.FEED_LOG_COMPACTION))
+
+
+@pytest.mark.parametrize("events", [5_000, 20_000])
+def test_the_health_check_gives_a_task_no_more_events_in_a_longer_log(
+    spark, tmp_path, output, monkeypatch, events
+):
+    monkeypatch.setattr(sizing, "BYTES_PER_TASK", 8_000)
+    feed = [view(1, "2023-10-19", post_id=post) for post in range(events)]
+    data_dir = write_inputs(tmp_path / "inputs", feed_actions=feed + feed[:1] * events)
+    path = f"{data_dir}/feed_actions.parquet"
+    pq.write_table(pq.read_table(path), path, row_group_size=500)
+    settings = {
+        "spark.sql.shuffle.partitions": "1",
+        # Spark would merge all partitions below a megabyte, as these few rows are.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
+    }
+    with session_settings(spark, settings), recorded_tasks(spark, tmp_path) as tasks:
+        found = event_log_quality(spark, data_dir, output=output)
+    assert max(max(task.rows_shuffled, task.rows_fetched) for task in tasks) <= 2_000
+    assert_same(found, duck(data_dir, ingest_sql.EVENT_LOG_QUALITY))
+
+
+def test_repeats_match_on_nulls_but_never_across_the_logs(spark, tmp_path, output):
+    noon, bare = "2023-10-19 12:00", {"action": None, "exp_group": None, "os": None}
+    feed = [view(1, noon, post_id=post, **bare) for post in (7, None, None)]
+    feed.append(view(1, noon, post_id=7, loaded_at="2023-10-20", **bare))
+    messages = [message(1, receiver, noon, os=None) for receiver in (7, None)]
+    messages.append(message(1, 7, noon, os=None, source="", loaded_at="2023-10-19 11:00"))
+    data_dir = write_inputs(tmp_path / "inputs", feed_actions=feed, message_actions=messages)
+    assert tuples(event_log_quality(spark, data_dir, output=output).drop("event_date")) == [
+        ("feed", 4, 2, 2, 4, 0, 4, 0, 1),
+        ("messenger", 3, 0, 1, 3, 1, 0, 1, 0),
+    ]
