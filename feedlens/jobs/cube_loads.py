cube_late_restatement: search the logs for late rows once

Symptom: A restatement scanned both logs five times.
Evidence: Three scans only looked for late rows: the newest, how many share its load time, and their days. On 0.14 GB (9.5 million log rows, 66,407 of them late) it read 47.4 million rows.
Fix: Keep the date and load time of the late rows from one scan, and answer all three questions from those.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 932 -> 742 s, shuffle 2.33 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 4.61 -> 2.88 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 3439 -> 3226 s, shuffle 14.20 -> 14.20 GB, spill 0.00 -> 0.00 GB, read 27.68 -> 17.30 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 947 -> 857 s, shuffle 2.54 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 4.59 -> 2.86 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -16,6 +16,7 @@ from feedlens.functions.clock import interval
 from feedlens.operators import cube
 from feedlens.operators.events import during, on_days
 from feedlens.periods import DAY, Period
+from feedlens.session import materialize
 from feedlens.sources import files
 from feedlens.sources.arrivals import days_with_arrivals
 from feedlens.sources.tables import DailyTable, IntegrityError, partitions_in, replace_table
@@ -115,7 +116,9 @@ def restate(
     events: DataFrame, output: str, period: Period, delay: timedelta = LOAD_DELAY
 ) -> DataFrame:
     """Rewrite the days of ``period`` that got late rows since the last run; return what changed."""
-    table, late = cube_table(events.sparkSession, output), events.where(_missed_its_load(delay))
+    table = cube_table(events.sparkSession, output)
+    # Finding the days and the next mark takes several passes, but only over the late rows.
+    late = materialize(events.where(_missed_its_load(delay)).select("date", "loaded_at"))
     with days_with_arrivals(late, period, f"{output}/marks/cube_restatement") as days:
         compared = cube.with_status(cube.dimension_cube(on_days(events, days)), table.read(days))
         restated = replace_table(compared, f"{output}/cube_restatement")

@@ -26,7 +26,9 @@ from tests.support import (
     stop_at,
     tuples,
     view,
+    write_inputs,
 )
+from tests.task_metrics import recorded_tasks
 
 NOON = "2023-10-19 12:00"
 PEOPLE = {
@@ -156,6 +158,31 @@ def test_restatement_rewrites_only_days_with_late_rows(spark, output):
     assert tuples(cube_loads.restate(at_the_same_moment, output, period), "likes") == [(2,)] * 3
 
 
+def test_restatement_searches_the_logs_for_late_rows_once(spark, tmp_path, output):
+    def passes(run):
+        (tmp_path / run).mkdir()
+        with recorded_tasks(spark, tmp_path / run) as tasks:
+            cube_loads.restate(events, output, Period(day("2023-10-19"), day("2023-10-19")))
+        return round(sum(task.rows_read for task in tasks) / len(feed))
+
+    feed = [view(user, NOON) for user in range(1_000)] + [like(1, NOON, loaded_at="2023-10-22")]
+    logs = {"feed_actions": feed, "message_actions": [message(1, 2, NOON)]}
+    events = read_events(spark, write_inputs(tmp_path / "inputs", **logs))
+    search, rebuild = 1, 1
+    assert [passes("first"), passes("again")] == [search + rebuild, search]
+
+
+def test_restatement_counts_late_rows_that_repeat_or_have_nulls(spark, tmp_path, output):
+    late = {"os": None, "loaded_at": "2023-10-22"}
+    feed = [view(1, NOON, os=None), *[like(1, NOON, **late)] * 2, view(1, "1970-01-01", **late)]
+    logs = {"feed_actions": feed, "message_actions": [message(1, None, NOON, **late)]}
+    data_dir = write_inputs(tmp_path / "inputs", **logs)
+    period = Period(day("2023-10-19"), day("2023-10-19"))
+    changes = cube_late_restatement(spark, data_dir, period=period, output=output)
+    assert by_os(changes) == [("unknown", 1, 2, 0, 0, 0, 0)]
+    assert tuples(changes, "status") == [("added",)] * 3
+
+
 def test_restatement_completes_a_partly_stored_cube(spark, awkward_dir, output):
     events, period = read_events(spark, awkward_dir), Period(day("2023-10-01"), day("2023-10-06"))
     cube_loads.load_as_first_seen(events, output, Period(period.first, period.first))
